@@ -1,0 +1,251 @@
+"""Exact nearest-neighbour joins, at any distance and any density.
+
+Both sides need ``lon`` and ``lat``; rows without them match nothing. Probes must be distinct, and targets
+should hold only numbers and ids: join wider attributes back by point afterwards. A probe only finds targets
+that agree with it in the ``on`` columns. Targets are read more than once, so pass a stored or staged table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.functions.geo import POINT, distance_m
+from kerbside.operators import grid
+from kerbside.operators.balance import balanced_join, broadcast_if_small, spread, task_count
+from kerbside.operators.staging import stage
+from kerbside.operators.timeline import Timeline
+
+# The cube sides that a search narrows through: 262 km, 33 km, 4 km, 512 m, 64 m and 8 m.
+_DESCENT_SIDES_M = (2**18, 2**15, 2**12, 2**9, 2**6, 2**3)
+_CITY_BLOCK_SIDE_M = 2**12
+# Narrowing stops once the average target shares its cube with no more than this many.
+_FEW_TARGETS = 96
+# A search ships the targets and their cube summaries, which are several times wider than a plain row.
+_SUMMARY_WIDTH = 8
+
+# The cube sides at which densities are compared: 16 m to 16 km.
+_DENSITY_SIDES_M = tuple(2**power for power in range(4, 15))
+# The first look around a probe is sized to find this many targets at an average time.
+_EXPECTED_IN_REACH = 10
+_SAMPLED_TIMES = 8
+# Shortlists are made for about this many cubes per target.
+_CUBES_PER_TARGET = 16
+
+
+def nearest_points(
+    probes: DataFrame, targets: DataFrame, *, k: int = 1, limit_m: float | None = None, on: Sequence[str] = ()
+) -> DataFrame:
+    """Each probe's ``k`` nearest targets, plus any that tie with the last, optionally within a limit.
+
+    The result has the columns of both sides, the target's point as ``target_lon`` and ``target_lat``, and
+    ``distance_m``. Merge targets that share a point first, or all of them tie.
+    """
+    return _closest(_candidates(probes, targets, k=k, limit_m=limit_m, on=on), probes.columns, k, limit_m)
+
+
+def nearest_distance(
+    probes: DataFrame, targets: DataFrame, *, limit_m: float | None = None, on: Sequence[str] = ()
+) -> DataFrame:
+    """Each probe that has a target, optionally within a limit, with ``distance_m`` to the nearest."""
+    return _least_distance(_candidates(probes, targets, limit_m=limit_m, on=on), probes.columns, limit_m)
+
+
+def nearest_of_few(probes: DataFrame, targets: DataFrame, limit_m: float, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Each probe with its one nearest target in the limit, or with nulls. Stage the probes too.
+
+    This is for probes that far outnumber the targets. The search runs once per small cube of probes and
+    yields a shortlist of the targets that can be nearest to any point of the cube; a probe only compares
+    those. Equally near targets are told apart by the ``tie_break`` columns, then by their point.
+    """
+    placed = spread(probes).selectExpr("*", *grid.in_space(POINT))
+    side = _shortlist_side(placed, targets.count())
+    margin_m = 2 * grid.cell_radius(side)
+    celled = placed.selectExpr("*", f"{grid.probe_cell(side)} AS cube")
+    occupied = celled.where(POINT.exists()).selectExpr("cube AS cell").distinct()
+    centres = grid.cell_centres(occupied, side).withColumnRenamed("cell", "cube")
+
+    # The target nearest to a cube's centre is its favourite; a probe drops whatever is farther than that one.
+    by_chord = Window.partitionBy(*centres.columns).orderBy("chord", *grid.TARGET)
+    favourite = {f"favourite_{axis}": F.first(f"target_{axis}").over(by_chord) for axis in grid.AXES}
+    shortlists = stage(
+        _candidates(centres, targets, limit_m=limit_m, margin_m=margin_m)
+        .selectExpr("*", f"sqrt({grid.SQUARED_CHORD}) AS chord")
+        .withColumns({**favourite, "least_chord": F.first("chord").over(by_chord)})
+        .where(f"chord <= least_chord + {margin_m}D")
+        .select("cube", *grid.as_targets(targets).columns, *favourite)
+    )
+    to_favourite = grid.length(*(f"{axis} - favourite_{axis}" for axis in grid.AXES))
+    preference = Window.partitionBy(*probes.columns).orderBy("distance_m", *tie_break, *grid.TARGET)
+    found = [*targets.drop(*POINT).columns, *grid.TARGET, "distance_m"]
+    return (
+        balanced_join(celled, shortlists, ["cube"], "left")
+        .where(f"target_x IS NULL OR sqrt({grid.SQUARED_CHORD}) <= {to_favourite} + {grid.SLACK_M}")
+        .withColumn("distance_m", distance_m(POINT, grid.TARGET))
+        .withColumn("choice", F.row_number().over(preference))
+        .where("choice = 1")
+        .selectExpr(*probes.columns, *(f"if(distance_m <= {limit_m}D, {column}, NULL) AS {column}" for column in found))
+    )
+
+
+def nearest_over_time(
+    probes: DataFrame, targets: DataFrame, timeline: Timeline, limit_m: float | None = None
+) -> DataFrame:
+    """:func:`nearest_distance` from fixed probes to moving targets, at every time of the targets' timeline.
+
+    Each probe first looks only as far as it usually takes to find a few targets. That is one join over the
+    whole history, at a cost per probe and time that does not grow with the density. The few probes and
+    times that it leaves open go through the full search.
+    """
+    keys = [*probes.columns, timeline.time]
+    targets = spread(targets.select(timeline.time, *POINT), timeline.time)
+    reaches = stage(_usual_reaches(probes, targets, timeline.length, limit_m))
+    sides = dict(reaches.groupBy("side").agg(F.bool_and("complete")).collect())
+    levelled = grid.as_targets(targets).withColumn("side", F.explode(F.lit(sorted(sides)).cast("array<int>")))
+    matches = balanced_join(
+        levelled.selectExpr("*", f"{grid.target_cell('side')} AS cell"),
+        grid.covering_cells(reaches.drop("complete"), "reach", "side"),
+        ["side", "cell"],
+    )
+    found = _least_distance(matches.where(f"{grid.SQUARED_CHORD} <= reach * reach"), keys, limit_m=None)
+    if all(sides.values()):
+        return found
+
+    found = stage(found)
+    missed = stage(timeline.absences(reaches.where("NOT complete").select(*probes.columns), found).select(*keys))
+    if missed.isEmpty():
+        return found
+    return found.unionByName(nearest_distance(missed, targets, limit_m=limit_m, on=[timeline.time]))
+
+
+def _candidates(
+    probes: DataFrame,
+    targets: DataFrame,
+    *,
+    k: int = 1,
+    limit_m: float | None = None,
+    on: Sequence[str] = (),
+    margin_m: float = 0.0,
+) -> DataFrame:
+    """Pair each probe with a few targets, among them all within ``margin_m`` of its ``k``-th nearest.
+
+    This is branch and bound (Roussopoulos, Kelley and Vincent, 1995) with one join per level. The cubes that
+    a probe has open give a ``bound`` on how far it must look; cubes beyond it are dropped, and the rest give
+    way to their smaller cubes. A remote probe costs no more than one in the middle of the targets.
+    """
+    rows, placed = targets.count(), grid.as_targets(targets)
+    reach = grid.chord(math.inf if limit_m is None else limit_m)
+    sides = _descent_sides(placed, rows, reach + margin_m, on)
+    in_bound = f"<= bound + {margin_m + grid.SLACK_M}D"
+
+    spread_out = probes.repartition(task_count(probes.sparkSession), *probes.columns)
+    frontier = grid.as_probes(spread_out).selectExpr("*", f"{reach}D AS bound")
+    carried = frontier.columns
+    if sides[0] == grid.GLOBE_SIDE_M:
+        frontier = frontier.selectExpr("*", f"{grid.probe_cell(sides[0])} AS cell")
+    else:
+        frontier = grid.covering_cells(frontier, reach + margin_m, sides[0])
+
+    if k == 1:
+        witness = [F.expr(f"min_by(target_{axis}, target_x) AS witness_{axis}") for axis in grid.AXES]
+        promise = grid.length(*(f"{axis} - witness_{axis}" for axis in grid.AXES))
+    else:
+        witness = [F.expr("count(*) AS members")]
+        promise = f"if(members >= {k}, {grid.farthest_in_box()}, NULL)"
+    best_promise = f"least(bound, min(promise) OVER (PARTITION BY {', '.join(probes.columns)}))"
+
+    for outer, inner in pairwise(sides):
+        cubes = placed.groupBy(
+            *on, F.expr(f"{grid.target_cell(outer)} AS cell"), F.expr(f"{grid.target_cell(inner)} AS inner_cell")
+        ).agg(*grid.bounding_box(), *witness)
+        frontier = (
+            frontier.join(broadcast_if_small(cubes, rows * _SUMMARY_WIDTH), [*on, "cell"])
+            .selectExpr(*carried, "inner_cell AS cell", f"{grid.nearest_in_box()} AS gap", f"{promise} AS promise")
+            .where(f"gap {in_bound}")
+            .withColumn("bound", F.expr(best_promise))
+            .where(f"gap {in_bound}")
+            .drop("gap", "promise")
+        )
+    celled = placed.selectExpr("*", f"{grid.target_cell(sides[-1])} AS cell")
+    paired = frontier.join(broadcast_if_small(celled, rows * _SUMMARY_WIDTH), [*on, "cell"])
+    return paired.where(f"sqrt({grid.SQUARED_CHORD}) {in_bound}").drop("cell", "bound")
+
+
+def _descent_sides(targets: DataFrame, rows: int, reach: float, on: Sequence[str]) -> list[int]:
+    """The cube sides for a search: from one that spans its reach down to one that holds few targets."""
+    widest = min(2 ** math.ceil(math.log2(max(2 * reach, grid.SMALLEST_SIDE_M))), grid.GLOBE_SIDE_M)
+    smaller = [side for side in _DESCENT_SIDES_M if side <= widest // 4]
+    crowding = grid.crowding(targets, rows, [widest, *smaller], on)
+    sides = [widest]
+    for side in smaller:
+        if crowding[sides[-1]] <= _FEW_TARGETS and sides[-1] != grid.GLOBE_SIDE_M:
+            break
+        # While most targets still share one cube, a level would rule nothing out.
+        if side <= _CITY_BLOCK_SIDE_M or crowding[side] < crowding[widest] / 4:
+            sides.append(side)
+    return sides
+
+
+def _closest(candidates: DataFrame, probe_columns: Sequence[str], k: int, limit_m: float | None) -> DataFrame:
+    measured = _in_limit(candidates, limit_m).drop(*grid.AXES, *(f"target_{axis}" for axis in grid.AXES))
+    return (
+        measured.withColumn("distance_m", distance_m(POINT, grid.TARGET))
+        .withColumn("closeness", F.rank().over(Window.partitionBy(*probe_columns).orderBy("distance_m")))
+        .where(f"closeness <= {k}")
+        .drop("closeness")
+    )
+
+
+def _least_distance(candidates: DataFrame, keys: Sequence[str], limit_m: float | None) -> DataFrame:
+    least = F.expr(f"{grid.arc(f'min({grid.SQUARED_CHORD})')} AS distance_m")
+    return _in_limit(candidates, limit_m).groupBy(*keys).agg(least)
+
+
+def _in_limit(candidates: DataFrame, limit_m: float | None) -> DataFrame:
+    return candidates if limit_m is None else candidates.where(f"{grid.SQUARED_CHORD} <= {grid.chord(limit_m) ** 2}D")
+
+
+def _shortlist_side(probes: DataFrame, target_rows: int) -> int:
+    """The smallest cube side at which the probes occupy no more cubes than are worth a shortlist."""
+    sides = _DENSITY_SIDES_M[:7]
+    estimates = [F.expr(f"approx_count_distinct({grid.probe_cell(side)}, 0.2)") for side in sides]
+    occupied = zip(sides, probes.agg(*estimates).first(), strict=True)
+    return next((side for side, cubes in occupied if cubes <= _CUBES_PER_TARGET * target_rows), sides[-1])
+
+
+def _usual_reaches(probes: DataFrame, targets: DataFrame, times: int, limit_m: float | None) -> DataFrame:
+    """The probes with the chord ``reach`` that usually holds a few targets, and a cube ``side`` to suit it.
+
+    The density comes from the smallest cube around the probe that is well filled in a sample of the history.
+    ``complete`` marks the probes whose reach is the limit itself, so that nothing is left to search.
+    """
+    sampled_times = min(_SAMPLED_TIMES, max(times, 1))
+    sides = f"explode(array{_DENSITY_SIDES_M}) AS side"
+    filled = (
+        grid.as_targets(targets.sample(sampled_times / max(times, 1), seed=0))
+        .selectExpr("*", sides)
+        .groupBy("side", F.expr(f"{grid.target_cell('side')} AS cell"))
+        .agg(F.expr(f"count(*) / {sampled_times} AS usual"))
+        .where(f"usual >= {_EXPECTED_IN_REACH} / pi()")
+    )
+    placed = grid.as_probes(probes)
+    estimated = (
+        placed.selectExpr("*", sides)
+        .selectExpr("*", f"{grid.probe_cell('side')} AS cell")
+        .join(filled, ["side", "cell"], "left")
+        .groupBy(*placed.columns)
+        .agg(F.expr(f"min_by(side * sqrt({_EXPECTED_IN_REACH} / pi() / usual), if(usual > 0, side, NULL)) AS usual"))
+    )
+    if limit_m is None:
+        decided = estimated.selectExpr("*", "false AS complete", "coalesce(usual, 0D) AS reach")
+    else:
+        # Stopping short of the limit only pays where it saves most of the pairs.
+        limit = grid.chord(limit_m)
+        decided = estimated.selectExpr("*", f"usual IS NULL OR usual > {limit / 3}D AS complete")
+        decided = decided.selectExpr("*", f"if(complete, {limit}D, usual) AS reach")
+    side = f"int(pow(2, floor(log2(greatest(reach, {grid.SMALLEST_SIDE_M})))))"
+    return decided.selectExpr(*placed.columns, "complete", "reach", f"{side} AS side")

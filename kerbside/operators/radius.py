@@ -1,0 +1,143 @@
+"""Fixed-radius joins: which targets, or how many, lie within a distance of each probe.
+
+Both sides need ``lon`` and ``lat``; rows without them match nothing. Apart from the ``on`` columns, which a
+probe and its targets must agree in, their other columns must have different names. Both sides are read
+more than once, so pass stored or staged tables.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbside.functions.geo import POINT, distance_m
+from kerbside.operators import grid
+from kerbside.operators.balance import balanced_join, spread, union_all
+from kerbside.operators.staging import stage
+
+# A cube is worth splitting once the average target shares it with this many others.
+_CROWDED = 512
+# A cube is worth counting as a whole once it holds this many targets.
+_WHOLE_CUBE = 16
+_SPLIT = 4
+
+
+def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
+    """One row per probe and target at most ``radius_m`` apart.
+
+    The result has the columns of both sides, the target's point as ``target_lon`` and ``target_lat``, and
+    ``distance_m``.
+    """
+    side = _cell_side(radius_m)
+    cover = grid.covering_cells(grid.as_probes(probes), grid.chord(radius_m), side)
+    celled = grid.as_targets(spread(targets)).selectExpr("*", f"{grid.target_cell(side)} AS cell")
+    return (
+        balanced_join(celled, cover, [*on, "cell"])
+        .where(_within(radius_m))
+        .drop("cell", *grid.AXES, *(f"target_{axis}" for axis in grid.AXES))
+        .withColumn("distance_m", distance_m(POINT, grid.TARGET))
+    )
+
+
+def radius_counts(
+    probes: DataFrame,
+    targets: DataFrame,
+    radii_m: dict[str, float],
+    *,
+    on: Sequence[str] = (),
+    by: Sequence[str] = (),
+    weight: str = "1L",
+) -> DataFrame:
+    """Count the targets within each radius of each probe, exactly.
+
+    ``radii_m`` maps output columns to radii, and each target counts ``weight`` times. There is one row per
+    probe and value of the targets' ``by`` columns with anything in the largest radius. Probes must be distinct.
+
+    Pairs are counted as they leave the join and are never shuffled. Where targets crowd, they are not even
+    formed: see :func:`_crowd_matches`.
+    """
+    groups, reach_m = [*on, *by], max(radii_m.values())
+    weighted = targets.selectExpr(*groups, "lon", "lat", f"{weight} AS weight")
+    sides = _sides_until_sparse(weighted, _cell_side(reach_m), groups)
+    placed = grid.as_targets(spread(weighted, *by))
+    cover = grid.covering_cells(grid.as_probes(probes), grid.chord(reach_m), sides[0])
+    if len(sides) == 1:
+        matches = balanced_join(placed.selectExpr("*", f"{grid.target_cell(sides[0])} AS cell"), cover, [*on, "cell"])
+    else:
+        matches = _crowd_matches(cover, placed, sides, list(radii_m.values()), on, by)
+    counts = [F.expr(f"sum(if({_within(radius)}, weight, 0L)) AS {name}") for name, radius in radii_m.items()]
+    return matches.where(_within(reach_m)).groupBy(*probes.columns, *by).agg(*counts)
+
+
+def _cell_side(radius_m: float) -> float:
+    """Half the radius: the cubes around a probe then hold under twice as many targets as its circle."""
+    return max(radius_m / 2, grid.SMALLEST_SIDE_M)
+
+
+def _within(radius_m: float) -> str:
+    return f"{grid.SQUARED_CHORD} <= {grid.chord(radius_m) ** 2}D"
+
+
+def _sides_until_sparse(targets: DataFrame, side: float, groups: Sequence[str]) -> list[float]:
+    """Ever smaller cube sides, down to the first at which the targets are no longer crowded."""
+    rows = targets.count()
+    if rows <= 4 * _CROWDED:
+        return [side]
+    sides = [side]
+    while sides[-1] / _SPLIT >= grid.SMALLEST_SIDE_M:
+        sides.append(sides[-1] / _SPLIT)
+    crowding = grid.crowding(grid.as_targets(targets), rows, sides, groups)
+    return sides[: 1 + sum(crowding[side] > _CROWDED for side in sides)]
+
+
+def _crowd_matches(
+    cover: DataFrame,
+    targets: DataFrame,
+    sides: Sequence[float],
+    radii_m: Sequence[float],
+    on: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
+    """Match probes with targets, letting one weighted stand-in replace each full cube that no circle cuts.
+
+    All targets of such a cube lie on the same side of every radius, so any one of them answers for the rest.
+    A full cube that a circle does cut is split and tried again (Gray and Moore, 2000). A probe's work then
+    follows the length of its circles, not the number of targets inside them.
+    """
+    probe_columns = cover.drop("cell").columns
+    cells = [grid.target_cell(side) for side in sides]
+    levelled = targets.selectExpr("*", f"array(NULL, {', '.join(cells)}) AS path").selectExpr(
+        "*", f"posexplode(slice(path, 2, {len(cells)})) AS (level, cell)"
+    )
+    group_count = targets.select(*by).distinct().count() if by else 1
+    cubes = stage(
+        levelled.groupBy(*on, "level", F.expr("path[level] AS parent"), "cell").agg(
+            *grid.bounding_box(), F.expr(f"count(*) >= {_WHOLE_CUBE * group_count} AS full")
+        )
+    )
+
+    near, far = f"{grid.nearest_in_box()} - {grid.SLACK_M}", f"{grid.farthest_in_box()} + {grid.SLACK_M}"
+    cut = " OR ".join(f"(near <= {grid.chord(radius)}D AND far >= {grid.chord(radius)}D)" for radius in radii_m)
+    visits, frontier = [], cover
+    for level in range(len(sides)):
+        opened = balanced_join(frontier, cubes.where(f"level = {level}"), [*on, "parent" if level else "cell"])
+        judged = stage(
+            opened.selectExpr("*", f"{near} AS near", f"{far} AS far")
+            .where(f"near <= {grid.chord(max(radii_m))}D")
+            .selectExpr(*probe_columns, "level", "cell", "full", f"full AND NOT ({cut}) AS whole")
+        )
+        split = f"full AND NOT whole AND level < {len(sides) - 1}"
+        visits.append(judged.where(f"NOT ({split})").drop("full"))
+        frontier = spread(judged).where(split).selectExpr(*probe_columns, "cell AS parent")
+
+    cube_key, place = [*on, "level", "cell"], [f"target_{axis}" for axis in grid.AXES]
+    # The corner of a cube's targets lies in its bounding box, so it is on their side of every circle.
+    stand_ins = (
+        balanced_join(levelled, cubes.where("full").select(*cube_key), cube_key)
+        .groupBy(*cube_key, *by)
+        .agg(*(F.min(axis).alias(axis) for axis in place), F.expr("sum(weight) AS weight"), F.expr("true AS whole"))
+    )
+    singles = levelled.selectExpr(*cube_key, *by, *place, "weight", "false AS whole")
+    return balanced_join(singles.unionByName(spread(stage(stand_ins))), union_all(visits), [*cube_key, "whole"])
