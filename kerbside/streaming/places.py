@@ -1,0 +1,121 @@
+"""Streams that keep the place tables, and the two proximity reports, at the newest data."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import cached_property, partial
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from kerbside.models import places, taxis
+from kerbside.models.catalog import MODELS, NEWEST_SNAPSHOT
+from kerbside.models.taxis import TIME
+from kerbside.operators.staging import stage
+from kerbside.session import concurrently
+from kerbside.sources import feeds
+from kerbside.sources.live_tables import VersionedTable
+from kerbside.streaming.job import StreamJob
+
+_PLACE_TABLES = {
+    "hawker_centres": (feeds.HAWKER_CENTRES, places.parse_hawker_centres),
+    "mrt_station_exits": (feeds.MRT_STATION_EXITS, places.parse_mrt_station_exits),
+    "tourist_attractions": (feeds.TOURIST_ATTRACTIONS, places.parse_tourist_attractions),
+}
+
+
+def keep_newest(table: VersionedTable, rows: DataFrame, time: str, batch: int) -> None:
+    """Offer rows that share one time to a table that holds only the newest time. Null is oldest.
+
+    Newer rows replace the table, rows of the same time add to it, and older ones change nothing.
+    """
+
+    def age_rank(of: DataFrame) -> tuple[bool, datetime]:
+        any_rows, newest = of.agg(F.expr("count(*) > 0"), F.max(time)).first()
+        return any_rows, newest or datetime.min
+
+    offered, stored = stage(rows), table.read()
+    offered_rank, stored_rank = age_rank(offered), age_rank(stored)
+    if offered_rank > stored_rank:
+        table.replace(offered, batch=batch)
+    elif offered_rank == stored_rank and offered_rank[0]:
+        table.replace(stored.unionByName(offered), batch=batch)
+
+
+class LatestPlacesStream(StreamJob):
+    """Keeps the three place tables at their newest reloads, and ``all_locations`` in step with them."""
+
+    name = "latest_places"
+    refresh_every = "24 hours"
+
+    sources: ClassVar[tuple[str, ...]] = feeds.PLACE_FEEDS
+    derived: ClassVar[tuple[str, ...]] = ("all_locations",)
+
+    @cached_property
+    def tables(self) -> dict[str, VersionedTable]:
+        schemas = {name: f"retrieved_at timestamp_ntz, {MODELS[name].schema}" for name in _PLACE_TABLES}
+        schemas[NEWEST_SNAPSHOT] = MODELS["taxi_availability"].schema
+        schemas.update({name: MODELS[name].schema for name in self.derived})
+        return {name: self.versioned(name, schema) for name, schema in schemas.items()}
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables[name].read().drop("retrieved_at")
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"tables": self.stream(*self.sources).writeStream.foreachBatch(self.apply)}
+
+    def apply(self, raw: DataFrame, batch: int) -> None:
+        updates = [partial(self._update_places, name, raw, batch) for name in _PLACE_TABLES]
+        if feeds.TAXIS in self.sources:
+            updates.append(partial(self._update_taxis, raw, batch))
+        concurrently(self.spark, updates)
+
+        # Comparing committed batches, not what this call changed, also finishes the work of a crashed attempt.
+        for name in self.derived:
+            model = MODELS[name]
+            if max(self.tables[source].last_batch for source in model.inputs) > self.tables[name].last_batch:
+                self.tables[name].replace(model.transform(*map(self.read, model.inputs)), batch=batch)
+
+    def result(self) -> DataFrame:
+        return self.read(self.derived[-1])
+
+    def _update_places(self, name: str, raw: DataFrame, batch: int) -> None:
+        feed, parse = _PLACE_TABLES[name]
+        keep_newest(self.tables[name], parse(places.newest_reload(raw.where(f"source = '{feed}'"))), "retrieved_at", batch)
+
+    def _update_taxis(self, raw: DataFrame, batch: int) -> None:
+        snapshot = taxis.newest_snapshot(raw.where(f"source = '{feeds.TAXIS}'"))
+        keep_newest(self.tables[NEWEST_SNAPSHOT], snapshot, TIME, batch)
+
+
+class AttractionProximityStream(LatestPlacesStream):
+    """Refreshes ``tourist_attractions_proximity`` daily, if any of the place feeds has a newer reload."""
+
+    name = "attraction_proximity"
+    derived = ("all_locations", "tourist_attractions_proximity")
+
+
+class LiveProximityStream(LatestPlacesStream):
+    """Refreshes ``taxi_counts_by_location`` every minute, if the newest snapshot or the places have changed."""
+
+    name = "live_proximity"
+    refresh_every = "1 minute"
+    sources = feeds.GEOJSON_FEEDS
+    derived = ("all_locations", "taxi_counts_by_location")
+
+
+def stream_latest_dimension(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the streamed place tables up to date and return the united locations."""
+    return LatestPlacesStream(spark, raw_dir, warehouse_dir).catch_up()
+
+
+def stream_attraction_proximity(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the streamed report of each attraction's nearest exit and food court up to date and return it."""
+    return AttractionProximityStream(spark, raw_dir, warehouse_dir).catch_up()
+
+
+def stream_live_proximity(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the streamed report of the taxis around every place up to date and return it."""
+    return LiveProximityStream(spark, raw_dir, warehouse_dir).catch_up()
