@@ -78,7 +78,7 @@ def features_per_fetch(spark: SparkSession, raw_dir: str, warehouse_dir: str | N
 def written_coordinates(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count place features by their first three coordinates, each read alone, so that half a point shows."""
     entries = [
-        text_at("feature", f"geometry.coordinates[{index}]").try_cast("double").alias(name)
+        F.nanvl(text_at("feature", f"geometry.coordinates[{index}]").try_cast("double"), F.lit(None)).alias(name)
         for index, name in enumerate(["longitude", "latitude", "altitude"])
     ]
     raw = Datasets(spark, raw_dir, warehouse_dir).whole_feeds(*PLACE_FEEDS)

@@ -95,7 +95,8 @@ class GeoBounds(Check):
 
     def explained(self, table: DataFrame) -> DataFrame:
         """The ``longitude``, ``latitude`` and an ``error_message`` for each point outside the box."""
-        message = F.format_string("Point (%.6f, %.6f) is outside %s bounds", *self.point, F.lit(self.box.name))
+        shown = [F.round(coordinate, 6) for coordinate in self.point]
+        message = F.format_string("Point (%.6f, %.6f) is outside %s bounds", *shown, F.lit(self.box.name))
         return self.violations(table).select(*self.point, message).toDF("longitude", "latitude", "error_message")
 
 
