@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
@@ -10,7 +10,7 @@ from kerbside.functions.geo import POINT, Point, distance_m, within_distance
 from kerbside.models import places
 from kerbside.models.places import HAWKER_CENTRE, MRT_STATION_EXIT, TOURIST_ATTRACTION, of_type, points_of
 from kerbside.operators.balance import union_all
-from kerbside.operators.nearest import nearest_points
+from kerbside.operators.spatial import nearest_points
 from kerbside.operators.staging import stage
 from kerbside.plans.layers import build_missing
 
@@ -118,21 +118,9 @@ def central_sites(
 
 
 def _nearest_sites(sites: DataFrame, from_type: str, to_type: str, k: int) -> DataFrame:
-    by_id = Window.partitionBy(*POINT).orderBy("neighbour_id")
-    by_distance = Window.partitionBy(*POINT).orderBy("distance_m", "neighbour_id")
-    # Of the sites at one point, only the first few by id can ever be ranked.
-    targets = stage(
-        of_type(sites, to_type)
-        .selectExpr("location_id AS neighbour_id", *POINT)
-        .withColumn("place", F.row_number().over(by_id))
-        .where(f"place <= {k}")
-        .drop("place")
-    )
-    origins = of_type(sites, from_type)
-    ranked = nearest_points(points_of(origins), targets, k=k).withColumn("closeness_rank", F.row_number().over(by_distance))
-    return origins.join(ranked.where(f"closeness_rank <= {k}"), list(POINT)).select(
-        "location_id", "closeness_rank", "neighbour_id", "distance_m"
-    )
+    origins, neighbours = of_type(sites, from_type), of_type(sites, to_type)
+    ranked = nearest_points(points_of(origins), neighbours.selectExpr("location_id AS neighbour_id", *POINT), k=k)
+    return origins.join(ranked, list(POINT)).select("location_id", "closeness_rank", "neighbour_id", "distance_m")
 
 
 def hawker_nearest_exit(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

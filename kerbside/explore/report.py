@@ -11,8 +11,7 @@ from kerbside.functions.numbers import percentage
 from kerbside.models.places import at_sites, points_of
 from kerbside.models.proximity import PLACE_KEY, TAXI_RADII_M, in_report_order
 from kerbside.models.taxis import HEALTHY, TIME
-from kerbside.operators.nearest import nearest_distance
-from kerbside.operators.radius import radius_counts
+from kerbside.operators.spatial import nearest_distance, radius_counts
 from kerbside.operators.staging import stage_columnar
 
 

@@ -10,11 +10,17 @@ from kerbside.functions.clock import wall_clock
 from kerbside.functions.geo import POINT
 from kerbside.functions.numbers import percentage
 from kerbside.functions.ordering import nulls_last
-from kerbside.models.places import HAWKER_CENTRE, LOCATION_COLUMNS, MRT_STATION_EXIT, TOURIST_ATTRACTION, of_type
+from kerbside.models.places import (
+    HAWKER_CENTRE,
+    LOCATION_COLUMNS,
+    MRT_STATION_EXIT,
+    TOURIST_ATTRACTION,
+    of_type,
+    points_of,
+)
 from kerbside.models.taxis import TIME
 from kerbside.operators.balance import repeat_rows
-from kerbside.operators.nearest import nearest_distance, nearest_points
-from kerbside.operators.radius import radius_counts
+from kerbside.operators.spatial import counts_and_nearest, nearest_points
 from kerbside.operators.staging import stage
 from kerbside.session import concurrently
 
@@ -44,18 +50,16 @@ def taxi_counts_by_location(locations: DataFrame, snapshot: DataFrame) -> DataFr
             lambda: stage(snapshot.groupBy(TIME, *POINT).agg(F.expr("count(*) AS taxis"))),
         ],
     )
-    points = places.select(*POINT).distinct()
-    counts, nearest, (moment, fleet) = concurrently(
+    around_points, (moment, fleet) = concurrently(
         spark,
         [
-            lambda: radius_counts(points, spots, TAXI_RADII_M, weight="taxis"),
-            lambda: nearest_distance(points, spots.select(*POINT)),
+            lambda: counts_and_nearest(points_of(places), spots, TAXI_RADII_M, weight="taxis"),
             spots.agg(F.max(TIME), F.expr("sum(if(lon IS NULL, 0, taxis))")).first,
         ],
     )
     measured = (
         places.where(F.lit(fleet is not None))
-        .join(nearest.join(counts, list(POINT), "left"), list(POINT), "left")
+        .join(around_points, list(POINT), "left")
         .groupBy(*PLACE_KEY)
         .agg(
             POINT.any_value().alias("point"),
@@ -124,7 +128,7 @@ def _nearest_neighbours(attractions: DataFrame, neighbours: DataFrame, kinds: li
     """For each point of an attraction, the nearest ``neighbour`` of each kind. One search serves all kinds."""
     spot = ["location_type", *POINT]
     first_at_spot = neighbours.groupBy(*spot).agg(F.min("neighbour").alias("neighbour"))
-    probes = attractions.select(*POINT).distinct().withColumn("location_type", F.explode(F.lit(kinds)))
+    probes = points_of(attractions).withColumn("location_type", F.explode(F.lit(kinds)))
     found = nearest_points(probes, neighbours.select(*spot).distinct(), on=["location_type"])
     at_target = first_at_spot.withColumnsRenamed({"lon": "target_lon", "lat": "target_lat"})
     return found.join(at_target, ["location_type", "target_lon", "target_lat"])

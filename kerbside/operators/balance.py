@@ -43,18 +43,26 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def balanced_join(large: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left many-to-many join in which no key, however hot, lands in one task.
+def balanced_join(
+    large: DataFrame, narrow: DataFrame, keys: Sequence[str], narrow_rows: int | None = None
+) -> DataFrame:
+    """An inner many-to-many join in which no key, however hot, lands in one task.
 
-    ``narrow`` is broadcast if it is small enough. Otherwise each hot key of ``large`` is split in proportion
-    to its share of the joined rows, and only those keys of ``narrow`` are replicated. Adaptive execution
-    cannot do this, as it sees the bytes that go into a join and not the pairs that come out.
-    Both inputs are read more than once.
+    ``narrow`` is broadcast if its count, or the upper bound ``narrow_rows``, allows it; otherwise see
+    :func:`salted_join`.
     """
-    spark, keys = large.sparkSession, list(keys)
-    if fits_broadcast(spark, narrow.count()):
-        return large.join(F.broadcast(narrow), keys, how)
+    if fits_broadcast(large.sparkSession, narrow.count() if narrow_rows is None else narrow_rows):
+        return large.join(F.broadcast(narrow), list(keys))
+    return salted_join(stage(large), narrow, keys)
+
+
+def salted_join(large: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner shuffle join that splits each hot key of ``large`` in proportion to its share of the joined rows.
 
+    Only those keys of ``narrow`` are replicated. Adaptive execution cannot do this, as it sees the bytes that go
+    into a join and not the pairs that come out. Both inputs are read twice.
+    """
+    spark, keys = large.sparkSession, list(keys)
     tasks = task_count(spark)
     hot = F.broadcast(_hot_keys(large, narrow, keys, pieces=8 * tasks))
     salted = large.join(hot, keys, "left").select(

@@ -7,11 +7,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import POINT
+from kerbside.functions import geo
+from kerbside.functions.geo import POINT, Point
 from kerbside.operators import grid
-from kerbside.operators.balance import balanced_join, task_count
+from kerbside.operators.spatial import nearest_distance, pairs_within
 from kerbside.operators.staging import stage
 
+# Up to this side, a cube's diagonal is within 0.1% of the great circle between its corners.
+_LARGEST_SIDE_M = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``a``, ``b``: each ``node`` with the smallest node of its component as ``root``.
@@ -55,49 +59,32 @@ def linked_groups(points: DataFrame, distance_m: float) -> DataFrame:
     is made of cubes. Its size follows the area covered, not the number of points or of links. ``points`` is
     read more than once, so pass a staged table.
     """
-    reach = grid.chord(distance_m)
-    side = (reach - grid.SLACK_M) / math.sqrt(3)
-    if side < grid.SMALLEST_SIDE_M:
-        raise ValueError(f"the link distance must be at least {math.ceil(grid.SMALLEST_SIDE_M * math.sqrt(3))} m")
-    roots = connected_components(_cube_links(points.select(*POINT).distinct(), reach, side))
-    return (
-        grid.as_probes(points)
-        .selectExpr(*points.columns, f"{grid.probe_cell(side)} AS node")
-        .join(roots, "node", "left")
-        .selectExpr(*points.columns, "coalesce(root, node) AS group")
-    )
+    side = 0.999 * distance_m / math.sqrt(3)
+    if not grid.SMALLEST_SIDE_M <= side <= _LARGEST_SIDE_M:
+        raise ValueError(f"cannot link points over {distance_m} m")
+    celled = grid.with_cell(points.where(POINT.exists()), side)
+    roots = connected_components(_cube_links(celled.select("cell", *POINT).distinct(), distance_m))
+    return celled.join(roots, F.expr("cell = node"), "left").selectExpr(*points.columns, "coalesce(root, cell) AS group")
 
 
-def _cube_links(points: DataFrame, reach: float, side: float) -> DataFrame:
-    """The pairs of cubes ``a`` and ``b`` that hold two points within reach of each other.
+def _cube_links(points: DataFrame, distance_m: float) -> DataFrame:
+    """The pairs of cubes ``a`` and ``b`` that hold two points within the distance of each other.
 
-    Bounding boxes rule most pairs out and one witness point per cube proves most of the rest, so that few
-    cubes are ever compared point by point, and then only by the points that face the other cube.
+    One witness point per cube settles most pairs either way; only the rest are searched point by point.
     """
-    targets = grid.as_targets(points).selectExpr("*", f"{grid.target_cell(side)} AS cell")
-    witness = [F.expr(f"min_by(target_{axis}, target_x) AS target_{axis}") for axis in grid.AXES]
-    cubes = stage(targets.groupBy("cell").agg(*grid.bounding_box(), *witness))
-
-    witnesses = cubes.selectExpr("cell AS a", *(f"target_{axis} AS {axis}" for axis in grid.AXES), f"{_EXTENT} AS extent")
-    around = grid.covering_cells(witnesses.repartition(task_count(points.sparkSession)), f"{reach}D + extent", side)
-    neighbours = stage(
-        balanced_join(around.where("a < cell"), cubes, ["cell"])
-        .where(f"{grid.nearest_in_box()} <= {reach + grid.SLACK_M}D + extent")
-        .selectExpr("a", "cell AS b", *_BOX, f"{grid.SQUARED_CHORD} <= {reach**2}D AS proven")
+    witnesses = points.groupBy("cell").agg(POINT.any_value().alias("witness"))
+    cubes = stage(
+        points.join(witnesses, "cell")
+        .groupBy("cell", "witness")
+        .agg(F.max(geo.distance_m(POINT, Point("witness.lon", "witness.lat"))).alias("extent"))
+        .select("cell", "witness.*", "extent")
     )
-
-    facing = (
-        grid.as_probes(points)
-        .selectExpr(*grid.AXES, f"{grid.probe_cell(side)} AS a")
-        .join(neighbours.where("NOT proven"), "a")
-        .where(f"{grid.nearest_in_box()} <= {reach + grid.SLACK_M}D")
-        .select("a", "b", *grid.AXES)
-        .repartition(task_count(points.sparkSession))
+    first, second = (cubes.withColumnsRenamed({"cell": name, "extent": f"extent_{name}"}) for name in "ab")
+    neighbours = stage(
+        pairs_within(first, second, 3 * distance_m)
+        .where(f"a < b AND distance_m <= {distance_m + grid.SLACK_M}D + extent_a + extent_b")
+        .selectExpr("a", "b", f"distance_m <= {distance_m}D AS proven")
     )
-    compared = balanced_join(facing, targets.withColumnRenamed("cell", "b"), ["b"])
-    linked = compared.where(f"{grid.SQUARED_CHORD} <= {reach**2}D").select("a", "b")
-    return neighbours.where("proven").select("a", "b").unionByName(linked)
-
-
-_BOX = [f"{end}_{axis}" for end in ("min", "max") for axis in grid.AXES]
-_EXTENT = grid.farthest_in_box([f"target_{axis}" for axis in grid.AXES])
+    doubtful = stage(points.withColumnRenamed("cell", "a").join(neighbours.where("NOT proven").drop("proven"), "a"))
+    linked = nearest_distance(doubtful, points.withColumnRenamed("cell", "b"), limit_m=distance_m, on=["b"])
+    return neighbours.where("proven").select("a", "b").unionByName(linked.select("a", "b"))

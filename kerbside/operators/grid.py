@@ -1,12 +1,9 @@
 """The grid that turns spatial searches into equi-joins.
 
-Points are placed in space, as metres from the Earth's centre, and space is cut into cubes (the cell method
-of Bentley, Stanat and Williams, 1977). The straight line between two points, their chord, ranks pairs just
-as the great circle does, but takes three multiplications where that takes trigonometry. Poles, the
-antimeridian and coordinates out of range need no special case.
-
-A search has two sides. Probes ask, and have the columns ``lon``, ``lat``, ``x``, ``y``, ``z``. Targets are
-found, and have the same with the prefix ``target_``. Helpers that return text return SQL.
+Points are placed in space, as metres from the Earth's centre, and space is cut into cubes (the cell method of
+Bentley, Stanat and Williams, 1977). A straight line is never longer than the great circle, so the cubes around
+a point hold everything within a distance of it. Poles, the antimeridian and coordinates out of range need no
+special case.
 """
 
 from __future__ import annotations
@@ -14,158 +11,85 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import EARTH_RADIUS_M, POINT, Point
-
-AXES = ("x", "y", "z")
-TARGET = Point("target_lon", "target_lat")
+from kerbside.functions.geo import EARTH_RADIUS_M
 
 # One cube of this side holds the globe. With the smallest side, three indexes just fit one 64-bit key.
 GLOBE_SIDE_M = 2**24
 SMALLEST_SIDE_M = 8
 _INDEX_BITS = 21
 
-# Added wherever candidates are pruned, so that floating-point error cannot lose a match.
+# Added to every reach, so that floating-point error cannot lose a match.
 SLACK_M = 1e-6
 
-SQUARED_CHORD = " + ".join(f"({axis} - target_{axis}) * ({axis} - target_{axis})" for axis in AXES)
-
-_CROWDING_SAMPLE_ROWS = 20_000
-
-
-def chord(distance_m: float) -> float:
-    """The chord of a great-circle distance."""
-    if distance_m >= math.pi * EARTH_RADIUS_M:
-        return 2 * EARTH_RADIUS_M + 1
-    return 2 * EARTH_RADIUS_M * math.sin(distance_m / (2 * EARTH_RADIUS_M))
-
-
-def arc(squared_chord: str) -> str:
-    """The great-circle distance of a squared chord."""
-    return f"{2 * EARTH_RADIUS_M} * asin(least(1D, sqrt({squared_chord}) / {2 * EARTH_RADIUS_M}))"
-
-
-def place(lon: float, lat: float) -> tuple[float, float, float]:
-    """One point's place in space."""
-    from_axis = EARTH_RADIUS_M * math.cos(math.radians(lat))
-    height = EARTH_RADIUS_M * math.sin(math.radians(lat))
-    return from_axis * math.cos(math.radians(lon)), from_axis * math.sin(math.radians(lon)), height
-
-
-def as_probes(points: DataFrame) -> DataFrame:
-    """The rows that have a point, with its place in space."""
-    return points.where(POINT.exists()).selectExpr("*", *in_space(POINT))
-
+_CROWDING_SAMPLE_ROWS = 100_000
 
-def as_targets(points: DataFrame) -> DataFrame:
-    """Like :func:`as_probes`, under the target column names."""
-    renamed = points.where(POINT.exists()).withColumnsRenamed(dict(zip(POINT, TARGET, strict=True)))
-    return renamed.selectExpr("*", *in_space(TARGET, "target_"))
+_IN_SPACE = {
+    "x": f"{EARTH_RADIUS_M} * cos(radians(lat)) * cos(radians(lon))",
+    "y": f"{EARTH_RADIUS_M} * cos(radians(lat)) * sin(radians(lon))",
+    "z": f"{EARTH_RADIUS_M} * sin(radians(lat))",
+}
+AXES = tuple(_IN_SPACE)
 
 
-def in_space(point: Point, prefix: str = "") -> list[str]:
-    """The columns ``x``, ``y`` and ``z`` of a point."""
-    from_axis = f"{EARTH_RADIUS_M} * cos(radians({point.lat}))"
-    return [
-        f"{from_axis} * cos(radians({point.lon})) AS {prefix}x",
-        f"{from_axis} * sin(radians({point.lon})) AS {prefix}y",
-        f"{EARTH_RADIUS_M} * sin(radians({point.lat})) AS {prefix}z",
-    ]
-
-
-def probe_cell(side: float | str) -> str:
-    """The key of the cube that holds the probe."""
-    return _key([_index(axis, side) for axis in AXES])
-
-
-def target_cell(side: float | str) -> str:
-    """The key of the cube that holds the target."""
-    return _key([_index(f"target_{axis}", side) for axis in AXES])
-
-
-def _index(coordinate: str, side: float | str) -> str:
-    return f"floor(({coordinate} + {GLOBE_SIDE_M // 2}) / double({side}))"
-
-
-def _edge(index: str, side: float | str) -> str:
-    return f"(({index}) * double({side}) - {GLOBE_SIDE_M // 2})"
-
-
-def _key(indexes: Sequence[str]) -> str:
-    packed = " + ".join(f"shiftleft({index}, {_INDEX_BITS * place})" for place, index in enumerate(indexes))
-    # A key that cannot be null spares each join a null filter, which would compute it a second time.
-    return f"coalesce({packed}, -1L)"
+def in_space(points: DataFrame) -> DataFrame:
+    """Add each point's ``x``, ``y`` and ``z``."""
+    return points.selectExpr("*", *(f"{place} AS {axis}" for axis, place in _IN_SPACE.items()))
 
 
-def cell_centres(cells: DataFrame, side: float) -> DataFrame:
-    """Add the ``lon`` and ``lat`` beneath the middle of each ``cell``."""
-    mask = 2**_INDEX_BITS - 1
-    x, y, z = (_edge(f"(shiftright(cell, {_INDEX_BITS * place}) & {mask}) + 0.5D", side) for place in range(3))
-    return cells.selectExpr("*", f"degrees(atan2({y}, {x})) AS lon", f"degrees(atan2({z}, hypot({x}, {y}))) AS lat")
+def cell_sql(side: float) -> str:
+    """The key of the cube that holds a row's point, as SQL text."""
+    return _key([_index(place, side) for place in _IN_SPACE.values()])
 
 
-def cell_radius(side: float) -> float:
-    """No point of a cube is farther than this from its :func:`cell_centres` point."""
-    half_diagonal = side * math.sqrt(3) / 2
-    return half_diagonal * (1 + half_diagonal / EARTH_RADIUS_M) + SLACK_M
+def with_cell(points: DataFrame, side: float) -> DataFrame:
+    """Add ``cell``, the key of the cube that holds each point."""
+    return points.selectExpr("*", f"{cell_sql(side)} AS cell")
 
 
-def covering_cells(probes: DataFrame, reach: float | str, side: float | str) -> DataFrame:
-    """One row per probe and ``cell`` that can hold a target within the chord ``reach`` of it."""
-    padded = f"(double({reach}) + {SLACK_M})"
-    cubes = probes
+def covering_cells(points: DataFrame, reach_m: float, side: float) -> DataFrame:
+    """One row per point and ``cell`` that can hold something in reach: at most 8 if the side is over twice that."""
+    cubes, padded = in_space(points), f"{reach_m + SLACK_M}D"
     for axis in AXES:
         span = f"sequence({_index(f'{axis} - {padded}', side)}, {_index(f'{axis} + {padded}', side)})"
         cubes = cubes.selectExpr("*", f"explode({span}) AS index_{axis}")
-    cubes = cubes.selectExpr(
-        "*",
-        *(f"{_edge(f'index_{axis}', side)} AS min_{axis}" for axis in AXES),
-        *(f"{_edge(f'index_{axis} + 1', side)} AS max_{axis}" for axis in AXES),
-    )
-    origin = ("0D",) * 3
-    on_surface = f"{nearest_in_box(origin)} <= {EARTH_RADIUS_M + 1} AND {farthest_in_box(origin)} >= {EARTH_RADIUS_M - 1}"
-    in_reach = cubes.where(f"{nearest_in_box()} <= {padded} AND {on_surface}")
-    return in_reach.selectExpr(*probes.columns, f"{_key([f'index_{axis}' for axis in AXES])} AS cell")
-
-
-def bounding_box() -> list[Column]:
-    """Aggregates for the box around a group of targets: ``min_x`` to ``max_z``."""
-    return [F.expr(f"{end}(target_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
-
-
-def nearest_in_box(point: Sequence[str] = AXES) -> str:
-    """The chord from a point to the nearest spot of the box ``min_x`` to ``max_z``."""
-    gaps = (f"greatest(min_{axis} - {at}, {at} - max_{axis}, 0D)" for axis, at in zip(AXES, point, strict=True))
-    return length(*gaps)
-
-
-def farthest_in_box(point: Sequence[str] = AXES) -> str:
-    """The chord from a point to the farthest corner of the box ``min_x`` to ``max_z``."""
-    gaps = (f"greatest({at} - min_{axis}, max_{axis} - {at})" for axis, at in zip(AXES, point, strict=True))
-    return length(*gaps)
+    return cubes.selectExpr(*points.columns, f"{_key([f'index_{axis}' for axis in AXES])} AS cell")
 
 
-def length(*components: str) -> str:
-    """The length of a vector."""
-    return f"sqrt({' + '.join(f'({component}) * ({component})' for component in components)})"
+def cell_centres(cells: DataFrame, side: float) -> DataFrame:
+    """Add the ``lon`` and ``lat`` beneath the middle of each ``cell``."""
+    x, y, z = (
+        f"((shiftright(cell, {_INDEX_BITS * place}) & {2**_INDEX_BITS - 1}) + 0.5D) * {side}D - {GLOBE_SIDE_M // 2}"
+        for place in range(3)
+    )
+    return cells.selectExpr("*", f"degrees(atan2({y}, {x})) AS lon", f"degrees(atan2({z}, hypot({x}, {y}))) AS lat")
 
 
-def crowding(targets: DataFrame, rows: int, sides: Sequence[float], groups: Sequence[str] = ()) -> dict[float, float]:
-    """For each cube side, how many targets of its group the average target shares a cube with, itself included.
+def crowding(points: DataFrame, rows: int, sides: Sequence[float], groups: Sequence[str] = ()) -> dict[float, float]:
+    """For each cube side, with how many points of its group the average point shares a cube.
 
     It is estimated from the collisions in a sample, and only steers how fine a grid gets, never a result.
     """
-    fraction = min(1.0, max(_CROWDING_SAMPLE_ROWS, 4 * math.sqrt(rows)) / max(rows, 1))
-    cells = ", ".join(target_cell(side) for side in sides)
+    fraction = min(1.0, _CROWDING_SAMPLE_ROWS / max(rows, 1))
     by_level = (
-        targets.sample(fraction, seed=0)
-        .selectExpr(*groups, f"posexplode(array({cells})) AS (level, cell)")
+        points.sample(fraction, seed=0)
+        .selectExpr(*groups, f"posexplode(array({', '.join(map(cell_sql, sides))})) AS (level, cell)")
         .groupBy(*groups, "level", "cell")
-        .agg(F.expr("double(count(*)) AS sampled"))
+        .agg(F.expr("count(*) AS sampled"))
         .groupBy("level")
         .agg(F.expr("sum(sampled * (sampled - 1)) / sum(sampled)"))
     )
     companions = dict(by_level.collect())
-    return {side: 1 + companions.get(level, 0) / fraction for level, side in enumerate(sides)}
+    return {side: companions.get(level, 0) / fraction for level, side in enumerate(sides)}
+
+
+def _index(coordinate: str, side: float) -> str:
+    return f"floor(({coordinate} + {GLOBE_SIDE_M // 2}) * {1 / side}D)"
+
+
+def _key(indexes: Sequence[str]) -> str:
+    packed = " | ".join(f"shiftleft({index}, {_INDEX_BITS * place})" for place, index in enumerate(indexes))
+    # A key that cannot be null spares each join a null filter, which would compute it a second time.
+    return f"coalesce({packed}, -1L)"

@@ -13,7 +13,7 @@ from kerbside.models.places import MRT_STATION_EXIT
 from kerbside.models.taxis import TIME
 from kerbside.operators.components import linked_groups
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
-from kerbside.operators.radius import pairs_within, radius_counts
+from kerbside.operators.spatial import pairs_within, radius_counts
 from kerbside.operators.staging import stage
 
 # A core point has at least this many taxis in reach, and at least this share of all current taxis.

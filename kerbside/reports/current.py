@@ -10,9 +10,7 @@ from kerbside.functions.geo import POINT
 from kerbside.models.places import MRT_STATION_EXIT, points_of
 from kerbside.models.taxis import TIME
 from kerbside.operators.balance import repeat_rows
-from kerbside.operators.grid import TARGET
-from kerbside.operators.nearest import nearest_points
-from kerbside.operators.radius import pairs_within, radius_counts
+from kerbside.operators.spatial import TARGET, nearest_points, pairs_within, radius_counts
 
 
 def location_taxi_pairs(

@@ -14,8 +14,7 @@ from kerbside.models.places import at_sites, points_of
 from kerbside.models.taxis import TIME
 from kerbside.operators import grid
 from kerbside.operators.balance import broadcast_if_small, for_each
-from kerbside.operators.nearest import nearest_over_time
-from kerbside.operators.radius import radius_counts
+from kerbside.operators.spatial import nearest_distance, radius_counts
 from kerbside.operators.staging import stage
 from kerbside.sources.feeds import TAXIS
 
@@ -42,7 +41,7 @@ def approx_radius_counts(
     side = 0.99 * 2 * blur_m / math.sqrt(3)
 
     def gather() -> DataFrame:
-        cubes = grid.as_probes(with_date(data.positions())).groupBy(DATE, F.expr(f"{grid.probe_cell(side)} AS cell"))
+        cubes = grid.with_cell(with_date(data.positions()), side).groupBy(DATE, "cell")
         return stage(grid.cell_centres(cubes.agg(F.expr("count(*) AS positions")), side))
 
     sites, gathered = data.together(data.sites, gather)
@@ -60,9 +59,9 @@ def approx_nearest_taxi_quantiles(spark: SparkSession, raw_dir: str, warehouse_d
     The distances are exact; the quantiles are off by at most 0.2% of the ranks.
     """
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, (positions, timeline) = data.together(data.sites, data.timed_history)
+    sites, positions = data.together(data.sites, data.history)
     return (
-        at_sites(nearest_over_time(points_of(sites), positions, timeline), sites, "location_type")
+        at_sites(nearest_distance(points_of(sites), positions, by=[TIME]), sites, "location_type")
         .groupBy("location_type", F.hour(TIME).alias("hour_of_day"))
         .agg(
             F.expr("count(*) AS observations"),

@@ -16,7 +16,7 @@ from kerbside.functions.geo import POINT
 from kerbside.models.places import at_sites, points_of
 from kerbside.models.taxis import TIME, snapshots_by_hour_of_day
 from kerbside.operators.balance import balanced_join, for_each
-from kerbside.operators.nearest import nearest_over_time
+from kerbside.operators.spatial import nearest_distance
 from kerbside.operators.staging import stage
 from kerbside.reports.districts import district_supply
 from kerbside.sources.warehouse import LEARNED
@@ -105,7 +105,7 @@ def taxi_nearby_probability(
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, (positions, timeline) = data.together(data.sites, data.timed_history)
     points, on_test_day = points_of(sites), _on_test_day(timeline.ticks)
-    served = stage(nearest_over_time(points, positions, timeline, radius_m))
+    served = stage(nearest_distance(points, positions, limit_m=radius_m, by=[TIME]))
     learned = train_nearby_model(points, timeline.ticks.where(~on_test_day), served.where(~on_test_day))
     model = data.warehouse.write(LEARNED, "taxi_nearby", learned)
     moments = timeline.at_all_times(points).where(on_test_day).join(served.where(on_test_day), [*POINT, TIME], "left")

@@ -17,11 +17,10 @@ from kerbside.models.proximity import TAXI_RADII_M
 from kerbside.models.taxis import TIME, snapshot_sizes, snapshots_by_hour_of_day
 from kerbside.operators.balance import balanced_join, for_each, task_count, union_all
 from kerbside.operators.latest import trailing
-from kerbside.operators.nearest import nearest_of_few, nearest_over_time
 from kerbside.operators.periods import asof_join
-from kerbside.operators.radius import radius_counts
+from kerbside.operators.spatial import counts_and_nearest, radius_counts, with_nearest
 from kerbside.operators.staging import stage, stage_columnar
-from kerbside.operators.timeline import Timeline, with_preceding_total
+from kerbside.operators.timeline import with_preceding_total
 
 
 def trailing_window(
@@ -30,14 +29,8 @@ def trailing_window(
     """Count the taxis around every site, and measure the nearest, at each snapshot of the data's last hours."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, recent = data.together(data.sites, lambda: stage(trailing(data.history(), TIME, timedelta(hours=hours))))
-    points = points_of(sites)
-    counts, nearest = data.together(
-        lambda: radius_counts(points, recent, TAXI_RADII_M, by=[TIME]),
-        lambda: nearest_over_time(points, recent, Timeline(recent, TIME)),
-    )
-    measured = nearest.join(counts, [*POINT, TIME], "left").fillna(0, list(TAXI_RADII_M))
     return (
-        at_sites(measured, sites)
+        at_sites(counts_and_nearest(points_of(sites), recent, TAXI_RADII_M, by=[TIME]), sites)
         .join(snapshot_sizes(recent), TIME)
         .selectExpr(TIME, "location_id", *TAXI_RADII_M, "distance_m AS distance_to_nearest_taxi_m", "taxis AS total_taxis")
     )
@@ -145,7 +138,7 @@ def taxi_catchments(
     )
     owners = stage(sites.groupBy(*POINT).agg(F.min("location_id").alias("location_id")))
     caught = (
-        nearest_of_few(spots, owners, reach_m, tie_break=["location_id"])
+        with_nearest(spots, owners.select("location_id", *POINT), reach_m)
         .groupBy("location_id", TIME)
         .agg(F.expr("sum(taxis) AS taxis"), F.expr("sum(taxis * distance_m) AS metres"))
         .groupBy("location_id")
@@ -183,7 +176,7 @@ def distance_category(
         lambda: stage(points_of(data.table("mrt_station_exits"))),
     )
     return (
-        nearest_of_few(spots, exits, bands.reach_m)
+        with_nearest(spots, exits, bands.reach_m)
         .groupBy(DATE, bands.category("distance_m").alias("category"))
         .agg(F.expr("sum(taxis) AS taxis"))
         .withColumn("pct_of_day", percentage("taxis", f"sum(taxis) OVER (PARTITION BY {DATE})"))

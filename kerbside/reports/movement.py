@@ -1,8 +1,10 @@
 """What anonymous taxis did between one poll and the next.
 
 The feeds list only free taxis, and without ids. Two positions of one feed at successive polls are taken for the
-same taxi if they are at the same point, or else if each is the other's nearest within a minute's drive. A taxi
-that has no successor was probably hired, and one that has no predecessor probably just dropped someone off.
+same taxi if they are at the same point. Each other taxi claims the nearest new position within a minute's drive,
+and the closest claim wins. A taxi without a successor was probably hired, and one without a predecessor probably
+just dropped someone off.
+
 Polls that a feed missed are never compared, so an outage does not look like a wave of pickups.
 """
 
@@ -17,8 +19,7 @@ from kerbside.functions.geo import POINT, SINGAPORE, map_cell
 from kerbside.models import taxis
 from kerbside.models.taxis import POLL_INTERVAL, TIME
 from kerbside.operators.balance import union_all
-from kerbside.operators.grid import TARGET
-from kerbside.operators.nearest import nearest_points
+from kerbside.operators.spatial import TARGET, nearest_points
 from kerbside.operators.staging import stage, stage_columnar
 from kerbside.sources.feeds import TAXIS
 
@@ -52,11 +53,13 @@ def inferred_moves(spots: DataFrame) -> DataFrame:
     """The ``taxis`` that went from ``lon``, ``lat`` to ``target_lon``, ``target_lat`` in each step."""
     left = spots.where("before > after").selectExpr(*POINT, *_STEP, "before - after AS departed")
     came = spots.where("after > before").selectExpr(*POINT, *_STEP, "after - before AS arrived")
-    choices = nearest_points(left, came, limit_m=MAX_MOVE_M, on=_STEP)
-    for chooser, chosen in ((POINT, TARGET), (TARGET, POINT)):
-        preference = Window.partitionBy(*chooser, *_STEP).orderBy("distance_m", *chosen)
-        choices = choices.withColumn("choice", F.row_number().over(preference)).where("choice = 1")
-    return choices.selectExpr(*_STEP, *POINT, *TARGET, "distance_m", "least(departed, arrived) AS taxis")
+    onward = nearest_points(left, came, limit_m=MAX_MOVE_M, on=_STEP)
+    best_claim = Window.partitionBy(*TARGET, *_STEP).orderBy("distance_m", *POINT)
+    return (
+        onward.withColumn("claim", F.row_number().over(best_claim))
+        .where("claim = 1")
+        .selectExpr(*_STEP, *POINT, *TARGET, "distance_m", "least(departed, arrived) AS taxis")
+    )
 
 
 def taxi_movement_inference(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT, SINGAPORE, Point, distance_sql, map_cell
-from kerbside.operators import grid
+from kerbside.operators import block_search, grid
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
-from kerbside.operators.nearest import nearest_distance
-from kerbside.operators.radius import pairs_within
+from kerbside.operators.spatial import TARGET, nearest_distance, pairs_within
 from kerbside.operators.staging import stage, stage_columnar
 from kerbside.reports.service import SERVED_WITHIN_M
 
@@ -34,8 +34,8 @@ def taxi_stand_placement(
     coverage = stage(pairs_within(points.drop("sites"), in_need, reach_m))
     picks, taken = [], []
     while uncovered and len(picks) < stands:
-        covered = coverage.where(F.col("location_id").isin(taken)).select(*grid.TARGET)
-        gains = coverage.join(covered, list(grid.TARGET), "left_anti").groupBy("location_id").agg(F.sum("sites").alias("gain"))
+        covered = coverage.where(F.col("location_id").isin(taken)).select(*TARGET)
+        gains = coverage.join(covered, list(TARGET), "left_anti").groupBy("location_id").agg(F.sum("sites").alias("gain"))
         best = gains.orderBy(F.desc("gain"), "location_id").first()
         uncovered -= best.gain
         taken.append(best.location_id)
@@ -59,7 +59,8 @@ def taxi_zone_centres(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
     # So close to the equator, degrees of longitude and latitude are equally long to within 0.04%.
     centres = fit_centres(fitted, POINT, zones, F.col("taxis"))
 
-    assigned = with_nearest_centre(grid.as_probes(spots), grid.AXES, [grid.place(*at) for at in centres], "zone_id")
+    in_space = [block_search.in_space(np.array(centre)).tolist() for centre in centres]
+    assigned = with_nearest_centre(grid.in_space(spots), grid.AXES, in_space, "zone_id")
     centre = {
         f"zone_{axis}": F.element_at(F.lit([at[index] for at in centres]).cast("array<double>"), F.col("zone_id"))
         for index, axis in enumerate(POINT)

@@ -21,7 +21,7 @@ from kerbside.models.places import (
 from kerbside.models.proximity import MRT_BANDS, TAXI_BANDS
 from kerbside.models.taxis import POLL_INTERVAL, TIME
 from kerbside.operators.balance import balanced_join, for_each
-from kerbside.operators.nearest import nearest_distance, nearest_over_time
+from kerbside.operators.spatial import nearest_distance
 from kerbside.operators.staging import stage
 from kerbside.operators.timeline import with_run_number
 
@@ -40,7 +40,7 @@ def accessibility_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     sites, (positions, timeline) = data.together(data.sites, data.timed_history)
     scored = of_type(sites, HAWKER_CENTRE, TOURIST_ATTRACTION)
     to_taxi, to_exit = data.together(
-        lambda: nearest_over_time(points_of(scored), positions, timeline, TAXI_BANDS.reach_m),
+        lambda: nearest_distance(points_of(scored), positions, limit_m=TAXI_BANDS.reach_m, by=[TIME]),
         lambda: nearest_distance(
             points_of(scored), points_of(of_type(sites, MRT_STATION_EXIT)), limit_m=MRT_BANDS.reach_m
         ),
@@ -66,7 +66,7 @@ def service_level_by_location_type(spark: SparkSession, raw_dir: str, warehouse_
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, (positions, timeline) = data.together(data.sites, data.timed_history)
     hour = hour_start(TIME).alias("hour_start")
-    nearest = nearest_over_time(points_of(sites), positions, timeline, max(_SERVICE_LEVELS_M.values()))
+    nearest = nearest_distance(points_of(sites), positions, limit_m=max(_SERVICE_LEVELS_M.values()), by=[TIME])
     served = (
         balanced_join(nearest, sites.groupBy("location_type", *POINT).agg(F.expr("count(*) AS sites")), POINT)
         .groupBy("location_type", hour)
@@ -92,7 +92,7 @@ def underserved_areas(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
     sites, (positions, timeline) = data.together(data.sites, data.timed_history)
     cells = stage(sites.groupBy(*map_cell()).agg(F.expr("count(*) AS sites")).select("*", *map_cell_centre()))
     to_taxi, to_exit = data.together(
-        lambda: nearest_over_time(cells.select(*POINT), positions, timeline, SERVED_WITHIN_M),
+        lambda: nearest_distance(cells.select(*POINT), positions, limit_m=SERVED_WITHIN_M, by=[TIME]),
         lambda: nearest_distance(cells.select(*POINT), points_of(of_type(sites, MRT_STATION_EXIT))),
     )
     report = (
@@ -113,7 +113,7 @@ def location_dry_spells(
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, (positions, timeline) = data.together(data.sites, data.timed_history)
     points = points_of(sites)
-    dry = timeline.absences(points, nearest_over_time(points, positions, timeline, SERVED_WITHIN_M))
+    dry = timeline.absences(points, nearest_distance(points, positions, limit_m=SERVED_WITHIN_M, by=[TIME]))
     spells = (
         with_run_number(dry, POINT, TIME, POLL_INTERVAL)
         .withColumn("served_before", F.col("tick") - F.row_number().over(Window.partitionBy(*POINT).orderBy(TIME)))

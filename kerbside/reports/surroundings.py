@@ -11,7 +11,7 @@ from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT, Point, distance_m
 from kerbside.models.places import HAWKER_CENTRE, MRT_STATION_EXIT, TOURIST_ATTRACTION, of_type, points_of
 from kerbside.operators.balance import for_each, task_count
-from kerbside.operators.radius import pairs_within, radius_counts
+from kerbside.operators.spatial import pairs_within, radius_counts
 from kerbside.operators.staging import stage
 
 _GRAM_LENGTH = 3
