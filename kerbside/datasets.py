@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from kerbside.operators.balance import spread, union_all
 from kerbside.operators.latest import at_latest
 from kerbside.operators.polygons import AreaLookup
 from kerbside.operators.staging import stage, stage_columnar
-from kerbside.operators.timeline import Timeline
 from kerbside.session import concurrently
 from kerbside.sources import feeds
 from kerbside.sources.warehouse import GOLD, SILVER, Warehouse
@@ -51,13 +52,13 @@ class Datasets:
         return self.stored(name) if self.is_stored(name) else self.derive(name)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        """Several feeds or models, prepared side by side."""
-        return concurrently(self.spark, [partial(self._input, name) for name in names])
+        """Several models, prepared side by side."""
+        return self.together(*(partial(self.table, name) for name in names))
 
     def derive(self, name: str) -> DataFrame:
         """A model's rows, computed afresh from its inputs."""
         model = MODELS[name]
-        return model.transform(*self.tables(*model.inputs))
+        return model.transform(*self.together(*(partial(self._input, source) for source in model.inputs)))
 
     def is_stored(self, name: str) -> bool:
         return self.warehouse.has(MODELS[name].layer, name)
@@ -97,15 +98,14 @@ class Datasets:
         """:meth:`positions`, for a job that reads them repeatedly."""
         return self.positions() if self.is_stored("taxi_availability") else stage_columnar(self.positions())
 
-    def timed_history(self) -> tuple[DataFrame, Timeline]:
-        """:meth:`history` with the timeline of its snapshots."""
-        positions = self.history()
-        return positions, Timeline(positions, TIME)
-
     def current_spots(self) -> DataFrame:
         """The points of the newest snapshot, each once, with the number of ``taxis`` at it. Staged."""
         return stage(taxis.positions(self.newest_snapshot()).groupBy(TIME, *POINT).agg(F.expr("count(*) AS taxis")))
 
+    def locations(self) -> DataFrame:
+        """The ``all_locations`` table, for a job that reads it repeatedly."""
+        return self.stored("all_locations") if self.is_stored("all_locations") else stage(self.derive("all_locations"))
+
     def sites(self, *location_types: str) -> DataFrame:
         """One row with a point per location id, of the given types or of all. Staged."""
         locations = self.table("all_locations")
@@ -121,7 +121,7 @@ class Datasets:
     def district_lookup(self) -> AreaLookup:
         return AreaLookup(self.districts, "district_id", "boundary")
 
-    def together(self, *loaders) -> list:
+    def together(self, *loaders: Callable[[], Any]) -> list[Any]:
         """Run several of these methods side by side, as in ``data.together(data.sites, data.history)``."""
         return concurrently(self.spark, loaders)
 
@@ -130,6 +130,8 @@ class Datasets:
             return self.newest_snapshot()
         if name == feeds.TAXIS:
             return self.whole_feed(name)
+        if name == "all_locations":
+            return self.locations()
         return self.table(name) if name in MODELS else self.raw(name)
 
 

@@ -40,32 +40,24 @@ def taxi_counts_by_location(locations: DataFrame, snapshot: DataFrame) -> DataFr
     """Gold: the taxis of one snapshot within 100 m, 500 m and 1 km of each place, and how far the nearest is.
 
     Location rows that agree in all of ``PLACE_KEY`` are one place: their counts add up, and so does the fleet
-    that the shares refer to. An empty snapshot gives an empty report.
+    that the shares refer to. An empty snapshot gives an empty report. Both inputs should be stored or staged.
     """
-    spark = locations.sparkSession
-    places, spots = concurrently(
-        spark,
-        [
-            lambda: stage(locations.groupBy(*PLACE_KEY, *POINT).agg(F.expr("count(*) AS copies"))),
-            lambda: stage(snapshot.groupBy(TIME, *POINT).agg(F.expr("count(*) AS taxis"))),
-        ],
-    )
     around_points, (moment, fleet) = concurrently(
-        spark,
+        locations.sparkSession,
         [
-            lambda: counts_and_nearest(points_of(places), spots, TAXI_RADII_M, weight="taxis"),
-            spots.agg(F.max(TIME), F.expr("sum(if(lon IS NULL, 0, taxis))")).first,
+            lambda: counts_and_nearest(points_of(locations), snapshot, TAXI_RADII_M),
+            snapshot.agg(F.max(TIME), F.count("lon")).first,
         ],
     )
     measured = (
-        places.where(F.lit(fleet is not None))
+        locations.where(F.lit(moment is not None))
         .join(around_points, list(POINT), "left")
         .groupBy(*PLACE_KEY)
         .agg(
             POINT.any_value().alias("point"),
-            *(F.expr(f"coalesce(sum(copies * {count}), 0) AS {count}") for count in TAXI_RADII_M),
+            *(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in TAXI_RADII_M),
             F.expr("min(distance_m) AS distance_to_nearest_taxi_m"),
-            F.expr(f"sum(copies) * {fleet or 0} AS total_taxis_in_dataset"),
+            F.expr(f"count(*) * {fleet} AS total_taxis_in_dataset"),
         )
     )
     return measured.select(
@@ -90,9 +82,8 @@ def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
     """Gold: each attraction row with its nearest metro exit and food court, however far they are.
 
     Rows that share an id share the best match found for any of them. Where no distance can be measured, the
-    first neighbour in ``_NEIGHBOUR_ORDER`` is named, with a null distance.
+    first neighbour in ``_NEIGHBOUR_ORDER`` is named, with a null distance. The input should be stored or staged.
     """
-    locations = stage(locations)
     attractions = of_type(locations, TOURIST_ATTRACTION)
     neighbours = of_type(locations, MRT_STATION_EXIT, HAWKER_CENTRE).select(
         "location_type", *POINT, nulls_last(*_NEIGHBOUR_ORDER).alias("neighbour")

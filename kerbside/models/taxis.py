@@ -105,7 +105,7 @@ def newest_snapshot(raw: DataFrame) -> DataFrame:
     since, first_fetch = recent.agg(F.min(TIME), F.min("first_fetch")).first()
     fetches = raw.where(F.isnull("retrieved_at") | (F.col("retrieved_at") >= wall_clock(first_fetch)))
     taxis = stage(taxi_availability(fetches).where(F.col(TIME) >= wall_clock(since)))
-    return at_latest(taxi_availability(raw) if taxis.isEmpty() else taxis, TIME)
+    return stage(at_latest(taxi_availability(raw), TIME)) if taxis.isEmpty() else at_latest(taxis, TIME)
 
 
 def latest_fetch(raw: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def salted_join(large: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> Dat
     salted_keys = [*keys, "salt"]
     return (
         salted.repartition(tasks, *salted_keys)
-        .join(replicated.repartition(tasks, *salted_keys).hint("merge"), salted_keys, how)
+        .join(replicated.repartition(tasks, *salted_keys).hint("merge"), salted_keys)
         .drop("salt")
     )
 

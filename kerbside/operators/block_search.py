@@ -1,11 +1,12 @@
 """Comparing one block of probes with one block of targets, inside a task.
 
-Points are arrays of shape ``(2, n)``: longitudes and latitudes. Spark can form every pair of two blocks, but not
-skip most of them, and it spends some fifty times as long on each pair as NumPy does.
+Points are arrays of shape ``(2, n)``: longitudes and latitudes. Written as a join, this step would turn every
+pair of nearby points into a row, and their number grows with the square of the density.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,7 +15,10 @@ from kerbside.functions.geo import EARTH_RADIUS_M
 from kerbside.operators.grid import SLACK_M
 
 # Probes are halved until their distances to the remaining candidates fit the processor's cache.
-_MATRIX_CELLS = 24_000
+_MATRIX_CELLS = 64_000
+# Within this spread one matrix product gives all squared distances, with an error below the next figure in m².
+_PRODUCT_SPREAD_M = 10_000
+_PRODUCT_ERROR = 1e-7
 
 
 def in_space(points: np.ndarray) -> np.ndarray:
@@ -26,18 +30,20 @@ def in_space(points: np.ndarray) -> np.ndarray:
 def count_within(probes: np.ndarray, targets: np.ndarray, weights: np.ndarray, radii_m: Sequence[float]) -> np.ndarray:
     """For each radius and probe, the total weight of the targets within it."""
     limits = _chord(np.array(radii_m))[:, None]
-    weights, counts = weights.astype(float), np.zeros((len(limits), probes.shape[1]))
+    weights, counts = weights.astype(float), np.zeros((len(limits), probes.shape[1]), dtype=np.int64)
+    if not radii_m:
+        return counts
 
     def count_the_certain(members: np.ndarray, candidates: np.ndarray, away: np.ndarray, spread: float) -> np.ndarray:
         """A target that is inside or outside each circle for all members alike is counted once for all."""
         doubtful = (np.abs(away - limits) <= spread).any(axis=0)
-        counts[:, members] += (((away <= limits) & ~doubtful) @ weights[candidates])[:, None]
+        counts[:, members] += (((away <= limits) & ~doubtful) @ weights[candidates]).astype(np.int64)[:, None]
         return doubtful
 
     for members, candidates, squared in _neighbourhoods(probes, targets, count_the_certain):
         for row, limit in enumerate(limits):
-            counts[row, members] += (squared <= limit * limit) @ weights[candidates]
-    return counts.astype(np.int64)
+            counts[row, members] += ((squared <= limit**2 + _PRODUCT_ERROR) @ weights[candidates]).astype(np.int64)
+    return counts
 
 
 def nearest_distances(probes: np.ndarray, targets: np.ndarray, limit_m: float) -> np.ndarray:
@@ -52,9 +58,11 @@ def nearest_distances(probes: np.ndarray, targets: np.ndarray, limit_m: float) -
 def nearest_pairs(probes: np.ndarray, targets: np.ndarray, k: int, limit_m: float) -> list[np.ndarray]:
     """The probe, target, distance and rank of each probe's ``k`` nearest in the limit. Ties go to the earlier target."""
     found = [np.empty((2, 0), dtype=int)]
-    for members, candidates, squared in _neighbourhoods(probes, targets, _could_be_nearest(k, limit_m)):
-        row, column = np.nonzero(squared <= (np.sqrt(_kth_least(squared, k))[:, None] + SLACK_M) ** 2)
-        found.append(np.stack([members[row], candidates[column]]))
+    eligible = _first_at_each_point(targets, k)
+    for members, candidates, squared in _neighbourhoods(probes, targets[:, eligible], _could_be_nearest(k, limit_m)):
+        enough = np.sqrt(_kth_least(squared, k) + 2 * _PRODUCT_ERROR) + SLACK_M
+        row, column = np.divmod(np.flatnonzero(squared <= enough[:, None] ** 2), len(candidates))
+        found.append(np.stack([members[row], eligible[candidates[column]]]))
     probe, target = np.concatenate(found, axis=1)
     distance = _haversine(probes[:, probe], targets[:, target])
     order = np.lexsort((target, distance, probe))
@@ -75,15 +83,16 @@ def _neighbourhoods(probes: np.ndarray, targets: np.ndarray, keep: Callable) ->
         members, candidates = pending.pop()
         here = probes.take(members, axis=1)
         low, high = here.min(axis=1), here.max(axis=1)
-        middle, spread = (low + high) / 2, np.linalg.norm(high - low) / 2 + SLACK_M
-        away = np.sqrt(_squared_chords(middle[:, None], targets.take(candidates, axis=1))[0])
-        candidates = candidates[keep(members, candidates, away, spread)]
+        middle, spread = (low + high)[:, None] / 2, math.dist(low, high) / 2 + SLACK_M
+        there = targets.take(candidates, axis=1) - middle
+        kept = np.flatnonzero(keep(members, candidates, np.sqrt(_squared_lengths(there)), spread))
+        candidates = candidates[kept]
         if len(members) * len(candidates) > _MATRIX_CELLS and spread > 2 * SLACK_M:
             axis = (high - low).argmax()
             lower = here[axis] <= middle[axis]
             pending += [(members[lower], candidates), (members[~lower], candidates)]
         elif len(candidates):
-            yield members, candidates, _squared_chords(here, targets.take(candidates, axis=1))
+            yield members, candidates, _squared_chords(here - middle, there[:, kept], spread)
 
 
 def _could_be_nearest(k: int, limit_m: float) -> Callable:
@@ -91,16 +100,28 @@ def _could_be_nearest(k: int, limit_m: float) -> Callable:
     return lambda members, candidates, away, spread: away <= min(_kth_least(away, k) + spread, limit) + spread
 
 
+def _first_at_each_point(targets: np.ndarray, k: int) -> np.ndarray:
+    """Of targets that share a point only the first ``k`` can be ranked; the rest would just swell the ties."""
+    points = targets[0] + 1j * targets[1]
+    order = points.argsort(kind="stable")
+    return np.delete(order, k + np.flatnonzero(points[order[k:]] == points[order[:-k]]))
+
+
 def _kth_least(values: np.ndarray, k: int) -> np.ndarray:
     place = min(k, values.shape[-1]) - 1
     return np.partition(values, place)[..., place] if place else values.min(axis=-1)
 
 
-def _squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squared = np.square(a[0][:, None] - b[0])
-    for axis in (1, 2):
-        squared += np.square(a[axis][:, None] - b[axis])
-    return squared
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("i...,i...->...", vectors, vectors)
+
+
+def _squared_chords(a: np.ndarray, b: np.ndarray, spread: float) -> np.ndarray:
+    """All squared distances between two sets of vectors, of which the first are no longer than ``spread``."""
+    if spread > _PRODUCT_SPREAD_M:
+        return _squared_lengths(a[:, :, None] - b[:, None, :])
+    left = np.vstack([-2 * a, _squared_lengths(a), np.ones(a.shape[1])])
+    return left.T @ np.vstack([b, np.ones(b.shape[1]), _squared_lengths(b)])
 
 
 def _chord(distance_m: float | np.ndarray) -> np.ndarray:

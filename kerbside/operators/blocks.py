@@ -28,6 +28,7 @@ from kerbside.operators.staging import stage
 # The points per block: a few megabytes, and well under a second of work for a pair of blocks.
 BLOCK_POINTS_SETTING = "spark.kerbside.blockPoints"
 _BLOCK_POINTS = 65_536
+_RESULT_BATCH_ROWS = 8192
 
 # Given a block of probes and one of targets: which probe each result row is about, and the row's other columns.
 BlockSearch = Callable[[pa.StructArray, pa.StructArray], tuple[np.ndarray, list[pa.Array]]]
@@ -69,13 +70,18 @@ class Side:
         """Whether each group fits one block."""
         return self.largest_group <= block_points(self.points.sparkSession)
 
+    @property
+    def block_count(self) -> int:
+        """About how many blocks the side makes."""
+        return self.groups + self.rows // block_points(self.points.sparkSession)
+
     def blocks(self, name: str) -> DataFrame:
         """One row per block: the keys, and the other columns of its points in the array ``name``.
 
         Unless the side is compact its rows must be distinct, as equal rows would get the same salt.
         """
         packed = F.collect_list(F.struct(*self.points.drop(*self.keys).columns)).alias(name)
-        return self._salted().groupBy(*self.keys, "salt").agg(packed)
+        return self._salted().groupBy(*self.keys, "salt").agg(packed).drop("salt")
 
     def _salted(self) -> DataFrame:
         limit, points = block_points(self.points.sparkSession), self.points
@@ -123,24 +129,46 @@ def search_blocks(probes: Side, targets: Side, search: BlockSearch, found: Struc
 
     def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            *key_columns, probe_blocks, target_blocks = batch.columns
             for row in range(batch.num_rows):
-                asking = batch["probes"][row].values
-                answered, answers = search(asking, batch["targets"][row].values)
-                repeated_keys = [pa.repeat(batch[key][row], len(answered)) for key in keys]
+                asking = probe_blocks[row].values
+                answered, answers = search(asking, target_blocks[row].values)
+                repeated_keys = [pa.repeat(column[row], len(answered)) for column in key_columns]
                 yield pa.record_batch([*repeated_keys, *asking.take(answered).flatten(), *answers], names)
 
-    return _block_pairs(probes, targets).select(*keys, "probes", "targets").mapInArrow(search_pairs, schema)
+    pairs = _block_pairs(probes, targets).select(*keys, "probes", "targets")
+    return pairs.mapInArrow(lambda batches: _in_full_batches(search_pairs(batches)), schema)
 
 
 def _block_pairs(probes: Side, targets: Side) -> DataFrame:
-    sized = []
-    for side, name in ((probes, "probes"), (targets, "targets")):
-        blocks = side.blocks(name).drop("salt")
-        if "cell" not in side.keys:
-            blocks = grid.with_cell(blocks.selectExpr("*", *(f"{name}[0].{axis} AS {axis}" for axis in POINT)), grid.GLOBE_SIDE_M)
-        sized.append((side.rows, blocks.drop(*POINT)))
-    (fewer_rows, fewer), (_, more) = sorted(sized, key=lambda pair: pair[0])
-    keys = list({*probes.keys, "cell"})
-    if fits_broadcast(fewer.sparkSession, fewer_rows):
-        return more.join(F.broadcast(fewer), keys)
-    return salted_join(stage(more), stage(fewer), keys)
+    keys, blocks = list(probes.keys), {"probes": probes.blocks("probes"), "targets": targets.blocks("targets")}
+    if not keys:
+        # One side is compact, so no finer grid is needed than the one cell that holds the globe.
+        keys, blocks = ["cell"], {name: _in_globe_cell(packed, name) for name, packed in blocks.items()}
+    # The side with more blocks has more tasks to offer, so it is the one to leave in place.
+    sides = {"probes": probes, "targets": targets}
+    fewer, more = sorted(sides, key=lambda name: sides[name].block_count)
+    for shipped, streamed in ((fewer, more), (more, fewer)):
+        if fits_broadcast(probes.points.sparkSession, sides[shipped].rows):
+            return blocks[streamed].join(F.broadcast(blocks[shipped]), keys)
+    if probes.keys == targets.keys and probes.is_compact and targets.is_compact:
+        return blocks[more].join(blocks[fewer].hint("merge"), keys)
+    return salted_join(stage(blocks[more]), stage(blocks[fewer]), keys)
+
+
+def _in_globe_cell(blocks: DataFrame, name: str) -> DataFrame:
+    first_point = [f"{name}[0].{axis} AS {axis}" for axis in POINT]
+    return grid.with_cell(blocks.selectExpr("*", *first_point), grid.GLOBE_SIDE_M).drop(*POINT)
+
+
+def _in_full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join up the results of small blocks, as each batch that goes back to Spark has a fixed cost."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows + 1
+        if rows >= _RESULT_BATCH_ROWS:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +19,40 @@ from kerbside.operators.staging import stage
 
 # Up to this side, a cube's diagonal is within 0.1% of the great circle between its corners.
 _LARGEST_SIDE_M = 500_000
+# A task holds at most this many Arrow batches of links at once: a million links by default.
+_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``a``, ``b``: each ``node`` with the smallest node of its component as ``root``.
+    """For edges between numbers ``a``, ``b``: each ``node`` with the smallest node of its component as ``root``.
 
     Roots themselves are left out. This alternates the large-star and small-star steps of Kiveris et al.
     (2014), which flatten even a long chain in a logarithmic number of passes and never add edges.
     """
-    links = stage(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    ordered = edges.where("a != b").selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
+    links = stage(_flattened_per_task(ordered.distinct()).distinct())
     while not _is_flat(links):
         links = stage(_small_star(_large_star(links)))
     return links
 
 
+def _flattened_per_task(links: DataFrame) -> DataFrame:
+    """Replace each task's links by stars that connect the same nodes, which saves most of the passes."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            nodes, ends = np.unique(np.concatenate([batch.to_tensor().to_numpy() for batch in chunk]), return_inverse=True)
+            ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+            while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
+                np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            hanging = np.flatnonzero(roots != np.arange(len(nodes)))
+            yield pa.record_batch([nodes[hanging], nodes[roots[hanging]]], ["node", "root"])
+
+    return links.mapInArrow(flatten, "node bigint, root bigint")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
@@ -87,4 +111,4 @@ def _cube_links(points: DataFrame, distance_m: float) -> DataFrame:
     )
     doubtful = stage(points.withColumnRenamed("cell", "a").join(neighbours.where("NOT proven").drop("proven"), "a"))
     linked = nearest_distance(doubtful, points.withColumnRenamed("cell", "b"), limit_m=distance_m, on=["b"])
-    return neighbours.where("proven").select("a", "b").unionByName(linked.select("a", "b"))
+    return neighbours.where("proven").select("a", "b").unionByName(linked.dropna().select("a", "b"))

@@ -15,8 +15,11 @@ RECENT_TIMES = 3
 
 
 def at_latest(rows: DataFrame, time: str) -> DataFrame:
-    """All rows at the greatest time. Rows without a time never qualify."""
-    return rows.where(F.expr(time) == rows.agg(F.max(time)).scalar())
+    """All rows at the greatest time. Rows without a time never qualify.
+
+    The time is looked up now, so that every later use of the result is a plain filter that reaches the scan.
+    """
+    return rows.where(F.expr(time) == wall_clock(rows.agg(F.max(time)).first()[0]))
 
 
 def trailing(rows: DataFrame, time: str, span: timedelta) -> DataFrame:

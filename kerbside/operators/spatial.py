@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.geo import POINT, Point, distance_m
 from kerbside.operators import grid
-from kerbside.operators.balance import balanced_join, spread
+from kerbside.operators.balance import balanced_join, for_each, spread, task_count, union_all
 from kerbside.operators.block_search import count_within, nearest_distances, nearest_pairs
 from kerbside.operators.blocks import Side, cell_side, coordinates, on_grid, search_blocks
 from kerbside.operators.staging import stage
@@ -61,7 +61,7 @@ def radius_counts(
     by: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Each probe that has a target in the largest radius, with its count for each named radius.
+    """One row per probe and group of targets, with the count for each named radius, zeros included.
 
     A target counts ``weight`` times if that column is given.
     """
@@ -71,7 +71,7 @@ def radius_counts(
 def nearest_distance(
     probes: DataFrame, targets: DataFrame, *, limit_m: float = math.inf, on: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each probe that has a target within the limit, with ``distance_m`` to the nearest."""
+    """One row per probe and group of targets, with ``distance_m`` to the nearest; null if that is over the limit."""
     return _measure(probes, targets, {}, limit_m, on, by, None)
 
 
@@ -83,7 +83,7 @@ def counts_and_nearest(
     by: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """:func:`radius_counts`, zeros included, and the unlimited :func:`nearest_distance` in one search."""
+    """:func:`radius_counts` and the unlimited :func:`nearest_distance` in one search."""
     return _measure(probes, targets, radii_m, math.inf, (), by, weight)
 
 
@@ -135,25 +135,45 @@ def _measure(
     columns = [(name, "bigint", "sum") for name in radii_m] + [("distance_m", "double", "min")] * wants_nearest
     found = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in columns))
 
+    def combined(answers: DataFrame) -> DataFrame:
+        merges = [F.expr(f"{merge}({name}) AS {name}") for name, _, merge in columns]
+        return answers.groupBy(*probes.columns, *by).agg(*merges)
+
     def within(asking: Side, among: Side, reach_m: float) -> DataFrame:
+        whole = _answers_are_whole(among)
+
         def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
             here, there = coordinates(probe_block), coordinates(target_block)
-            measures = list(count_within(here, there, target_block.field("weight").to_numpy(), radii)) if radii else []
-            if wants_nearest:
-                measures.append(nearest_distances(here, there, reach_m))
-            answered = np.flatnonzero(~np.isnan(measures[-1]) if wants_nearest else np.any(measures, axis=0))
-            return answered, [pa.array(measure[answered]) for measure in measures]
+            counts = count_within(here, there, target_block.field("weight").to_numpy(), radii)
+            distances = [nearest_distances(here, there, reach_m)] if wants_nearest else []
+            # A partial answer that found nothing adds nothing, and is not worth shuffling.
+            answered = np.flatnonzero(whole | counts.any(axis=0) | np.isfinite(distances).any(axis=0))
+            return answered, [pa.array(measure[answered], from_pandas=True) for measure in (*counts, *distances)]
 
         answers = search_blocks(asking, among, search, found)
-        if _answers_are_whole(among):
-            return answers
-        return answers.groupBy(*probes.columns, *by).agg(*(F.expr(f"{merge}({name}) AS {name}") for name, _, merge in columns))
+        return answers if whole else combined(answers)
 
     asking, among = _sides(probes, on, targets.selectExpr(*groups, *POINT, f"{weight or 1} AS weight"), groups)
     if not among.is_compact:
         among = Side.of(stage(among.points.groupBy(*groups, *POINT).agg(F.sum("weight").alias("weight"))), groups)
     least_reach_m = max(radii, default=0)
-    return _search(asking, among, within, max(least_reach_m, nearest_within_m or 0), among.groups if by else 1, least_reach_m)
+    limit_m = max(least_reach_m, nearest_within_m or 0)
+    answers = _search(asking, among, within, limit_m, among.groups if by else 1, least_reach_m)
+    if among.is_compact or math.isinf(limit_m):
+        return answers
+    nothing_found = _with_each_group(asking, among).withColumns(dict.fromkeys(radii_m, F.lit(0)))
+    return combined(union_all([answers, nothing_found]))
+
+
+def _with_each_group(probes: Side, targets: Side) -> DataFrame:
+    """Each probe with the keys of each group of targets that it meets."""
+    if not targets.keys:
+        return probes.points
+    groups = targets.points.select(*targets.keys).distinct()
+    spread_out = probes.points.repartition(task_count(groups.sparkSession))
+    if probes.keys:
+        return balanced_join(spread_out, groups, probes.keys, targets.groups)
+    return for_each(spread_out, groups, targets.groups)
 
 
 def _search(

@@ -1,4 +1,4 @@
-"""Ordered times: numbering them, finding unbroken runs, and finding what is absent at them."""
+"""Ordered times: numbering them, and finding unbroken runs."""
 
 from __future__ import annotations
 
@@ -8,11 +8,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.balance import broadcast_if_small, for_each, task_count
+from kerbside.operators.balance import broadcast_if_small
 from kerbside.operators.staging import stage
 
-_WORD_BITS = 64
-
 
 def with_preceding_total(
     rows: DataFrame, name: str, amount: str, *, order: str, bucket: str, within: Sequence[str] = ()
@@ -48,42 +46,14 @@ def with_run_number(
 
 
 class Timeline:
-    """The distinct non-null times of a table, numbered from 0 in the column ``tick``."""
+    """The distinct non-null times of a table, numbered from 0."""
 
     def __init__(self, rows: DataFrame, time: str) -> None:
-        times = rows.select(time).where(f"{time} IS NOT NULL").distinct()
-        self.time = time
-        self.ticks = stage(with_preceding_total(times, "tick", "1L", order=time, bucket=f"date({time})"))
-        self.length = self.ticks.count()
+        times = stage(rows.select(time).where(f"{time} IS NOT NULL").distinct())
+        self._time = time
+        self._ticks = with_preceding_total(times, "tick", "1L", order=time, bucket=f"date({time})")
+        self.length = times.count()
 
     def with_tick(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's time."""
-        return rows.join(broadcast_if_small(self.ticks, self.length), self.time)
-
-    def at_all_times(self, subjects: DataFrame) -> DataFrame:
-        """Every subject at every time."""
-        spread_out = subjects.repartition(task_count(subjects.sparkSession))
-        return for_each(spread_out, self.ticks.select(self.time), self.length)
-
-    def absences(self, subjects: DataFrame, sightings: DataFrame) -> DataFrame:
-        """Each subject with every time, and its ``tick``, at which ``sightings`` lacks it.
-
-        Sightings are packed into one bit each, so the comparison shuffles a 64th of the rows that an anti
-        join against all subjects and times would.
-        """
-        keys, word, bit = subjects.columns, f"tick div {_WORD_BITS} AS word", f"int(tick % {_WORD_BITS})"
-        last_word = max(self.length - 1, 0) // _WORD_BITS
-        seen = self.with_tick(sightings).selectExpr(*keys, word, f"shiftleft(1L, {bit}) AS seen", "false AS wanted")
-        wanted = subjects.selectExpr("*", f"explode(sequence(0L, {last_word}L)) AS word", "0L AS seen", "true AS wanted")
-        incomplete = (
-            seen.unionByName(wanted)
-            .groupBy(*keys, "word")
-            .agg(F.expr("bit_or(seen) AS seen"), F.expr("bool_or(wanted) AS wanted"))
-            .where("wanted AND seen != -1")
-            .repartition(task_count(subjects.sparkSession), *keys)
-        )
-        return (
-            incomplete.join(broadcast_if_small(self.ticks.selectExpr("*", word), self.length), "word")
-            .where(f"bit_get(seen, {bit}) = 0")
-            .select(*keys, self.time, "tick")
-        )
+        """Add ``tick``, the number of each row's time."""
+        return rows.join(broadcast_if_small(self._ticks, self.length), self._time)

@@ -28,6 +28,10 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _statements()
+
+
 def statement(name: str) -> str:
     """The statement of that name, together with all that it builds on."""
     return standalone(_statements()[name])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.datasets import Datasets
 from kerbside.models.catalog import GOLD_TABLES, MODELS, SILVER_TABLES
 from kerbside.operators.balance import union_all
-from kerbside.operators.staging import stage
+from kerbside.operators.staging import small_table, stage
 from kerbside.plans.layers import upstream_first
 from kerbside.quality.checks import ERROR, STATUSES, WARN, breaks_any, broken_checks, run_checks
 from kerbside.quality.suite import CHECKS
@@ -54,7 +54,7 @@ def build_and_test(spark: SparkSession, raw_dir: str, warehouse_dir: str | None
 
     for outcome in upstream_first(spark, SILVER_TABLES + GOLD_TABLES, build):
         outcomes.append(outcome)
-    return spark.createDataFrame(outcomes, _OUTCOME_SCHEMA)
+    return small_table(spark, outcomes, _OUTCOME_SCHEMA)
 
 
 def build_with_quarantine(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

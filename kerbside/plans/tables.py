@@ -62,7 +62,8 @@ def tourist_attractions_proximity(spark: SparkSession, raw_dir: str, warehouse_d
 def hawker_taxi_ranking(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List food courts by the free taxis within 500 m right now."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    return proximity.hawker_taxi_ranking(*data.tables("all_locations", "taxi_counts_by_location"))
+    locations, snapshot = data.together(data.locations, data.newest_snapshot)
+    return proximity.hawker_taxi_ranking(locations, proximity.taxi_counts_by_location(locations, snapshot))
 
 
 def unique_locations(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbside.models import taxis
 from kerbside.models.places import at_sites, points_of
 from kerbside.models.taxis import TIME
 from kerbside.operators import grid
-from kerbside.operators.balance import broadcast_if_small, for_each
+from kerbside.operators.balance import broadcast_if_small
 from kerbside.operators.spatial import nearest_distance, radius_counts
 from kerbside.operators.staging import stage
 from kerbside.sources.feeds import TAXIS
@@ -46,11 +46,7 @@ def approx_radius_counts(
 
     sites, gathered = data.together(data.sites, gather)
     counts = radius_counts(points_of(sites), gathered, {"taxi_sightings": radius_m}, by=[DATE], weight="positions")
-    return (
-        for_each(sites.select("location_id", *POINT), gathered.select(DATE).distinct())
-        .join(counts, [*POINT, DATE], "left")
-        .selectExpr("location_id", DATE, "coalesce(taxi_sightings, 0) AS taxi_sightings")
-    )
+    return at_sites(counts, sites).select("location_id", DATE, "taxi_sightings")
 
 
 def approx_nearest_taxi_quantiles(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from kerbside.datasets import Datasets
 from kerbside.functions.clock import hour_start
 from kerbside.functions.geo import POINT
 from kerbside.models.places import at_sites, points_of
-from kerbside.models.taxis import TIME, snapshots_by_hour_of_day
-from kerbside.operators.balance import balanced_join, for_each
+from kerbside.models.taxis import TIME
+from kerbside.operators.balance import balanced_join
 from kerbside.operators.spatial import nearest_distance
 from kerbside.operators.staging import stage
 from kerbside.reports.districts import district_supply
@@ -85,11 +85,12 @@ def taxi_supply_forecast(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     return forecast_supply(model, actual)
 
 
-def train_nearby_model(points: DataFrame, snapshots: DataFrame, served: DataFrame) -> DataFrame:
-    """Learn each point's ``rate`` of being served by hour of day, from the snapshots at which it was."""
-    hits = served.groupBy(*POINT, F.hour(TIME).alias("hour_of_day")).agg(F.expr("count(*) AS total"))
-    frame = for_each(points, snapshots_by_hour_of_day(snapshots), lookup_rows=24)
-    return hourly_rates(frame.join(hits, [*POINT, "hour_of_day"], "left").fillna(0, "total"), list(POINT))
+def train_nearby_model(observations: DataFrame) -> DataFrame:
+    """Learn each point's ``rate`` of ``has_taxi`` by hour of day."""
+    observed = observations.groupBy(*POINT, F.hour(TIME).alias("hour_of_day")).agg(
+        F.expr("count_if(has_taxi) AS total"), F.expr("count(*) AS snapshots")
+    )
+    return hourly_rates(observed, list(POINT))
 
 
 def score_nearby(model: DataFrame, moments: DataFrame) -> DataFrame:
@@ -103,12 +104,13 @@ def taxi_nearby_probability(
 ) -> DataFrame:
     """Predict, for each site and snapshot of the newest day, the chance of a taxi nearby, beside the truth."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, (positions, timeline) = data.together(data.sites, data.timed_history)
-    points, on_test_day = points_of(sites), _on_test_day(timeline.ticks)
-    served = stage(nearest_distance(points, positions, limit_m=radius_m, by=[TIME]))
-    learned = train_nearby_model(points, timeline.ticks.where(~on_test_day), served.where(~on_test_day))
-    model = data.warehouse.write(LEARNED, "taxi_nearby", learned)
-    moments = timeline.at_all_times(points).where(on_test_day).join(served.where(on_test_day), [*POINT, TIME], "left")
-    return at_sites(score_nearby(model, moments), sites).selectExpr(
-        "location_id", TIME, "distance_m IS NOT NULL AS has_taxi", "probability"
-    )
+    sites, positions = data.together(data.sites, data.history)
+
+    def observe(days: Column) -> DataFrame:
+        nearest = nearest_distance(points_of(sites), positions.where(days), limit_m=radius_m, by=[TIME])
+        return nearest.selectExpr(*POINT, TIME, "distance_m IS NOT NULL AS has_taxi")
+
+    on_test_day = _on_test_day(positions)
+    model = data.warehouse.write(LEARNED, "taxi_nearby", train_nearby_model(observe(~on_test_day)))
+    scored = score_nearby(model, observe(on_test_day))
+    return at_sites(scored, sites).select("location_id", TIME, "has_taxi", "probability")

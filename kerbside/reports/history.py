@@ -14,8 +14,8 @@ from kerbside.functions.geo import POINT
 from kerbside.functions.numbers import percentage
 from kerbside.models.places import LOCATION_TYPES, Reloads, at_sites, points_of
 from kerbside.models.proximity import TAXI_RADII_M
-from kerbside.models.taxis import TIME, snapshot_sizes, snapshots_by_hour_of_day
-from kerbside.operators.balance import balanced_join, for_each, task_count, union_all
+from kerbside.models.taxis import TIME, snapshot_sizes
+from kerbside.operators.balance import balanced_join, union_all
 from kerbside.operators.latest import trailing
 from kerbside.operators.periods import asof_join
 from kerbside.operators.spatial import counts_and_nearest, radius_counts, with_nearest
@@ -60,15 +60,11 @@ def taxi_counts_by_location_asof(spark: SparkSession, raw_dir: str, warehouse_di
     sites = reloads.sites.select(*reload_key, "location_id", *POINT)
 
     # Few sites move between reloads, so each point is searched once for every month in which it is in use.
-    points = stage(sites.join(in_force.select(*reload_key, month).distinct(), reload_key).select("month", *POINT).distinct())
+    in_use = sites.join(in_force.select(*reload_key, month).distinct(), reload_key)
+    points = stage(in_use.select("month", "location_type", *POINT).distinct())
     counts = radius_counts(points, positions.select("*", month), TAXI_RADII_M, on=["month"], by=[TIME])
-    report = (
-        balanced_join(sites.repartition(task_count(spark)), in_force, reload_key)
-        .select("*", month)
-        .join(counts, ["month", *POINT, TIME], "left")
-        .select(TIME, "location_id", "reload_time", *TAXI_RADII_M)
-        .fillna(0, list(TAXI_RADII_M))
-    )
+    dated = balanced_join(counts, in_force, [TIME, "location_type"])
+    report = balanced_join(dated, sites, [*reload_key, *POINT]).select(TIME, "location_id", "reload_time", *TAXI_RADII_M)
     return data.publish("taxi_counts_by_location_asof", report)
 
 
@@ -76,25 +72,17 @@ def location_hourly_profile(spark: SparkSession, raw_dir: str, warehouse_dir: st
     """Give the mean, least and greatest number of taxis within 500 m of each site, by hour of day."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
-    supplied = (
+    profiles = (
         radius_counts(points_of(sites), positions, {"taxis": 500}, by=[TIME])
         .groupBy(*POINT, F.hour(TIME).alias("hour_of_day"))
         .agg(
-            F.expr("count(*) AS served"),
-            F.expr("sum(taxis) AS sightings"),
-            F.expr("min(taxis) AS fewest"),
-            F.expr("max(taxis) AS most"),
+            F.expr("count(*) AS snapshots"),
+            F.expr("avg(taxis) AS avg_taxis"),
+            F.expr("min(taxis) AS min_taxis"),
+            F.expr("max(taxis) AS max_taxis"),
         )
     )
-    frame = for_each(sites.select("location_id", *POINT), snapshots_by_hour_of_day(positions), lookup_rows=24)
-    return frame.join(supplied, [*POINT, "hour_of_day"], "left").selectExpr(
-        "location_id",
-        "hour_of_day",
-        "snapshots",
-        "coalesce(sightings, 0) / snapshots AS avg_taxis",
-        "if(served <=> snapshots, fewest, 0) AS min_taxis",
-        "coalesce(most, 0) AS max_taxis",
-    )
+    return at_sites(profiles, sites).select("location_id", *profiles.drop(*POINT).columns)
 
 
 def location_popularity_ranking(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -104,12 +92,16 @@ def location_popularity_ranking(spark: SparkSession, raw_dir: str, warehouse_dir
     seen = (
         radius_counts(points_of(sites), positions, {"taxis": 100}, by=[TIME])
         .groupBy(*POINT)
-        .agg(F.expr("sum(taxis) AS taxi_sightings"), F.expr("count(*) AS snapshots_with_taxi"))
+        .agg(
+            F.expr("sum(taxis) AS taxi_sightings"),
+            F.expr("count_if(taxis > 0) AS snapshots_with_taxi"),
+            F.expr("avg(taxis) AS avg_taxis"),
+        )
     )
     counted = stage(
         sites.join(seen, list(POINT), "left")
-        .select("location_id", "location_type", "location_name", "taxi_sightings", "snapshots_with_taxi")
-        .fillna(0)
+        .select("location_id", "location_type", "location_name", *seen.drop(*POINT).columns)
+        .fillna(0, ["taxi_sightings", "snapshots_with_taxi"])
     )
     # Ranking the distinct scores, a thousand at a time, keeps a whole type from being sorted in one task.
     scores = with_preceding_total(
@@ -120,11 +112,8 @@ def location_popularity_ranking(spark: SparkSession, raw_dir: str, warehouse_dir
         bucket="-taxi_sightings div 1000",
         within=["location_type"],
     )
-    report = counted.join(scores, ["location_type", "taxi_sightings"]).select(
-        *counted.columns,
-        F.try_divide("taxi_sightings", positions.agg(F.count_distinct(TIME)).scalar()).alias("avg_taxis"),
-        F.expr("sites_ahead + 1 AS popularity_rank"),
-    )
+    ranked = counted.join(scores, ["location_type", "taxi_sightings"])
+    report = ranked.selectExpr(*counted.columns, "sites_ahead + 1 AS popularity_rank")
     return data.publish("location_popularity_ranking", report)
 
 

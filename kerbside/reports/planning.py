@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
-from kerbside.functions.geo import POINT, SINGAPORE, Point, distance_sql, map_cell
-from kerbside.operators import block_search, grid
+from kerbside.functions.geo import POINT, SINGAPORE, Point, map_cell, within_distance
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
-from kerbside.operators.spatial import TARGET, nearest_distance, pairs_within
-from kerbside.operators.staging import stage, stage_columnar
+from kerbside.operators.spatial import TARGET, nearest_distance, nearest_points, pairs_within
+from kerbside.operators.staging import small_table, stage, stage_columnar
 from kerbside.reports.service import SERVED_WITHIN_M
 
 # Zones are fitted to positions merged into squares of about 200 m, so the fit costs the same at any volume.
@@ -27,20 +25,19 @@ def taxi_stand_placement(
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, spots = data.together(data.sites, data.current_spots)
     points = stage(sites.groupBy(*POINT).agg(F.expr("min(location_id) AS location_id"), F.expr("count(*) AS sites")))
-    served = nearest_distance(points.select(*POINT), spots.select(*POINT), limit_m=SERVED_WITHIN_M)
+    served = nearest_distance(points.select(*POINT), spots, limit_m=SERVED_WITHIN_M).dropna()
     in_need = stage(points.join(served, list(POINT), "left_anti").select(*POINT, "sites"))
     uncovered = in_need.agg(F.sum("sites")).first()[0] or 0
 
-    coverage = stage(pairs_within(points.drop("sites"), in_need, reach_m))
-    picks, taken = [], []
+    open_pairs = stage(pairs_within(points.drop("sites"), in_need, reach_m))
+    picks = []
     while uncovered and len(picks) < stands:
-        covered = coverage.where(F.col("location_id").isin(taken)).select(*TARGET)
-        gains = coverage.join(covered, list(TARGET), "left_anti").groupBy("location_id").agg(F.sum("sites").alias("gain"))
+        gains = open_pairs.groupBy("location_id", *POINT).agg(F.expr("sum(sites) AS gain"))
         best = gains.orderBy(F.desc("gain"), "location_id").first()
         uncovered -= best.gain
-        taken.append(best.location_id)
-        picks.append((len(taken), best.location_id, best.gain, uncovered))
-    return spark.createDataFrame(picks, "pick_order int, location_id string, newly_covered bigint, still_uncovered bigint")
+        picks.append((len(picks) + 1, best.location_id, best.gain, uncovered))
+        open_pairs = open_pairs.where(~within_distance(Point(f"{best.lon}D", f"{best.lat}D"), TARGET, reach_m))
+    return small_table(spark, picks, "pick_order int, location_id string, newly_covered bigint, still_uncovered bigint")
 
 
 def taxi_zone_centres(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,18 +55,12 @@ def taxi_zone_centres(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
     fitted = squares if squares.count() >= _SQUARES_PER_ZONE * zones else spots
     # So close to the equator, degrees of longitude and latitude are equally long to within 0.04%.
     centres = fit_centres(fitted, POINT, zones, F.col("taxis"))
-
-    in_space = [block_search.in_space(np.array(centre)).tolist() for centre in centres]
-    assigned = with_nearest_centre(grid.in_space(spots), grid.AXES, in_space, "zone_id")
-    centre = {
-        f"zone_{axis}": F.element_at(F.lit([at[index] for at in centres]).cast("array<double>"), F.col("zone_id"))
-        for index, axis in enumerate(POINT)
-    }
-    squared = f"pow({distance_sql(POINT, Point(*centre))}, 2)"
+    numbered = [(number, *centre) for number, centre in enumerate(centres, start=1)]
     return (
-        assigned.where("zone_id IS NOT NULL")
-        .withColumns(centre)
-        .groupBy("zone_id", *centre)
-        .agg(F.expr("sum(taxis) AS positions"), F.expr(f"sqrt(sum(taxis * {squared}) / sum(taxis)) AS rms_distance_m"))
-        .withColumnsRenamed(dict(zip(centre, POINT, strict=True)))
+        nearest_points(spots, small_table(spark, numbered, "zone_id int, lon double, lat double"))
+        .groupBy("zone_id", F.col(TARGET.lon).alias("lon"), F.col(TARGET.lat).alias("lat"))
+        .agg(
+            F.expr("sum(taxis) AS positions"),
+            F.expr("sqrt(sum(taxis * distance_m * distance_m) / sum(taxis)) AS rms_distance_m"),
+        )
     )

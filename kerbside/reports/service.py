@@ -9,21 +9,13 @@ from kerbside.datasets import Datasets
 from kerbside.functions.clock import hour_start
 from kerbside.functions.geo import POINT, map_cell, map_cell_centre
 from kerbside.functions.numbers import percentage
-from kerbside.models.places import (
-    HAWKER_CENTRE,
-    LOCATION_TYPES,
-    MRT_STATION_EXIT,
-    TOURIST_ATTRACTION,
-    at_sites,
-    of_type,
-    points_of,
-)
+from kerbside.models.places import HAWKER_CENTRE, MRT_STATION_EXIT, TOURIST_ATTRACTION, at_sites, of_type, points_of
 from kerbside.models.proximity import MRT_BANDS, TAXI_BANDS
 from kerbside.models.taxis import POLL_INTERVAL, TIME
-from kerbside.operators.balance import balanced_join, for_each
+from kerbside.operators.balance import balanced_join
 from kerbside.operators.spatial import nearest_distance
 from kerbside.operators.staging import stage
-from kerbside.operators.timeline import with_run_number
+from kerbside.operators.timeline import Timeline, with_run_number
 
 # A place counts as served while a free taxi is within this many metres.
 SERVED_WITHIN_M = 500
@@ -37,7 +29,7 @@ def accessibility_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     nearest exit falls within.
     """
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, (positions, timeline) = data.together(data.sites, data.timed_history)
+    sites, positions = data.together(data.sites, data.history)
     scored = of_type(sites, HAWKER_CENTRE, TOURIST_ATTRACTION)
     to_taxi, to_exit = data.together(
         lambda: nearest_distance(points_of(scored), positions, limit_m=TAXI_BANDS.reach_m, by=[TIME]),
@@ -45,7 +37,7 @@ def accessibility_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
             points_of(scored), points_of(of_type(sites, MRT_STATION_EXIT)), limit_m=MRT_BANDS.reach_m
         ),
     )
-    earned = to_taxi.groupBy(*POINT).agg(F.sum(TAXI_BANDS.points("distance_m")).alias("earned"))
+    earned = to_taxi.groupBy(*POINT).agg(F.avg(TAXI_BANDS.points("distance_m")).alias("earned"))
     score = f"50 * taxi_points / {len(TAXI_BANDS.thresholds)} + 50 * mrt_points / {len(MRT_BANDS.thresholds)}"
     report = (
         scored.join(earned, list(POINT), "left")
@@ -53,7 +45,7 @@ def accessibility_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
         .select(
             "location_id",
             "location_type",
-            F.expr(f"coalesce(earned, 0) / {max(timeline.length, 1)} AS taxi_points"),
+            F.expr("coalesce(earned, 0) AS taxi_points"),
             MRT_BANDS.points("distance_m").alias("mrt_points"),
         )
         .withColumn("score", F.expr(score))
@@ -64,23 +56,15 @@ def accessibility_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
 def service_level_by_location_type(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store, per type of place and clock hour, how often a site had a taxi within 100 m, 500 m and 1 km."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, (positions, timeline) = data.together(data.sites, data.timed_history)
-    hour = hour_start(TIME).alias("hour_start")
+    sites, positions = data.together(data.sites, data.history)
     nearest = nearest_distance(points_of(sites), positions, limit_m=max(_SERVICE_LEVELS_M.values()), by=[TIME])
-    served = (
-        balanced_join(nearest, sites.groupBy("location_type", *POINT).agg(F.expr("count(*) AS sites")), POINT)
-        .groupBy("location_type", hour)
-        .agg(*(F.expr(f"sum(if(distance_m <= {limit}, sites, 0)) AS {name}") for name, limit in _SERVICE_LEVELS_M.items()))
-    )
-    observed = for_each(
-        timeline.ticks.groupBy(hour).agg(F.expr("count(*) AS snapshots")),
-        sites.groupBy("location_type").agg(F.expr("count(*) AS sites")),
-        lookup_rows=len(LOCATION_TYPES),
-    )
+    served = [F.expr(f"sum(if(distance_m <= {limit}, sites, 0)) AS {name}") for name, limit in _SERVICE_LEVELS_M.items()]
     report = (
-        observed.selectExpr("location_type", "hour_start", "sites * snapshots AS observations")
-        .join(served, ["location_type", "hour_start"], "left")
-        .fillna(0)
+        balanced_join(nearest, sites.groupBy("location_type", *POINT).agg(F.expr("count(*) AS sites")), POINT)
+        .groupBy("location_type", TIME)
+        .agg(F.expr("sum(sites) AS observations"), *served)
+        .groupBy("location_type", hour_start(TIME).alias("hour_start"))
+        .agg(*(F.sum(name).alias(name) for name in ("observations", *_SERVICE_LEVELS_M)))
         .withColumn("pct_served_500m", percentage("served_500m", "observations"))
     )
     return data.publish("service_level_by_location_type", report)
@@ -89,18 +73,17 @@ def service_level_by_location_type(spark: SparkSession, raw_dir: str, warehouse_
 def underserved_areas(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the map cells that hold sites but whose centre is served at fewer than half of all snapshots."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, (positions, timeline) = data.together(data.sites, data.timed_history)
+    sites, positions = data.together(data.sites, data.history)
     cells = stage(sites.groupBy(*map_cell()).agg(F.expr("count(*) AS sites")).select("*", *map_cell_centre()))
     to_taxi, to_exit = data.together(
         lambda: nearest_distance(cells.select(*POINT), positions, limit_m=SERVED_WITHIN_M, by=[TIME]),
         lambda: nearest_distance(cells.select(*POINT), points_of(of_type(sites, MRT_STATION_EXIT))),
     )
+    service = to_taxi.groupBy(*POINT).agg(F.expr("count(distance_m) AS served_snapshots"), F.expr("count(*) AS snapshots"))
     report = (
-        cells.join(to_taxi.groupBy(*POINT).agg(F.expr("count(*) AS served_snapshots")), list(POINT), "left")
-        .fillna(0, "served_snapshots")
-        .where(f"2 * served_snapshots < {timeline.length}")
+        cells.join(service.where("2 * served_snapshots < snapshots"), list(POINT))
         .join(to_exit, list(POINT), "left")
-        .withColumn("pct_served", percentage("served_snapshots", str(timeline.length)))
+        .withColumn("pct_served", percentage("served_snapshots", "snapshots"))
         .selectExpr("cell_x", "cell_y", "sites", "served_snapshots", "pct_served", "distance_m AS nearest_exit_m")
     )
     return data.publish("underserved_areas", report)
@@ -111,9 +94,12 @@ def location_dry_spells(
 ) -> DataFrame:
     """Find the runs of snapshots at which a site was not served. A taxi or a pause in the data ends a spell."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, (positions, timeline) = data.together(data.sites, data.timed_history)
-    points = points_of(sites)
-    dry = timeline.absences(points, nearest_distance(points, positions, limit_m=SERVED_WITHIN_M, by=[TIME]))
+    sites, positions = data.together(data.sites, data.history)
+    nearest, timeline = data.together(
+        lambda: nearest_distance(points_of(sites), positions, limit_m=SERVED_WITHIN_M, by=[TIME]),
+        lambda: Timeline(positions, TIME),
+    )
+    dry = timeline.with_tick(nearest.where("distance_m IS NULL"))
     spells = (
         with_run_number(dry, POINT, TIME, POLL_INTERVAL)
         .withColumn("served_before", F.col("tick") - F.row_number().over(Window.partitionBy(*POINT).orderBy(TIME)))

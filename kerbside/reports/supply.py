@@ -12,7 +12,6 @@ from kerbside.functions.clock import epoch_micros
 from kerbside.functions.geo import POINT
 from kerbside.models.taxis import POLL_INTERVAL, TIME, snapshot_sizes
 from kerbside.operators.staging import stage
-from kerbside.operators.timeline import with_run_number
 
 # A snapshot is anomalous when it is off by more than this many usual deviations, and by this share of the usual.
 ANOMALY_DEVIATIONS = 5
@@ -68,8 +67,7 @@ def stationary_taxis(
     positions = Datasets(spark, raw_dir, warehouse_dir).positions()
     occupied = positions.groupBy(*POINT, TIME).agg(F.expr("count(*) AS taxis"))
     return (
-        with_run_number(occupied, POINT, TIME, POLL_INTERVAL)
-        .groupBy(*POINT, "run")
+        occupied.groupBy(*POINT, F.session_window(TIME, f"{POLL_INTERVAL.seconds} seconds"))
         .agg(
             F.min(TIME).alias("stay_start"),
             F.max(TIME).alias("stay_end"),
@@ -77,5 +75,5 @@ def stationary_taxis(
             F.expr("max(taxis) AS max_taxis"),
         )
         .where(f"snapshots >= {min_snapshots}")
-        .drop("run")
+        .drop("session_window")
     )

@@ -10,6 +10,7 @@ from kerbside.operators.balance import BROADCAST_ROWS_SETTING
 from kerbside.session import build_session
 from tests.awkward import awkward_rows
 from tests.feeds import land
+from tests.settings import configured
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,13 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once as small data runs, and once as if nothing were small enough to broadcast."""
-    settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    if request.param == "shuffled":
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    shuffled = {BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, shuffled if request.param == "shuffled" else {}):
+        yield
 
 
 @pytest.fixture(scope="session")
