@@ -15,39 +15,53 @@ from kerbside.functions.clock import hour_start
 from kerbside.functions.geo import POINT
 from kerbside.models.places import at_sites, points_of
 from kerbside.models.taxis import TIME
-from kerbside.operators.balance import balanced_join
+from kerbside.operators.balance import balanced_join, broadcast_if_small
 from kerbside.operators.spatial import nearest_distance
 from kerbside.operators.staging import stage
 from kerbside.reports.districts import district_supply
 from kerbside.sources.warehouse import LEARNED
 
 # An observation counts this much less for each hour between it and the hour being estimated.
-_HOURLY_DECAY = 0.35
-# The overall mean enters each hourly estimate with the weight of this many snapshots.
-_PRIOR_SNAPSHOTS = 1.0
+_HOURLY_DECAY = 0.5
+# How much evidence it takes to move an estimate halfway from its default: for the city's rate at an hour, in
+# snapshots, and for a key's level and its own hourly pattern, in taxis seen.
+_CITY_PRIOR = 0.5
+_LEVEL_PRIOR = 1
+_PATTERN_PRIOR = 3
 
 
 def hourly_rates(observed: DataFrame, keys: list[str]) -> DataFrame:
     """From each key's ``total`` over some ``snapshots`` per ``hour_of_day``, its expected ``rate`` at all 24 hours.
 
-    ``mean_rate`` is the key's plain mean, which the estimate falls back on where evidence is thin.
+    The rate is the city's at that hour, times the key's level, times the key's own lean towards that hour. Both
+    factors are gamma-Poisson estimates, which stay near 1 where evidence is thin. ``mean_rate`` is the plain mean.
     """
-    hours_apart = "least(abs(hour_of_day - seen_hour), 24 - abs(hour_of_day - seen_hour))"
+    observed = stage(observed)
+    average_key = observed.groupBy("hour_of_day").agg(*(F.avg(name).alias(name) for name in ("total", "snapshots")))
+    city_rate = f"(near_total + {_CITY_PRIOR} * all_total / all_snapshots) / (near_snapshots + {_CITY_PRIOR})"
+    city = broadcast_if_small(_around_each_hour(average_key, []).selectExpr("hour_of_day", f"{city_rate} AS city"), 24)
+
+    compared = observed.join(city, "hour_of_day").selectExpr(*observed.columns, "snapshots * city AS expected")
+    return (
+        _around_each_hour(compared, keys)
+        .join(city, "hour_of_day")
+        .withColumn("level", F.expr(f"(all_total + {_LEVEL_PRIOR}) / (all_expected + {_LEVEL_PRIOR})"))
+        .withColumn("lean", F.expr(f"(near_total + {_PATTERN_PRIOR}) / (level * near_expected + {_PATTERN_PRIOR})"))
+        .selectExpr(*keys, "hour_of_day", "all_total / all_snapshots AS mean_rate", "city * level * lean AS rate")
+    )
+
+
+def _around_each_hour(hourly: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key and each of the 24 hours, every other column summed over ``all_`` hours and the ``near_`` ones."""
+    weight = f"pow({_HOURLY_DECAY}, least(abs(hour_of_day - seen_hour), 24 - abs(hour_of_day - seen_hour)))"
+    amounts = hourly.drop(*keys, "hour_of_day").columns
     return (
-        observed.withColumnRenamed("hour_of_day", "seen_hour")
+        hourly.withColumnRenamed("hour_of_day", "seen_hour")
         .selectExpr("*", "explode(sequence(0, 23)) AS hour_of_day")
-        .withColumn("weight", F.expr(f"pow({_HOURLY_DECAY}, {hours_apart})"))
         .groupBy(*keys, "hour_of_day")
         .agg(
-            F.expr("sum(total) / sum(snapshots) AS mean_rate"),
-            F.expr("sum(weight * total) AS near_total"),
-            F.expr("sum(weight * snapshots) AS near_snapshots"),
-        )
-        .selectExpr(
-            *keys,
-            "hour_of_day",
-            "mean_rate",
-            f"(near_total + {_PRIOR_SNAPSHOTS} * mean_rate) / (near_snapshots + {_PRIOR_SNAPSHOTS}) AS rate",
+            *(F.expr(f"sum({name}) AS all_{name}") for name in amounts),
+            *(F.expr(f"sum({weight} * {name}) AS near_{name}") for name in amounts),
         )
     )
 
