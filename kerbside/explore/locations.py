@@ -11,7 +11,6 @@ from kerbside.models import places
 from kerbside.models.places import HAWKER_CENTRE, MRT_STATION_EXIT, TOURIST_ATTRACTION, of_type, points_of
 from kerbside.operators.balance import union_all
 from kerbside.operators.spatial import nearest_points
-from kerbside.operators.staging import stage
 from kerbside.plans.layers import build_missing
 
 _PLACE_TABLES = {"hawker_centres": "name", "mrt_station_exits": "station_name", "tourist_attractions": "page_title"}

@@ -20,6 +20,7 @@ from kerbside.sources.warehouse import LIVE, Warehouse
 _SITE_SCHEMA = """
     location_id string, location_type string, location_name string, address string, location_description string,
     lon double, lat double"""
+_RELOAD_SCHEMA = "location_type string, reload_time timestamp_ntz"
 _RELOAD_KEY = ["location_type", "reload_time"]
 
 
@@ -27,9 +28,9 @@ class _PlaceRecord:
     """A table of places, beside the list of the reloads that went into it."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str) -> None:
-        self._spark, self._path = warehouse.spark, warehouse.path(LIVE, name)
-        self.table = VersionedTable(self._spark, f"{self._path}/table", f"{_SITE_SCHEMA}, {schema}")
-        self.reloads = VersionedTable(self._spark, f"{self._path}/reloads", "location_type string, reload_time timestamp_ntz")
+        path = warehouse.path(LIVE, name)
+        self.table = VersionedTable(warehouse.spark, f"{path}/table", f"{_SITE_SCHEMA}, {schema}")
+        self.reloads = VersionedTable(warehouse.spark, f"{path}/reloads", _RELOAD_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -74,7 +75,8 @@ class LocationHistory(_PlaceRecord):
     """Every version of every site with the period in which it held: a type 2 slowly changing dimension."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "location_history", "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+        period = "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+        super().__init__(warehouse, "location_history", period)
 
     def merge(self, arrived: Reloads) -> None:
         """Close the versions that the reloads end and add those that they begin.
@@ -83,38 +85,42 @@ class LocationHistory(_PlaceRecord):
         """
         starts = arrived.times.groupBy("location_type").agg(F.expr("min(reload_time) AS redo_from"))
         starts = broadcast_if_small(starts, len(LOCATION_TYPES))
-        reloads = (
-            union_all([self.reloads.read().withColumn("known", F.lit(True)), arrived.times])
-            .groupBy(*_RELOAD_KEY)
-            .agg(F.bool_or("known").alias("known"))
-        )
-        redone = stage(
-            with_validity(reloads, "reload_time", ["location_type"])
-            .join(starts, "location_type")
-            .where("reload_time >= redo_from")
-        )
+        redone = stage(self._all_reloads(arrived).join(starts, "location_type").where("reload_time >= redo_from"))
 
         stored = self.table.read().drop("is_current")
         versions = stored.join(starts, "location_type", "left")
-        is_settled = "redo_from IS NULL OR (valid_to < redo_from) <=> true"
-        affected = versions.where(f"NOT ({is_settled})")
-        beginnings = affected.where("valid_from < redo_from").withColumn("valid_to", F.col("redo_from"))
-        recalled = balanced_join(affected, redone.where("known").select(*_RELOAD_KEY), ["location_type"]).where(
-            "valid_from <= reload_time AND (valid_to IS NULL OR reload_time < valid_to)"
-        )
-        sightings = (
-            union_all([recalled, arrived.sites])
-            .groupBy("location_id", *_RELOAD_KEY)
-            .agg(F.min(nulls_last(*SITE_ORDER)).alias("site"))
-            .join(redone, _RELOAD_KEY)
-            .select("location_id", "location_type", *unpack("site", *SITE_ATTRIBUTES), "valid_from", "valid_to")
-        )
-        rewritten = merge_periods(union_all([beginnings, sightings]), "location_id", ["location_type", *SITE_ATTRIBUTES])
+        is_settled = F.expr("redo_from IS NULL OR (valid_to < redo_from) <=> true")
+        beginnings = versions.where(~is_settled).where("valid_from < redo_from")
+        pieces = [
+            beginnings.withColumn("valid_to", F.col("redo_from")),
+            _sites_per_reload(versions.where(~is_settled), arrived, redone),
+        ]
+        rewritten = merge_periods(union_all(pieces), "location_id", ["location_type", *SITE_ATTRIBUTES])
         history = union_all([versions.where(is_settled), rewritten])
         self.table.replace(history.selectExpr(*stored.columns, "valid_to IS NULL AS is_current"))
         # Noted last: after a crash, a reload that is listed but not applied would pass for having the old sites.
         self._note(arrived)
 
+    def _all_reloads(self, arrived: Reloads) -> DataFrame:
+        """Every reload with the period in which it was in force, and whether it was ``known`` before."""
+        listed = union_all([self.reloads.read().withColumn("known", F.lit(True)), arrived.times])
+        reloads = listed.groupBy(*_RELOAD_KEY).agg(F.bool_or("known").alias("known"))
+        return with_validity(reloads, "reload_time", ["location_type"])
+
+
+def _sites_per_reload(versions: DataFrame, arrived: Reloads, reloads: DataFrame) -> DataFrame:
+    """The sites of each reload for its period: what the stored versions recall of it, and what has arrived."""
+    recalled = balanced_join(versions, reloads.where("known").select(*_RELOAD_KEY), ["location_type"]).where(
+        "valid_from <= reload_time AND (valid_to IS NULL OR reload_time < valid_to)"
+    )
+    return (
+        union_all([recalled, arrived.sites])
+        .groupBy("location_id", *_RELOAD_KEY)
+        .agg(F.min(nulls_last(*SITE_ORDER)).alias("site"))
+        .join(reloads, _RELOAD_KEY)
+        .select("location_id", "location_type", *unpack("site", *SITE_ATTRIBUTES), "valid_from", "valid_to")
+    )
+
 
 def locations_upsert(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the lasting location table from all reloads, and return it."""

@@ -51,7 +51,7 @@ class IncrementalTaxiLoad(StreamJob):
 
     def apply(self, raw: DataFrame, batch: int) -> None:
         self.history.append(taxis.taxi_availability(raw), batch)
-        arrived = stage(taxis.snapshot_sizes(taxis.positions(self.history.read().where(f"batch = {batch}"))))
+        arrived = stage(taxis.snapshot_sizes(taxis.positions(self.history.read_batch(batch))))
         days = self.snapshots.merge(arrived, summed_by(TIME), batch)
         if not days:
             return

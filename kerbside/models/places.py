@@ -142,12 +142,13 @@ def _as_locations(hawkers: DataFrame, exits: DataFrame, attractions: DataFrame)
         common = {"location_type": F.lit(kind), "location_id": key, "location_description": description}
         return places.withColumns(common).withColumnRenamed(name, "location_name")
 
+    which_exit = exit_description()
     overview = F.expr("coalesce(overview, 'Tourist attraction in Singapore')")
     pictured = attractions.withColumnRenamed("image_path", "photo_url")
     return union_all(
         [
             tagged(hawkers, HAWKER_CENTRE, surrogate_key("HC_", "name"), "name", hawker_description()),
-            tagged(exits, MRT_STATION_EXIT, surrogate_key("MRT_", exit_description()), "station_name", exit_description()),
+            tagged(exits, MRT_STATION_EXIT, surrogate_key("MRT_", which_exit), "station_name", which_exit),
             tagged(pictured, TOURIST_ATTRACTION, surrogate_key("TA_", attraction_slug()), "page_title", overview),
         ]
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.bands import DistanceBands
@@ -21,7 +21,6 @@ from kerbside.models.places import (
 from kerbside.models.taxis import TIME
 from kerbside.operators.balance import repeat_rows
 from kerbside.operators.spatial import counts_and_nearest, nearest_points
-from kerbside.operators.staging import stage
 from kerbside.session import concurrently
 
 # The radii that taxis are counted in, and the distance bands of the two reports, in metres.
@@ -90,7 +89,7 @@ def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
     )
     kinds = {"mrt": MRT_STATION_EXIT, "hawker": HAWKER_CENTRE}
 
-    def per_kind(value: str) -> list:
+    def per_kind(value: str) -> list[Column]:
         return [F.expr(f"min(if(location_type = '{kind}', {value}, NULL)) AS {name}") for name, kind in kinds.items()]
 
     matches = (

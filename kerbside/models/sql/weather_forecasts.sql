@@ -3,7 +3,7 @@ entries AS (
     SELECT unnest(json_extract(item, '$.forecasts[*]')) AS entry,
         [
             try_cast(regexp_replace(written, '(T[0-9:.]+)(Z|[+-][0-9:]+)$', '\1') AS TIMESTAMP)
-            FOR written IN json_extract_string(item, ['$.valid_period.start', '$.valid_period.end', '$.update_timestamp'])
+            FOR written IN item ->> ['$.valid_period.start', '$.valid_period.end', '$.update_timestamp']
         ] AS times
     FROM items
 ),

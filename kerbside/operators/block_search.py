@@ -56,7 +56,10 @@ def nearest_distances(probes: np.ndarray, targets: np.ndarray, limit_m: float) -
 
 
 def nearest_pairs(probes: np.ndarray, targets: np.ndarray, k: int, limit_m: float) -> list[np.ndarray]:
-    """The probe, target, distance and rank of each probe's ``k`` nearest in the limit. Ties go to the earlier target."""
+    """The probe, target, distance and rank of each probe's ``k`` nearest in the limit.
+
+    Ties go to the earlier target.
+    """
     found = [np.empty((2, 0), dtype=int)]
     eligible = _first_at_each_point(targets, k)
     for members, candidates, squared in _neighbourhoods(probes, targets[:, eligible], _could_be_nearest(k, limit_m)):

@@ -1,9 +1,9 @@
 """Dividing a spatial search between tasks.
 
-A search has two sides: probes ask, and targets are found. Each side is grouped by its keys and by grid cell, and
-packed into blocks of bounded size; a group that is too large for one block, such as a hot snapshot or a crowded
-cell, is salted into several. An equi-join then pairs the blocks that share their keys and cell, and a task works
-through one pair at a time. No pair of points is ever a row, and no task's memory depends on the data.
+A search has two sides: probes ask, and targets are found. Each side is measured, grouped by its keys and packed
+into blocks of bounded size; a group that is too large for one block, such as a hot snapshot, is salted into
+several. If both sides have such groups, they are also cut by grid cell. An equi-join then pairs the blocks that
+share their keys and cell, and a task works through one pair at a time. No pair of points is ever a row.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,8 @@ from kerbside.operators.staging import stage
 # The points per block: a few megabytes, and well under a second of work for a pair of blocks.
 BLOCK_POINTS_SETTING = "spark.kerbside.blockPoints"
 _BLOCK_POINTS = 65_536
+# A cell is at least this many reaches wide, so that the average probe is sent to few cells.
+_REACHES_PER_CELL = 4
 _RESULT_BATCH_ROWS = 8192
 
 # Given a block of probes and one of targets: which probe each result row is about, and the row's other columns.
@@ -38,10 +41,6 @@ cloudpickle.register_pickle_by_value(block_search)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def block_points(spark: SparkSession) -> int:
-    return int(spark.conf.get(BLOCK_POINTS_SETTING, str(_BLOCK_POINTS)))
-
-
 def coordinates(block: pa.StructArray) -> np.ndarray:
     """A block's longitudes and latitudes, shaped ``(2, n)``."""
     return np.stack([block.field(axis).to_numpy() for axis in ("lon", "lat")])
@@ -49,81 +48,92 @@ def coordinates(block: pa.StructArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Side:
-    """The points of one side, the keys that group them, and how large they turned out to be."""
+    """The points of one side, the keys that group them, and upper bounds on how many there are."""
 
     points: DataFrame
     keys: tuple[str, ...]
+    group_sizes: DataFrame
     rows: int
     groups: int
     largest_group: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ()) -> Side:
-        """Measure the rows that have a point."""
-        points = rows.where(POINT.exists())
+        """Measure the rows that have a point and all their keys."""
+        points = rows.dropna(subset=[*keys, *POINT])
         sizes = points.groupBy(*keys).agg(F.expr("count(*) AS size"))
-        measured = sizes.selectExpr("coalesce(sum(size), 0)", "count(*)", "coalesce(max(size), 0)").first()
-        return cls(points, tuple(keys), *measured)
+        measured = sizes.where("size > 0").selectExpr("coalesce(sum(size), 0)", "count(*)", "coalesce(max(size), 0)")
+        return cls(points, tuple(keys), sizes, *measured.first())
+
+    @property
+    def block_points(self) -> int:
+        return int(self.points.sparkSession.conf.get(BLOCK_POINTS_SETTING, str(_BLOCK_POINTS)))
 
     @property
     def is_compact(self) -> bool:
         """Whether each group fits one block."""
-        return self.largest_group <= block_points(self.points.sparkSession)
+        return self.largest_group <= self.block_points
 
     @property
     def block_count(self) -> int:
         """About how many blocks the side makes."""
-        return self.groups + self.rows // block_points(self.points.sparkSession)
+        return self.groups + self.rows // self.block_points
+
+    def split(self) -> list[Side]:
+        """Set the groups that need several blocks apart, so that a few hot ones do not slow down the rest."""
+        if self.is_compact or not self.keys:
+            return [self]
+        hot = self._hot_groups()
+        parts = [Side.of(self.points.join(hot, list(self.keys), how), self.keys) for how in ("anti", "semi")]
+        return [part for part in parts if part.rows]
 
     def blocks(self, name: str) -> DataFrame:
         """One row per block: the keys, and the other columns of its points in the array ``name``.
 
         Unless the side is compact its rows must be distinct, as equal rows would get the same salt.
         """
+        points, salts = self.points, F.lit(math.ceil(self.largest_group / self.block_points) or 1)
+        if self.keys and not self.is_compact:
+            points, salts = points.join(self._hot_groups(), list(self.keys), "left"), F.expr("coalesce(salts, 1)")
+        salt = [] if self.is_compact else [F.pmod(F.xxhash64(*self.points.columns), salts).alias("salt")]
         packed = F.collect_list(F.struct(*self.points.drop(*self.keys).columns)).alias(name)
-        return self._salted().groupBy(*self.keys, "salt").agg(packed).drop("salt")
-
-    def _salted(self) -> DataFrame:
-        limit, points = block_points(self.points.sparkSession), self.points
-        if self.is_compact:
-            return points.withColumn("salt", F.lit(0))
-        sizes = points.groupBy(*self.keys).agg(F.expr(f"ceil(count(*) / {limit}) AS salts"))
-        if self.keys:
-            hot = broadcast_if_small(sizes.where("salts > 1"), self.rows // limit)
-            points = points.join(hot, list(self.keys), "left").fillna(1, "salts")
-        else:
-            points = points.withColumn("salts", F.lit(math.ceil(self.rows / limit)))
-        return points.withColumn("salt", F.pmod(F.xxhash64(*self.points.columns), "salts")).drop("salts")
-
-
-def cell_side(probes: Side, targets: Side, at_least_m: float) -> float | None:
+        return points.groupBy(*self.keys, *salt).agg(packed).drop("salt").where(f"size({name}) > 0")
+
+    def _hot_groups(self) -> DataFrame:
+        salted = self.group_sizes.selectExpr(*self.keys, f"ceil(size / {self.block_points}) AS salts")
+        return broadcast_if_small(stage(salted.where("salts > 1")), self.rows // self.block_points)
+
+
+class Grid(NamedTuple):
+    """Cells of one side length. A target lies in one of them; a probe is sent to all within its reach."""
+
+    side_m: float
+    reach_m: float
+
+
+def choose_grid(probes: Side, targets: Side, least_reach_m: float) -> Grid | None:
     """The coarsest grid on which one side's cells fit a block each; None where no grid is needed or would help."""
-    if probes.is_compact or targets.is_compact or at_least_m >= grid.GLOBE_SIDE_M / 4:
+    sides = [max(_REACHES_PER_CELL * least_reach_m, grid.SMALLEST_SIDE_M)]
+    if probes.is_compact or targets.is_compact or sides[0] >= grid.GLOBE_SIDE_M / 4:
         return None
-    sides = [max(at_least_m, grid.SMALLEST_SIDE_M)]
     while sides[-1] < grid.GLOBE_SIDE_M / 8:
         sides.append(2 * sides[-1])
     smaller = min(probes, targets, key=lambda side: side.largest_group)
     crowding = grid.crowding(smaller.points, smaller.rows, sides, smaller.keys)
-    limit = block_points(smaller.points.sparkSession)
-    return max((side for side in sides if crowding[side] <= limit / 2), default=sides[0])
-
-
-def on_grid(probes: Side, targets: Side, reach_m: float, side: float) -> tuple[Side, Side]:
-    """Key each target by its own cell, and each probe by every cell within reach."""
-    return (
-        Side.of(grid.covering_cells(probes.points, reach_m, side), [*probes.keys, "cell"]),
-        Side.of(grid.with_cell(targets.points, side), [*targets.keys, "cell"]),
-    )
+    side_m = max((side for side in sides if crowding[side] <= smaller.block_points / 2), default=sides[0])
+    return Grid(side_m, side_m / _REACHES_PER_CELL)
 
 
-def search_blocks(probes: Side, targets: Side, search: BlockSearch, found: StructType) -> DataFrame:
-    """Search each pair of blocks that agree in the probes' keys.
+def search_blocks(probes: Side, targets: Side, cells: Grid | None, search: BlockSearch, found: StructType) -> DataFrame:
+    """Search each pair of blocks that agree in the probes' keys and, on a grid, in their cell.
 
-    The result has the targets' keys, the probes' other columns, and the columns ``found``. Where a probe meets
-    several blocks it gets a partial answer from each, which the caller combines.
+    The result has the targets' keys, the probes' other columns, and the columns ``found``. Unless the targets are
+    compact, a probe may meet several blocks and get a partial answer from each, which the caller combines.
     """
-    keys = [key for key in targets.keys if key != "cell"]
+    keys = targets.keys
+    if cells:
+        probes = Side.of(grid.covering_cells(probes.points, cells.reach_m, cells.side_m), [*probes.keys, "cell"])
+        targets = Side.of(stage(grid.with_cell(targets.points, cells.side_m)), [*keys, "cell"])
     schema = StructType([*targets.points.select(*keys).schema, *probes.points.drop(*probes.keys).schema, *found])
     names = schema.names
 
@@ -143,7 +153,7 @@ def search_blocks(probes: Side, targets: Side, search: BlockSearch, found: Struc
 def _block_pairs(probes: Side, targets: Side) -> DataFrame:
     keys, blocks = list(probes.keys), {"probes": probes.blocks("probes"), "targets": targets.blocks("targets")}
     if not keys:
-        # One side is compact, so no finer grid is needed than the one cell that holds the globe.
+        # Without a grid, which is when one side's groups are single blocks, the whole globe is one cell.
         keys, blocks = ["cell"], {name: _in_globe_cell(packed, name) for name, packed in blocks.items()}
     # The side with more blocks has more tasks to offer, so it is the one to leave in place.
     sides = {"probes": probes, "targets": targets}

@@ -41,7 +41,7 @@ def _flattened_per_task(links: DataFrame) -> DataFrame:
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            nodes, ends = np.unique(np.concatenate([batch.to_tensor().to_numpy() for batch in chunk]), return_inverse=True)
+            nodes, ends = np.unique(pa.concat_batches(chunk).to_tensor().to_numpy(), return_inverse=True)
             ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
             while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
                 np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
@@ -67,7 +67,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
     least = links.groupBy("node").agg(F.expr("min(root) AS least_root"))
-    return links.join(least, "node").selectExpr("if(root = least_root, node, root) AS node", "least_root AS root").distinct()
+    moved = links.join(least, "node").selectExpr("if(root = least_root, node, root) AS node", "least_root AS root")
+    return moved.distinct()
 
 
 def _is_flat(links: DataFrame) -> bool:
@@ -88,7 +89,8 @@ def linked_groups(points: DataFrame, distance_m: float) -> DataFrame:
         raise ValueError(f"cannot link points over {distance_m} m")
     celled = grid.with_cell(points.where(POINT.exists()), side)
     roots = connected_components(_cube_links(celled.select("cell", *POINT).distinct(), distance_m))
-    return celled.join(roots, F.expr("cell = node"), "left").selectExpr(*points.columns, "coalesce(root, cell) AS group")
+    rooted = celled.join(roots, F.expr("cell = node"), "left")
+    return rooted.selectExpr(*points.columns, "coalesce(root, cell) AS group")
 
 
 def _cube_links(points: DataFrame, distance_m: float) -> DataFrame:

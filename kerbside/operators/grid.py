@@ -8,7 +8,6 @@ special case.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,31 +30,21 @@ _IN_SPACE = {
     "y": f"{EARTH_RADIUS_M} * cos(radians(lat)) * sin(radians(lon))",
     "z": f"{EARTH_RADIUS_M} * sin(radians(lat))",
 }
-AXES = tuple(_IN_SPACE)
-
-
-def in_space(points: DataFrame) -> DataFrame:
-    """Add each point's ``x``, ``y`` and ``z``."""
-    return points.selectExpr("*", *(f"{place} AS {axis}" for axis, place in _IN_SPACE.items()))
-
-
-def cell_sql(side: float) -> str:
-    """The key of the cube that holds a row's point, as SQL text."""
-    return _key([_index(place, side) for place in _IN_SPACE.values()])
+_AXES = tuple(_IN_SPACE)
 
 
 def with_cell(points: DataFrame, side: float) -> DataFrame:
     """Add ``cell``, the key of the cube that holds each point."""
-    return points.selectExpr("*", f"{cell_sql(side)} AS cell")
+    return points.selectExpr("*", f"{_key([_index(place, side) for place in _IN_SPACE.values()])} AS cell")
 
 
 def covering_cells(points: DataFrame, reach_m: float, side: float) -> DataFrame:
     """One row per point and ``cell`` that can hold something in reach: at most 8 if the side is over twice that."""
-    cubes, padded = in_space(points), f"{reach_m + SLACK_M}D"
-    for axis in AXES:
+    cubes, padded = _in_space(points), f"{reach_m + SLACK_M}D"
+    for axis in _AXES:
         span = f"sequence({_index(f'{axis} - {padded}', side)}, {_index(f'{axis} + {padded}', side)})"
         cubes = cubes.selectExpr("*", f"explode({span}) AS index_{axis}")
-    return cubes.selectExpr(*points.columns, f"{_key([f'index_{axis}' for axis in AXES])} AS cell")
+    return cubes.selectExpr(*points.columns, f"{_key([f'index_{axis}' for axis in _AXES])} AS cell")
 
 
 def cell_centres(cells: DataFrame, side: float) -> DataFrame:
@@ -74,9 +63,9 @@ def crowding(points: DataFrame, rows: int, sides: Sequence[float], groups: Seque
     """
     fraction = min(1.0, _CROWDING_SAMPLE_ROWS / max(rows, 1))
     by_level = (
-        points.sample(fraction, seed=0)
-        .selectExpr(*groups, f"posexplode(array({', '.join(map(cell_sql, sides))})) AS (level, cell)")
-        .groupBy(*groups, "level", "cell")
+        _in_space(points.sample(fraction, seed=0))
+        .select("*", F.posexplode(F.lit([float(side) for side in sides])).alias("level", "side"))
+        .groupBy(*groups, "level", *(F.expr(f"floor({axis} / side)") for axis in _AXES))
         .agg(F.expr("count(*) AS sampled"))
         .groupBy("level")
         .agg(F.expr("sum(sampled * (sampled - 1)) / sum(sampled)"))
@@ -85,6 +74,10 @@ def crowding(points: DataFrame, rows: int, sides: Sequence[float], groups: Seque
     return {side: companions.get(level, 0) / fraction for level, side in enumerate(sides)}
 
 
+def _in_space(points: DataFrame) -> DataFrame:
+    return points.selectExpr("*", *(f"{place} AS {axis}" for axis, place in _IN_SPACE.items()))
+
+
 def _index(coordinate: str, side: float) -> str:
     return f"floor(({coordinate} + {GLOBE_SIDE_M // 2}) * {1 / side}D)"
 

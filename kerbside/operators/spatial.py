@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,15 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.geo import POINT, Point, distance_m
 from kerbside.operators import grid
-from kerbside.operators.balance import balanced_join, for_each, spread, task_count, union_all
+from kerbside.operators.balance import balanced_join, broadcast_if_small, for_each, spread, task_count, union_all
 from kerbside.operators.block_search import count_within, nearest_distances, nearest_pairs
-from kerbside.operators.blocks import Side, cell_side, coordinates, on_grid, search_blocks
+from kerbside.operators.blocks import Grid, Side, choose_grid, coordinates, search_blocks
 from kerbside.operators.staging import stage
 from kerbside.session import concurrently
 
 TARGET = Point("target_lon", "target_lat")
 
-# A cell is at least this many reaches wide, so that the average probe is sent to few cells.
-_REACHES_PER_CELL = 4
-# Each further attempt of an unlimited search uses cells at least this many times as wide.
+# Each further attempt of an unlimited search reaches at least this many times as far.
 _WIDENING = 8
 
 
@@ -99,18 +99,20 @@ def nearest_points(
     found = StructType([*described.schema, *StructType.fromDDL("distance_m double, closeness_rank int")])
     preference = Window.partitionBy(*probes.columns).orderBy("distance_m", *map(F.asc_nulls_last, described.columns))
 
-    def within(asking: Side, among: Side, reach_m: float) -> DataFrame:
+    def attempt(asking: Side, among: Side, cells: Grid | None) -> DataFrame:
+        reach_m = cells.reach_m if cells else limit_m
+
         def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
             ordered = target_block.sort()
             probe, target, *measures = nearest_pairs(coordinates(probe_block), coordinates(ordered), k, reach_m)
             return probe, [*ordered.take(target).flatten(), *map(pa.array, measures)]
 
-        answers = search_blocks(asking, among, search, found)
-        if _answers_are_whole(among):
+        answers = search_blocks(asking, among, cells, search, found)
+        if among.is_compact:
             return answers
         return answers.withColumn("closeness_rank", F.row_number().over(preference)).where(f"closeness_rank <= {k}")
 
-    return _search(*_sides(probes, on, targets, on), within, limit_m, answers_wanted=k)
+    return _search(*_sides(probes, on, targets, on), attempt, limit_m, answers_wanted=k)
 
 
 def with_nearest(probes: DataFrame, targets: DataFrame, limit_m: float) -> DataFrame:
@@ -131,45 +133,48 @@ def _measure(
     weight: str | None,
 ) -> DataFrame:
     """Count the targets in some radii and, unless ``nearest_within_m`` is None, measure the nearest."""
-    radii, wants_nearest, groups = list(radii_m.values()), nearest_within_m is not None, [*on, *by]
-    columns = [(name, "bigint", "sum") for name in radii_m] + [("distance_m", "double", "min")] * wants_nearest
-    found = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in columns))
+    groups, largest_radius_m = [*on, *by], max(radii_m.values(), default=0)
+    limit_m = max(largest_radius_m, nearest_within_m or 0)
+    attempt = partial(_attempt_measure, radii_m, nearest_within_m is not None, limit_m)
+    asking, weighted = _sides(probes, on, targets.selectExpr(*groups, *POINT, f"{weight or 1} AS weight"), groups)
 
-    def combined(answers: DataFrame) -> DataFrame:
-        merges = [F.expr(f"{merge}({name}) AS {name}") for name, _, merge in columns]
-        return answers.groupBy(*probes.columns, *by).agg(*merges)
+    def answers_from(among: Side) -> DataFrame:
+        if not among.is_compact:
+            among = replace(among, points=among.points.groupBy(*groups, *POINT).agg(F.expr("sum(weight) AS weight")))
+        return _search(asking, among, attempt, limit_m, among.groups if by else 1, largest_radius_m)
 
-    def within(asking: Side, among: Side, reach_m: float) -> DataFrame:
-        whole = _answers_are_whole(among)
+    return union_all(map(answers_from, weighted.split()))
 
-        def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
-            here, there = coordinates(probe_block), coordinates(target_block)
-            counts = count_within(here, there, target_block.field("weight").to_numpy(), radii)
-            distances = [nearest_distances(here, there, reach_m)] if wants_nearest else []
-            # A partial answer that found nothing adds nothing, and is not worth shuffling.
-            answered = np.flatnonzero(whole | counts.any(axis=0) | np.isfinite(distances).any(axis=0))
-            return answered, [pa.array(measure[answered], from_pandas=True) for measure in (*counts, *distances)]
-
-        answers = search_blocks(asking, among, search, found)
-        return answers if whole else combined(answers)
-
-    asking, among = _sides(probes, on, targets.selectExpr(*groups, *POINT, f"{weight or 1} AS weight"), groups)
-    if not among.is_compact:
-        among = Side.of(stage(among.points.groupBy(*groups, *POINT).agg(F.sum("weight").alias("weight"))), groups)
-    least_reach_m = max(radii, default=0)
-    limit_m = max(least_reach_m, nearest_within_m or 0)
-    answers = _search(asking, among, within, limit_m, among.groups if by else 1, least_reach_m)
-    if among.is_compact or math.isinf(limit_m):
+
+def _attempt_measure(
+    radii_m: Mapping[str, float], wants_nearest: bool, limit_m: float, probes: Side, targets: Side, cells: Grid | None
+) -> DataFrame:
+    """One attempt of :func:`_measure`. Probes that find nothing get a row only if it searches to the limit."""
+    radii, reach_m, on_a_grid = list(radii_m.values()), cells.reach_m if cells else limit_m, cells is not None
+    columns = [(name, "bigint", "sum") for name in radii_m] + [("distance_m", "double", "min")] * wants_nearest
+
+    def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
+        here, there = coordinates(probe_block), coordinates(target_block)
+        counts = count_within(here, there, target_block.field("weight").to_numpy(), radii)
+        distances = [nearest_distances(here, there, reach_m)] if wants_nearest else []
+        answered = np.flatnonzero((not on_a_grid) | counts.any(axis=0) | np.isfinite(distances).any(axis=0))
+        return answered, [pa.array(measure[answered], from_pandas=True) for measure in (*counts, *distances)]
+
+    found = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in columns))
+    answers = search_blocks(probes, targets, cells, search, found)
+    if targets.is_compact:
         return answers
-    nothing_found = _with_each_group(asking, among).withColumns(dict.fromkeys(radii_m, F.lit(0)))
-    return combined(union_all([answers, nothing_found]))
+    if on_a_grid and reach_m == limit_m:
+        answers = union_all([answers, _with_each_group(probes, targets).withColumns(dict.fromkeys(radii_m, F.lit(0)))])
+    merges = [F.expr(f"{merge}({name}) AS {name}") for name, _, merge in columns]
+    return answers.groupBy(*answers.drop(*found.names).columns).agg(*merges)
 
 
 def _with_each_group(probes: Side, targets: Side) -> DataFrame:
     """Each probe with the keys of each group of targets that it meets."""
     if not targets.keys:
         return probes.points
-    groups = targets.points.select(*targets.keys).distinct()
+    groups = targets.group_sizes.select(*targets.keys)
     spread_out = probes.points.repartition(task_count(groups.sparkSession))
     if probes.keys:
         return balanced_join(spread_out, groups, probes.keys, targets.groups)
@@ -179,7 +184,7 @@ def _with_each_group(probes: Side, targets: Side) -> DataFrame:
 def _search(
     probes: Side,
     targets: Side,
-    within: Callable[[Side, Side, float], DataFrame],
+    attempt: Callable[[Side, Side, Grid | None], DataFrame],
     limit_m: float,
     answers_wanted: int,
     least_reach_m: float = 0,
@@ -189,29 +194,25 @@ def _search(
     A grid needs a reach. A search without a limit therefore starts with one that suits the density, and probes
     that get fewer than ``answers_wanted`` rows try again further out, until so few remain that no grid is needed.
     """
-    unlimited = math.isinf(limit_m)
-    side = cell_side(probes, targets, _REACHES_PER_CELL * (least_reach_m if unlimited else limit_m))
-    if side is None:
-        return within(probes, targets, limit_m)
-    reach_m = side / _REACHES_PER_CELL if unlimited else limit_m
-    answers = within(*on_grid(probes, targets, reach_m, side), reach_m)
-    if not unlimited:
-        return answers
-
-    answers, identity = stage(answers), F.struct(*probes.points.columns).alias("probe")
+    if math.isfinite(limit_m):
+        cells = choose_grid(probes, targets, limit_m)
+        return attempt(probes, targets, cells and cells._replace(reach_m=limit_m))
+    cells = choose_grid(probes, targets, least_reach_m)
+    if cells is None:
+        return attempt(probes, targets, None)
+
+    answers, identity = stage(attempt(probes, targets, cells)), F.struct(*probes.points.columns).alias("probe")
     settled = answers.groupBy(identity).count().where(f"count = {answers_wanted}")
-    unsettled = stage(probes.points.select("*", identity).join(settled, "probe", "left_anti").drop("probe"))
-    further = _search(Side.of(unsettled, probes.keys), targets, within, limit_m, answers_wanted, _WIDENING * reach_m)
-    return answers.select("*", identity).join(settled, "probe", "left_semi").drop("probe").unionByName(further)
+    unsettled = stage(probes.points.select("*", identity).join(settled, "probe", "left_anti"))
+    remaining = Side.of(unsettled.drop("probe"), probes.keys)
+    further = _search(remaining, targets, attempt, limit_m, answers_wanted, _WIDENING * cells.reach_m)
+    kept = answers.select("*", identity).join(broadcast_if_small(unsettled, remaining.rows), "probe", "left_anti")
+    return kept.drop("probe").unionByName(further)
 
 
 def _sides(probes: DataFrame, probe_keys: Sequence[str], targets: DataFrame, target_keys: Sequence[str]) -> list[Side]:
-    return concurrently(probes.sparkSession, [lambda: Side.of(probes, probe_keys), lambda: Side.of(targets, target_keys)])
-
-
-def _answers_are_whole(targets: Side) -> bool:
-    """Whether a probe finds all targets of a group in one block, so that there is nothing to combine."""
-    return targets.is_compact and "cell" not in targets.keys
+    measuring = [partial(Side.of, probes, probe_keys), partial(Side.of, targets, target_keys)]
+    return concurrently(probes.sparkSession, measuring)
 
 
 def _as_target(points: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.sources.files import new_scratch_folder, shared_folder
+from kerbside.sources.files import Folder, new_scratch_folder, shared_folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def stage_columnar(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "staged")
     rows.write.parquet(folder)
+    Folder(spark, folder).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

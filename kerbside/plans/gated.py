@@ -73,7 +73,8 @@ def build_with_quarantine(spark: SparkSession, raw_dir: str, warehouse_dir: str
             lambda: data.store(name, rows.where(~rejected)),
             lambda: data.warehouse.write(QUARANTINE, name, explained),
         )
-        return stored.agg(F.count("*").alias("rows_stored"), F.count_if(breaks_any(warnings)).alias("rows_warned")).select(
+        counted = stored.agg(F.count("*").alias("rows_stored"), F.count_if(breaks_any(warnings)).alias("rows_warned"))
+        return counted.select(
             F.lit(name).alias("model"),
             "rows_stored",
             quarantined.agg(F.count("*")).scalar().alias("rows_quarantined"),

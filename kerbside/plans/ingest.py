@@ -32,9 +32,11 @@ def with_verdict(raw: DataFrame) -> DataFrame:
 
 
 def raw_ingest(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each feed's usable rows in ``bronze/<feed>`` and the rest in ``quarantine/<feed>``, unaltered.
+    """Store each feed's usable rows in the bronze layer and the rest in quarantine, unaltered.
+
+    Nothing is written unless all four feeds have the declared columns. A rerun replaces both tables. The bronze
+    folder is laid out like ``raw_dir``, so builds can read it instead.
 
-    Nothing is written unless all four feeds have the declared columns. A rerun replaces both tables.
     Returns the stored documents and features per feed, fetch date and verdict.
     """
     data = Datasets(spark, raw_dir, warehouse_dir)
@@ -42,7 +44,7 @@ def raw_ingest(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = No
 
     def land(feed: str) -> DataFrame:
         judged = stage(with_verdict(data.raw(feed)))
-        usable = data.warehouse.write(BRONZE, feed, judged.where("verdict = 'ok'"))
+        usable = data.warehouse.write(BRONZE, f"{feed}.parquet", judged.where("verdict = 'ok'"))
         unusable = data.warehouse.write(QUARANTINE, feed, judged.where("verdict != 'ok'"))
         return usable.unionByName(unusable).withColumn("source", F.lit(feed))
 

@@ -3,7 +3,8 @@ WITH nulls AS (
     SELECT 'taxi_counts' AS model, * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) AS "\0" FROM taxi_counts) ON *)
     UNION ALL SELECT 'taxi_counts_by_location', * FROM (
         UNPIVOT (
-            SELECT count(*) - count(COLUMNS('^(timestamp_sgt|location_(id|name|type)|lon|taxis_.*|total_.*|.*category)$')) AS "\0"
+            SELECT count(*)
+                - count(COLUMNS('^(timestamp_sgt|location_(id|name|type)|lon|taxis_.*|total_.*|.*category)$')) AS "\0"
             FROM taxi_counts_by_location
         ) ON *)
     UNION ALL SELECT 'tourist_attractions_proximity', * FROM (

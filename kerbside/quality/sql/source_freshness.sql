@@ -10,6 +10,7 @@ WITH feeds AS (
 )
 SELECT source, dataset_id, last_fetch, last_good_fetch,
     epoch(max(last_fetch) OVER () - last_good_fetch) AS age_seconds,
-    CASE WHEN age_seconds IS NULL THEN 'missing' WHEN age_seconds <= 2 * expected THEN 'fresh' ELSE 'stale' END AS status,
+    CASE WHEN age_seconds IS NULL THEN 'missing' WHEN age_seconds <= 2 * expected THEN 'fresh'
+        ELSE 'stale' END AS status,
     late_rows
 FROM feeds

@@ -23,7 +23,8 @@ def district_counts(positions: DataFrame, lookup: AreaLookup) -> DataFrame:
 def with_empty_districts(counts: DataFrame, districts: DataFrame) -> DataFrame:
     """Turn :func:`district_counts` into one row per snapshot and district, with the snapshot's ``fleet``."""
     fleets = counts.groupBy(TIME).agg(F.expr("sum(taxis) AS fleet"))
-    return for_each(fleets, districts.select("district_id")).join(counts, [TIME, "district_id"], "left").fillna(0, "taxis")
+    frame = for_each(fleets, districts.select("district_id"))
+    return frame.join(counts, [TIME, "district_id"], "left").fillna(0, "taxis")
 
 
 def district_supply(data: Datasets, lookup: AreaLookup | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ def trailing_window(
     return (
         at_sites(counts_and_nearest(points_of(sites), recent, TAXI_RADII_M, by=[TIME]), sites)
         .join(snapshot_sizes(recent), TIME)
-        .selectExpr(TIME, "location_id", *TAXI_RADII_M, "distance_m AS distance_to_nearest_taxi_m", "taxis AS total_taxis")
+        .select(TIME, "location_id", *TAXI_RADII_M, "distance_m", "taxis")
+        .withColumnsRenamed({"distance_m": "distance_to_nearest_taxi_m", "taxis": "total_taxis"})
     )
 
 
@@ -64,7 +65,8 @@ def taxi_counts_by_location_asof(spark: SparkSession, raw_dir: str, warehouse_di
     points = stage(in_use.select("month", "location_type", *POINT).distinct())
     counts = radius_counts(points, positions.select("*", month), TAXI_RADII_M, on=["month"], by=[TIME])
     dated = balanced_join(counts, in_force, [TIME, "location_type"])
-    report = balanced_join(dated, sites, [*reload_key, *POINT]).select(TIME, "location_id", "reload_time", *TAXI_RADII_M)
+    placed = balanced_join(dated, sites, [*reload_key, *POINT])
+    report = placed.select(TIME, "location_id", "reload_time", *TAXI_RADII_M)
     return data.publish("taxi_counts_by_location_asof", report)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT, SINGAPORE, Point, map_cell, within_distance
-from kerbside.operators.kmeans import fit_centres, with_nearest_centre
-from kerbside.operators.spatial import TARGET, nearest_distance, nearest_points, pairs_within
+from kerbside.operators.kmeans import fit_centres
+from kerbside.operators.spatial import TARGET, nearest_distance, nearest_points, radius_counts
 from kerbside.operators.staging import small_table, stage, stage_columnar
 from kerbside.reports.service import SERVED_WITHIN_M
 
@@ -29,14 +29,13 @@ def taxi_stand_placement(
     in_need = stage(points.join(served, list(POINT), "left_anti").select(*POINT, "sites"))
     uncovered = in_need.agg(F.sum("sites")).first()[0] or 0
 
-    open_pairs = stage(pairs_within(points.drop("sites"), in_need, reach_m))
     picks = []
     while uncovered and len(picks) < stands:
-        gains = open_pairs.groupBy("location_id", *POINT).agg(F.expr("sum(sites) AS gain"))
+        gains = radius_counts(points.drop("sites"), in_need, {"gain": reach_m}, weight="sites")
         best = gains.orderBy(F.desc("gain"), "location_id").first()
         uncovered -= best.gain
         picks.append((len(picks) + 1, best.location_id, best.gain, uncovered))
-        open_pairs = open_pairs.where(~within_distance(Point(f"{best.lon}D", f"{best.lat}D"), TARGET, reach_m))
+        in_need = in_need.where(~within_distance(Point(f"{best.lon}D", f"{best.lat}D"), POINT, reach_m))
     return small_table(spark, picks, "pick_order int, location_id string, newly_covered bigint, still_uncovered bigint")
 
 

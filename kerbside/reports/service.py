@@ -58,7 +58,7 @@ def service_level_by_location_type(spark: SparkSession, raw_dir: str, warehouse_
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
     nearest = nearest_distance(points_of(sites), positions, limit_m=max(_SERVICE_LEVELS_M.values()), by=[TIME])
-    served = [F.expr(f"sum(if(distance_m <= {limit}, sites, 0)) AS {name}") for name, limit in _SERVICE_LEVELS_M.items()]
+    served = [F.expr(f"sum(if(distance_m <= {m}, sites, 0)) AS {name}") for name, m in _SERVICE_LEVELS_M.items()]
     report = (
         balanced_join(nearest, sites.groupBy("location_type", *POINT).agg(F.expr("count(*) AS sites")), POINT)
         .groupBy("location_type", TIME)
@@ -79,7 +79,9 @@ def underserved_areas(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
         lambda: nearest_distance(cells.select(*POINT), positions, limit_m=SERVED_WITHIN_M, by=[TIME]),
         lambda: nearest_distance(cells.select(*POINT), points_of(of_type(sites, MRT_STATION_EXIT))),
     )
-    service = to_taxi.groupBy(*POINT).agg(F.expr("count(distance_m) AS served_snapshots"), F.expr("count(*) AS snapshots"))
+    service = to_taxi.groupBy(*POINT).agg(
+        F.expr("count(distance_m) AS served_snapshots"), F.expr("count(*) AS snapshots")
+    )
     report = (
         cells.join(service.where("2 * served_snapshots < snapshots"), list(POINT))
         .join(to_exit, list(POINT), "left")

@@ -13,7 +13,8 @@ lettered AS (SELECT *, list_distinct(string_split(names[1] || names[2], '')) AS
 narrowed AS (
     SELECT *,
         [
-            translate(name, array_to_string(letters, ''), array_to_string([chr(i::INT + 1) FOR i IN range(len(letters))], ''))
+            translate(name, array_to_string(letters, ''),
+                array_to_string([chr(i::INT + 1) FOR i IN range(len(letters))], ''))
             FOR name IN names
         ] AS narrow
     FROM lettered

@@ -56,7 +56,8 @@ def taxi_supply_anomalies(spark: SparkSession, raw_dir: str, warehouse_dir: str
     return (
         compared.join(deviations, "hour_of_day")
         .where(f"deviation > {ANOMALY_DEVIATIONS} * usual_deviation AND deviation > {ANOMALY_SHARE} * usual_taxis")
-        .selectExpr(TIME, "taxis", "usual_taxis", "usual_deviation", "if(taxis > usual_taxis, 'surge', 'dip') AS direction")
+        .select(TIME, "taxis", "usual_taxis", "usual_deviation")
+        .withColumn("direction", F.expr("if(taxis > usual_taxis, 'surge', 'dip')"))
     )
 
 

@@ -94,7 +94,8 @@ def _rarest_grams(named: DataFrame, max_edits: int) -> DataFrame:
     """
     starts = f"sequence(1, greatest(length(plain_name) - {_GRAM_LENGTH - 1}, 1))"
     trigrams = f"transform({starts}, start -> substring(plain_name, start, {_GRAM_LENGTH}))"
-    grams = named.selectExpr("location_id", "location_type", *POINT, f"explode(array_union({trigrams}, array(''))) AS gram")
+    gram = f"explode(array_union({trigrams}, array(''))) AS gram"
+    grams = named.selectExpr("location_id", "location_type", *POINT, gram)
     by_rarity = Window.partitionBy("location_id").orderBy(F.expr("gram = ''"), "uses", "gram")
     return (
         grams.join(grams.groupBy("gram").agg(F.expr("count(*) AS uses")), "gram")

@@ -65,5 +65,9 @@ class Folder:
     def remove(self, name: str) -> None:
         self._files.delete(self._child(name), True)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

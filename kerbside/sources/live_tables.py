@@ -132,6 +132,12 @@ class BatchLog:
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day", "batch").parquet(self._folder.path)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch, without listing the files of any other."""
+        pattern = f"day=*/batch={batch}"
+        paths = [f"{self._folder.path}/{pattern}"] if self._folder.names(pattern) else []
+        return _read(self._spark, self._schema, paths)
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of some days or of all, each with its ``batch``."""
         stored = set(self._folder.names("day=*"))

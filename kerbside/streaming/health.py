@@ -65,7 +65,10 @@ class FeedSessionsStream(StreamJob):
             taxis.with_metadata(raw)
             .dropna(subset=["dataset_id", TIME])
             .groupBy("dataset_id", F.col(TIME).alias("session_start"), F.col(TIME).alias("session_end"))
-            .agg(F.expr("count(*) AS documents"), F.expr(f"count_if(NOT api_status <=> '{HEALTHY}') AS unhealthy_documents"))
+            .agg(
+                F.expr("count(*) AS documents"),
+                F.expr(f"count_if(NOT api_status <=> '{HEALTHY}') AS unhealthy_documents"),
+            )
         )
         earliest = arrived.agg(F.min("session_start")).first()[0]
         if earliest is None:

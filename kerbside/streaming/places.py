@@ -48,8 +48,6 @@ class LatestPlacesStream(StreamJob):
     """Keeps the three place tables at their newest reloads, and ``all_locations`` in step with them."""
 
     name = "latest_places"
-    refresh_every = "24 hours"
-
     sources: ClassVar[tuple[str, ...]] = feeds.PLACE_FEEDS
     derived: ClassVar[tuple[str, ...]] = ("all_locations",)
 
@@ -83,7 +81,8 @@ class LatestPlacesStream(StreamJob):
 
     def _update_places(self, name: str, raw: DataFrame, batch: int) -> None:
         feed, parse = _PLACE_TABLES[name]
-        keep_newest(self.tables[name], parse(places.newest_reload(raw.where(f"source = '{feed}'"))), "retrieved_at", batch)
+        reload = places.newest_reload(raw.where(f"source = '{feed}'"))
+        keep_newest(self.tables[name], parse(reload), "retrieved_at", batch)
 
     def _update_taxis(self, raw: DataFrame, batch: int) -> None:
         snapshot = taxis.newest_snapshot(raw.where(f"source = '{feeds.TAXIS}'"))
@@ -94,6 +93,7 @@ class AttractionProximityStream(LatestPlacesStream):
     """Refreshes ``tourist_attractions_proximity`` daily, if any of the place feeds has a newer reload."""
 
     name = "attraction_proximity"
+    refresh_every = "24 hours"
     derived = ("all_locations", "tourist_attractions_proximity")
 
 
@@ -101,7 +101,6 @@ class LiveProximityStream(LatestPlacesStream):
     """Refreshes ``taxi_counts_by_location`` every minute, if the newest snapshot or the places have changed."""
 
     name = "live_proximity"
-    refresh_every = "1 minute"
     sources = feeds.GEOJSON_FEEDS
     derived = ("all_locations", "taxi_counts_by_location")
 

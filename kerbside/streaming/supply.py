@@ -68,7 +68,9 @@ class DistrictWindowsStream(_DistrictCountsStream):
 
     @cached_property
     def windows(self) -> VersionedTable:
-        schema = "window_start timestamp_ntz, window_end timestamp_ntz, district_id bigint, positions bigint, snapshots bigint"
+        schema = """
+            window_start timestamp_ntz, window_end timestamp_ntz, district_id bigint,
+            positions bigint, snapshots bigint"""
         return self.versioned("windows", schema, "window_start")
 
     def revise(self, days: Days, batch: int) -> None:
@@ -96,7 +98,9 @@ class SupplyDropStream(_DistrictCountsStream):
 
     @cached_property
     def alerts(self) -> VersionedTable:
-        schema = f"district_id bigint, {TIME} timestamp_ntz, previous_time timestamp_ntz, previous_taxis bigint, taxis bigint"
+        schema = f"""
+            district_id bigint, {TIME} timestamp_ntz, previous_time timestamp_ntz,
+            previous_taxis bigint, taxis bigint"""
         return self.versioned("alerts", schema, TIME)
 
     def revise(self, days: Days, batch: int) -> None:
@@ -151,7 +155,8 @@ class TrailingHeatmapStream(StreamJob):
         counts = stage(summed_by(TIME, "cell_x", "cell_y")(self.recent.read().unionByName(arrived)))
         self.recent.replace(trailing(counts, TIME, HEATMAP_SPAN), batch=batch)
         cells = self.recent.read().groupBy("cell_x", "cell_y")
-        self.heatmap.replace(cells.agg(F.sum("positions").alias("positions"), F.max(TIME).alias("last_seen")), batch=batch)
+        heatmap = cells.agg(F.sum("positions").alias("positions"), F.max(TIME).alias("last_seen"))
+        self.heatmap.replace(heatmap, batch=batch)
 
     def result(self) -> DataFrame:
         return self.heatmap.read()

@@ -68,7 +68,8 @@ class FetchDedupStream(StreamJob):
 
     @cached_property
     def summary(self) -> VersionedTable:
-        return self.versioned("summary", f"{TIME} timestamp_ntz, documents bigint, dropped_rows bigint, taxis bigint", TIME)
+        schema = f"{TIME} timestamp_ntz, documents bigint, dropped_rows bigint, taxis bigint"
+        return self.versioned("summary", schema, TIME)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"documents": self.stream(TAXIS).writeStream.foreachBatch(self.apply)}

@@ -89,7 +89,8 @@ def _taxis(chance: random.Random) -> list[dict]:
         cruising = [_somewhere(chance) for _ in range(chance.choice([2, 30, 40]))]
         queue = [_somewhere(chance, 0.001) for _ in range(8)] + [[103.85, 1.3]] * chance.randint(1, 3)
         rows.append(taxi_page(time, cruising + symmetric, dataset_id="fleet a"))
-        rows.append(taxi_page(time, queue, dataset_id="fleet a", created_at=time + timedelta(days=chance.randint(0, 1))))
+        landed = time + timedelta(days=chance.randint(0, 1))
+        rows.append(taxi_page(time, queue, dataset_id="fleet a", created_at=landed))
         if offset == minutes[-1] or chance.random() < 0.6:
             odd = on_edges + FAR_POINTS + NOT_QUITE_POINTS
             rows.append(taxi_page(time, odd, dataset_id=chance.choice(["fleet b", "fleet b", None])))
@@ -117,9 +118,10 @@ def _taxis(chance: random.Random) -> list[dict]:
 
 def _hawkers(chance: random.Random) -> list[dict]:
     return [
-        *(hawker(f"Market {number}", _somewhere(chance), OBJECTID=number, ADDRESS_MYENV="Road") for number in range(14)),
+        *(hawker(f"Market {n}", _somewhere(chance), OBJECTID=n, ADDRESS_MYENV="Road") for n in range(14)),
         *(hawker("Food Centre", _somewhere(chance), ADDRESS_MYENV=address) for address in ("A", "A", "B", None)),
-        *(hawker(name, [103.85, 1.3]) for name in ("Café Río", "cafe_rio", "CAFÉ RÍO'S", "A", "Bc", "🍜🍜 Hall", "🍜 Hall")),
+        *(hawker(name, [103.85, 1.3]) for name in ("Café Río", "cafe_rio", "CAFÉ RÍO'S")),
+        *(hawker(name, [103.85, 1.3]) for name in ("A", "Bc", "🍜🍜 Hall", "🍜 Hall")),
         *(hawker(f"Far {number}", point) for number, point in enumerate(FAR_POINTS[2:])),
         *(hawker(f"Odd {number}", point, "12") for number, point in enumerate(NOT_QUITE_POINTS)),
         hawker("Midway", [103.84375, 1.296875], None, ADDRESSPOSTALCODE="012345"),
@@ -131,7 +133,7 @@ def _hawkers(chance: random.Random) -> list[dict]:
 
 def _exits(chance: random.Random) -> list[dict]:
     return [
-        *(station_exit(f"STATION {number // 3}", f"Exit {number % 3}", _somewhere(chance, 0.012)) for number in range(15)),
+        *(station_exit(f"STATION {n // 3}", f"Exit {n % 3}", _somewhere(chance, 0.012)) for n in range(15)),
         station_exit("TWIN", "Exit A", [103.859375 + 2**-12, 1.3125]),
         station_exit("TWIN", "Exit B", [103.859375 - 2**-12, 1.3125]),
         station_exit("TWIN", "Exit C", [103.859375 - 2**-12, 1.3125]),
@@ -174,10 +176,11 @@ def _weather(chance: random.Random) -> list[dict]:
     def issue(start: datetime, hours: float | None, issued: datetime) -> dict:
         end = hours and (start + timedelta(hours=hours)).isoformat() + "+08:00"
         areas = ["District 2", "District 5", "district 9", None]
+        outlooks = ["Fair", "Showers", "Windy", None]
         item = {
             "update_timestamp": issued.isoformat(),
             "valid_period": {"start": start.isoformat() + "+08:00", "end": end},
-            "forecasts": [{"area": area, "forecast": chance.choice(["Fair", "Showers", "Windy", None])} for area in areas],
+            "forecasts": [{"area": area, "forecast": chance.choice(outlooks)} for area in areas],
         }
         return page(json.dumps({"items": [item, None]}), issued)
 

@@ -30,7 +30,8 @@ def stated(name: str, raw_dir: str) -> list[dict]:
 
 
 def assert_matches_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
 
@@ -38,8 +39,8 @@ def assert_matches_sql(actual: DataFrame, name: str, raw_dir: str) -> None:
     assert_matches_table(actual.toArrow(), run_sql(statement(name), raw_dir))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-6) -> None:
-    """Equal as bags of rows, with floats equal to within the tolerance."""
+def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Equal as bags of rows, with floats equal to within a millionth."""
 
     def order(row: Sequence) -> tuple:
         floats = [round(value, 4) + 0.0 for value in row if isinstance(value, float)]
@@ -51,12 +52,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     for left, right in zip(found, wanted, strict=False):
         if left != right:
             assert left == tuple(
-                pytest.approx(value, rel=1e-9, abs=tolerance) if isinstance(value, float) else value for value in right
+                pytest.approx(value, rel=1e-9, abs=1e-6) if isinstance(value, float) else value for value in right
             ), f"{left} != {right}"
     assert len(found) == len(wanted)
 
 
 def haversine(a: Sequence[float], b: Sequence[float]) -> float:
-    (lon_a, lat_a), (lon_b, lat_b) = a, b
-    across = math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b)) * math.sin(math.radians(lon_b - lon_a) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1, abs(math.sin(math.radians(lat_b - lat_a) / 2) ** 2 + across))))
+    lon_a, lat_a, lon_b, lat_b = map(math.radians, (*a, *b))
+    north = math.sin((lat_b - lat_a) / 2) ** 2
+    east = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1, abs(north + east))))

@@ -17,7 +17,12 @@ TABLES = (*GEOJSON_FEEDS, WEATHER, "districts")
 MORNING = datetime(2024, 1, 30, 8, 0)
 
 _ENVELOPE = pa.schema(
-    {"dataset_id": pa.string(), "retrieved_at": pa.timestamp("us"), "data": pa.string(), "created_at": pa.timestamp("us")}
+    {
+        "dataset_id": pa.string(),
+        "retrieved_at": pa.timestamp("us"),
+        "data": pa.string(),
+        "created_at": pa.timestamp("us"),
+    }
 )
 _DISTRICTS = pa.schema(
     {

@@ -59,8 +59,10 @@ def test_quarantine_loses_no_row_and_leaves_no_error(spark, awkward_dir, warehou
         assert sum(summary[model][:2]) == len(stated(model, awkward_dir))
     positions = stated("positions", awkward_dir)
     set_aside = len(stated("taxi_availability", awkward_dir)) - len(positions)
-    assert summary["taxi_availability"] == (len(positions), set_aside, sum(not row["in_singapore"] for row in positions))
-    assert summary["all_locations"][:2] == (sum(summary[name][0] for name in summary if f"raw_{name}" in feeds.PLACE_FEEDS), 0)
+    strays = sum(not row["in_singapore"] for row in positions)
+    assert summary["taxi_availability"] == (len(positions), set_aside, strays)
+    clean_places = sum(summary[feed.removeprefix("raw_")][0] for feed in feeds.PLACE_FEEDS)
+    assert summary["all_locations"][:2] == (clean_places, 0)
 
     assert tally(quality_report(spark, awkward_dir, warehouse_dir))["ERROR"] == 0
     swapped = Warehouse(spark, warehouse_dir).read(QUARANTINE, "tourist_attractions").where("page_title = 'Swapped'")
@@ -70,7 +72,8 @@ def test_quarantine_loses_no_row_and_leaves_no_error(spark, awkward_dir, warehou
 def test_gold_reads_stored_silver_and_one_table_can_be_rebuilt_alone(spark, raw_dir, warehouse_dir, tmp_path):
     build_silver_layer(spark, raw_dir, warehouse_dir)
     land(Path(raw_dir), {feeds.HAWKER_CENTRES: [place_page(day(1), hawker("New", [1, 1]), hawker("Newer", None))]})
-    assert_same_rows(build_silver_layer(spark, raw_dir, warehouse_dir, model="hawker_centres"), [("hawker_centres", 2, 2, 1)])
+    rebuilt = build_silver_layer(spark, raw_dir, warehouse_dir, model="hawker_centres")
+    assert_same_rows(rebuilt, [("hawker_centres", 2, 2, 1)])
 
     silver = files_in(warehouse_dir)
     assert_same_rows(
@@ -84,9 +87,10 @@ def test_ingest_alters_no_row_and_a_rerun_adds_none(spark, awkward_dir, warehous
     raw_ingest(spark, awkward_dir, warehouse_dir)
     assert_matches_sql(raw_ingest(spark, awkward_dir, warehouse_dir), "raw_ingest", awkward_dir)
     data = Datasets(spark, awkward_dir, warehouse_dir)
-    usable, unusable = (data.warehouse.read(layer, feeds.TAXIS) for layer in (BRONZE, QUARANTINE))
-    assert_same_rows(usable.select("verdict").distinct(), [("ok",)])
-    assert_same_rows(usable.union(unusable).select(*feeds.ENVELOPE.names), data.raw(feeds.TAXIS).collect())
+    usable = feeds.read_feed(spark, f"{warehouse_dir}/{BRONZE}", feeds.TAXIS)
+    unusable = data.warehouse.read(QUARANTINE, feeds.TAXIS)
+    assert {row.verdict for row in unusable.collect()} == {"no_data", "invalid_json", "no_features", "no_fetch_time"}
+    assert_same_rows(usable.union(unusable.select(*usable.columns)), data.raw(feeds.TAXIS).collect())
 
 
 def test_ingest_names_missing_and_mistyped_columns(spark, raw_dir, warehouse_dir):
@@ -116,7 +120,8 @@ def test_checks_count_rows_for_nulls_but_values_for_lists(spark):
 
 
 def test_command_line_fails_only_on_errors(spark, raw_dir, awkward_dir, warehouse_dir, capsys):
-    assert main(["run", "quality_report", "model=taxi_availability", "--raw", raw_dir, "--warehouse", warehouse_dir]) == 0
+    folders = ["--raw", raw_dir, "--warehouse", warehouse_dir]
+    assert main(["run", "quality_report", "model=taxi_availability", *folders]) == 0
     assert main(["run", "build_and_test", "--raw", awkward_dir]) == 1
     farthest = "SELECT distance_category(max(distance_m(lon, lat, 103.85, 1.3))) FROM taxi_availability"
     assert main(["sql", farthest, "--warehouse", warehouse_dir]) == 0

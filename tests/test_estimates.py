@@ -60,7 +60,7 @@ def test_map_sample_is_a_fair_weighted_part_of_each_snapshot(spark, raw_dir):
     positions = stated("positions", raw_dir)
     sizes = Counter(row["timestamp_sgt"] for row in positions)
     sample = maps.taxi_map_sample(spark, raw_dir).collect()
-    numbered = [(time, number + 1, size / min(size, 50)) for time, size in sizes.items() for number in range(min(size, 50))]
+    numbered = [(time, n + 1, size / min(size, 50)) for time, size in sizes.items() for n in range(min(size, 50))]
     assert sorted((row.timestamp_sgt, row.sample_number, row.weight) for row in sample) == sorted(numbered)
     drawn, available = (Counter((row["timestamp_sgt"], *point(row)) for row in rows) for rows in (sample, positions))
     assert drawn <= available

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.bands import DistanceBands
 from kerbside.functions.clock import hour_start, micros_between, parse_wall_clock
-from kerbside.functions.geo import EARTH_RADIUS_M, POINT, SINGAPORE, BoundingBox, Point, distance_m, make_point, map_tile
+from kerbside.functions.geo import (
+    EARTH_RADIUS_M,
+    POINT,
+    SINGAPORE,
+    BoundingBox,
+    Point,
+    distance_m,
+    make_point,
+    map_tile,
+)
 from kerbside.functions.numbers import percentage, whole_number
 from kerbside.functions.sql import register_functions
 from kerbside.functions.text import fingerprint, html_field
@@ -101,7 +110,7 @@ def test_html_fields_are_literal(check):
         "<th>A.B</th><td>a<br>b</td>": None,
         "<th>AxB</th><td>no</td>": None,
         "<th>a.b</th><td>no</td>": None,
-        "<th>A.B</th> <td>no</td>": None,
+        "<th>A.B</th>\u00a0<td>no</td>": None,
         None: None,
     }
     check(html_field("html", "A.B"), "html string", cases)
@@ -114,5 +123,5 @@ def test_fingerprints_tell_nulls_and_borders_apart(spark):
 
 def test_sql_functions(spark):
     register_functions(spark)
-    row = spark.sql("SELECT distance_category(distance_m(0, 0, 0, 0.001)), within_distance(0, 0, 0, 0.001, 100)").first()
-    assert tuple(row) == ("Close (≤500m)", False)
+    query = "SELECT distance_category(distance_m(0, 0, 0, 0.001)), within_distance(0, 0, 0, 0.001, 100)"
+    assert tuple(spark.sql(query).first()) == ("Close (≤500m)", False)

@@ -24,7 +24,9 @@ def test_counts_upsert(spark, awkward_dir):
     assert_matches_sql(TaxiCountsTable(data.warehouse).read(), "taxi_counts_upsert", awkward_dir)
 
 
-@pytest.mark.parametrize(("table", "equals"), [(LocationsTable, "locations_upsert"), (LocationHistory, "location_history_scd2")])
+@pytest.mark.parametrize(
+    ("table", "equals"), [(LocationsTable, "locations_upsert"), (LocationHistory, "location_history_scd2")]
+)
 def test_place_records(spark, awkward_dir, table, equals):
     data = Datasets(spark, awkward_dir)
     for batch in BATCHES:
@@ -34,7 +36,8 @@ def test_place_records(spark, awkward_dir, table, equals):
 
 def test_a_late_reload_without_usable_sites_splits_a_version(spark, tmp_path):
     market = hawker("Market", [103.85, 1.3])
-    pages = [place_page(day(0), market), place_page(day(2), market), place_page(day(1), hawker(None, None), dataset_id="late")]
+    late = place_page(day(1), hawker(None, None), dataset_id="late")
+    pages = [place_page(day(0), market), place_page(day(2), market), late]
     data = Datasets(spark, land(tmp_path, {HAWKER_CENTRES: pages}))
     history = LocationHistory(data.warehouse)
     for batch in ("feed", "late"):

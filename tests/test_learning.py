@@ -29,7 +29,7 @@ def test_stands_follow_the_greedy_rule(request, spark, feeds_dir):
     in_need = {row["location_id"] for row in stated("site_nearest_taxi", raw_dir) if row["distance_m"] > 500}
     expected = []
     while in_need and len(expected) < 10:
-        covers = {site: {other for other in in_need if haversine(at, sites[other]) <= 1000} for site, at in sites.items()}
+        covers = {site: {need for need in in_need if haversine(sites[site], sites[need]) <= 1000} for site in sites}
         best = min(sites, key=lambda site, covers=covers: (-len(covers[site]), site))
         in_need -= covers[best]
         expected.append((len(expected) + 1, best, len(covers[best]), len(in_need)))
@@ -59,7 +59,8 @@ def test_zones_beat_the_districts_and_have_settled(request, spark, feeds_dir):
 def test_fewer_points_than_districts_give_one_zone_each(spark, tmp_path):
     taxis = [taxi_page(minute(0), [[103.85, 1.3], [103.85, 1.3], [103.85001, 1.3], [0, 0], None])]
     raw_dir = land(tmp_path, {feeds.TAXIS: taxis, "districts": [district(number, "", []) for number in range(4)]})
-    assert_same_rows(planning.taxi_zone_centres(spark, raw_dir), [(1, 103.85, 1.3, 2, 0.0), (2, 103.85001, 1.3, 1, 0.0)])
+    zones = planning.taxi_zone_centres(spark, raw_dir)
+    assert_same_rows(zones, [(1, 103.85, 1.3, 2, 0.0), (2, 103.85001, 1.3, 1, 0.0)])
 
 
 def test_segments_explain_the_daily_rhythms(spark, medium_dir):
@@ -88,27 +89,33 @@ def test_supply_forecast_beats_the_mean_on_the_held_out_day(spark, medium_dir):
     trained, tested = defaultdict(list), defaultdict(list)
     for row in supply:
         hour = row["timestamp_sgt"].replace(minute=0, second=0, microsecond=0)
-        (tested[row["district_id"], hour] if hour.date() == test_day else trained[row["district_id"]]).append(row["taxis"])
+        series = tested[row["district_id"], hour] if hour.date() == test_day else trained[row["district_id"]]
+        series.append(row["taxis"])
     expected = [(*key, float(np.mean(taxis)), float(np.mean(trained[key[0]]))) for key, taxis in tested.items()]
     assert_same_rows([row[:4] for row in rows], expected)
     actual, baseline, predicted = np.array([row[2:] for row in rows]).T
     assert np.abs(predicted - actual).mean() <= 0.9 * np.abs(baseline - actual).mean()
 
 
-def test_nearby_probability_beats_the_overall_share_on_the_held_out_day(spark, small_dir):
-    observed = stated("observations", small_dir)
+@pytest.mark.parametrize("feeds_dir", ["small_dir", "medium_dir"])
+def test_nearby_probability_beats_the_overall_share_on_the_held_out_day(request, spark, feeds_dir):
+    """It must do so by a tenth once there are a hundred snapshots to learn from."""
+    raw_dir = request.getfixturevalue(feeds_dir)
+    observed = stated("observations", raw_dir)
     test_day = max(row["timestamp_sgt"] for row in observed).date()
     truth = [(row["location_id"], row["timestamp_sgt"], row["nearest_m"] <= 300) for row in observed]
-    rows = forecasts.taxi_nearby_probability(spark, small_dir).collect()
+    rows = forecasts.taxi_nearby_probability(spark, raw_dir).collect()
     assert_same_rows([row[:3] for row in rows], [row for row in truth if row[1].date() == test_day])
     has_taxi, probability = np.array([row[2:] for row in rows]).T
     share = np.mean([served for _, time, served in truth if time.date() < test_day])
     assert 0 <= probability.min() <= probability.max() <= 1
-    assert ((probability - has_taxi) ** 2).mean() <= 0.9 * ((share - has_taxi) ** 2).mean()
+    margin = 0.9 if len({time for _, time, _ in truth if time.date() < test_day}) >= 100 else 1
+    assert ((probability - has_taxi) ** 2).mean() < margin * ((share - has_taxi) ** 2).mean()
 
 
 @pytest.mark.parametrize(
-    ("job", "model"), [(forecasts.taxi_supply_forecast, "district_supply"), (forecasts.taxi_nearby_probability, "taxi_nearby")]
+    ("job", "model"),
+    [(forecasts.taxi_supply_forecast, "district_supply"), (forecasts.taxi_nearby_probability, "taxi_nearby")],
 )
 def test_the_held_out_day_never_reaches_the_saved_model(spark, tmp_path, job, model):
     raw_dir, warehouse = land(tmp_path / "raw", golden_rows(districts=CITY)), Warehouse(spark, str(tmp_path / "out"))

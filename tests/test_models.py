@@ -74,8 +74,8 @@ def test_report_falls_back_past_any_number_of_empty_documents(derive):
 
 def test_snapshot_without_points_gives_zero_totals_and_null_shares(derive):
     report = derive("taxi_counts_by_location", raw_taxi_availability=[taxi_page(minute(0), [[103.85], None])])
-    shown = report.select(*COUNTS, "pct_taxis_within_1km", "distance_to_nearest_taxi_m", "nearest_taxi_distance_category")
-    assert_same_rows(shown, [(0, 0, 0, 0, None, None, "Very Far (>500m)")] * 3)
+    shown = [*COUNTS, "pct_taxis_within_1km", "distance_to_nearest_taxi_m", "nearest_taxi_distance_category"]
+    assert_same_rows(report.select(*shown), [(0, 0, 0, 0, None, None, "Very Far (>500m)")] * 3)
 
 
 def test_no_taxis_give_an_empty_report(derive):
@@ -103,7 +103,8 @@ def test_attraction_bands_use_the_unrounded_distance(derive):
 
 
 def test_attractions_with_one_id_share_the_best_match_and_survive_without_exits(derive):
-    spellings = place_page(day(0), attraction("King's Garden", [103.85, 1.4]), attraction("Kings_Garden", [103.85, 1.3]))
+    far, near = attraction("King's Garden", [103.85, 1.4]), attraction("Kings_Garden", [103.85, 1.3])
+    spellings = place_page(day(0), far, near)
     report = derive("tourist_attractions_proximity", raw_tourist_attractions=[spellings], raw_mrt_station_exits=[])
     shown = report.select("distance_to_nearest_hawker_m", "nearest_mrt_name", "mrt_proximity_category")
     assert_same_rows(shown, [(0.0, None, "Far (>2000m)")] * 2)

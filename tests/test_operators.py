@@ -90,11 +90,13 @@ def test_area_lookup_edges_holes_islands_and_overlaps(either_join, spark):
         *[(12.0, 1.0, 5), (12.0, 1.001, None), (10.5, 1.0, 5), (10.0, 2.0, 5), (11.0, 2.5, 5), (1e300, 0.0, None)],
     ]
     lookup = AreaLookup(small_table(spark, areas, "id bigint, shape string"), "id", "shape")
-    assert_same_rows(lookup.locate(small_table(spark, [row[:2] for row in expected], "lon double, lat double")), expected)
+    points = small_table(spark, [row[:2] for row in expected], "lon double, lat double")
+    assert_same_rows(lookup.locate(points), expected)
 
 
 def test_asof_join_takes_the_version_in_force(spark):
-    versions = small_table(spark, [("a", day(-400)), ("a", minute(5)), ("b", day(2))], "key string, since timestamp_ntz")
+    changes = [("a", day(-400)), ("a", minute(5)), ("b", day(2))]
+    versions = small_table(spark, changes, "key string, since timestamp_ntz")
     expected = [("a", minute(4), day(-400)), ("a", minute(5), minute(5)), ("a", day(9), minute(5)), ("b", day(1), None)]
     events = small_table(spark, [row[:2] for row in expected], "key string, at timestamp_ntz")
     assert_same_rows(asof_join(events, "at", versions, "since", ["key"]), expected)

@@ -48,7 +48,7 @@ CASES = [
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time: each is too small to keep more than one core busy."""
-    selected = [item.callspec.params for item in request.session.items if item.function is test_job_matches_its_statement]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(job: str, raw_dir: str):
         return JOBS[job](spark, raw_dir).toArrow()

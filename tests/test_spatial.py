@@ -33,11 +33,13 @@ def scatter(seed: int, count: int) -> list[tuple[float, float]]:
     chance = random.Random(seed)
     widths = [chance.choice([0.001, 0.05, 0.05]) for _ in range(count)]
     city = [(103.85 + chance.uniform(-width, width), 1.3 + chance.uniform(-width, width)) for width in widths]
-    return city + [(lon + chance.uniform(0, 1e-3), lat - chance.uniform(0, 1e-4)) for lon, lat in FAR_POINTS[seed % 3 :]]
+    remote = [(lon + chance.uniform(0, 1e-3), lat - chance.uniform(0, 1e-4)) for lon, lat in FAR_POINTS[seed % 3 :]]
+    return city + remote
 
 
 PROBES = [*scatter(1, 150), (-76.15, -1.3)]
 TARGETS = [(index % 5 % 3, *point, 1 + index % 2) for index, point in enumerate(scatter(2, 400) + [PROBES[0]] * 90)]
+TARGETS += [(3, *point, 1) for point in scatter(3, 10)]
 
 
 @pytest.fixture(params=["compact", "gridded"])
@@ -69,17 +71,20 @@ def counts(weighted_distances) -> list[int]:
 
 
 def test_counts_and_unlimited_nearest(any_size, probes, targets):
-    assert_same_rows(
-        counts_and_nearest(probes, targets, RADII, by=["time"], weight="taxis").select("lon", "lat", "time", *RADII, "distance_m"),
-        [(*probe, time, *counts(found), min(found)[0]) for probe in PROBES for time, found in distances_by_time(probe).items()],
-    )
+    measured = counts_and_nearest(probes, targets, RADII, by=["time"], weight="taxis")
+    expected = [
+        (*probe, time, *counts(found), min(found)[0])
+        for probe in PROBES
+        for time, found in distances_by_time(probe).items()
+    ]
+    assert_same_rows(measured.select("lon", "lat", "time", *RADII, "distance_m"), expected)
 
 
 def test_counts_keep_zeros_and_respect_shared_keys(any_size, probes, targets):
-    found = radius_counts(probes.selectExpr("*", "explode(array(1, 7)) AS time"), targets, RADII, on=["time"], weight="taxis")
-    assert_same_rows(
-        found.select("lon", "lat", "time", *RADII), [(*probe, 1, *counts(distances_by_time(probe)[1])) for probe in PROBES]
-    )
+    keyed = probes.selectExpr("*", "explode(array(1, 3, 7)) AS time")
+    measured = radius_counts(keyed, targets, RADII, on=["time"], weight="taxis")
+    expected = [(*probe, time, *counts(distances_by_time(probe)[time])) for probe in PROBES for time in (1, 3)]
+    assert_same_rows(measured.select("lon", "lat", "time", *RADII), expected)
 
 
 def test_nearest_beyond_the_limit_is_null(any_size, probes, targets):

@@ -88,8 +88,8 @@ def test_live_report_never_rolls_back_and_follows_later_places(deliver):
     assert job.result().inputFiles() == before
 
     report = deliver(LiveProximityStream, raw_hawker_centres=[place_page(day(1), hawker("New", HERE))]).result()
-    centres = report.where("location_type = 'hawker_centre'").select("location_name", "timestamp_sgt", "taxis_within_1km")
-    assert_same_rows(centres, [("New", minute(1), 3)])
+    centres = report.where("location_type = 'hawker_centre'")
+    assert_same_rows(centres.select("location_name", "timestamp_sgt", "taxis_within_1km"), [("New", minute(1), 3)])
 
 
 def test_a_late_page_withdraws_an_alert(deliver):
@@ -114,9 +114,14 @@ def test_a_document_is_stored_once_however_late_its_copies(deliver):
 
 
 def test_incremental_load_repairs_only_the_hours_that_late_rows_touch(deliver, crash_after_next_commit):
-    deliver(IncrementalTaxiLoad, taxi_page(minute(0), [HERE] * 2), taxi_page(minute(60), [HERE]), taxi_page(day(1), [HERE]))
+    on_time = [taxi_page(minute(0), [HERE] * 2), taxi_page(minute(60), [HERE]), taxi_page(day(1), [HERE])]
+    deliver(IncrementalTaxiLoad, *on_time)
     crash_after_next_commit()
-    late = [taxi_page(minute(0), [HERE] * 3, created_at=None), taxi_page(minute(1), [HERE]), taxi_page(minute(61), [None])]
+    late = [
+        taxi_page(minute(0), [HERE] * 3, created_at=None),
+        taxi_page(minute(1), [HERE]),
+        taxi_page(minute(61), [None]),
+    ]
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         deliver(IncrementalTaxiLoad, *late)
     job = deliver(IncrementalTaxiLoad)
@@ -126,7 +131,8 @@ def test_incremental_load_repairs_only_the_hours_that_late_rows_touch(deliver, c
 
 def test_resuming_adds_only_what_landed_meanwhile(spark, tmp_path):
     def resume(*pages):
-        return resume_taxi_tables(spark, land(tmp_path / "raw", {feeds.TAXIS: pages} if pages else {}), str(tmp_path / "out"))
+        raw_dir = land(tmp_path / "raw", {feeds.TAXIS: pages} if pages else {})
+        return resume_taxi_tables(spark, raw_dir, str(tmp_path / "out"))
 
     assert_same_rows(resume(taxi_page(minute(0), [HERE, None]), page(None)), [(minute(0), 1, 2), (None, 1, 0)])
     assert_same_rows(resume(taxi_page(minute(0), [HERE])), [(minute(0), 1, 1)])
