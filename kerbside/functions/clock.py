@@ -6,13 +6,14 @@ session's time zone, which shifts them around daylight-saving changes; these fun
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date, optionally followed by a time of day and an offset.
-_ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?(?=(Z|[+-]\d\d(:?\d\d)?)?$)"
+_ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?(?=(Z|[+-]\d\d(:?\d\d)?)?$)"
 
 
 def parse_wall_clock(text: str) -> Column:
@@ -25,6 +26,16 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "cast(NULL AS timestamp_ntz)")
 
 
+def add_days(day: date, days: int) -> date:
+    """Move a date, stopping at the ends of the calendar: feeds do send placeholders such as 0001-01-01."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
+def on_days(time: str, days: Iterable[date]) -> Column:
+    """Whether a time falls on one of the days."""
+    return F.expr(f"date({time})").isin([F.expr(f"DATE '{day.isoformat()}'") for day in days])
+
+
 def hour_start(time: str) -> Column:
     """The start of the clock hour."""
     return F.expr(f"cast(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")

@@ -35,8 +35,24 @@ class _PlaceRecord:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _note(self, arrived: Reloads) -> None:
-        self.reloads.replace(self.reloads.read().unionByName(arrived.times.select(*_RELOAD_KEY)).distinct())
+    def _all_reloads(self, arrived: Reloads) -> DataFrame:
+        """Every reload with the period in which it was in force, and whether it was ``known`` before. Staged.
+
+        ``redo_from`` is the earliest reload of its feed that has just arrived.
+        """
+        listed = union_all([self.reloads.read().withColumn("known", F.lit(True)), arrived.times])
+        reloads = (
+            listed.repartition("location_type")
+            .groupBy(*_RELOAD_KEY)
+            .agg(F.expr("bool_or(known) AS known"), F.expr("bool_or(known IS NULL) AS has_arrived"))
+        )
+        redo_from = F.expr("min(if(has_arrived, reload_time, NULL)) OVER (PARTITION BY location_type)")
+        return stage(with_validity(reloads, "reload_time", ["location_type"]).withColumn("redo_from", redo_from))
+
+
+def _newest(reloads: DataFrame, column: str) -> DataFrame:
+    """One column of each feed's newest reload, ready to be joined on ``location_type``."""
+    return broadcast_if_small(reloads.where("valid_to IS NULL").select("location_type", column), len(LOCATION_TYPES))
 
 
 class LocationsTable(_PlaceRecord):
@@ -47,10 +63,10 @@ class LocationsTable(_PlaceRecord):
 
     def merge(self, arrived: Reloads) -> None:
         """Insert new ids, update known ones, and mark those that have vanished."""
-        self._note(arrived)
+        reloads = self._all_reloads(arrived)
+        self.reloads.replace(reloads.select(*_RELOAD_KEY))
         sightings = arrived.sites.withColumns({"first_seen": F.col("reload_time"), "last_seen": F.col("reload_time")})
         newest_first = F.struct((-epoch_micros("last_seen")).alias("age"), nulls_last(*SITE_ORDER).alias("site"))
-        newest_reloads = self.reloads.read().groupBy("location_type").agg(F.expr("max(reload_time) AS newest_reload"))
         self.table.replace(
             union_all([self.table.read(), sightings])
             .groupBy("location_id", "location_type")
@@ -59,14 +75,14 @@ class LocationsTable(_PlaceRecord):
                 F.expr("min(first_seen) AS first_seen"),
                 F.expr("max(last_seen) AS last_seen"),
             )
-            .join(broadcast_if_small(newest_reloads, len(LOCATION_TYPES)), "location_type")
+            .join(_newest(reloads, "reload_time"), "location_type")
             .select(
                 "location_id",
                 "location_type",
                 *unpack("latest.site", *SITE_ATTRIBUTES),
                 "first_seen",
                 "last_seen",
-                F.expr("last_seen = newest_reload AS is_active"),
+                F.expr("last_seen = reload_time AS is_active"),
             )
         )
 
@@ -83,29 +99,20 @@ class LocationHistory(_PlaceRecord):
 
         A late reload, or a late page of a known one, rewrites the history from its own time on.
         """
-        starts = arrived.times.groupBy("location_type").agg(F.expr("min(reload_time) AS redo_from"))
-        starts = broadcast_if_small(starts, len(LOCATION_TYPES))
-        redone = stage(self._all_reloads(arrived).join(starts, "location_type").where("reload_time >= redo_from"))
-
+        reloads = self._all_reloads(arrived)
         stored = self.table.read().drop("is_current")
-        versions = stored.join(starts, "location_type", "left")
+        versions = stored.join(_newest(reloads, "redo_from"), "location_type", "left")
         is_settled = F.expr("redo_from IS NULL OR (valid_to < redo_from) <=> true")
         beginnings = versions.where(~is_settled).where("valid_from < redo_from")
         pieces = [
             beginnings.withColumn("valid_to", F.col("redo_from")),
-            _sites_per_reload(versions.where(~is_settled), arrived, redone),
+            _sites_per_reload(versions.where(~is_settled), arrived, reloads.where("reload_time >= redo_from")),
         ]
         rewritten = merge_periods(union_all(pieces), "location_id", ["location_type", *SITE_ATTRIBUTES])
         history = union_all([versions.where(is_settled), rewritten])
         self.table.replace(history.selectExpr(*stored.columns, "valid_to IS NULL AS is_current"))
         # Noted last: after a crash, a reload that is listed but not applied would pass for having the old sites.
-        self._note(arrived)
-
-    def _all_reloads(self, arrived: Reloads) -> DataFrame:
-        """Every reload with the period in which it was in force, and whether it was ``known`` before."""
-        listed = union_all([self.reloads.read().withColumn("known", F.lit(True)), arrived.times])
-        reloads = listed.groupBy(*_RELOAD_KEY).agg(F.bool_or("known").alias("known"))
-        return with_validity(reloads, "reload_time", ["location_type"])
+        self.reloads.replace(reloads.select(*_RELOAD_KEY))
 
 
 def _sites_per_reload(versions: DataFrame, arrived: Reloads, reloads: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.datasets import Datasets
 from kerbside.functions.clock import hour_start
@@ -19,10 +18,10 @@ from kerbside.operators.staging import stage
 from kerbside.sources.feeds import TAXIS
 from kerbside.sources.live_tables import BatchLog, VersionedTable
 from kerbside.sources.warehouse import LIVE, Warehouse
-from kerbside.streaming.job import StreamJob, summed_by
+from kerbside.streaming.job import TaxiBatchJob, summed_by
 
 
-class IncrementalTaxiLoad(StreamJob):
+class IncrementalTaxiLoad(TaxiBatchJob):
     """Adds newly landed files to the taxi history, and repairs the hourly summary for the hours they touch.
 
     Call :meth:`catch_up` on a schedule; each run is one batch, numbered from 1. The load position is the list
@@ -46,9 +45,6 @@ class IncrementalTaxiLoad(StreamJob):
         schema = "hour_start timestamp_ntz, positions bigint, snapshots bigint, peak_taxis bigint, last_batch int"
         return self.versioned("hourly_summary", schema, "hour_start")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"load": self.stream(TAXIS).writeStream.foreachBatch(lambda raw, index: self.apply(raw, index + 1))}
-
     def apply(self, raw: DataFrame, batch: int) -> None:
         self.history.append(taxis.taxi_availability(raw), batch)
         arrived = stage(taxis.snapshot_sizes(taxis.positions(self.history.read_batch(batch))))

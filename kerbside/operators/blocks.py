@@ -69,10 +69,15 @@ class Side:
     def block_points(self) -> int:
         return int(self.points.sparkSession.conf.get(BLOCK_POINTS_SETTING, str(_BLOCK_POINTS)))
 
+    @property
+    def most_salts(self) -> int:
+        """How many blocks the largest group needs."""
+        return max(1, math.ceil(self.largest_group / self.block_points))
+
     @property
     def is_compact(self) -> bool:
         """Whether each group fits one block."""
-        return self.largest_group <= self.block_points
+        return self.most_salts == 1
 
     @property
     def block_count(self) -> int:
@@ -88,16 +93,16 @@ class Side:
         return [part for part in parts if part.rows]
 
     def blocks(self, name: str) -> DataFrame:
-        """One row per block: the keys, and the other columns of its points in the array ``name``.
+        """One row per block: the keys, ``<name>_salt``, and the other columns of its points in the array ``name``.
 
         Unless the side is compact its rows must be distinct, as equal rows would get the same salt.
         """
-        points, salts = self.points, F.lit(math.ceil(self.largest_group / self.block_points) or 1)
+        points, salts = self.points, F.lit(self.most_salts)
         if self.keys and not self.is_compact:
             points, salts = points.join(self._hot_groups(), list(self.keys), "left"), F.expr("coalesce(salts, 1)")
-        salt = [] if self.is_compact else [F.pmod(F.xxhash64(*self.points.columns), salts).alias("salt")]
+        salt = F.pmod(F.xxhash64(*self.points.columns), salts).alias(f"{name}_salt")
         packed = F.collect_list(F.struct(*self.points.drop(*self.keys).columns)).alias(name)
-        return points.groupBy(*self.keys, *salt).agg(packed).drop("salt").where(f"size({name}) > 0")
+        return points.groupBy(*self.keys, salt).agg(packed)
 
     def _hot_groups(self) -> DataFrame:
         salted = self.group_sizes.selectExpr(*self.keys, f"ceil(size / {self.block_points}) AS salts")
@@ -151,12 +156,14 @@ def search_blocks(probes: Side, targets: Side, cells: Grid | None, search: Block
 
 
 def _block_pairs(probes: Side, targets: Side) -> DataFrame:
-    keys, blocks = list(probes.keys), {"probes": probes.blocks("probes"), "targets": targets.blocks("targets")}
+    sides = {"probes": probes, "targets": targets}
+    keys, blocks = list(probes.keys), {name: side.blocks(name) for name, side in sides.items()}
     if not keys:
-        # Without a grid, which is when one side's groups are single blocks, the whole globe is one cell.
-        keys, blocks = ["cell"], {name: _in_globe_cell(packed, name) for name, packed in blocks.items()}
+        # The probes are a single group, so each block of targets is sent to each of its salts. Usually that is one.
+        keys, every_salt = ["probes_salt"], F.expr(f"explode(sequence(0L, {probes.most_salts - 1}L))")
+        blocks["targets"] = blocks["targets"].withColumn("probes_salt", every_salt)
+
     # The side with more blocks has more tasks to offer, so it is the one to leave in place.
-    sides = {"probes": probes, "targets": targets}
     fewer, more = sorted(sides, key=lambda name: sides[name].block_count)
     for shipped, streamed in ((fewer, more), (more, fewer)):
         if fits_broadcast(probes.points.sparkSession, sides[shipped].rows):
@@ -166,11 +173,6 @@ def _block_pairs(probes: Side, targets: Side) -> DataFrame:
     return salted_join(stage(blocks[more]), stage(blocks[fewer]), keys)
 
 
-def _in_globe_cell(blocks: DataFrame, name: str) -> DataFrame:
-    first_point = [f"{name}[0].{axis} AS {axis}" for axis in POINT]
-    return grid.with_cell(blocks.selectExpr("*", *first_point), grid.GLOBE_SIDE_M).drop(*POINT)
-
-
 def _in_full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join up the results of small blocks, as each batch that goes back to Spark has a fixed cost."""
     held, rows = [], 0

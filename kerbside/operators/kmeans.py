@@ -40,7 +40,7 @@ def fit_centres(rows: DataFrame, features: Sequence[str], k: int, weight: Column
     if k == 1:
         return [tuple(weighted.selectExpr(*(f"sum({name} * weight) / sum(weight)" for name in features)).first())]
     vectors = weighted.select(array_to_vector(F.array(*features)).alias("features"), "weight")
-    model = KMeans(k=k, seed=0, maxIter=30, tol=1e-6, weightCol="weight").fit(vectors)
+    model = KMeans(k=k, seed=0, weightCol="weight").fit(vectors)
     used = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
     centres = [tuple(centre.tolist()) for centre, members in used if members]
 

@@ -17,20 +17,13 @@ def with_validity(versions: DataFrame, time: str, keys: Sequence[str]) -> DataFr
 def join_periods(events: DataFrame, time: str, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join each event to the periods of its key with ``valid_from <= time < valid_to``.
 
-    A null ``valid_to`` is open-ended. Periods are listed under each day that they span, so this is an
+    A null ``valid_to`` is open-ended. Periods are listed under each day with events that they span, so this is an
     equi-join on key and day, and an event never meets the rest of its key's history. Events are read twice.
     """
-    first_day, last_day = events.agg(F.expr(f"min(date({time}))"), F.expr(f"max(date({time}))")).first()
-    spans = periods.withColumns(
-        {
-            "first_day": F.greatest(F.expr("date(valid_from)"), F.lit(first_day)),
-            "last_day": F.least(F.expr("date(valid_to)"), F.lit(last_day)),
-        }
-    )
-    by_day = spans.where("first_day <= last_day").selectExpr(
-        *periods.drop(*keys).columns,
-        *(f"{key} AS period_{key}" for key in keys),
-        "explode(sequence(first_day, last_day)) AS period_day",
+    event_days = events.agg(F.expr(f"collect_set(date({time}))")).scalar()
+    spanned = "filter(event_days, day -> day >= date(valid_from) AND (valid_to IS NULL OR day <= date(valid_to)))"
+    by_day = periods.withColumn("event_days", event_days).selectExpr(
+        *periods.drop(*keys).columns, *(f"{key} AS period_{key}" for key in keys), f"explode({spanned}) AS period_day"
     )
     matches = [
         *(f"{key} = period_{key}" for key in keys),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT
+from kerbside.functions.text import fingerprint
 from kerbside.models.places import MRT_STATION_EXIT, points_of
 from kerbside.models.taxis import TIME
 from kerbside.operators.balance import repeat_rows
@@ -44,24 +45,20 @@ def station_taxi_coverage(spark: SparkSession, raw_dir: str, warehouse_dir: str
     """Count the current taxis within 500 m of any exit of each metro station, and name its best exit."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, spots = data.together(lambda: data.sites(MRT_STATION_EXIT), data.current_spots)
-    exits = sites.selectExpr("location_name AS station_name", "location_id", *POINT)
+    exits = sites.withColumn("station", fingerprint("location_name"))
     pairs, per_point = data.together(
-        lambda: pairs_within(exits.select("station_name", *POINT).distinct(), spots, 500),
+        lambda: pairs_within(exits.select("station", *POINT).distinct(), spots, 500),
         lambda: radius_counts(points_of(exits), spots, {"exit_taxis": 500}, weight="taxis"),
     )
-    covered = (
-        pairs.select("station_name", *TARGET, "taxis")
-        .distinct()
-        .groupBy("station_name")
-        .agg(F.expr("sum(taxis) AS taxis"))
-    )
+    reached = pairs.select("station", *TARGET, "taxis").distinct()
+    covered = reached.groupBy("station").agg(F.expr("sum(taxis) AS taxis"))
     stations = (
         exits.join(per_point, list(POINT), "left")
-        .groupBy("station_name")
+        .groupBy("station", "location_name")
         .agg(F.expr("count(*) AS exits"), F.expr("min(struct(-coalesce(exit_taxis, 0) AS lack, location_id)) AS best"))
     )
-    return stations.join(covered, "station_name", "left").selectExpr(
-        "station_name",
+    return stations.join(covered, "station", "left").selectExpr(
+        "location_name AS station_name",
         "exits",
         "coalesce(taxis, 0) AS taxis_within_500m",
         "best.location_id AS best_exit_id",

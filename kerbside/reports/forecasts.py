@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
-from kerbside.functions.clock import hour_start
+from kerbside.functions.clock import hour_start, on_days
 from kerbside.functions.geo import POINT
 from kerbside.models.places import at_sites, points_of
 from kerbside.models.taxis import TIME
@@ -68,7 +68,8 @@ def _around_each_hour(hourly: DataFrame, keys: list[str]) -> DataFrame:
 
 def _on_test_day(snapshots: DataFrame) -> Column:
     """Whether a row's time is on the date of the newest snapshot."""
-    return F.expr(f"date({TIME})") == F.lit(snapshots.agg(F.expr(f"max(date({TIME}))")).first()[0])
+    newest = snapshots.agg(F.max(TIME)).first()[0]
+    return on_days(TIME, [newest.date()] if newest else [])
 
 
 def train_supply_model(supply: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ LIVE = "live"
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Whatever the session's defaults: replace the whole table, and mark it once it is complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Warehouse:
     """Tables by layer and name. Without a root, they go to a new folder under ``spark.checkpoint.dir``."""
@@ -42,7 +45,7 @@ class Warehouse:
 
     def write(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's contents and return what was stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.parquet(self.path(layer, name), partitionBy=list(partition_by) or None)
         return self.read(layer, name, rows.schema).select(*rows.columns)
 

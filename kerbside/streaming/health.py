@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.functions.clock import hour_start
+from kerbside.functions.clock import add_days, hour_start
 from kerbside.functions.geo import SINGAPORE
 from kerbside.models import taxis
 from kerbside.models.taxis import HEALTHY, TIME
@@ -17,7 +17,7 @@ from kerbside.operators.staging import stage
 from kerbside.operators.timeline import with_run_number
 from kerbside.sources.feeds import TAXIS
 from kerbside.sources.live_tables import VersionedTable
-from kerbside.streaming.job import StreamJob
+from kerbside.streaming.job import StreamJob, TaxiBatchJob
 
 # A feed that is silent for longer than this starts a new session.
 SESSION_GAP = timedelta(minutes=5)
@@ -45,7 +45,7 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-class FeedSessionsStream(StreamJob):
+class FeedSessionsStream(TaxiBatchJob):
     """Keeps each feed's periods of uptime. The sessions are the only state; a late row can join two of them."""
 
     name = "feed_sessions"
@@ -57,9 +57,6 @@ class FeedSessionsStream(StreamJob):
             documents bigint, unhealthy_documents bigint"""
         return self.versioned("sessions", schema, "session_end")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"sessions": self.stream(TAXIS).writeStream.foreachBatch(self.apply)}
-
     def apply(self, raw: DataFrame, batch: int) -> None:
         arrived = stage(
             taxis.with_metadata(raw)
@@ -73,7 +70,7 @@ class FeedSessionsStream(StreamJob):
         earliest = arrived.agg(F.min("session_start")).first()[0]
         if earliest is None:
             return
-        in_reach = [day for day in self.sessions.days() if day >= (earliest - SESSION_GAP).date()]
+        in_reach = [day for day in self.sessions.days() if day >= add_days(earliest.date(), -1)]
         self.sessions.replace(merge_sessions(self.sessions.read(in_reach).unionByName(arrived)), in_reach, batch)
 
     def result(self) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbside.operators.balance import union_all
-from kerbside.sources.feeds import stream_feed
+from kerbside.operators.balance import spread, union_all
+from kerbside.sources.feeds import TAXIS, stream_feed
 from kerbside.sources.files import Folder
 from kerbside.sources.live_tables import VersionedTable
 from kerbside.sources.warehouse import LIVE, Warehouse
@@ -88,6 +88,20 @@ class StreamJob(ABC):
         ]
 
 
+class TaxiBatchJob(StreamJob):
+    """A job that merges each batch of raw taxi rows into its tables."""
+
+    @abstractmethod
+    def apply(self, raw: DataFrame, batch: int) -> None:
+        """Merge one batch, numbered from 1. After a failure, the same batch is applied again."""
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        def apply(raw: DataFrame, index: int) -> None:
+            self.apply(spread(raw, "retrieved_at"), index + 1)
+
+        return {"batches": self.stream(TAXIS).writeStream.foreachBatch(apply)}
+
+
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A way to combine stored and new counts: add up every column that is not a key."""
 

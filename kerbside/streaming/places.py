@@ -65,10 +65,7 @@ class LatestPlacesStream(StreamJob):
         return {"tables": self.stream(*self.sources).writeStream.foreachBatch(self.apply)}
 
     def apply(self, raw: DataFrame, batch: int) -> None:
-        updates = [partial(self._update_places, name, raw, batch) for name in _PLACE_TABLES]
-        if feeds.TAXIS in self.sources:
-            updates.append(partial(self._update_taxis, raw, batch))
-        concurrently(self.spark, updates)
+        self.take_in(raw, batch)
 
         # Comparing committed batches, not what this call changed, also finishes the work of a crashed attempt.
         for name in self.derived:
@@ -79,15 +76,15 @@ class LatestPlacesStream(StreamJob):
     def result(self) -> DataFrame:
         return self.read(self.derived[-1])
 
+    def take_in(self, raw: DataFrame, batch: int) -> None:
+        """Update the tables that are read straight from the feeds."""
+        concurrently(self.spark, [partial(self._update_places, name, raw, batch) for name in _PLACE_TABLES])
+
     def _update_places(self, name: str, raw: DataFrame, batch: int) -> None:
         feed, parse = _PLACE_TABLES[name]
         reload = places.newest_reload(raw.where(f"source = '{feed}'"))
         keep_newest(self.tables[name], parse(reload), "retrieved_at", batch)
 
-    def _update_taxis(self, raw: DataFrame, batch: int) -> None:
-        snapshot = taxis.newest_snapshot(raw.where(f"source = '{feeds.TAXIS}'"))
-        keep_newest(self.tables[NEWEST_SNAPSHOT], snapshot, TIME, batch)
-
 
 class AttractionProximityStream(LatestPlacesStream):
     """Refreshes ``tourist_attractions_proximity`` daily, if any of the place feeds has a newer reload."""
@@ -104,6 +101,17 @@ class LiveProximityStream(LatestPlacesStream):
     sources = feeds.GEOJSON_FEEDS
     derived = ("all_locations", "taxi_counts_by_location")
 
+    def take_in(self, raw: DataFrame, batch: int) -> None:
+        is_taxi = F.col("source") == feeds.TAXIS
+        place_rows, snapshot = concurrently(
+            self.spark, [lambda: stage(raw.where(~is_taxi)), lambda: taxis.newest_snapshot(raw.where(is_taxi))]
+        )
+        updates = [partial(keep_newest, self.tables[NEWEST_SNAPSHOT], snapshot, TIME, batch)]
+        # Places land once a day, so most batches have none.
+        if not place_rows.isEmpty():
+            updates.append(partial(super().take_in, place_rows, batch))
+        concurrently(self.spark, updates)
+
 
 def stream_latest_dimension(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the streamed place tables up to date and return the united locations."""

@@ -8,8 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from kerbside.functions.clock import add_days, on_days
 from kerbside.functions.geo import map_cell
 from kerbside.models import taxis
 from kerbside.models.taxis import TIME
@@ -17,9 +17,9 @@ from kerbside.operators.latest import trailing
 from kerbside.operators.polygons import AreaLookup
 from kerbside.operators.staging import stage
 from kerbside.reports.districts import district_counts
-from kerbside.sources.feeds import TAXIS, read_districts
+from kerbside.sources.feeds import read_districts
 from kerbside.sources.live_tables import Days, VersionedTable
-from kerbside.streaming.job import StreamJob, summed_by
+from kerbside.streaming.job import TaxiBatchJob, summed_by
 
 WINDOW_LENGTH = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -33,10 +33,10 @@ HEATMAP_SPAN = timedelta(hours=24)
 
 def _widened(days: Days, offset: int) -> Days:
     """The days together with their neighbours on one side."""
-    return {*days, *(day + timedelta(days=offset) for day in days)}
+    return {*days, *(add_days(day, offset) for day in days)}
 
 
-class _DistrictCountsStream(StreamJob):
+class _DistrictCountsStream(TaxiBatchJob):
     """Keeps the taxis per snapshot and district, and has a report revised for the days that change."""
 
     @cached_property
@@ -47,9 +47,6 @@ class _DistrictCountsStream(StreamJob):
     def _lookup(self) -> AreaLookup:
         return AreaLookup(read_districts(self.spark, self.raw_dir), "district_id", "boundary")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"counts": self.stream(TAXIS).writeStream.foreachBatch(self.apply)}
-
     def apply(self, raw: DataFrame, batch: int) -> None:
         arrived = stage(district_counts(taxis.positions(taxis.taxi_availability(raw)), self._lookup))
         days = self.counts.merge(arrived, summed_by(TIME, "district_id"), batch)
@@ -82,7 +79,7 @@ class DistrictWindowsStream(_DistrictCountsStream):
             .agg(F.expr("sum(taxis) AS positions"), F.expr("count(*) AS snapshots"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
         )
-        self.windows.replace(windows.where(F.expr("date(window_start)").isin(*revised)), revised, batch)
+        self.windows.replace(windows.where(on_days("window_start", revised)), revised, batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -107,7 +104,7 @@ class SupplyDropStream(_DistrictCountsStream):
         # A day's first snapshot is compared with the last of the day before.
         revised = _widened(days, 1)
         alerts = supply_drops(self.counts.read(_widened(revised, -1)))
-        self.alerts.replace(alerts.where(F.expr(f"date({TIME})").isin(*revised)), revised, batch)
+        self.alerts.replace(alerts.where(on_days(TIME, revised)), revised, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -134,7 +131,7 @@ def supply_drops(counts: DataFrame) -> DataFrame:
     )
 
 
-class TrailingHeatmapStream(StreamJob):
+class TrailingHeatmapStream(TaxiBatchJob):
     """Keeps the positions per map cell over the data's last 24 hours. What leaves that span is discarded."""
 
     name = "trailing_heatmap"
@@ -147,9 +144,6 @@ class TrailingHeatmapStream(StreamJob):
     def heatmap(self) -> VersionedTable:
         return self.versioned("heatmap", "cell_x bigint, cell_y bigint, positions bigint, last_seen timestamp_ntz")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"heatmap": self.stream(TAXIS).writeStream.foreachBatch(self.apply)}
-
     def apply(self, raw: DataFrame, batch: int) -> None:
         arrived = taxis.positions(taxis.taxi_availability(raw)).select(TIME, *map_cell(), F.expr("1L AS positions"))
         counts = stage(summed_by(TIME, "cell_x", "cell_y")(self.recent.read().unionByName(arrived)))

@@ -19,7 +19,7 @@ from kerbside.operators.staging import stage
 from kerbside.session import concurrently
 from kerbside.sources.feeds import ENVELOPE, TAXIS
 from kerbside.sources.live_tables import BatchLog, VersionedTable
-from kerbside.streaming.job import StreamJob, summed_by
+from kerbside.streaming.job import StreamJob, TaxiBatchJob, summed_by
 
 
 class TaxiHistoryStream(StreamJob):
@@ -52,7 +52,7 @@ class TaxiCountsStream(StreamJob):
         return self.appended("taxi_counts", MODELS["taxi_counts"].schema)
 
 
-class FetchDedupStream(StreamJob):
+class FetchDedupStream(TaxiBatchJob):
     """Stores each taxi document once, however often and however late it is fetched or delivered again.
 
     Copies have the same text and so the same document time. A batch therefore checks only the stored
@@ -71,9 +71,6 @@ class FetchDedupStream(StreamJob):
         schema = f"{TIME} timestamp_ntz, documents bigint, dropped_rows bigint, taxis bigint"
         return self.versioned("summary", schema, TIME)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"documents": self.stream(TAXIS).writeStream.foreachBatch(self.apply)}
-
     def apply(self, raw: DataFrame, batch: int) -> None:
         first_copy = F.min(nulls_last("created_at", "retrieved_at", "dataset_id", "data"))
         distinct = (

@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
+            # Lets the many short-lived streams share compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to catch any wall-clock time that passes through it.
             "spark.sql.session.timeZone": "America/New_York",
