@@ -41,7 +41,7 @@ class Datasets:
 
     def whole_feed(self, feed: str) -> DataFrame:
         """A feed of which every document will be parsed, split finely enough for that."""
-        return spread(self.raw(feed), "retrieved_at")
+        return spread(self.raw(feed))
 
     def whole_feeds(self, *names: str) -> DataFrame:
         """Several whole feeds in one, each row with its feed's name as ``source``."""

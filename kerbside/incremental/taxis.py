@@ -102,10 +102,15 @@ class TaxiCountsTable:
         return fetched.join(newest, [*self._KEY, "fetch"]).drop("fetch")
 
 
+def incremental_taxi_load(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add what has landed since the last run to the taxi history, and return the repaired hourly summary."""
+    return IncrementalTaxiLoad(spark, raw_dir, warehouse_dir).catch_up()
+
+
 def taxi_counts_upsert(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the table of one count per feed and time from the whole feed, and return it."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    table, raw = TaxiCountsTable(data.warehouse), data.raw(TAXIS)
-    for batch in landing_batches(raw, LAST_DAY):
+    table, raw = TaxiCountsTable(data.warehouse), data.whole_feed(TAXIS)
+    for batch in landing_batches(data.raw(TAXIS), LAST_DAY):
         table.merge(raw.where(batch))
     return table.read()

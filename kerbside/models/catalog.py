@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -134,3 +134,10 @@ SILVER_TABLES = (
     "all_locations",
 )
 GOLD_TABLES = ("taxi_counts", "taxi_counts_by_location", "tourist_attractions_proximity")
+
+
+def one_or_all(tables: Sequence[str], model: str | None) -> Sequence[str]:
+    """The tables that a job should work on: just the named one, if any is named."""
+    if model is not None and model not in tables:
+        raise ValueError(f"unknown model {model!r}; choose from {', '.join(tables)}")
+    return tables if model is None else [model]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import parse_wall_clock, wall_clock
 from kerbside.functions.geo import POINT, BoundingBox, Point, is_finite_sql, make_point
 from kerbside.functions.numbers import whole_number
+from kerbside.operators.balance import spread
 from kerbside.operators.latest import RECENT_TIMES, at_latest, latest_usable
 from kerbside.operators.staging import stage
 from kerbside.sources.documents import explode_once, with_first_feature
@@ -96,7 +97,7 @@ def newest_snapshot(raw: DataFrame) -> DataFrame:
     are flattened, unless none of those times has a taxi.
     """
     recent = (
-        with_metadata(raw.select("retrieved_at", "data"))
+        with_metadata(spread(raw.select("retrieved_at", "data")))
         .groupBy(TIME)
         .agg(F.min("retrieved_at").alias("first_fetch"))
         .orderBy(F.desc(TIME))

@@ -32,10 +32,13 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(stored: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a stored or staged table if it has too few splits to keep the cluster busy."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < 0.75 * cores else stored
+def spread(stored: DataFrame) -> DataFrame:
+    """Repartition a stored or staged table if too few of its splits hold rows to keep the cluster busy."""
+    cores, splits = stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # A file of one large row group is cut into many splits, of which all but one are empty.
+        splits = stored.select(F.spark_partition_id()).distinct().count()
+    return stored.repartition(cores) if splits <= cores / 2 else stored
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

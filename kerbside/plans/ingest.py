@@ -43,7 +43,7 @@ def raw_ingest(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = No
     data.together(*(partial(require_envelope, spark, raw_dir, feed) for feed in GEOJSON_FEEDS))
 
     def land(feed: str) -> DataFrame:
-        judged = stage(with_verdict(data.raw(feed)))
+        judged = stage(with_verdict(data.whole_feed(feed)))
         usable = data.warehouse.write(BRONZE, f"{feed}.parquet", judged.where("verdict = 'ok'"))
         unusable = data.warehouse.write(QUARANTINE, feed, judged.where("verdict != 'ok'"))
         return usable.unionByName(unusable).withColumn("source", F.lit(feed))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
-from kerbside.models.catalog import GOLD_TABLES, MODELS, SILVER_TABLES
+from kerbside.models.catalog import GOLD_TABLES, MODELS, SILVER_TABLES, one_or_all
 from kerbside.operators.balance import union_all
 from kerbside.session import concurrently
 
@@ -48,7 +48,7 @@ def build_silver_layer(
 ) -> DataFrame:
     """Rebuild the six silver tables, or one of them, and count what was stored."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    models = [model] if model else SILVER_TABLES
+    models = one_or_all(SILVER_TABLES, model)
     build_all(data, models)
     return union_all(_silver_summary(name, data.stored(name)) for name in models)
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.datasets import Datasets
-from kerbside.models.catalog import GOLD_TABLES, SILVER_TABLES
+from kerbside.models.catalog import GOLD_TABLES, SILVER_TABLES, one_or_all
 from kerbside.models.places import LOCATION_TYPES, TOURIST_ATTRACTION
 from kerbside.models.proximity import HAWKER_BANDS, MRT_BANDS, TAXI_BANDS, TAXI_RADII_M
 from kerbside.operators.balance import union_all
@@ -90,21 +90,21 @@ def silver_quality_report(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Test the stored silver tables, or one of them. A table that was never stored is built first."""
-    return _report(Datasets(spark, raw_dir, warehouse_dir), [model] if model else SILVER_TABLES)
+    return _report(Datasets(spark, raw_dir, warehouse_dir), one_or_all(SILVER_TABLES, model))
 
 
 def gold_quality_report(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Test the stored gold reports, or one of them. A report that was never stored is built first."""
-    return _report(Datasets(spark, raw_dir, warehouse_dir), [model] if model else GOLD_TABLES)
+    return _report(Datasets(spark, raw_dir, warehouse_dir), one_or_all(GOLD_TABLES, model))
 
 
 def quality_report(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Test all nine stored tables, or one of them. A table that was never stored is built first."""
-    return _report(Datasets(spark, raw_dir, warehouse_dir), [model] if model else SILVER_TABLES + GOLD_TABLES)
+    return _report(Datasets(spark, raw_dir, warehouse_dir), one_or_all(SILVER_TABLES + GOLD_TABLES, model))
 
 
 def _report(data: Datasets, models: Sequence[str]) -> DataFrame:

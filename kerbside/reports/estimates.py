@@ -52,7 +52,7 @@ def approx_radius_counts(
 def approx_nearest_taxi_quantiles(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the typical and worst-case distance to the nearest taxi, by type of place and hour of day.
 
-    The distances are exact; the quantiles are off by at most 0.2% of the ranks.
+    The distances are exact; the quantiles are right to about 0.2% of the ranks.
     """
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)

@@ -97,7 +97,7 @@ class TaxiBatchJob(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def apply(raw: DataFrame, index: int) -> None:
-            self.apply(spread(raw, "retrieved_at"), index + 1)
+            self.apply(spread(raw), index + 1)
 
         return {"batches": self.stream(TAXIS).writeStream.foreachBatch(apply)}
 
