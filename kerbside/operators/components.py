@@ -94,10 +94,25 @@ def linked_groups(points: DataFrame, distance_m: float) -> DataFrame:
 
 
 def _cube_links(points: DataFrame, distance_m: float) -> DataFrame:
-    """The pairs of cubes ``a`` and ``b`` that hold two points within the distance of each other.
+    """Enough edges ``a``, ``b`` to connect all cubes that hold two points within the distance of each other.
 
-    One witness point per cube settles most pairs either way; only the rest are searched point by point.
+    One witness point per cube proves most links. Only neighbours that those leave unconnected are searched point
+    by point, and where points are dense there are hardly any.
     """
+    neighbours = stage(_neighbouring_cubes(points, distance_m))
+    proven = connected_components(neighbours.where(f"distance_m <= {distance_m}D"))
+    doubtful = neighbours.select("a", "b")
+    for end in "ab":
+        doubtful = doubtful.join(proven.toDF(end, f"root_{end}"), end, "left")
+    doubtful = doubtful.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+
+    probes = stage(points.withColumnRenamed("cell", "a").join(doubtful, "a"))
+    searched = nearest_distance(probes, points.withColumnRenamed("cell", "b"), limit_m=distance_m, on=["b"])
+    return proven.toDF("a", "b").unionByName(searched.dropna().select("a", "b"))
+
+
+def _neighbouring_cubes(points: DataFrame, distance_m: float) -> DataFrame:
+    """The cubes ``a`` and ``b`` that might be linked, with the ``distance_m`` between their witnesses."""
     witnesses = points.groupBy("cell").agg(POINT.any_value().alias("witness"))
     cubes = stage(
         points.join(witnesses, "cell")
@@ -105,12 +120,8 @@ def _cube_links(points: DataFrame, distance_m: float) -> DataFrame:
         .agg(F.max(geo.distance_m(POINT, Point("witness.lon", "witness.lat"))).alias("extent"))
         .select("cell", "witness.*", "extent")
     )
-    first, second = (cubes.withColumnsRenamed({"cell": name, "extent": f"extent_{name}"}) for name in "ab")
-    neighbours = stage(
-        pairs_within(first, second, 3 * distance_m)
-        .where(f"a < b AND distance_m <= {distance_m + grid.SLACK_M}D + extent_a + extent_b")
-        .selectExpr("a", "b", f"distance_m <= {distance_m}D AS proven")
+    first, second = (cubes.withColumnsRenamed({"cell": end, "extent": f"extent_{end}"}) for end in "ab")
+    pairs = pairs_within(first, second, 3 * distance_m)
+    return pairs.where(f"a < b AND distance_m <= {distance_m + grid.SLACK_M}D + extent_a + extent_b").select(
+        "a", "b", "distance_m"
     )
-    doubtful = stage(points.withColumnRenamed("cell", "a").join(neighbours.where("NOT proven").drop("proven"), "a"))
-    linked = nearest_distance(doubtful, points.withColumnRenamed("cell", "b"), limit_m=distance_m, on=["b"])
-    return neighbours.where("proven").select("a", "b").unionByName(linked.dropna().select("a", "b"))

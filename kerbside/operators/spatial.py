@@ -41,7 +41,7 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float, on: Seq
     The result has the columns of both sides, the target's point as ``target_lon`` and ``target_lat``, and
     ``distance_m``.
     """
-    side = max(2.01 * radius_m, grid.SMALLEST_SIDE_M)
+    side = _cell_side(radius_m)
     cover = grid.covering_cells(probes, radius_m, side)
     celled = _as_target(grid.with_cell(spread(targets).where(POINT.exists()), side))
     return (
@@ -52,6 +52,15 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float, on: Seq
     )
 
 
+def groups_within(probes: DataFrame, targets: DataFrame, radius_m: float, group: str) -> DataFrame:
+    """One row per probe and ``group`` of targets that has any member within the radius, however many it has."""
+    side = _cell_side(radius_m)
+    occupied = grid.with_cell(targets, side).select("cell", group).distinct()
+    nearby = grid.covering_cells(probes, radius_m, side).join(occupied, "cell").drop("cell").distinct()
+    measured = nearest_distance(stage(nearby), targets, limit_m=radius_m, on=[group])
+    return measured.where("distance_m IS NOT NULL").drop("distance_m")
+
+
 def radius_counts(
     probes: DataFrame,
     targets: DataFrame,
@@ -215,5 +224,10 @@ def _sides(probes: DataFrame, probe_keys: Sequence[str], targets: DataFrame, tar
     return concurrently(probes.sparkSession, measuring)
 
 
+def _cell_side(radius_m: float) -> float:
+    """Just over the diameter, so that a circle touches at most eight cubes."""
+    return max(2.01 * radius_m, grid.SMALLEST_SIDE_M)
+
+
 def _as_target(points: DataFrame) -> DataFrame:
     return points.withColumnsRenamed(dict(zip(POINT, TARGET, strict=True)))

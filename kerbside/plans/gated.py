@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.datasets import Datasets
 from kerbside.models.catalog import GOLD_TABLES, MODELS, SILVER_TABLES
 from kerbside.operators.balance import union_all
-from kerbside.operators.staging import small_table, stage
+from kerbside.operators.staging import small_table, stage_columnar
 from kerbside.plans.layers import upstream_first
 from kerbside.quality.checks import ERROR, STATUSES, WARN, breaks_any, broken_checks, run_checks
 from kerbside.quality.suite import CHECKS
@@ -67,7 +67,7 @@ def build_with_quarantine(spark: SparkSession, raw_dir: str, warehouse_dir: str
 
     def build(name: str) -> DataFrame:
         errors, warnings = ([check for check in CHECKS[name] if check.severity == level] for level in (ERROR, WARN))
-        rows, rejected = stage(data.derive(name)), breaks_any(errors)
+        rows, rejected = stage_columnar(data.derive(name)), breaks_any(errors)
         explained = rows.where(rejected).withColumns({"model": F.lit(name), "broken_checks": broken_checks(errors)})
         stored, quarantined = data.together(
             lambda: data.store(name, rows.where(~rejected)),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.operators.balance import union_all
-from kerbside.operators.staging import stage
 from kerbside.sources.documents import with_json
 from kerbside.sources.feeds import GEOJSON_FEEDS, require_envelope
 from kerbside.sources.warehouse import BRONZE, QUARANTINE
@@ -43,7 +42,8 @@ def raw_ingest(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = No
     data.together(*(partial(require_envelope, spark, raw_dir, feed) for feed in GEOJSON_FEEDS))
 
     def land(feed: str) -> DataFrame:
-        judged = stage(with_verdict(data.whole_feed(feed)))
+        # Judging each document twice is cheaper than keeping a temporary copy of the whole feed.
+        judged = with_verdict(data.whole_feed(feed))
         usable = data.warehouse.write(BRONZE, f"{feed}.parquet", judged.where("verdict = 'ok'"))
         unusable = data.warehouse.write(QUARANTINE, feed, judged.where("verdict != 'ok'"))
         return usable.unionByName(unusable).withColumn("source", F.lit(feed))

@@ -13,7 +13,7 @@ from kerbside.models.places import MRT_STATION_EXIT
 from kerbside.models.taxis import TIME
 from kerbside.operators.components import linked_groups
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
-from kerbside.operators.spatial import pairs_within, radius_counts
+from kerbside.operators.spatial import groups_within, radius_counts
 from kerbside.operators.staging import stage
 
 # A core point has at least this many taxis in reach, and at least this share of all current taxis.
@@ -36,15 +36,15 @@ def taxi_hotspot_clusters(
     in_reach = radius_counts(spots.select(*POINT), spots, {"in_reach": reach_m}, weight="taxis")
     judged = stage(spots.join(in_reach, list(POINT)).selectExpr(*spots.columns, f"in_reach >= {needed} AS is_core"))
 
-    grouped = linked_groups(judged.where("is_core").select(*POINT), reach_m)
-    labels = grouped.groupBy("group").agg(F.expr("min(struct(lon, lat)) AS label"))
-    cores = stage(grouped.join(labels, "group").drop("group"))
-    borders = (
-        pairs_within(judged.where("NOT is_core").select(*POINT), cores, reach_m)
+    cores = stage(linked_groups(judged.where("is_core").select(*POINT), reach_m))
+    borders = groups_within(judged.where("NOT is_core").select(*POINT), cores, reach_m, "group")
+    labelled = (
+        cores.unionByName(borders)
+        .join(cores.groupBy("group").agg(F.expr("min(struct(lon, lat)) AS label")), "group")
         .groupBy(*POINT)
         .agg(F.min("label").alias("label"))
     )
-    return judged.join(cores.unionByName(borders), list(POINT), "left").selectExpr(
+    return judged.join(labelled, list(POINT), "left").selectExpr(
         *POINT,
         "taxis",
         "CASE WHEN is_core THEN 'core' WHEN label IS NOT NULL THEN 'border' ELSE 'noise' END AS role",

@@ -110,7 +110,8 @@ def _taxis(chance: random.Random) -> list[dict]:
         page(collection({"geometry": {"coordinates": point}, "properties": None}), MIDNIGHT),
         taxi_page(MIDNIGHT + timedelta(minutes=150), point, retrieved_at=None),
         taxi_page(MIDNIGHT + timedelta(minutes=151), []),
-        taxi_page(MIDNIGHT, point, properties={"timestamp": "0001-01-01T00:00:00"}),
+        # The earliest time whose sliding windows all start in a year that Python can represent.
+        taxi_page(MIDNIGHT, point, properties={"timestamp": "0001-01-01T00:10:00"}),
         *_broken_pages(rows[0]["data"], MIDNIGHT + timedelta(minutes=152)),
     ]
     refetched = [{**row, "retrieved_at": row["retrieved_at"] + timedelta(minutes=1)} for row in rows[3:6]]

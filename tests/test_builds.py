@@ -83,6 +83,11 @@ def test_gold_reads_stored_silver_and_one_table_can_be_rebuilt_alone(spark, raw_
     assert files_in(warehouse_dir) == silver
 
 
+def test_an_unknown_model_is_refused(spark, raw_dir):
+    with pytest.raises(ValueError, match="unknown model 'taxi_counts'"):
+        build_silver_layer(spark, raw_dir, model="taxi_counts")
+
+
 def test_ingest_alters_no_row_and_a_rerun_adds_none(spark, awkward_dir, warehouse_dir):
     raw_ingest(spark, awkward_dir, warehouse_dir)
     assert_matches_sql(raw_ingest(spark, awkward_dir, warehouse_dir), "raw_ingest", awkward_dir)

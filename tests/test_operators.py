@@ -5,10 +5,12 @@ from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.balance import balanced_join, for_each, repeat_rows, salted_join
+from kerbside.operators.balance import balanced_join, for_each, repeat_rows, salted_join, spread
 from kerbside.operators.components import connected_components, linked_groups
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
 from kerbside.operators.latest import trailing
@@ -38,6 +40,14 @@ def test_balanced_join_broadcasts_only_what_is_small_enough(either_join, spark,
     assert joined.count() == 5
 
 
+def test_spread_notices_splits_that_hold_nothing(spark, tmp_path):
+    cores, file = spark.sparkContext.defaultParallelism, tmp_path / "one_row_group.parquet"
+    pq.write_table(pa.table({"id": range(50_000)}), file)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": file.stat().st_size // cores}):
+        spread_out = spread(spark.read.parquet(str(file)))
+        assert spread_out.select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_for_each_gives_every_combination_once(either_join, spark):
     frame = for_each(spark.range(3), spark.range(2500).toDF("entry"))
     assert_same_rows(frame, [(row, entry) for row in range(3) for entry in range(2500)])

@@ -14,6 +14,7 @@ from kerbside.operators.balance import BROADCAST_ROWS_SETTING
 from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Side
 from kerbside.operators.spatial import (
     counts_and_nearest,
+    groups_within,
     nearest_distance,
     nearest_points,
     pairs_within,
@@ -120,6 +121,11 @@ def test_pairs_within(either_join, probes, targets):
     )
 
 
+def test_groups_within(probes, targets):
+    expected = {(*probe, time) for probe in PROBES for time, *point, _ in TARGETS if haversine(probe, point) <= 400}
+    assert_same_rows(groups_within(probes, targets, 400, "time").select("lon", "lat", "time"), expected)
+
+
 def test_a_hot_group_is_split_into_bounded_blocks(spark):
     points = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 100) AS time", "id / 1e4 AS lon", "0D AS lat")
     with configured(spark, {BLOCK_POINTS_SETTING: 500}):
