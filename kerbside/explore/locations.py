@@ -144,3 +144,15 @@ def attraction_nearest_exits(
     """Rank the metro exits nearest to each attraction, to show the runners-up of the gold report."""
     sites = Datasets(spark, raw_dir, warehouse_dir).sites(TOURIST_ATTRACTION, MRT_STATION_EXIT)
     return _nearest_sites(sites, TOURIST_ATTRACTION, MRT_STATION_EXIT, k)
+
+
+def attraction_signposts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each attraction once, with its nearest station and food court in whole metres, as a signpost would."""
+    report = Datasets(spark, raw_dir, warehouse_dir).table("tourist_attractions_proximity")
+    return report.selectExpr(
+        "location_id",
+        "nearest_mrt_name AS station",
+        "bigint(distance_to_nearest_mrt_m_rounded) AS station_m",
+        "nearest_hawker_name AS food_court",
+        "bigint(distance_to_nearest_hawker_m_rounded) AS food_court_m",
+    ).distinct()

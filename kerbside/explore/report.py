@@ -48,6 +48,13 @@ def positions_in_singapore(spark: SparkSession, raw_dir: str, warehouse_dir: str
     return Datasets(spark, raw_dir, warehouse_dir).positions().where(SINGAPORE.contains())
 
 
+def snapshot_extents(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give the range of longitudes and latitudes of each snapshot. A swapped or zeroed point stretches it."""
+    positions = Datasets(spark, raw_dir, warehouse_dir).positions()
+    ends = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in POINT for end in ("min", "max")]
+    return positions.groupBy(TIME).agg(*ends)
+
+
 def _row_tallies(taxis: DataFrame, key: str) -> DataFrame:
     return taxis.groupBy(key).agg(
         F.expr("count(*) AS taxi_rows"),

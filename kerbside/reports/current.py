@@ -10,8 +10,9 @@ from kerbside.functions.geo import POINT
 from kerbside.functions.text import fingerprint
 from kerbside.models.places import MRT_STATION_EXIT, points_of
 from kerbside.models.taxis import TIME
-from kerbside.operators.balance import repeat_rows
+from kerbside.operators.balance import task_count
 from kerbside.operators.spatial import TARGET, nearest_points, pairs_within, radius_counts
+from kerbside.operators.staging import stage
 
 
 def location_taxi_pairs(
@@ -19,11 +20,11 @@ def location_taxi_pairs(
 ) -> DataFrame:
     """List each current taxi within reach of each site."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, spots = data.together(data.sites, data.current_spots)
-    pairs = pairs_within(sites.select("location_id", *POINT), spots, radius_m).selectExpr(
-        "location_id", TIME, "target_lon AS lon", "target_lat AS lat", "distance_m", "taxis"
-    )
-    return repeat_rows(pairs, "taxis").drop("copy")
+    sites, snapshot = data.together(data.sites, data.newest_snapshot)
+    # A snapshot lies in few splits of the history, and each taxi becomes many rows.
+    taxis = stage(snapshot.repartition(task_count(spark)))
+    pairs = pairs_within(sites.select("location_id", *POINT), taxis, radius_m)
+    return pairs.selectExpr("location_id", TIME, "target_lon AS lon", "target_lat AS lat", "distance_m")
 
 
 def nearest_taxis(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, k: int = 5) -> DataFrame:

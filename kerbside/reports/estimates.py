@@ -97,8 +97,7 @@ def approx_frequent_spots(
     1998). Nothing is missed, and the counts come out exact.
     """
     positions = Datasets(spark, raw_dir, warehouse_dir).history()
-    # Adding zero turns -0.0 into 0.0, which is the same number but hashes differently.
-    hashed = positions.selectExpr(*POINT, f"pmod(xxhash64(lon + 0, lat + 0), {_BUCKETS_PER_SPOT * one_in}) AS bucket")
+    hashed = positions.selectExpr(*POINT, f"pmod(xxhash64(lon, lat), {_BUCKETS_PER_SPOT * one_in}) AS bucket")
     frequent = f"sightings * {one_in} >= {positions.count()}"
     heavy = hashed.groupBy("bucket").agg(F.expr("count(*) AS sightings")).where(frequent)
     return (
