@@ -21,12 +21,6 @@ _PRODUCT_SPREAD_M = 10_000
 _PRODUCT_ERROR = 1e-7
 
 
-def in_space(points: np.ndarray) -> np.ndarray:
-    """Metres from the Earth's centre, shaped ``(3, n)``. The straight line there ranks pairs as the arc does."""
-    lon, lat = np.radians(points)
-    return EARTH_RADIUS_M * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-
-
 def count_within(probes: np.ndarray, targets: np.ndarray, weights: np.ndarray, radii_m: Sequence[float]) -> np.ndarray:
     """For each radius and probe, the total weight of the targets within it."""
     limits = _chord(np.array(radii_m))[:, None]
@@ -48,6 +42,7 @@ def count_within(probes: np.ndarray, targets: np.ndarray, weights: np.ndarray, r
 
 def nearest_distances(probes: np.ndarray, targets: np.ndarray, limit_m: float) -> np.ndarray:
     """Each probe's distance to its nearest target; NaN if there is none within the limit."""
+    # A probe with no candidate keeps the first target, which is then beyond the limit like all others.
     nearest = np.zeros(probes.shape[1], dtype=int)
     for members, candidates, squared in _neighbourhoods(probes, targets, _could_be_nearest(1, limit_m)):
         nearest[members] = candidates[squared.argmin(axis=1)]
@@ -80,7 +75,7 @@ def _neighbourhoods(probes: np.ndarray, targets: np.ndarray, keep: Callable) ->
     Each time the probes are halved, ``keep`` thins the candidates, given how far ``away`` each is from the
     middle of the members and how far those ``spread`` from it.
     """
-    probes, targets = in_space(probes), in_space(targets)
+    probes, targets = _in_space(probes), _in_space(targets)
     pending = [(np.arange(probes.shape[1]), np.arange(targets.shape[1]))]
     while pending:
         members, candidates = pending.pop()
@@ -115,6 +110,12 @@ def _kth_least(values: np.ndarray, k: int) -> np.ndarray:
     return np.partition(values, place)[..., place] if place else values.min(axis=-1)
 
 
+def _in_space(points: np.ndarray) -> np.ndarray:
+    """Metres from the Earth's centre, shaped ``(3, n)``. The straight line there ranks pairs as the arc does."""
+    lon, lat = np.radians(points)
+    return EARTH_RADIUS_M * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("i...,i...->...", vectors, vectors)
 

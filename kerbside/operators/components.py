@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014), which flatten even a long chain in a logarithmic number of passes and never add edges.
     """
     ordered = edges.where("a != b").selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
-    links = stage(_flattened_per_task(ordered.distinct()).distinct())
+    # Staged before any shuffle: a retried task may pick other stars, and parts of two attempts must not mix.
+    links = stage(_flattened_per_task(ordered.distinct()))
     while not _is_flat(links):
         links = stage(_small_star(_large_star(links)))
     return links
@@ -43,6 +44,7 @@ def _flattened_per_task(links: DataFrame) -> DataFrame:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             nodes, ends = np.unique(pa.concat_batches(chunk).to_tensor().to_numpy(), return_inverse=True)
             ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+            # While a link spans two stars, hang the larger root from the smaller and flatten again.
             while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
                 np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
                 while (roots != roots[roots]).any():
@@ -121,7 +123,9 @@ def _neighbouring_cubes(points: DataFrame, distance_m: float) -> DataFrame:
         .select("cell", "witness.*", "extent")
     )
     first, second = (cubes.withColumnsRenamed({"cell": end, "extent": f"extent_{end}"}) for end in "ab")
-    pairs = pairs_within(first, second, 3 * distance_m)
-    return pairs.where(f"a < b AND distance_m <= {distance_m + grid.SLACK_M}D + extent_a + extent_b").select(
-        "a", "b", "distance_m"
+    # No point is farther from its witness than the link distance, so linked cubes have witnesses within three.
+    return (
+        pairs_within(first, second, 3 * distance_m)
+        .where(f"a < b AND distance_m <= {distance_m + grid.SLACK_M}D + extent_a + extent_b")
+        .select("a", "b", "distance_m")
     )
