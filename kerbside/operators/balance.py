@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.staging import stage
+from kerbside.operators.staging import Stage, stage
 
 # The most rows that are ever broadcast. Only rows of numbers and ids are, so the default means about 100 MB.
 BROADCAST_ROWS_SETTING = "spark.kerbside.broadcastRows"
@@ -46,6 +46,27 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: str,
+    spread_by: Sequence[str],
+    having: str = "true",
+    stage_groups: Stage = lambda groups: groups,
+) -> DataFrame:
+    """Put aggregates over each group beside its rows, as a window does, but never gather a group in one task.
+
+    Rows get one of 64 salts from their ``spread_by`` columns. The aggregate notes which salts a group has and is
+    copied to just those; adaptive execution can split the join further. Groups that fail ``having`` or have a null
+    key are left out. ``rows`` is shuffled twice; with ``stage_groups`` the first shuffle is over before the second.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(64)))
+    groups = salted.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, salt)) AS salts"), *map(F.expr, aggregates))
+    own_salts = F.expr("explode(filter(sequence(0, 63), salt -> bit_get(salts, salt) = 1))")
+    copied = stage_groups(groups.where(having)).withColumn("salt", own_salts).drop("salts")
+    return salted.join(copied, [*keys, "salt"]).drop("salt")
+
+
 def balanced_join(
     large: DataFrame, narrow: DataFrame, keys: Sequence[str], narrow_rows: int | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import geo
 from kerbside.functions.geo import POINT, Point
 from kerbside.operators import grid
+from kerbside.operators.balance import with_group_values
 from kerbside.operators.spatial import nearest_distance, pairs_within
 from kerbside.operators.staging import stage
 
@@ -21,17 +22,19 @@ from kerbside.operators.staging import stage
 _LARGEST_SIDE_M = 500_000
 # A task holds at most this many Arrow batches of links at once: a million links by default.
 _BATCHES_PER_CHUNK = 100
+_LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """For edges between numbers ``a``, ``b``: each ``node`` with the smallest node of its component as ``root``.
 
     Roots themselves are left out. This alternates the large-star and small-star steps of Kiveris et al.
     (2014), which flatten even a long chain in a logarithmic number of passes and never add edges.
     """
     ordered = edges.where("a != b").selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
+    links = stage(ordered)
     # Staged before any shuffle: a retried task may pick other stars, and parts of two attempts must not mix.
-    links = stage(_flattened_per_task(ordered.distinct()))
+    links = stage(_flattened_per_task(links.coalesce(1 + links.count() // links_per_task)))
     while not _is_flat(links):
         links = stage(_small_star(_large_star(links)))
     return links
@@ -61,16 +64,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least node that it knows."""
-    neighbours = _both_ways(links)
-    least = neighbours.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS root"))
-    return neighbours.where("neighbour > node").join(least, "node").selectExpr("neighbour AS node", "root")
+    known = with_group_values(_both_ways(links), ["node"], "min(neighbour) AS root", spread_by=["neighbour"])
+    return known.where("neighbour > node").selectExpr("neighbour AS node", "least(node, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
-    least = links.groupBy("node").agg(F.expr("min(root) AS least_root"))
-    moved = links.join(least, "node").selectExpr("if(root = least_root, node, root) AS node", "least_root AS root")
-    return moved.distinct()
+    known = with_group_values(links, ["node"], "min(root) AS least_root", spread_by=["root"])
+    return known.selectExpr("if(root = least_root, node, root) AS node", "least_root AS root").distinct()
 
 
 def _is_flat(links: DataFrame) -> bool:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from kerbside.sources.files import Folder, new_scratch_folder, shared_folder
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as a reliable checkpoint in the shared folder."""
@@ -20,11 +26,32 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`stage`, but as Parquet: for large results that are scanned many times."""
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark, "staged")
+    folder = new_scratch_folder(rows.sparkSession, "staged")
+    staged = _written(rows, folder)
+    Folder(rows.sparkSession, folder).remove_on_exit()
+    return staged
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a :func:`stage_columnar` whose tables are removed when the block ends.
+
+    Inside the block Spark also drops each step's shuffle files once the step is written, so a job of many steps
+    needs disk for its largest shuffle and not for all of them.
+    """
+    parent, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _written(rows, f"{parent.path}/{name}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        parent.remove(name)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    Folder(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_components_of_long_chains_that_no_task_sees_whole(spark):
     chains = [nodes[:250], nodes[250:]]
     edges = [edge for chain in chains for edge in pairwise(chain)] + [(nodes[0], nodes[0]), (nodes[1], nodes[0])]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
+        found = connected_components(small_table(spark, edges, "a bigint, b bigint").repartition(8), links_per_task=30)
     assert_same_rows(found, [(node, min(chain)) for chain in chains for node in chain if node != min(chain)])
 
 
