@@ -119,7 +119,7 @@ def _stitched(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFr
     return (
         chunks.withColumn("meeting", meeting)
         .withColumn("start", F.when(F.count("meeting").over(in_order) > F.col("chunk"), F.col("meeting")))
-        .withColumn("stop", F.lead("start").over(in_order))
+        .withColumn("stop", F.lead("start").over(in_order) + chunk_chars)
         .withColumn("span", F.count("start").over(in_order))
         .selectExpr(
             *IDENTITY,
