@@ -61,7 +61,7 @@ def remove_repeated_passages(
         shared = with_group_values(units, ["anchor"], "count(*) AS uses", spread_by=["doc", "start"], having="uses > 1")
         ranked = stage(_ranked(stage(shared), having="true"))
 
-        undecided = ranked.where("NOT is_repeat AND copies < uses")
+        undecided = ranked.where(f"NOT is_repeat AND copies < uses AND stop - start >= {min_passage_words}")
         stretches = undecided.groupBy(*IDENTITY).agg(F.expr("collect_set(struct(anchor, start, stop)) AS stretches"))
         reopened = texts.join(stage(stretches), list(IDENTITY))
         windows = stage(expand_texts(reopened, partial(_windows, min_passage_words), IDENTITY, _UNIT))
@@ -89,7 +89,7 @@ def _units(min_line_words: int, min_passage_words: int, batch: pa.RecordBatch) -
     starts, stops = words.offsets[long], words.offsets[long + 1]
     # A line has no anchor. In its place stands a second hash, of its two halves.
     middles = (starts + stops) // 2
-    line_units = (words.digests(starts, middles) ^ ~words.digests(middles, stops), starts, stops)
+    line_units = (words.digests(starts, middles) ^ 3 * words.digests(middles, stops), starts, stops)
 
     anchors, starts, stops = map(np.concatenate, zip(line_units, _stretches(words, offsets, min_passage_words)))
     rows, digests = owners(offsets, starts), words.digests(starts, stops)
