@@ -192,7 +192,7 @@ def _rerank(k: int, width: int, queries: pa.Table, entries: pa.Table) -> Iterato
             if cell in members:
                 row, column = visitor[visits], members[cell]
                 lengths = np.outer(asking_length[row], among_length[column])
-                scores[row[:, None] - strip.start, column] = asking[row] @ among[column].T / lengths
+                scores[row[:, None] - strip.start, column] = asking[row, :width] @ among[column].T / lengths
         scores[queries["id"].to_numpy()[strip, None] == entries["id"].to_numpy()] = -np.inf
 
         # A matrix product rounds by position. The shortlist is summed in a fixed order, so that equal vectors tie.
@@ -221,4 +221,4 @@ def _scaled(batch: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _units(batch: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = _scaled(batch, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix[:, :width] / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -46,7 +46,9 @@ def sample_of(vectors: DataFrame, rows: int, wanted: int) -> pa.Table:
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows, filled up with zeros to at least that width."""
     components, offsets = flat_lists(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
+    width = np.diff(offsets).max(initial=width)
     matrix = np.zeros((len(vectors), width), components.dtype)
     matrix[np.arange(width) < np.diff(offsets)[:, None]] = components
     return matrix
