@@ -7,18 +7,23 @@ import ast
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.geo import BoundingBox
 from kerbside.functions.sql import register_functions
 from kerbside.jobs import JOBS, STREAMS
-from kerbside.plans.gated import build_and_test
+from kerbside.plans.gated import build_and_test, build_with_declared_checks
+from kerbside.quality.checks import AcceptedValues, Check, GeoBounds, NotNull, Relationships, Unique
 from kerbside.quality.suite import gold_quality_report, quality_report, silver_quality_report
 from kerbside.session import build_session
 from kerbside.sources.warehouse import Warehouse
 
 # The jobs whose result can fail the command.
-_TESTING_JOBS = (build_and_test, quality_report, silver_quality_report, gold_quality_report)
+_TESTING_JOBS = (build_and_test, build_with_declared_checks, quality_report, silver_quality_report, gold_quality_report)
+
+_CHECK_TYPES = {check.name: check for check in (NotNull, AcceptedValues, GeoBounds, Unique, Relationships)}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="keep a job's tables current until stopped")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="how often to refresh, such as '5 minutes'")
-    stream.add_argument("--max-batch-bytes", help="the most input per batch, such as 64g")
+    stream.add_argument("--max-batch-bytes", help="the most bytes of input per batch")
+    stream.add_argument("--only", nargs="+", metavar="TABLE", help="leave the job's other tables suspended")
     stream.set_defaults(command=_stream)
 
     sql = commands.add_parser("sql", help="query the stored tables in Spark SQL")
@@ -63,9 +69,26 @@ def _parameter(text: str) -> tuple[str, object]:
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     try:
-        return name, ast.literal_eval(value)
+        value = ast.literal_eval(value)
     except (SyntaxError, ValueError):
-        return name, value
+        pass
+    readers = {
+        "box": lambda bounds: BoundingBox(*bounds),
+        "day": date.fromisoformat,
+        "checks": _checks,
+        "more_checks": _checks,
+    }
+    return name, readers[name](value) if name in readers else value
+
+
+def _checks(declared: Sequence[Sequence]) -> dict[str, list[Check]]:
+    """Checks written as ``(table, column, kind, severity, further arguments...)``."""
+    checks: dict[str, list[Check]] = {}
+    for model, column, kind, severity, *arguments in declared:
+        if kind not in _CHECK_TYPES:
+            raise argparse.ArgumentTypeError(f"unknown check {kind!r}; choose from {', '.join(_CHECK_TYPES)}")
+        checks.setdefault(model, []).append(_CHECK_TYPES[kind](column, *arguments, severity=severity))
+    return checks
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -84,7 +107,7 @@ def _run(arguments: argparse.Namespace) -> int:
 def _stream(arguments: argparse.Namespace) -> int:
     spark = _session()
     options = {"maxBytesPerTrigger": arguments.max_batch_bytes} if arguments.max_batch_bytes else None
-    STREAMS[arguments.job](spark, arguments.raw, arguments.warehouse, options).start(arguments.every)
+    STREAMS[arguments.job](spark, arguments.raw, arguments.warehouse, options).start(arguments.every, arguments.only)
     spark.streams.awaitAnyTermination()
     return 0
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import wall_clock
 from kerbside.functions.geo import POINT
-from kerbside.models import places, taxis
+from kerbside.models import descriptions, places, taxis
 from kerbside.models.catalog import MODELS, NEWEST_SNAPSHOT
 from kerbside.models.taxis import TIME
 from kerbside.operators.balance import spread, union_all
@@ -19,16 +21,16 @@ from kerbside.operators.polygons import AreaLookup
 from kerbside.operators.staging import stage, stage_columnar
 from kerbside.session import concurrently
 from kerbside.sources import feeds
-from kerbside.sources.warehouse import GOLD, SILVER, Warehouse
+from kerbside.sources.warehouse import DATE, GOLD, SILVER, Warehouse
 
-DATE = "snapshot_date"
+_HISTORY = "taxi_availability"
 
 
 class Datasets:
     """The feeds in ``raw_dir`` and the tables in ``warehouse_dir``, as one job sees them.
 
-    A table is read from the warehouse if it has been built there, and is otherwise derived from the raw
-    feeds on the spot. So every job runs on its own, and runs faster after a build.
+    A table is read from the warehouse if a build or a stream has put it there, and is otherwise derived from the
+    raw feeds on the spot. So every job runs on its own, and runs faster after a build.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> None:
@@ -65,11 +67,13 @@ class Datasets:
 
     def stored(self, name: str) -> DataFrame:
         model = MODELS[name]
-        return self.warehouse.read(model.layer, name, model.schema).drop(DATE)
+        return self.warehouse.read(model.layer, name, model.described_schema).drop(DATE)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a model's table with the rows and return what was stored."""
         model = MODELS[name]
+        comments = descriptions.COLUMNS[name]
+        rows = rows.select(*(F.col(own).alias(own, metadata={"comment": comments[own]}) for own in model.columns))
         if model.by_date:
             return self.warehouse.write(model.layer, name, with_date(rows), [DATE]).drop(DATE)
         return self.warehouse.write(model.layer, name, rows)
@@ -83,20 +87,30 @@ class Datasets:
 
     def newest_snapshot(self) -> DataFrame:
         """The ``taxi_availability`` rows at its greatest time. Of a stored history, only the last date is read."""
-        name = "taxi_availability"
-        if not self.is_stored(name):
+        if not self.is_stored(_HISTORY):
             return taxis.newest_snapshot(self.raw(feeds.TAXIS))
-        last_date = self.warehouse.partition_values(SILVER, name, DATE)[-1:]
-        history = self.warehouse.read(SILVER, name, f"{MODELS[name].schema}, {DATE} date")
-        return at_latest(history.where(F.col(DATE).isin(last_date)).drop(DATE), TIME)
+        return at_latest(self._stored_history(F.col(DATE).isin(self.warehouse.dates(SILVER, _HISTORY)[-1:])), TIME)
+
+    def recent_positions(self, span: timedelta) -> DataFrame:
+        """The positions at most ``span`` before the newest, for a job that reads them repeatedly.
+
+        Of a stored history only their dates are read, and of the raw feed only they are staged.
+        """
+        newest = taxis.positions(self.newest_snapshot()).agg(F.max(TIME)).first()[0]
+        newest = newest or self.positions().agg(F.max(TIME)).first()[0] or datetime.min
+        since = newest - min(span, newest - datetime.min)
+        is_recent = F.col(TIME) >= wall_clock(since)
+        if not self.is_stored(_HISTORY):
+            return stage_columnar(self.positions().where(is_recent))
+        return taxis.positions(self._stored_history(F.col(DATE) >= since.date().isoformat())).where(is_recent)
 
     def positions(self) -> DataFrame:
         """All taxi rows with a time and a point, for a job that reads them once."""
-        return taxis.positions(self.table("taxi_availability"))
+        return taxis.positions(self.table(_HISTORY))
 
     def history(self) -> DataFrame:
         """:meth:`positions`, for a job that reads them repeatedly."""
-        return self.positions() if self.is_stored("taxi_availability") else stage_columnar(self.positions())
+        return self.positions() if self.is_stored(_HISTORY) else stage_columnar(self.positions())
 
     def current_spots(self) -> DataFrame:
         """The points of the newest snapshot, each once, with the number of ``taxis`` at it. Staged."""
@@ -125,6 +139,10 @@ class Datasets:
         """Run several of these methods side by side, as in ``data.together(data.sites, data.history)``."""
         return concurrently(self.spark, loaders)
 
+    def _stored_history(self, dates: Column) -> DataFrame:
+        history = self.warehouse.read(SILVER, _HISTORY, f"{MODELS[_HISTORY].schema}, {DATE} date")
+        return history.where(dates).drop(DATE)
+
     def _input(self, name: str) -> DataFrame:
         if name == NEWEST_SNAPSHOT:
             return self.newest_snapshot()

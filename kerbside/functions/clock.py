@@ -49,3 +49,8 @@ def micros_between(start: str, end: str) -> Column:
 def epoch_micros(time: str) -> Column:
     """A time as a number, for range frames."""
     return micros_between("TIMESTAMP_NTZ '1970-01-01'", time)
+
+
+def epoch_hours(time: str) -> Column:
+    """The number of a time's clock hour."""
+    return F.expr(f"24L * unix_date(date({time})) + hour({time})")

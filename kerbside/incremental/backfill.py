@@ -23,3 +23,9 @@ def landing_batches(raw: DataFrame, *ages: timedelta) -> list[Column]:
     cuts = [wall_clock(newest and newest - age) for age in sorted(ages, reverse=True)]
     between = [(landed >= start) & (landed < end) for start, end in zip(cuts, cuts[1:], strict=False)]
     return [landed.isNull() | (landed < cuts[0]), *between, landed >= cuts[-1]]
+
+
+def backlog_first(raw: DataFrame) -> list[DataFrame]:
+    """The rows that landed before the last day, and then the rest. A part without rows is left out."""
+    parts = (raw.where(batch) for batch in landing_batches(raw, LAST_DAY))
+    return [part for part in parts if not part.isEmpty()]

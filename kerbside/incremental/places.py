@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.datasets import Datasets
 from kerbside.functions.clock import epoch_micros
 from kerbside.functions.ordering import nulls_last, unpack
-from kerbside.incremental.backfill import LAST_DAY, landing_batches
+from kerbside.incremental.backfill import backlog_first
 from kerbside.models.places import LOCATION_TYPES, SITE_ATTRIBUTES, SITE_ORDER, Reloads
-from kerbside.operators.balance import balanced_join, broadcast_if_small, union_all
-from kerbside.operators.periods import merge_periods, with_validity
+from kerbside.operators.balance import broadcast_if_small, spread, union_all
+from kerbside.operators.periods import join_periods, merge_periods, with_validity
 from kerbside.operators.staging import stage
 from kerbside.sources.feeds import PLACE_FEEDS
 from kerbside.sources.live_tables import VersionedTable
 from kerbside.sources.warehouse import LIVE, Warehouse
+from kerbside.streaming.job import StreamJob
 
 _SITE_SCHEMA = """
     location_id string, location_type string, location_name string, address string, location_description string,
@@ -117,9 +120,9 @@ class LocationHistory(_PlaceRecord):
 
 def _sites_per_reload(versions: DataFrame, arrived: Reloads, reloads: DataFrame) -> DataFrame:
     """The sites of each reload for its period: what the stored versions recall of it, and what has arrived."""
-    recalled = balanced_join(versions, reloads.where("known").select(*_RELOAD_KEY), ["location_type"]).where(
-        "valid_from <= reload_time AND (valid_to IS NULL OR reload_time < valid_to)"
-    )
+    known = reloads.where("known").select(*_RELOAD_KEY)
+    known = broadcast_if_small(known, known.count())
+    recalled = join_periods(known, "reload_time", versions, ["location_type"], how="inner")
     return (
         union_all([recalled, arrived.sites])
         .groupBy("location_id", *_RELOAD_KEY)
@@ -129,20 +132,41 @@ def _sites_per_reload(versions: DataFrame, arrived: Reloads, reloads: DataFrame)
     )
 
 
-def locations_upsert(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the lasting location table from all reloads, and return it."""
-    data = Datasets(spark, raw_dir, warehouse_dir)
-    return _backfill(data, LocationsTable(data.warehouse))
+class _PlaceLoad(StreamJob):
+    """Merges newly landed place files into a ``record``. A run without new files parses nothing."""
 
+    record: ClassVar[type[LocationsTable | LocationHistory]]
+    refresh_every = "24 hours"
 
-def location_history_scd2(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the version history of the places from all reloads, and return it."""
-    data = Datasets(spark, raw_dir, warehouse_dir)
-    return _backfill(data, LocationHistory(data.warehouse))
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"reloads": self.stream(*PLACE_FEEDS).writeStream.foreachBatch(self.apply)}
+
+    def apply(self, raw: DataFrame, batch: int) -> None:
+        for part in backlog_first(raw):
+            feeds = (spread(part.where(F.col("source") == feed)) for feed in PLACE_FEEDS)
+            self.record(self.warehouse).merge(Reloads(*feeds))
+
+    def result(self) -> DataFrame:
+        return self.record(self.warehouse).read()
+
+
+class LocationsLoad(_PlaceLoad):
+    """Keeps the :class:`LocationsTable` current."""
 
+    name, record = "locations", LocationsTable
 
-def _backfill(data: Datasets, record: LocationsTable | LocationHistory) -> DataFrame:
-    feeds = [data.whole_feed(feed) for feed in PLACE_FEEDS]
-    for batch in landing_batches(union_all(map(data.raw, PLACE_FEEDS)), LAST_DAY):
-        record.merge(Reloads(*(feed.where(batch) for feed in feeds)))
-    return record.read()
+
+class LocationHistoryLoad(_PlaceLoad):
+    """Keeps the :class:`LocationHistory` current."""
+
+    name, record = "location_history", LocationHistory
+
+
+def locations_upsert(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the reloads that have landed since the last run into the lasting location table, and return it."""
+    return LocationsLoad(spark, raw_dir, warehouse_dir).catch_up()
+
+
+def location_history_scd2(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the reloads that have landed since the last run to the version history of the places, and return it."""
+    return LocationHistoryLoad(spark, raw_dir, warehouse_dir).catch_up()

@@ -7,15 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.datasets import Datasets
 from kerbside.functions.clock import hour_start
 from kerbside.functions.text import fingerprint
-from kerbside.incremental.backfill import LAST_DAY, landing_batches
+from kerbside.incremental.backfill import backlog_first
 from kerbside.models import taxis
 from kerbside.models.catalog import MODELS
 from kerbside.models.taxis import TIME
 from kerbside.operators.staging import stage
-from kerbside.sources.feeds import TAXIS
 from kerbside.sources.live_tables import BatchLog, VersionedTable
 from kerbside.sources.warehouse import LIVE, Warehouse
 from kerbside.streaming.job import TaxiBatchJob, summed_by
@@ -33,7 +31,7 @@ class IncrementalTaxiLoad(TaxiBatchJob):
 
     @cached_property
     def history(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/history", MODELS["taxi_availability"].schema, day_of=TIME)
+        return BatchLog(self.spark, f"{self.path}/history", MODELS["taxi_availability"].schema, TIME)
 
     @cached_property
     def snapshots(self) -> VersionedTable:
@@ -102,15 +100,25 @@ class TaxiCountsTable:
         return fetched.join(newest, [*self._KEY, "fetch"]).drop("fetch")
 
 
+class TaxiCountsUpsert(TaxiBatchJob):
+    """Merges newly landed files into the :class:`TaxiCountsTable`."""
+
+    name = "taxi_counts_by_feed"
+    refresh_every = "1 hour"
+
+    def apply(self, raw: DataFrame, batch: int) -> None:
+        for part in backlog_first(raw):
+            TaxiCountsTable(self.warehouse).merge(part)
+
+    def result(self) -> DataFrame:
+        return TaxiCountsTable(self.warehouse).read()
+
+
 def incremental_taxi_load(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add what has landed since the last run to the taxi history, and return the repaired hourly summary."""
     return IncrementalTaxiLoad(spark, raw_dir, warehouse_dir).catch_up()
 
 
 def taxi_counts_upsert(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the table of one count per feed and time from the whole feed, and return it."""
-    data = Datasets(spark, raw_dir, warehouse_dir)
-    table, raw = TaxiCountsTable(data.warehouse), data.whole_feed(TAXIS)
-    for batch in landing_batches(data.raw(TAXIS), LAST_DAY):
-        table.merge(raw.where(batch))
-    return table.read()
+    """Merge what has landed since the last run into the table of one count per feed and time, and return it."""
+    return TaxiCountsUpsert(spark, raw_dir, warehouse_dir).catch_up()

@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbside.explore import locations, payloads, report
+from kerbside.incremental import compaction
 from kerbside.incremental import places as incremental_places
 from kerbside.incremental import taxis as incremental_taxis
-from kerbside.plans import gated, ingest, layers, tables
+from kerbside.plans import documentation, environments, gated, ingest, layers, tables
 from kerbside.quality import monitoring, suite, violations
 from kerbside.reports import (
     changes,
@@ -28,16 +29,16 @@ from kerbside.reports import (
     surroundings,
 )
 from kerbside.streaming import health as streaming_health
-from kerbside.streaming import places as streaming_places
 from kerbside.streaming import supply as streaming_supply
+from kerbside.streaming import tables as streaming_tables
 from kerbside.streaming import taxis as streaming_taxis
 from kerbside.streaming.job import StreamJob
 
 _MODULES = (
-    *(tables, ingest, layers, gated),
+    *(tables, ingest, layers, gated, environments, documentation),
     *(suite, violations, monitoring),
-    *(incremental_taxis, incremental_places),
-    *(streaming_taxis, streaming_places, streaming_supply, streaming_health),
+    *(incremental_taxis, incremental_places, compaction),
+    *(streaming_tables, streaming_taxis, streaming_supply, streaming_health),
     *(current, history, service, surroundings, changes, districts, supply, maps),
     *(clusters, planning, forecasts, movement, estimates),
     *(payloads, locations, report),
@@ -59,5 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # The jobs that can also run continuously.
 STREAMS: dict[str, type[StreamJob]] = {
-    member.name: member for member in _DEFINITIONS if inspect.isclass(member) and issubclass(member, StreamJob)
+    member.name: member
+    for member in _DEFINITIONS
+    if inspect.isclass(member) and issubclass(member, StreamJob) and hasattr(member, "name")
 }

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from kerbside.models import places, proximity, taxis, weather
+from kerbside.models import descriptions, places, proximity, taxis, weather
 from kerbside.sources import feeds
 from kerbside.sources.warehouse import GOLD, SILVER
 
@@ -29,12 +29,27 @@ class Model:
     def name(self) -> str:
         return self.transform.__name__
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """Each column's type, in order."""
+        return dict(column.split() for column in self.schema.split(","))
+
+    @property
+    def described_schema(self) -> str:
+        """The schema with each column's description as its comment."""
+        comments = descriptions.COLUMNS[self.name]
+        return ", ".join(f"{name} {kind} COMMENT {_quoted(comments[name])}" for name, kind in self.columns.items())
+
     @property
     def upstream(self) -> set[str]:
         """The tables and feeds that it depends on."""
         return {"taxi_availability" if name == NEWEST_SNAPSHOT else name for name in self.inputs}
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
+
+
 _LOCATION_SCHEMA = """
     location_id string, location_name string, location_type string, address string, street_name string,
     postcode string, photo_url string, lon double, lat double, location_description string"""
@@ -136,6 +151,12 @@ SILVER_TABLES = (
 GOLD_TABLES = ("taxi_counts", "taxi_counts_by_location", "tourist_attractions_proximity")
 
 
+def all_upstream(name: str) -> set[str]:
+    """The tables and feeds that a table depends on, directly or not."""
+    direct = MODELS[name].upstream if name in MODELS else set()
+    return direct.union(*map(all_upstream, direct))
+
+
 def one_or_all(tables: Sequence[str], model: str | None) -> Sequence[str]:
     """The tables that a job should work on: just the named one, if any is named."""
     if model is not None and model not in tables:

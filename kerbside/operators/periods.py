@@ -14,8 +14,8 @@ def with_validity(versions: DataFrame, time: str, keys: Sequence[str]) -> DataFr
     return versions.withColumns({"valid_from": F.expr(time), "valid_to": successor})
 
 
-def join_periods(events: DataFrame, time: str, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join each event to the periods of its key with ``valid_from <= time < valid_to``.
+def join_periods(events: DataFrame, time: str, periods: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each event to the periods of its key with ``valid_from <= time < valid_to``.
 
     A null ``valid_to`` is open-ended. Periods are listed under each day with events that they span, so this is an
     equi-join on key and day, and an event never meets the rest of its key's history. Events are read twice.
@@ -30,7 +30,7 @@ def join_periods(events: DataFrame, time: str, periods: DataFrame, keys: Sequenc
         f"date({time}) = period_day",
         f"valid_from <= {time} AND (valid_to IS NULL OR {time} < valid_to)",
     ]
-    joined = events.join(by_day, F.expr(" AND ".join(matches)), "left")
+    joined = events.join(by_day, F.expr(" AND ".join(matches)), how)
     return joined.drop("period_day", *(f"period_{key}" for key in keys))
 
 

@@ -3,58 +3,98 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
-from kerbside.models.catalog import GOLD_TABLES, MODELS, SILVER_TABLES
+from kerbside.models.catalog import GOLD_TABLES, MODELS, SILVER_TABLES, all_upstream
 from kerbside.operators.balance import union_all
 from kerbside.operators.staging import small_table, stage_columnar
 from kerbside.plans.layers import upstream_first
-from kerbside.quality.checks import ERROR, STATUSES, WARN, breaks_any, broken_checks, run_checks
-from kerbside.quality.suite import CHECKS
+from kerbside.quality.checks import ERROR, STATUSES, WARN, Check, breaks_any, broken_checks, run_checks
+from kerbside.quality.suite import CHECKS, KEY_CHECKS, Declared, combined
 from kerbside.sources.warehouse import QUARANTINE
 
 
 class Outcome(NamedTuple):
-    """How one model fared."""
+    """How one check fared."""
 
     model: str
-    status: str
-    row_count: int | None = None
-    checks_passed: int = 0
-    checks_warned: int = 0
-    checks_failed: int = 0
-    checks_skipped: int = 0
+    column_name: str
+    check_name: str
+    severity: str
+    failures: int | None = None
+    status: str = "SKIP"
 
 
-_OUTCOME_SCHEMA = """
-    model string, status string, row_count bigint,
-    checks_passed bigint, checks_warned bigint, checks_failed bigint, checks_skipped bigint"""
-
-
-def build_and_test(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_and_test(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, more_checks: Declared | None = None
+) -> DataFrame:
     """Build and test all nine tables, skipping whatever lies downstream of a failed test.
 
     A skipped table keeps its earlier contents. Warnings hold nothing back. The outcomes are returned either
     way; the command line turns an ``ERROR`` among them into a failing exit status.
     """
-    data = Datasets(spark, raw_dir, warehouse_dir)
+    row_counts, outcomes = _build_gated(Datasets(spark, raw_dir, warehouse_dir), combined(CHECKS, more_checks))
+    summary = []
+    for model, rows in row_counts.items():
+        statuses = Counter(outcome.status for outcome in outcomes if outcome.model == model)
+        worst = max(statuses.keys() & STATUSES, key=STATUSES.index, default="SKIP")
+        summary.append((model, worst, rows, *(statuses[status] for status in (*STATUSES, "SKIP"))))
+    counts = ", ".join(f"checks_{outcome} bigint" for outcome in ("passed", "warned", "failed", "skipped"))
+    return small_table(spark, summary, f"model string, status string, row_count bigint, {counts}")
+
+
+def build_with_declared_checks(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, checks: Declared = KEY_CHECKS
+) -> DataFrame:
+    """Build the nine tables as :func:`build_and_test` does, but under the caller's own tests; return each outcome."""
+    _, outcomes = _build_gated(Datasets(spark, raw_dir, warehouse_dir), combined(checks))
+    schema = "model string, column_name string, check_name string, severity string, failures bigint, status string"
+    return small_table(spark, outcomes, schema)
+
+
+def _build_gated(data: Datasets, checks: Declared) -> tuple[dict[str, int | None], list[Outcome]]:
+    """Each table's number of rows, or None if it was skipped, and the outcome of every check.
+
+    A check runs as soon as its tables are there, and a table is built once the tables that it reads are fully tested.
+    A parent is the exception: it never waits for a relationship that is waiting for it.
+    """
+    row_counts: dict[str, int | None] = {}
     outcomes: list[Outcome] = []
-
-    def build(name: str) -> Outcome:
-        if any(done.model in MODELS[name].upstream and done.status in ("ERROR", "SKIP") for done in outcomes):
-            return Outcome(name, "SKIP", checks_skipped=len(CHECKS[name]))
-        checks = run_checks(data.build(name), CHECKS[name]).collect()
-        statuses = Counter(check.status for check in checks)
-        worst = max(statuses, key=STATUSES.index)
-        return Outcome(name, worst, checks[0].row_count, *(statuses[status] for status in STATUSES))
-
-    for outcome in upstream_first(spark, SILVER_TABLES + GOLD_TABLES, build):
-        outcomes.append(outcome)
-    return small_table(spark, outcomes, _OUTCOME_SCHEMA)
+    untested = {model: list(own) for model, own in checks.items()}
+
+    def build(model: str) -> int | None:
+        failed = {outcome.model for outcome in outcomes if outcome.status == "ERROR"}
+        skipped = {name for name, rows in row_counts.items() if rows is None}
+        return None if MODELS[model].upstream & (failed | skipped) else data.build(model).count()
+
+    def test(model: str) -> list[Outcome]:
+        due = [check for check in untested[model] if check.other_tables <= row_counts.keys()]
+        untested[model] = [check for check in untested[model] if check not in due]
+        runnable = [check for check in due if None not in map(row_counts.get, {model, *check.other_tables})]
+        results = run_checks(data.stored(model), runnable, data.stored).drop("row_count").collect() if runnable else []
+        results += [(check.column, check.name, check.severity) for check in due if check not in runnable]
+        return [Outcome(model, *result) for result in results]
+
+    def awaited_by(check: Check) -> set[str]:
+        return check.other_tables.union(*map(all_upstream, check.other_tables))
+
+    def is_cleared(model: str) -> bool:
+        return all(model in awaited_by(check) for table in MODELS[model].upstream for check in untested.get(table, []))
+
+    while waiting := [model for model in checks if model not in row_counts]:
+        possible = [model for model in waiting if MODELS[model].upstream.isdisjoint(waiting)]
+        # Nothing is cleared only if relationships wait for each other's parents in a circle.
+        awaited = {table for model in row_counts for check in untested[model] for table in awaited_by(check)}
+        ready = list(filter(is_cleared, possible)) or [model for model in possible if model in awaited]
+        row_counts.update(zip(ready, data.together(*(partial(build, model) for model in ready)), strict=True))
+        for results in data.together(*(partial(test, model) for model in row_counts)):
+            outcomes += results
+    return row_counts, outcomes
 
 
 def build_with_quarantine(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

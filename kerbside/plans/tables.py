@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.datasets import Datasets
 from kerbside.models import places, proximity, taxis
+from kerbside.models.catalog import MODELS, SILVER_TABLES, all_upstream
+from kerbside.plans.layers import upstream_first
 from kerbside.sources import feeds
+from kerbside.streaming.tables import refresh
 
 
 def taxi_availability(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,19 +47,40 @@ def weather_forecasts(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
     return Datasets(spark, raw_dir, warehouse_dir).build("weather_forecasts")
 
 
-def taxi_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def taxi_counts(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, refresh_silver: bool = True
+) -> DataFrame:
     """Store the series of reported taxi counts."""
-    return Datasets(spark, raw_dir, warehouse_dir).build("taxi_counts")
+    return _build_report(Datasets(spark, raw_dir, warehouse_dir), "taxi_counts", refresh_silver)
 
 
-def taxi_counts_by_location(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def taxi_counts_by_location(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, refresh_silver: bool = True
+) -> DataFrame:
     """Store the main report: the free taxis around every place right now."""
-    return proximity.in_report_order(Datasets(spark, raw_dir, warehouse_dir).build("taxi_counts_by_location"))
+    report = _build_report(Datasets(spark, raw_dir, warehouse_dir), "taxi_counts_by_location", refresh_silver)
+    return proximity.in_report_order(report)
 
 
-def tourist_attractions_proximity(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tourist_attractions_proximity(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, refresh_silver: bool = True
+) -> DataFrame:
     """Store each attraction's nearest metro exit and food court."""
-    return Datasets(spark, raw_dir, warehouse_dir).build("tourist_attractions_proximity")
+    return _build_report(Datasets(spark, raw_dir, warehouse_dir), "tourist_attractions_proximity", refresh_silver)
+
+
+def _build_report(data: Datasets, name: str, refresh_silver: bool) -> DataFrame:
+    """Build a gold table. The stored silver tables behind it are first brought up to date, each in its own way."""
+
+    def update(table: str) -> None:
+        if data.warehouse.is_streamed(MODELS[table].layer, table):
+            refresh(data, table)
+        elif data.is_stored(table):
+            data.build(table)
+
+    if refresh_silver:
+        list(upstream_first(data.spark, [table for table in SILVER_TABLES if table in all_upstream(name)], update))
+    return data.build(name)
 
 
 def hawker_taxi_ranking(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

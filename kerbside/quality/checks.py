@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import reduce
 from operator import or_
@@ -21,7 +21,7 @@ STATUSES = ("PASS", "WARN", "ERROR")
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule for one column that each row can be held against on its own."""
+    """A rule for one column of a table."""
 
     name: ClassVar[str]
 
@@ -33,6 +33,16 @@ class Check(ABC):
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"severity must be {WARN!r} or {ERROR!r}, got {self.severity!r}")
 
+    @property
+    def other_tables(self) -> set[str]:
+        """The further tables that the rule reads."""
+        return set()
+
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """A rule that each row can be held against on its own."""
+
     @abstractmethod
     def broken(self) -> Column:
         """True for a row that breaks the rule."""
@@ -47,7 +57,7 @@ class Check(ABC):
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """The column has a value. Empty text is a value."""
 
     name: ClassVar[str] = "not_null"
@@ -67,7 +77,7 @@ class HasPoint(NotNull):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     """The column is null or one of ``values``. Each different wrong value is one failure."""
 
     name: ClassVar[str] = "accepted_values"
@@ -82,7 +92,7 @@ class AcceptedValues(Check):
 
 
 @dataclass(frozen=True)
-class GeoBounds(Check):
+class GeoBounds(RowCheck):
     """The row's point, if it has one, lies in the box. ``column`` is what reports call that point."""
 
     name: ClassVar[str] = "geo_bounds"
@@ -100,6 +110,43 @@ class GeoBounds(Check):
         return self.violations(table).select(*self.point, message).toDF("longitude", "latitude", "error_message")
 
 
+@dataclass(frozen=True)
+class TableCheck(Check):
+    """A rule about how rows relate to other rows."""
+
+    @abstractmethod
+    def failures_in(self, table: DataFrame, table_named: Callable[[str], DataFrame]) -> DataFrame:
+        """One row with the number of failures."""
+
+
+@dataclass(frozen=True)
+class Unique(TableCheck):
+    """No value is in several rows. Each repeated value is one failure, and nulls pass."""
+
+    name: ClassVar[str] = "unique"
+
+    def failures_in(self, table: DataFrame, table_named: Callable[[str], DataFrame]) -> DataFrame:
+        return repeated_values(table, self.column).selectExpr("count(*)")
+
+
+@dataclass(frozen=True)
+class Relationships(TableCheck):
+    """Every value is found in a column of the table named ``parent``. Each other row is a failure, and nulls pass."""
+
+    name: ClassVar[str] = "relationships"
+
+    parent: str
+    parent_column: str
+
+    @property
+    def other_tables(self) -> set[str]:
+        return {self.parent}
+
+    def failures_in(self, table: DataFrame, table_named: Callable[[str], DataFrame]) -> DataFrame:
+        orphans = orphan_keys(table, self.column, table_named(self.parent), self.parent_column)
+        return orphans.selectExpr("coalesce(sum(child_rows), 0)")
+
+
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The uniqueness test: each non-null ``repeated_value`` with its ``row_count``."""
     counted = table.groupBy(F.col(column).alias("repeated_value")).agg(F.expr("count(*) AS row_count"))
@@ -113,20 +160,25 @@ def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key:
     return keys.where("orphan_key IS NOT NULL").join(parents, "orphan_key", "left_anti")
 
 
-def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and ``status``, from a single scan of the table.
+def run_checks(
+    table: DataFrame, checks: Sequence[Check], table_named: Callable[[str], DataFrame] | None = None
+) -> DataFrame:
+    """One row per check with its ``failures`` and ``status``. All row checks share a single scan of the table.
 
-    ``row_count`` is the size of the table.
+    ``row_count`` is the size of the table. Parent tables come from ``table_named``, by default Spark's catalog.
     """
-    outcomes = [
-        F.struct(
-            F.lit([check.column, check.name, check.severity]).alias("rule"),
-            check.failures().alias("failures"),
-        )
-        for check in checks
-    ]
+    scanned, outcomes = [], []
+    for number, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            scanned.append(check.failures().alias(f"failures_{number}"))
+            failures = F.col(f"failures_{number}")
+        else:
+            failures = check.failures_in(table, table_named or table.sparkSession.table).scalar()
+        rule = F.lit([check.column, check.name, check.severity])
+        outcomes.append(F.struct(rule.alias("rule"), failures.alias("failures")))
     return (
-        table.agg(F.array(*outcomes).alias("outcomes"), F.expr("count(*) AS row_count"))
+        table.agg(F.expr("count(*) AS row_count"), *scanned)
+        .select(F.array(*outcomes).alias("outcomes"), "row_count")
         .selectExpr("inline(outcomes)", "row_count")
         .selectExpr(
             "rule[0] AS column_name",
@@ -139,12 +191,12 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def breaks_any(checks: Sequence[Check]) -> Column:
+def breaks_any(checks: Sequence[RowCheck]) -> Column:
     """Whether a row breaks at least one of the checks; never null."""
     return F.coalesce(reduce(or_, (check.broken() for check in checks), F.lit(False)), F.lit(False))
 
 
-def broken_checks(checks: Sequence[Check]) -> Column:
+def broken_checks(checks: Sequence[RowCheck]) -> Column:
     """The checks that a row breaks, as an array of texts such as ``not_null(name)``."""
     labels = (F.when(check.broken(), f"{check.name}({check.column})") for check in checks)
     return F.array_compact(F.array(*labels).cast("array<string>"))

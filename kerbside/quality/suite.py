@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,25 @@ from kerbside.models.proximity import HAWKER_BANDS, MRT_BANDS, TAXI_BANDS, TAXI_
 from kerbside.operators.balance import union_all
 from kerbside.operators.staging import stage
 from kerbside.plans.layers import build_missing
-from kerbside.quality.checks import WARN, AcceptedValues, Check, GeoBounds, HasPoint, NotNull, run_checks, tally
+from kerbside.quality.checks import (
+    WARN,
+    AcceptedValues,
+    Check,
+    GeoBounds,
+    HasPoint,
+    NotNull,
+    Relationships,
+    RowCheck,
+    Unique,
+    run_checks,
+    tally,
+)
 
 log = logging.getLogger(__name__)
 
+# Checks by the name of their table.
+Declared = Mapping[str, Sequence[Check]]
+
 _LOCATION_IS_COMPLETE = (
     NotNull("location_id"),
     NotNull("location_name"),
@@ -25,7 +40,7 @@ _LOCATION_IS_COMPLETE = (
     HasPoint("location_coords"),
 )
 
-CHECKS: dict[str, tuple[Check, ...]] = {
+CHECKS: dict[str, tuple[RowCheck, ...]] = {
     "taxi_availability": (
         NotNull("timestamp_sgt"),
         HasPoint("taxi_coords"),
@@ -71,13 +86,35 @@ CHECKS: dict[str, tuple[Check, ...]] = {
     ),
 }
 
+# Further tests, of keys and of the links between tables, for callers who ask for them.
+KEY_CHECKS: Declared = {
+    "all_locations": (Unique("location_id", severity=WARN),),
+    "taxi_availability_metadata": (
+        Unique("timestamp_sgt"),
+        Relationships("timestamp_sgt", "taxi_availability", "timestamp_sgt", severity=WARN),
+    ),
+    "taxi_counts": (Relationships("timestamp_sgt", "taxi_availability", "timestamp_sgt"),),
+    "taxi_counts_by_location": (Unique("location_id"), Relationships("location_id", "all_locations", "location_id")),
+    "tourist_attractions_proximity": (Relationships("nearest_mrt_location_id", "all_locations", "location_id"),),
+}
+
+
+def combined(*declared: Declared | None) -> dict[str, list[Check]]:
+    """All the checks of each of the nine tables. A check on any other table is refused."""
+    checks: dict[str, list[Check]] = {model: [] for model in SILVER_TABLES + GOLD_TABLES}
+    for model, own in (item for part in declared for item in (part or {}).items()):
+        for table in {model}.union(*(check.other_tables for check in own)):
+            one_or_all(list(checks), table)
+        checks[model] += own
+    return checks
 
-def check_stored(data: Datasets, models: Sequence[str]) -> DataFrame:
-    """Run every test of the stored models, whatever fails, and log the tally. Nothing is built."""
+
+def check_stored(data: Datasets, checks: Declared) -> DataFrame:
+    """Run the tests on the stored models, whatever fails, and log the tally. Nothing is built."""
     report = stage(
         union_all(
-            run_checks(data.stored(model), CHECKS[model]).selectExpr(f"'{model}' AS model", "* EXCEPT (row_count)")
-            for model in models
+            run_checks(data.stored(model), own, data.stored).selectExpr(f"'{model}' AS model", "* EXCEPT (row_count)")
+            for model, own in checks.items()
         )
     )
     counts = tally(report)
@@ -101,12 +138,18 @@ def gold_quality_report(
 
 
 def quality_report(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, model: str | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    model: str | None = None,
+    more_checks: Declared | None = None,
 ) -> DataFrame:
     """Test all nine stored tables, or one of them. A table that was never stored is built first."""
-    return _report(Datasets(spark, raw_dir, warehouse_dir), one_or_all(SILVER_TABLES + GOLD_TABLES, model))
+    return _report(Datasets(spark, raw_dir, warehouse_dir), one_or_all(SILVER_TABLES + GOLD_TABLES, model), more_checks)
 
 
-def _report(data: Datasets, models: Sequence[str]) -> DataFrame:
-    build_missing(data, models)
-    return check_stored(data, models)
+def _report(data: Datasets, models: Sequence[str], more_checks: Declared | None = None) -> DataFrame:
+    checks = {model: own for model, own in combined(CHECKS, more_checks).items() if model in models}
+    parents = {table for own in checks.values() for check in own for table in check.other_tables}
+    build_missing(data, [*models, *parents.difference(models)])
+    return check_stored(data, checks)

@@ -60,7 +60,7 @@ def store_history_by_area(warehouse: Warehouse, taxis: DataFrame) -> None:
 
 def look_up_area(warehouse: Warehouse, box: BoundingBox, day: date | None = None) -> DataFrame:
     """The rows of :func:`store_history_by_area` in a box on one day, by default the last."""
-    days = [day] if day else warehouse.partition_values(SILVER, _CLUSTERED_HISTORY, DATE)[-1:]
+    days = [day] if day else warehouse.dates(SILVER, _CLUSTERED_HISTORY)[-1:]
     history = warehouse.read(SILVER, _CLUSTERED_HISTORY, f"{MODELS['taxi_availability'].schema}, {DATE} date")
     return history.where(F.col(DATE).isin(days) & box.contains()).drop(DATE)
 

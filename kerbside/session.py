@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams stage intermediate results in every batch; let Spark reclaim them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A repeated key is legal JSON. The last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A job or a stream's batch compiles more than the default 100 classes, and would recompile them every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans ten times slower to build.

@@ -1,6 +1,7 @@
 """Opening the JSON documents in a feed's ``data`` column.
 
-Nothing here fails on bad input: text that is not one whole JSON value reads as null. Keys are case-sensitive.
+Nothing here fails on bad input: text that is not one whole JSON value reads as null. Keys are case-sensitive,
+and of a repeated key the last value counts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ _ENCLOSED = f"""try_parse_json(concat('[', data, ',"{_END}"]'))"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
+def _allow_repeated_keys(raw: DataFrame) -> None:
+    """A repeated key is legal JSON, but Spark's variant parser takes it only by a setting of the session."""
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 
@@ -32,6 +38,7 @@ def with_json(raw: DataFrame, **paths: tuple[str, str]) -> DataFrame:
 
     A value is null if the path is missing or holds something that cannot be read as that type.
     """
+    _allow_repeated_keys(raw)
     whole = f"try_variant_get(enclosed, '$[1]', 'string') <=> '{_END}'"
     values = [
         f"if({whole}, try_variant_get(enclosed, '$[0].{path}', '{kind}'), NULL) AS {name}"
@@ -69,6 +76,7 @@ def with_first_feature(raw: DataFrame, schema: str) -> DataFrame:
     Documents that fit the schema are read in one typed pass, twice as fast as through a variant. Only the
     others take the lenient way, where quoted numbers count and a bad value spoils nothing but itself.
     """
+    _allow_repeated_keys(raw)
     enclosed = F.expr("""concat('{"documents":[', data, ',null]}')""")
     typed = F.from_json(enclosed, f"documents array<struct<features: array<{schema}>>>, misfit string", _STRICT_JSON)
     fits = "typed.misfit IS NULL AND array_size(typed.documents) <=> 2"

@@ -38,6 +38,14 @@ DISTRICTS = (
     .add("boundary", StringType())
 )
 
+# Options of Spark's file source.
+SourceOptions = Mapping[str, str] | None
+
+# By default Spark skips files dated a week before the newest one, such as a backfill copied in with its times kept.
+_ANY_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in batches, so that a failure does not lose all of it.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
+
 
 class SchemaMismatchError(ValueError):
     """The files of a feed lack a declared column or hold it with another type."""
@@ -48,10 +56,13 @@ def read_feed(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(f"{raw_dir}/{feed}.parquet")
 
 
-def stream_feed(spark: SparkSession, raw_dir: str, feed: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """The rows of a feed as they land. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""
+def stream_feed(spark: SparkSession, raw_dir: str, feed: str, options: SourceOptions = None) -> DataFrame:
+    """The rows of a feed as they land, however their files are dated. ``options`` go to the file source."""
+    options = dict(options or {})
+    # Spark accepts only one of its two limits.
+    defaults = _ANY_AGE if "maxFilesPerTrigger" in options else _ANY_AGE | _BATCH_LIMIT
     # The file source insists on a folder unless the path is a glob; this one matches just the table.
-    return spark.readStream.schema(ENVELOPE).options(**(options or {})).parquet(f"{raw_dir}/{feed}[.]parquet")
+    return spark.readStream.schema(ENVELOPE).options(**defaults | options).parquet(f"{raw_dir}/{feed}[.]parquet")
 
 
 def read_districts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ _SETTING_UP = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder that goes when Spark ends.
     """
     context = spark.sparkContext
     with _SETTING_UP:
@@ -25,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="kerbside-")
+            Folder(spark, folder).remove_on_exit()
         if in_use is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

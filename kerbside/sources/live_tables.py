@@ -1,7 +1,7 @@
 """Parquet tables for jobs that keep changing them: streams, merges and incremental loads.
 
 Spark's own overwrite is not atomic, and cannot replace a table that the job is reading. These two helpers
-close that gap with plain folders. Each table has one writer.
+close that gap with plain folders. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,138 +11,173 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import epoch_hours
 from kerbside.sources.files import Folder
-from kerbside.sources.warehouse import NULL_PARTITION
 
-Days = Collection[date | None]
+# The column by whose value a table's rows are kept in folders: a date, or the number of an hour.
+PERIOD = "period"
+Periods = Collection[date | int | None]
+
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A reader has this many commits to finish with the version that it started on.
 _VERSIONS_KEPT = 10
 
 
-def _partition(day: date | None) -> str:
-    return f"day={day or NULL_PARTITION}"
+def _partition(period: date | int | None) -> str:
+    return f"{PERIOD}={NULL_PARTITION if period is None else period}"
 
 
-def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+def _read(spark: SparkSession, schema: str, root: str, folders: list[str]) -> DataFrame:
+    reader = spark.read.schema(schema).option("basePath", root) if folders else spark.read.schema(schema)
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders))
 
 
 @dataclass
-class _Version:
-    """Which data folder holds each day, and the last batch that went into them."""
+class Version:
+    """Which slots hold each period, the last batch that went into them, and the writer's note of their source."""
 
     number: int = 0
+    commit: str = "none"
     batch: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    source: str = ""
+    slots: dict[str, list[int]] = field(default_factory=dict)
 
-    @property
-    def file_name(self) -> str:
-        return f"version-{self.number:012d}.json"
+    def folders(self, periods: Periods | None = None) -> set[str]:
+        wanted = self.slots.keys() if periods is None else self.slots.keys() & map(_partition, periods)
+        return {f"slot={slot}/{partition}" for partition in wanted for slot in self.slots[partition]}
 
 
 class VersionedTable:
     """A table whose changes become visible all at once or not at all.
 
-    A change writes the days that it affects to a new folder, then publishes a small file that says which
-    folder holds each day. Other days are not rewritten, and a change that is interrupted leaves no trace.
-    ``day_of`` names the time column that decides a row's day; without it, the table is replaced whole.
+    A change writes the periods that it affects to a free slot, then publishes a small file there that says which
+    slots hold each period. Other periods are not rewritten, and a change that is interrupted leaves no trace. A slot
+    is free again, and is overwritten, once none of the last ten versions uses it; so the space taken stays bounded
+    however often the writer is restarted.
+
+    A row's period is the day of its ``time`` column, or the hour if ``hourly``. Without ``time`` there is one period.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_of: str | None = None) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
-        self._day = f"date({day_of or 'NULL'}) AS day"
-        self._own_versions: list[_Version] = []
-        self._own_folders: set[str] = set()
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str | None = None, hourly: bool = False
+    ) -> None:
+        self.schema, self.time = schema, time
+        self._spark, self._folder, self._hourly = spark, Folder(spark, path), hourly
 
     @property
-    def last_batch(self) -> int:
-        """The last batch that was committed; -1 before the first."""
-        return self._current().batch
-
-    def days(self) -> list[date]:
-        """The days that hold rows."""
-        return [date.fromisoformat(name[-10:]) for name in self._current().folders if name != _partition(None)]
-
-    def days_in(self, rows: DataFrame) -> list[date | None]:
-        """The days that some rows belong to."""
-        return [day for (day,) in rows.selectExpr(self._day).distinct().collect()]
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, of some days or of all."""
-        folders = self._current().folders
-        wanted = folders.keys() if days is None else folders.keys() & map(_partition, days)
-        return _read(self._spark, self._schema, [f"{self._folder.path}/{folders[day]}/{day}" for day in wanted])
-
-    def replace(self, rows: DataFrame, days: Days | None = None, batch: int | None = None) -> None:
-        """Let the rows take the place of some days, or of all. A batch that is already in is ignored."""
-        current = self._current()
+    def period(self) -> Column:
+        return (epoch_hours(self.time) if self._hourly else F.expr(f"date({self.time or 'NULL'})")).alias(PERIOD)
+
+    def version(self) -> Version:
+        """The current version. Its ``batch`` is -1 before the first."""
+        return next(iter(self._recent(1).values()), Version())
+
+    def periods(self) -> list:
+        """The periods that hold rows, in order and without the null one."""
+        values = (name.partition("=")[2] for name in self.version().slots if name != _partition(None))
+        return sorted(map(int if self._hourly else date.fromisoformat, values))
+
+    def periods_in(self, rows: DataFrame) -> list:
+        """The periods that some rows belong to."""
+        return [period for (period,) in rows.select(self.period).distinct().collect()]
+
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """The current rows, of some periods or of all."""
+        return self._read(self.version().folders(periods)).drop(PERIOD)
+
+    def read_with_period(self) -> DataFrame:
+        """All current rows and their ``period``, on which a filter skips whole folders."""
+        return self._read(self.version().folders())
+
+    def appended_since(self, earlier: Version) -> DataFrame:
+        return self._read(self.version().folders() - earlier.folders()).drop(PERIOD)
+
+    def files(self) -> DataFrame:
+        """The ``period`` and ``bytes`` of each current data file, from a listing alone."""
+        paths = [f"{self._folder.path}/{folder}" for folder in self.version().folders()]
+        listed = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        period = f"try_cast(regexp_extract(path, '/{PERIOD}=([^/]+)/[^/]+$') AS {self._period_type}) AS {PERIOD}"
+        return listed.selectExpr(period, "length AS bytes")
+
+    def replace(
+        self, rows: DataFrame, periods: Periods | None = None, batch: int | None = None, source: str = ""
+    ) -> None:
+        """Let the rows take the place of some periods, or of all. A batch that is already in is ignored."""
+        recent = self._recent(_VERSIONS_KEPT)
+        current = next(iter(recent.values()), Version())
         if batch is not None and batch <= current.batch:
             return
-        data = f"data-{uuid.uuid4().hex}"
-        rows.selectExpr("*", self._day).write.partitionBy("day").parquet(f"{self._folder.path}/{data}")
-        self._own_folders.add(data)
-
-        untouched = set() if days is None else current.folders.keys() - map(_partition, days)
-        folders = {day: current.folders[day] for day in untouched}
-        folders.update(dict.fromkeys(self._folder.names(f"{data}/day=*"), data))
-        version = _Version(current.number + 1, current.batch if batch is None else batch, folders)
-        self._folder.publish_text(version.file_name, json.dumps(asdict(version)))
-        self._own_versions.append(version)
-        self._discard_superseded()
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> Days:
-        """Combine staged rows with the stored rows of their days, and return those days."""
-        days = self.days_in(rows)
-        if days:
-            self.replace(combine(self.read(days).unionByName(rows)), days, batch)
-        return days
-
-    def _current(self) -> _Version:
-        published = self._folder.names("version-*.json")
-        return _Version(**json.loads(self._folder.read_text(published[-1]))) if published else _Version()
-
-    def _discard_superseded(self) -> None:
-        """Remove old versions and their data, but only those that this object wrote itself."""
-        while len(self._own_versions) > _VERSIONS_KEPT:
-            self._folder.remove(self._own_versions.pop(0).file_name)
-        in_use = {data for version in self._own_versions for data in version.folders.values()}
-        for data in self._own_folders - in_use:
-            self._folder.remove(data)
-        self._own_folders &= in_use
+        in_use = {slot for version in recent.values() for slots in version.slots.values() for slot in slots}
+        slot = next(slot for slot in count() if slot not in in_use and slot not in recent)
+        writer = rows.select("*", self.period).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PERIOD).parquet(f"{self._folder.path}/slot={slot}")
+
+        untouched = set() if periods is None else current.slots.keys() - map(_partition, periods)
+        slots = {partition: current.slots[partition] for partition in untouched}
+        for partition in self._folder.names(f"slot={slot}/{PERIOD}=*"):
+            slots.setdefault(partition, []).append(slot)
+        if self.version().number != current.number:
+            raise FileExistsError(f"another writer has changed {self._folder.path}")
+        last_batch = current.batch if batch is None else batch
+        version = Version(current.number + 1, uuid.uuid4().hex, last_batch, source, slots)
+        self._folder.publish_text(f"slot={slot}/_version-{version.number:012d}-{slot}", json.dumps(asdict(version)))
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self.replace(rows, periods=[], batch=batch)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> Periods:
+        """Combine staged rows with the stored rows of their periods, and return those periods."""
+        periods = self.periods_in(rows)
+        if periods:
+            self.replace(combine(self.read(periods).unionByName(rows)), periods, batch)
+        return periods
+
+    @property
+    def _period_type(self) -> str:
+        return "bigint" if self._hourly else "date"
+
+    def _read(self, folders: set[str]) -> DataFrame:
+        schema = f"{self.schema}, slot int, {PERIOD} {self._period_type}"
+        return _read(self._spark, schema, self._folder.path, sorted(folders)).drop("slot")
+
+    def _recent(self, versions: int) -> dict[int, Version]:
+        """The newest versions, newest first, by the slot that holds their file."""
+        newest = self._folder.names("slot=*/_version-*")[::-1][:versions]
+        slots = {int(name.rpartition("-")[2]): name for name in newest}
+        return {
+            slot: Version(**json.loads(self._folder.read_text(f"slot={slot}/{name}"))) for slot, name in slots.items()
+        }
 
 
 class BatchLog:
-    """An append-only table in ``day=<date>/batch=<number>`` folders. Writing a batch again replaces it."""
+    """An append-only table in a folder per day and batch. Writing a batch again replaces it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_of: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = schema
-        self._day_of = day_of
+        self._schema = f"{schema}, {PERIOD} date, batch bigint"
+        self._time = time
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        labelled = rows.withColumns({"day": F.expr(f"date({self._day_of})"), "batch": F.lit(batch)})
+        labelled = rows.withColumns({PERIOD: F.expr(f"date({self._time})"), "batch": F.lit(batch)})
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day", "batch").parquet(self._folder.path)
+        writer.partitionBy(PERIOD, "batch").parquet(self._folder.path)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch, without listing the files of any other."""
-        pattern = f"day=*/batch={batch}"
-        paths = [f"{self._folder.path}/{pattern}"] if self._folder.names(pattern) else []
-        return _read(self._spark, self._schema, paths)
+        pattern = f"{PERIOD}=*/batch={batch}"
+        folders = [pattern] if self._folder.names(pattern) else []
+        return _read(self._spark, self._schema, self._folder.path, folders).drop(PERIOD, "batch")
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, days: Periods | None = None) -> DataFrame:
         """The rows of some days or of all, each with its ``batch``."""
-        stored = set(self._folder.names("day=*"))
+        stored = set(self._folder.names(f"{PERIOD}=*"))
         wanted = stored if days is None else stored.intersection(map(_partition, days))
-        reader = self._spark.read.schema(f"{self._schema}, day date, batch bigint")
-        if wanted:
-            reader = reader.option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{day}" for day in wanted)).drop("day")
+        return _read(self._spark, self._schema, self._folder.path, sorted(wanted)).drop(PERIOD)

@@ -1,13 +1,21 @@
-"""The place where finished tables live: plain Parquet in ``<root>/<layer>/<table>``."""
+"""The place where finished tables live: ``<root>/<layer>/<table>``.
+
+A batch build stores plain Parquet there. A stream keeps its versions of the table, and its progress, in the hidden
+subfolder ``_streamed``, and takes over once it has caught up. The next batch build replaces both. So a name always
+means one table, whoever wrote it last.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbside.sources.files import Folder, new_scratch_folder
+from kerbside.sources.files import Folder, shared_folder
+from kerbside.sources.live_tables import NULL_PARTITION, PERIOD, VersionedTable
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -17,29 +25,44 @@ EXPORTS = "exports"
 LEARNED = "learned"
 LIVE = "live"
 
-# What Spark calls the folder of a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The column by which histories are kept in a folder per date.
+DATE = "snapshot_date"
 
 # Whatever the session's defaults: replace the whole table, and mark it once it is complete.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_STREAMED = "_streamed"
+_TAKEN_OVER = f"{_STREAMED}/table.json"
+
 
 class Warehouse:
     """Tables by layer and name. Without a root, they go to a new folder under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_scratch_folder(spark, "warehouse")
-        self._folder = Folder(spark, self.root)
+        self._root = root and root.rstrip("/")
+        self._scratch_name = f"warehouse-{uuid.uuid4().hex}"
+
+    @property
+    def root(self) -> str:
+        """Chosen only when first needed, so that a job that stores nothing needs no shared folder."""
+        self._root = self._root or f"{shared_folder(self.spark)}/{self._scratch_name}"
+        return self._root
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def has(self, layer: str, name: str) -> bool:
         """Whether the table was written to the end."""
-        return self._folder.has(f"{layer}/{name}/_SUCCESS")
+        return self._has_file(layer, name, "_SUCCESS") or self.is_streamed(layer, name)
+
+    def is_streamed(self, layer: str, name: str) -> bool:
+        return self._has_file(layer, name, _TAKEN_OVER)
 
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+        if self.is_streamed(layer, name):
+            table = self.streamed(layer, name)
+            return table.read_with_period().withColumnRenamed(PERIOD, DATE) if table.time else table.read()
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(layer, name))
 
@@ -49,15 +72,36 @@ class Warehouse:
         writer.parquet(self.path(layer, name), partitionBy=list(partition_by) or None)
         return self.read(layer, name, rows.schema).select(*rows.columns)
 
-    def partition_values(self, layer: str, name: str, column: str) -> list[str]:
-        """The sorted non-null values of a table's first partition column, without opening a file."""
-        values = (folder.partition("=")[2] for folder in self._folder.names(f"{layer}/{name}/{column}=*"))
+    def stream_folder(self, layer: str, name: str) -> str:
+        """Where a stream keeps its versions of a table, and its progress."""
+        return f"{self.path(layer, name)}/{_STREAMED}"
+
+    def take_over(self, layer: str, name: str, table: VersionedTable) -> None:
+        """From now on, the name means the table in its :meth:`stream_folder`."""
+        if not self.is_streamed(layer, name):
+            definition = json.dumps({"schema": table.schema, "time": table.time})
+            Folder(self.spark, self.path(layer, name)).publish_text(_TAKEN_OVER, definition)
+
+    def streamed(self, layer: str, name: str) -> VersionedTable:
+        """A table that a stream has taken over."""
+        definition = json.loads(Folder(self.spark, self.path(layer, name)).read_text(_TAKEN_OVER))
+        return VersionedTable(self.spark, self.stream_folder(layer, name), **definition)
+
+    def dates(self, layer: str, name: str) -> list[str]:
+        """The sorted dates that a history has a folder for, without opening a data file."""
+        if self.is_streamed(layer, name):
+            return list(map(str, self.streamed(layer, name).periods()))
+        values = (folder.partition("=")[2] for folder in Folder(self.spark, self.path(layer, name)).names(f"{DATE}=*"))
         return [value for value in values if value != NULL_PARTITION]
 
     def register_views(self) -> list[str]:
-        """Make every silver and gold table a temporary view for Spark SQL, and return their names."""
-        tables = [(layer, name) for layer in (SILVER, GOLD) for name in self._folder.names(f"{layer}/*")]
+        """Make every silver and gold table, as it stands now, a temporary view for Spark SQL; return their names."""
+        folder = Folder(self.spark, self.root)
+        tables = [(layer, name) for layer in (SILVER, GOLD) for name in folder.names(f"{layer}/*")]
         complete = [table for table in tables if self.has(*table)]
         for layer, name in complete:
             self.read(layer, name).createOrReplaceTempView(name)
         return [name for _, name in complete]
+
+    def _has_file(self, layer: str, name: str, file: str) -> bool:
+        return bool(self._root) and Folder(self.spark, self.path(layer, name)).has(file)

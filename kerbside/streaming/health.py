@@ -70,7 +70,7 @@ class FeedSessionsStream(TaxiBatchJob):
         earliest = arrived.agg(F.min("session_start")).first()[0]
         if earliest is None:
             return
-        in_reach = [day for day in self.sessions.days() if day >= add_days(earliest.date(), -1)]
+        in_reach = [day for day in self.sessions.periods() if day >= add_days(earliest.date(), -1)]
         self.sessions.replace(merge_sessions(self.sessions.read(in_reach).unionByName(arrived)), in_reach, batch)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.operators.balance import spread, union_all
-from kerbside.sources.feeds import TAXIS, stream_feed
-from kerbside.sources.files import Folder
+from kerbside.sources.feeds import TAXIS, SourceOptions, stream_feed
 from kerbside.sources.live_tables import VersionedTable
 from kerbside.sources.warehouse import LIVE, Warehouse
 
 
 class StreamJob(ABC):
-    """A job with its tables and its progress in ``<warehouse>/live/<name>``.
+    """A job with its own tables and its progress in ``<warehouse>/live/<name>``.
 
     The first start backfills all files that exist. A later start over the same folder carries on where the
     last one stopped. ``source_options``, such as ``maxBytesPerTrigger``, bound the size of a batch.
@@ -32,12 +31,13 @@ class StreamJob(ABC):
         spark: SparkSession,
         raw_dir: str,
         warehouse_dir: str | None = None,
-        source_options: Mapping[str, str] | None = None,
+        source_options: SourceOptions = None,
     ) -> None:
         self.spark = spark
         self.raw_dir = raw_dir
-        self.path = Warehouse(spark, warehouse_dir).path(LIVE, self.name)
-        self._source_options = source_options
+        self.warehouse = Warehouse(spark, warehouse_dir)
+        self.path = self.warehouse.path(LIVE, self.name)
+        self.source_options = source_options
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -47,45 +47,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, refresh_every: str | None = None) -> list[StreamingQuery]:
-        """Refresh continuously. Stop the returned queries to suspend the job."""
-        return self._start(processingTime=refresh_every or self.refresh_every)
+    def interval(self, query: str) -> str:
+        """How often one of the queries runs by default."""
+        return self.refresh_every
+
+    def start(self, refresh_every: str | None = None, only: Collection[str] | None = None) -> list[StreamingQuery]:
+        """Refresh continuously. Stop a returned query to suspend it, and name it in ``only`` to resume it."""
+        return [
+            self._start(name, writer, processingTime=refresh_every or self.interval(name))
+            for name, writer in self.writers().items()
+            if only is None or name in only
+        ]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, stop, and return :meth:`result`."""
-        queries = self._start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        drain([self._start(name, writer, availableNow=True) for name, writer in self.writers().items()])
         return self.result()
 
     def stream(self, *feeds: str) -> DataFrame:
         """The rows of the feeds as they land, each with its feed's name as ``source``."""
         return union_all(
-            stream_feed(self.spark, self.raw_dir, feed, self._source_options).withColumn("source", F.lit(feed))
+            stream_feed(self.spark, self.raw_dir, feed, self.source_options).withColumn("source", F.lit(feed))
             for feed in feeds
         )
 
-    def versioned(self, table: str, schema: str, day_of: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{table}", schema, day_of)
+    def versioned(self, table: str, schema: str, time: str | None = None, hourly: bool = False) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/{table}", schema, time, hourly)
 
-    def appending(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends each row exactly once, through the commit log of Spark's file sink."""
-        return rows.writeStream.format("parquet").option("path", f"{self.path}/{table}")
-
-    def appended(self, table: str, schema: str) -> DataFrame:
-        """The committed rows of an :meth:`appending` table."""
-        paths = [f"{self.path}/{table}"] if Folder(self.spark, self.path).has(table) else []
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        return [
-            writer.option("checkpointLocation", f"{self.path}/_progress/{name}").trigger(**trigger).start()
-            for name, writer in self.writers().items()
-        ]
+    def _start(self, name: str, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
+        return writer.option("checkpointLocation", f"{self.path}/_progress/{name}").trigger(**trigger).start()
 
 
 class TaxiBatchJob(StreamJob):
@@ -102,6 +92,16 @@ class TaxiBatchJob(StreamJob):
         return {"batches": self.stream(TAXIS).writeStream.foreachBatch(apply)}
 
 
+def drain(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have ended. If one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A way to combine stored and new counts: add up every column that is not a key."""
 

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import add_days, on_days
+from kerbside.functions.clock import add_days, epoch_hours, on_days, wall_clock
 from kerbside.functions.geo import map_cell
 from kerbside.models import taxis
 from kerbside.models.taxis import TIME
-from kerbside.operators.latest import trailing
 from kerbside.operators.polygons import AreaLookup
 from kerbside.operators.staging import stage
 from kerbside.reports.districts import district_counts
 from kerbside.sources.feeds import read_districts
-from kerbside.sources.live_tables import Days, VersionedTable
+from kerbside.sources.live_tables import Periods, VersionedTable
 from kerbside.streaming.job import TaxiBatchJob, summed_by
 
 WINDOW_LENGTH = "15 minutes"
@@ -31,7 +30,7 @@ ALERT_MIN_TAXIS = 5
 HEATMAP_SPAN = timedelta(hours=24)
 
 
-def _widened(days: Days, offset: int) -> Days:
+def _widened(days: Periods, offset: int) -> Periods:
     """The days together with their neighbours on one side."""
     return {*days, *(add_days(day, offset) for day in days)}
 
@@ -54,7 +53,7 @@ class _DistrictCountsStream(TaxiBatchJob):
             self.revise(days, batch)
 
     @abstractmethod
-    def revise(self, days: Days, batch: int) -> None:
+    def revise(self, days: Periods, batch: int) -> None:
         """Recompute whatever depends on the counts of these days."""
 
 
@@ -70,7 +69,7 @@ class DistrictWindowsStream(_DistrictCountsStream):
             positions bigint, snapshots bigint"""
         return self.versioned("windows", schema, "window_start")
 
-    def revise(self, days: Days, batch: int) -> None:
+    def revise(self, days: Periods, batch: int) -> None:
         # Windows reach across midnight.
         revised = _widened(days, -1)
         windows = (
@@ -100,7 +99,7 @@ class SupplyDropStream(_DistrictCountsStream):
             previous_taxis bigint, taxis bigint"""
         return self.versioned("alerts", schema, TIME)
 
-    def revise(self, days: Days, batch: int) -> None:
+    def revise(self, days: Periods, batch: int) -> None:
         # A day's first snapshot is compared with the last of the day before.
         revised = _widened(days, 1)
         alerts = supply_drops(self.counts.read(_widened(revised, -1)))
@@ -132,30 +131,55 @@ def supply_drops(counts: DataFrame) -> DataFrame:
 
 
 class TrailingHeatmapStream(TaxiBatchJob):
-    """Keeps the positions per map cell over the data's last 24 hours. What leaves that span is discarded."""
+    """Keeps the positions per map cell over the data's last 24 hours. What leaves that span is discarded.
+
+    Counts are kept by hour, so a batch rewrites only the hours that gain positions and the one that is running out.
+    """
 
     name = "trailing_heatmap"
+    _CELLS = "cell_x bigint, cell_y bigint, positions bigint, last_seen timestamp_ntz"
 
     @cached_property
     def recent(self) -> VersionedTable:
-        return self.versioned("recent", f"{TIME} timestamp_ntz, cell_x bigint, cell_y bigint, positions bigint")
+        """A row for each cell and snapshot."""
+        return self.versioned("recent", self._CELLS, "last_seen", hourly=True)
+
+    @cached_property
+    def hourly(self) -> VersionedTable:
+        return self.versioned("hourly", self._CELLS, "last_seen", hourly=True)
 
     @cached_property
     def heatmap(self) -> VersionedTable:
-        return self.versioned("heatmap", "cell_x bigint, cell_y bigint, positions bigint, last_seen timestamp_ntz")
+        return self.versioned("heatmap", self._CELLS)
 
     def apply(self, raw: DataFrame, batch: int) -> None:
-        arrived = taxis.positions(taxis.taxi_availability(raw)).select(TIME, *map_cell(), F.expr("1L AS positions"))
-        counts = stage(summed_by(TIME, "cell_x", "cell_y")(self.recent.read().unionByName(arrived)))
-        self.recent.replace(trailing(counts, TIME, HEATMAP_SPAN), batch=batch)
-        cells = self.recent.read().groupBy("cell_x", "cell_y")
-        heatmap = cells.agg(F.sum("positions").alias("positions"), F.max(TIME).alias("last_seen"))
-        self.heatmap.replace(heatmap, batch=batch)
+        sightings = taxis.positions(taxis.taxi_availability(raw)).groupBy(*map_cell(), F.col(TIME).alias("last_seen"))
+        arrived = stage(sightings.agg(F.expr("count(*) AS positions")))
+        if arrived.isEmpty():
+            return
+        newest = arrived.unionByName(self.heatmap.read()).agg(F.max("last_seen").alias("newest"))
+        newest, newest_hour = newest.select("newest", epoch_hours("newest")).first()
+        since = newest - min(HEATMAP_SPAN, newest - datetime.min)
+        in_span, oldest_hour = F.col("last_seen") >= wall_clock(since), newest_hour - HEATMAP_SPAN // timedelta(hours=1)
+
+        changed = {oldest_hour, *self.recent.periods_in(arrived.where(in_span))}
+        replaced = changed.union(hour for hour in self.hourly.periods() if hour < oldest_hour)
+        counts = self.recent.read(changed).unionByName(arrived).where(in_span)
+        self.recent.replace(summed_by("cell_x", "cell_y", "last_seen")(counts), replaced, batch)
+        self.hourly.replace(_per_cell(self.recent.read(changed), self.hourly.period), replaced, batch)
+        self.heatmap.replace(_per_cell(self.hourly.read()), batch=batch)
 
     def result(self) -> DataFrame:
         return self.heatmap.read()
 
 
+def _per_cell(counts: DataFrame, *within: Column) -> DataFrame:
+    totals = counts.groupBy("cell_x", "cell_y", *within).agg(
+        F.expr("sum(positions) AS positions"), F.expr("max(last_seen) AS last_seen")
+    )
+    return totals.select("cell_x", "cell_y", "positions", "last_seen")
+
+
 def stream_district_windows(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the districts' sliding 15-minute windows up to date and return them."""
     return DistrictWindowsStream(spark, raw_dir, warehouse_dir).catch_up()

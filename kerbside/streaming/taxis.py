@@ -1,55 +1,21 @@
-"""Streams that add each newly landed taxi document to the taxi tables."""
+"""A stream that stores each taxi document once."""
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.datasets import DATE, with_date
-from kerbside.functions.ordering import nulls_last, unpack
+from kerbside.functions.ordering import nulls_last
 from kerbside.functions.text import fingerprint
 from kerbside.models import taxis
-from kerbside.models.catalog import MODELS
 from kerbside.models.taxis import TIME
-from kerbside.operators.balance import union_all
-from kerbside.operators.staging import stage
-from kerbside.session import concurrently
-from kerbside.sources.feeds import ENVELOPE, TAXIS
+from kerbside.operators.balance import broadcast_if_small
+from kerbside.operators.staging import scratch_tables
+from kerbside.sources.feeds import ENVELOPE
 from kerbside.sources.live_tables import BatchLog, VersionedTable
-from kerbside.streaming.job import StreamJob, TaxiBatchJob, summed_by
-
-
-class TaxiHistoryStream(StreamJob):
-    """Appends the taxis of each new document to ``taxi_availability``."""
-
-    name = "taxi_history"
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        rows = with_date(taxis.taxi_availability(self.stream(TAXIS)))
-        return {"taxi_availability": self.appending("taxi_availability", rows).partitionBy(DATE)}
-
-    def result(self) -> DataFrame:
-        return self.appended("taxi_availability", MODELS["taxi_availability"].schema).drop(DATE)
-
-
-class TaxiCountsStream(StreamJob):
-    """Appends each new document to ``taxi_availability_metadata`` and to ``taxi_counts``."""
-
-    name = "taxi_counts"
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        metadata = taxis.taxi_availability_metadata(self.stream(TAXIS))
-        tables = {"taxi_availability_metadata": metadata, "taxi_counts": taxis.taxi_counts(metadata)}
-        return {table: self.appending(table, rows) for table, rows in tables.items()}
-
-    def metadata(self) -> DataFrame:
-        return self.appended("taxi_availability_metadata", MODELS["taxi_availability_metadata"].schema)
-
-    def result(self) -> DataFrame:
-        return self.appended("taxi_counts", MODELS["taxi_counts"].schema)
+from kerbside.streaming.job import TaxiBatchJob, summed_by
 
 
 class FetchDedupStream(TaxiBatchJob):
@@ -64,7 +30,7 @@ class FetchDedupStream(TaxiBatchJob):
     @cached_property
     def documents(self) -> BatchLog:
         schema = f"{ENVELOPE.toDDL()}, {TIME} timestamp_ntz, fingerprint binary"
-        return BatchLog(self.spark, f"{self.path}/documents", schema, day_of=TIME)
+        return BatchLog(self.spark, f"{self.path}/documents", schema, TIME)
 
     @cached_property
     def summary(self) -> VersionedTable:
@@ -72,59 +38,40 @@ class FetchDedupStream(TaxiBatchJob):
         return self.versioned("summary", schema, TIME)
 
     def apply(self, raw: DataFrame, batch: int) -> None:
-        first_copy = F.min(nulls_last("created_at", "retrieved_at", "dataset_id", "data"))
-        distinct = (
-            raw.groupBy(fingerprint("dataset_id", "data").alias("fingerprint"))
-            .agg(first_copy.alias("first_copy"), F.expr("count(*) AS copies"))
-            .select(*unpack("first_copy", *ENVELOPE.names), "fingerprint", "copies")
+        parsed = taxis.with_contents(raw).select(
+            *ENVELOPE.names,
+            TIME,
+            fingerprint("dataset_id", "data").alias("fingerprint"),
+            taxis.delivered_points().alias("taxis"),
+            F.monotonically_increasing_id().alias("row"),
         )
-        arrived = stage(taxis.with_contents(distinct).withColumn("taxis", taxis.delivered_points()).drop("coordinates"))
-        known = self.documents.read(self.summary.days_in(arrived)).where(f"batch < {batch}").select("fingerprint")
-        self.documents.append(arrived.join(known, "fingerprint", "left_anti").drop("copies", "taxis"), batch)
-
-        counts = (
-            arrived.drop("data")
-            .join(known.withColumn("known", F.lit(True)), "fingerprint", "left")
-            .groupBy(TIME)
-            .agg(
-                F.expr("count_if(known IS NULL) AS documents"),
-                F.expr("sum(copies) - count_if(known IS NULL) AS dropped_rows"),
-                F.expr("sum(if(known IS NULL, taxis, 0)) AS taxis"),
+        with scratch_tables(raw.sparkSession) as stage:
+            # Copies are found on the narrow columns. The texts then only pass a filter on the few repeated ones.
+            arrived = stage(parsed)
+            earlier = self.documents.read(self.summary.periods_in(arrived)).where(f"batch < {batch}")
+            first = F.min(nulls_last("created_at", "retrieved_at", "row")).alias("first")
+            distinct = stage(
+                arrived.groupBy("fingerprint", TIME, "taxis")
+                .agg(first, F.expr("count(*) AS copies"))
+                .join(earlier.selectExpr("fingerprint", "true AS known"), "fingerprint", "left")
+                .selectExpr("fingerprint AS seen", TIME, "taxis", "copies", "if(known, NULL, first.row) AS kept_row")
             )
-        )
-        self.summary.merge(stage(counts), summed_by(TIME), batch)
+            repeated = distinct.where("copies > 1 OR kept_row IS NULL").select("seen", "kept_row")
+            is_copy = F.expr("fingerprint = seen AND NOT row <=> kept_row")
+            new = arrived.join(broadcast_if_small(repeated, repeated.count()), is_copy, "left_anti")
+            self.documents.append(new.drop("taxis", "row"), batch)
+
+            counts = distinct.groupBy(TIME).agg(
+                F.expr("count(kept_row) AS documents"),
+                F.expr("sum(copies) - count(kept_row) AS dropped_rows"),
+                F.expr("sum(nvl2(kept_row, taxis, 0)) AS taxis"),
+            )
+            self.summary.merge(counts, summed_by(TIME), batch)
 
     def result(self) -> DataFrame:
         return self.summary.read()
 
 
-def stream_taxi_availability(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring the streamed taxi history up to date and return it."""
-    return TaxiHistoryStream(spark, raw_dir, warehouse_dir).catch_up()
-
-
-def stream_taxi_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring the streamed fetch metadata and count series up to date and return the series."""
-    return TaxiCountsStream(spark, raw_dir, warehouse_dir).catch_up()
-
-
-def resume_taxi_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the streamed taxi history and counts, or catch up after a pause, and stop again.
-
-    Returns what this run added to the stored tables per document time: ``fetches`` and ``position_rows``.
-    """
-    jobs = [job(spark, raw_dir, warehouse_dir) for job in (TaxiCountsStream, TaxiHistoryStream)]
-    counts, history = concurrently(spark, [partial(_rows_added_by_catch_up, job) for job in jobs])
-    added = union_all([counts.selectExpr(TIME, "1L AS fetches"), history.selectExpr(TIME, "1L AS position_rows")])
-    return summed_by(TIME)(added.fillna(0))
-
-
-def _rows_added_by_catch_up(job: StreamJob) -> DataFrame:
-    earlier_files = set(job.result().inputFiles())
-    table = job.catch_up()
-    return job.spark.read.schema(table.schema).parquet(*set(table.inputFiles()) - earlier_files)
-
-
 def stream_fetch_dedup(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """De-duplicate the taxi documents that have landed, and return what was kept and dropped per time."""
     return FetchDedupStream(spark, raw_dir, warehouse_dir).catch_up()

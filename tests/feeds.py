@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -90,12 +91,13 @@ def district(number: int, region: str, polygons: list | str, centre: tuple[float
     return dict(zip(_DISTRICTS.names, (number, f"District {number}", region, *centre, boundary), strict=True))
 
 
-def land(raw_dir: Path, rows: Mapping[str, Iterable[dict]]) -> str:
-    """Add one file to each given table, make sure that all tables exist, and return the folder."""
+def land(raw_dir: Path, rows: Mapping[str, Iterable[dict]], days_old: int = 0) -> str:
+    """Add one file of that age to each given table, make sure that all tables exist, and return the folder."""
     for table in TABLES:
         folder = raw_dir / f"{table}.parquet"
         if table in rows or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
             content = pa.Table.from_pylist(list(rows.get(table, [])), _DISTRICTS if table == "districts" else _ENVELOPE)
-            pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(content, file := folder / f"{uuid.uuid4().hex}.parquet")
+            os.utime(file, ((datetime.now() - timedelta(days=days_old)).timestamp(),) * 2)
     return str(raw_dir)

@@ -9,17 +9,20 @@ import pytest
 
 from kerbside.cli import main
 from kerbside.datasets import Datasets
-from kerbside.plans.gated import build_and_test, build_with_quarantine
+from kerbside.models.catalog import GOLD_TABLES, SILVER_TABLES
+from kerbside.plans.documentation import data_catalog
+from kerbside.plans.environments import build_environment, compare_environments
+from kerbside.plans.gated import build_and_test, build_with_declared_checks, build_with_quarantine
 from kerbside.plans.ingest import raw_ingest
 from kerbside.plans.layers import build_gold_layer, build_silver_layer
-from kerbside.quality.checks import WARN, AcceptedValues, NotNull, run_checks, tally
+from kerbside.quality.checks import WARN, AcceptedValues, NotNull, Relationships, Unique, run_checks, tally
 from kerbside.quality.suite import quality_report
 from kerbside.reports.maps import proximity_geojson_export
 from kerbside.sources import feeds
 from kerbside.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, stated
-from tests.feeds import day, hawker, land, place_page
-from tests.golden import golden_rows
+from tests.feeds import day, hawker, land, minute, page, place_page, taxi_page
+from tests.golden import MARKET, golden_rows
 
 
 @pytest.fixture
@@ -134,3 +137,98 @@ def test_command_line_fails_only_on_errors(spark, raw_dir, awkward_dir, warehous
     printed = capsys.readouterr().out
     assert "Very Far (>2000m)" in printed
     assert "taxi_stand_placement" in printed
+
+
+def test_command_line_takes_a_box_a_day_and_checks(spark, raw_dir, warehouse_dir, capsys):
+    folders = ["--raw", raw_dir, "--warehouse", warehouse_dir]
+    assert main(["run", "taxi_history_area_lookup", "box=(104.1, 104.3, 1, 2)", "day=2024-01-30", *folders]) == 0
+    printed = capsys.readouterr().out
+    assert "104.2" in printed
+    assert "103.85" not in printed
+    unique = "more_checks=[('taxi_availability', 'lon', 'unique', 'error')]"
+    assert main(["run", "quality_report", "model=taxi_availability", unique, *folders]) == 1
+
+
+def test_a_repeated_key_reads_alike_in_any_session(spark, tmp_path):
+    repeated = page('{"features": [{"properties": {"NAME": "First", "NAME": "Last"}}]}', day(1))
+    raw_dir = land(tmp_path, {feeds.HAWKER_CENTRES: [place_page(day(0), MARKET), repeated]})
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert Datasets(plain, raw_dir).table("hawker_centres").first().name == "Last"
+
+
+def test_key_checks_warn_or_hold_back_by_severity(spark, raw_dir, warehouse_dir):
+    repeated = [taxi_page(minute(0), []), taxi_page(minute(7), []), taxi_page(minute(7), [])]
+    twin = hawker("Alpha Market", [103.9, 1.3], 7)
+    land(Path(raw_dir), {feeds.TAXIS: repeated, feeds.HAWKER_CENTRES: [place_page(day(0), twin)]})
+    assert_same_rows(
+        build_with_declared_checks(spark, raw_dir, warehouse_dir).drop("column_name"),
+        [
+            ("all_locations", "unique", "warn", 1, "WARN"),
+            ("taxi_availability_metadata", "unique", "error", 2, "ERROR"),
+            ("taxi_availability_metadata", "relationships", "warn", 2, "WARN"),
+            ("taxi_counts", "relationships", "error", None, "SKIP"),
+            ("taxi_counts_by_location", "unique", "error", 1, "ERROR"),
+            ("taxi_counts_by_location", "relationships", "error", 0, "PASS"),
+            ("tourist_attractions_proximity", "relationships", "error", 0, "PASS"),
+        ],
+    )
+    assert set(Warehouse(spark, warehouse_dir).register_views()) == {*SILVER_TABLES, *GOLD_TABLES} - {"taxi_counts"}
+
+
+def test_a_relationship_never_holds_back_its_parent(spark, raw_dir):
+    checks = {
+        "all_locations": [Relationships("location_id", "tourist_attractions_proximity", "location_id")],
+        "taxi_counts": [Unique("taxi_count"), Relationships("taxi_count", "taxi_counts_by_location", "lon")],
+    }
+    outcomes = {row.model: row[1:] for row in build_and_test(spark, raw_dir, more_checks=checks).collect()}
+    assert outcomes["tourist_attractions_proximity"] == ("PASS", 1, 9, 0, 0, 0)
+    assert outcomes["all_locations"] == ("ERROR", 3, 6, 0, 1, 0)
+    assert outcomes["taxi_counts_by_location"] == ("SKIP", None, 0, 0, 0, 12)
+    assert outcomes["taxi_counts"] == ("PASS", 2, 3, 0, 0, 1)
+    with pytest.raises(ValueError, match="unknown model 'fleets'"):
+        build_with_declared_checks(spark, raw_dir, checks={"taxi_counts": [Relationships("a", "fleets", "b")]})
+
+
+def test_environments_are_compared_as_bags_of_rows(spark, raw_dir, warehouse_dir):
+    build_environment(spark, raw_dir, warehouse_dir, "published")
+    published = files_in(warehouse_dir)
+    respelt = hawker("ALPHA Market", [103.85, 1.3], ADDRESS_MYENV="1 Alpha Road", ADDRESSPOSTALCODE="012345")
+    repeat = taxi_page(minute(0), [[103.85, 1.3], None])
+    land(Path(raw_dir), {feeds.TAXIS: [repeat], feeds.HAWKER_CENTRES: [place_page(day(1), respelt)]})
+    build_environment(spark, raw_dir, warehouse_dir, "candidate")
+    assert files_in(warehouse_dir, "environments/published") == published
+
+    assert_same_rows(
+        compare_environments(spark, "/no/raw/feeds", warehouse_dir, "published", "candidate"),
+        [
+            ("taxi_availability", 6, 8, 6, 2, 0),
+            ("taxi_availability_metadata", 2, 3, 2, 1, 0),
+            ("taxi_counts", 2, 3, 2, 1, 0),
+            ("hawker_centres", 1, 1, 0, 1, 1),
+            ("mrt_station_exits", 1, 1, 1, 0, 0),
+            ("tourist_attractions", 1, 1, 1, 0, 0),
+            ("all_locations", 3, 3, 2, 1, 1),
+            ("taxi_counts_by_location", 3, 3, 2, 1, 1),
+            ("tourist_attractions_proximity", 1, 1, 0, 1, 1),
+        ],
+    )
+    changes = Warehouse(spark, warehouse_dir).read("differences", "hawker_centres")
+    assert_same_rows(changes["name", "rows_added", "rows_removed"], [("ALPHA Market", 1, 0), ("Alpha Market", 0, 1)])
+
+
+def test_the_catalogue_measures_every_column_and_sql_users_see_its_descriptions(spark, awkward_dir, warehouse_dir):
+    columns = data_catalog(spark, awkward_dir, warehouse_dir).collect()
+    assert len(columns) == len({(column.model, column.description) for column in columns}) == 84
+    # Twelve of the 46 tests are of a point, and count for both of its columns.
+    assert sum(column.checks for column in columns) == 46 + 12
+    Warehouse(spark, warehouse_dir).register_views()
+    for model in SILVER_TABLES + GOLD_TABLES:
+        own = sorted((column for column in columns if column.model == model), key=lambda column: column.column_position)
+        described = [(column.column_name, column.data_type, column.description) for column in own]
+        assert [tuple(row) for row in spark.sql(f"DESCRIBE {model}").take(len(own))] == described
+        rows = stated(model, awkward_dir)
+        for column in own:
+            values = [row[column.column_name] for row in rows]
+            distinct = None if column.data_type == "double" else len(set(values) - {None})
+            assert column[-3:] == (len(values), values.count(None), distinct)

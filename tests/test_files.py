@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
+from kerbside.operators.staging import scratch_tables
 from kerbside.sources.files import Folder, shared_folder
+from kerbside.sources.warehouse import SILVER, Warehouse
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -31,3 +35,16 @@ def test_a_published_file_cannot_be_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish_text("note", "second")
     assert folder.read_text("note") == "first"
+
+
+def test_a_job_that_stores_nothing_needs_no_shared_folder():
+    assert not Warehouse(cluster_session({})).has(SILVER, "taxi_availability")
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as stage:
+        staged = stage(spark.range(3))
+        files = [Path(urlparse(file).path) for file in staged.inputFiles()]
+        assert staged.count() == 3
+    assert files
+    assert not any(file.exists() for file in files)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
-from kerbside.incremental.places import LocationHistory, LocationsTable
+from kerbside.incremental.places import LocationHistory, LocationsTable, location_history_scd2
 from kerbside.incremental.taxis import TaxiCountsTable
 from kerbside.models.places import Reloads
 from kerbside.sources.feeds import HAWKER_CENTRES, PLACE_FEEDS, TAXIS
@@ -44,3 +46,15 @@ def test_a_late_reload_without_usable_sites_splits_a_version(spark, tmp_path):
         history.merge(Reloads(*(data.raw(feed).where(F.col("dataset_id") == batch) for feed in PLACE_FEEDS)))
     periods = history.read().select("valid_from", "valid_to", "is_current")
     assert_same_rows(periods, [(day(0), day(1), False), (day(2), None, True)])
+
+
+def test_a_further_run_parses_only_what_has_landed_since(spark, tmp_path, monkeypatch):
+    def run(*pages):
+        raw_dir = land(tmp_path / "raw", {HAWKER_CENTRES: pages} if pages else {})
+        return location_history_scd2(spark, raw_dir, str(tmp_path / "out")).select("valid_from", "valid_to")
+
+    run(place_page(day(0), hawker("Market", [103.85, 1.3])))
+    with monkeypatch.context() as patched:
+        patched.setattr(Reloads, "__init__", Mock(side_effect=AssertionError("parsed again")))
+        assert_same_rows(run(), [(day(0), None)])
+    assert_same_rows(run(place_page(day(1), hawker("Market", [103.9, 1.3]))), [(day(0), day(1)), (day(1), None)])

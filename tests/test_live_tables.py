@@ -29,7 +29,7 @@ def test_merge_rewrites_only_its_days_and_ignores_a_replayed_batch(spark, tmp_pa
     assert table.read([day(0).date()]).inputFiles() == first_day
 
     table.replace(rows(), [day(1).date()])
-    assert table.days() == [day(0).date()]
+    assert table.periods() == [day(0).date()]
 
 
 def test_readers_see_neither_a_failed_change_nor_a_later_one(spark, tmp_path, rows):
@@ -43,17 +43,18 @@ def test_readers_see_neither_a_failed_change_nor_a_later_one(spark, tmp_path, ro
     assert_same_rows(reader, [(day(0), 1)])
 
 
-def test_a_writer_discards_its_own_old_versions_and_nothing_else(spark, tmp_path, rows, monkeypatch):
+def test_space_stays_bounded_across_restarts_and_nothing_in_use_is_overwritten(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(live_tables, "_VERSIONS_KEPT", 2)
-    VersionedTable(spark, str(tmp_path), SCHEMA, "at").replace(rows((day(0), 0)))
-    inherited = set(tmp_path.iterdir())
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, "at")
-    table.replace(rows((day(1), 0)), [day(1).date()])
-    for amount in range(4):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    VersionedTable(spark, str(tmp_path), SCHEMA, "at").replace(rows((day(1), 0), (day(0), -1)))
+    for amount in range(15):
+        table = VersionedTable(spark, str(tmp_path), SCHEMA, "at")
+        reader = table.read()
         table.replace(rows((day(0), amount)), [day(0).date()])
-    assert inherited <= set(tmp_path.iterdir())
-    assert len(list(tmp_path.glob("data-*"))) == 4
-    assert_same_rows(table.read(), [(day(0), 3), (day(1), 0)])
+    assert len(list(tmp_path.glob("slot=*"))) == len(list(tmp_path.rglob("_version-*"))) == 4
+    assert (tmp_path / "notes.txt").exists()
+    assert_same_rows(reader, [(day(0), 13), (day(1), 0)])
+    assert_same_rows(table.read(), [(day(0), 14), (day(1), 0)])
 
 
 def test_a_batch_written_again_replaces_itself(spark, tmp_path, rows):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from kerbside.datasets import Datasets
+from kerbside.explore.report import best_served_sites
 from kerbside.models.catalog import MODELS
 from kerbside.plans import tables
 from tests.compare import assert_same_rows
@@ -108,3 +109,10 @@ def test_attractions_with_one_id_share_the_best_match_and_survive_without_exits(
     report = derive("tourist_attractions_proximity", raw_tourist_attractions=[spellings], raw_mrt_station_exits=[])
     shown = report.select("distance_to_nearest_hawker_m", "nearest_mrt_name", "mrt_proximity_category")
     assert_same_rows(shown, [(0.0, None, "Far (>2000m)")] * 2)
+
+
+def test_sites_are_ordered_by_type_then_most_taxis_then_name(spark, tmp_path):
+    here, there = [103.85, 1.3], [103.9, 1.3]
+    centres = place_page(day(0), hawker("C", there), hawker("Z", here), hawker("A", there), hawker("B", here))
+    ordered = best_served_sites(spark, land(tmp_path, golden_rows(raw_hawker_centres=[centres]))).collect()
+    assert [site.location_name for site in ordered] == ["B", "Z", "A", "C", "BETA STATION", "King's Garden"]

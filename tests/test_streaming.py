@@ -4,17 +4,33 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbside.cli import main
+from kerbside.datasets import Datasets
+from kerbside.incremental.compaction import compact_taxi_history
 from kerbside.incremental.taxis import IncrementalTaxiLoad
+from kerbside.models.catalog import GOLD_TABLES, SILVER_TABLES
+from kerbside.plans.environments import build_environment
+from kerbside.plans.tables import taxi_availability, taxi_counts_by_location
+from kerbside.quality.suite import quality_report
 from kerbside.sources import feeds
 from kerbside.sources.files import Folder
 from kerbside.streaming.health import FeedSessionsStream, QualityMonitorStream
-from kerbside.streaming.places import AttractionProximityStream, LiveProximityStream
 from kerbside.streaming.supply import DistrictWindowsStream, SupplyDropStream, TrailingHeatmapStream
-from kerbside.streaming.taxis import FetchDedupStream, TaxiCountsStream, TaxiHistoryStream, resume_taxi_tables
+from kerbside.streaming.tables import (
+    AttractionProximityStream,
+    LiveProximityStream,
+    SilverAndGoldStream,
+    TaxiCountsStream,
+    TaxiHistoryStream,
+    resume_taxi_tables,
+)
+from kerbside.streaming.taxis import FetchDedupStream
 from tests.awkward import awkward_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.feeds import box, day, district, hawker, land, minute, page, place_page, taxi_page
@@ -52,6 +68,7 @@ def crash_after_next_commit(monkeypatch):
     ],
 )
 def test_shuffled_halves_with_a_crash_between(spark, tmp_path, crash_after_next_commit, job, equals):
+    """The second half lands in files dated a month back, as a backfill that is copied in does."""
     rows = awkward_rows()
     raw_dir = land(tmp_path / "raw", {"districts": rows.pop("districts")})
     shuffled = {feed: random.Random(1).sample(pages, len(pages)) for feed, pages in rows.items()}
@@ -61,11 +78,10 @@ def test_shuffled_halves_with_a_crash_between(spark, tmp_path, crash_after_next_
 
     land(tmp_path / "raw", {feed: pages[::2] for feed, pages in shuffled.items()})
     catch_up()
-    land(tmp_path / "raw", {feed: pages[1::2] for feed, pages in shuffled.items()})
-    if job not in (TaxiHistoryStream, TaxiCountsStream):
-        crash_after_next_commit()
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            catch_up()
+    land(tmp_path / "raw", {feed: pages[1::2] for feed, pages in shuffled.items()}, days_old=30)
+    crash_after_next_commit()
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        catch_up()
     assert_matches_sql(catch_up(), equals, raw_dir)
 
 
@@ -130,12 +146,12 @@ def test_incremental_load_repairs_only_the_hours_that_late_rows_touch(deliver, c
 
 
 def test_resuming_adds_only_what_landed_meanwhile(spark, tmp_path):
-    def resume(*pages):
-        raw_dir = land(tmp_path / "raw", {feeds.TAXIS: pages} if pages else {})
+    def resume(*pages, days_old=0):
+        raw_dir = land(tmp_path / "raw", {feeds.TAXIS: pages} if pages else {}, days_old)
         return resume_taxi_tables(spark, raw_dir, str(tmp_path / "out"))
 
     assert_same_rows(resume(taxi_page(minute(0), [HERE, None]), page(None)), [(minute(0), 1, 2), (None, 1, 0)])
-    assert_same_rows(resume(taxi_page(minute(0), [HERE])), [(minute(0), 1, 1)])
+    assert_same_rows(resume(taxi_page(minute(0), [HERE]), days_old=30), [(minute(0), 1, 1)])
     written = set((tmp_path / "out").rglob("*.parquet"))
     assert resume().isEmpty()
     assert set((tmp_path / "out").rglob("*.parquet")) == written
@@ -152,5 +168,82 @@ def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         for query in queries:
             query.stop()
-    assert_same_rows(job.metadata(), [(minute(1), 1, "healthy"), (minute(2), 2, "healthy")])
+    assert_same_rows(job.data.stored("taxi_availability_metadata"), [(minute(1), 1, "healthy"), (minute(2), 2, "healthy")])
     assert job.result().count() == 2
+
+
+def test_a_stream_takes_over_a_batch_build_and_everything_reads_its_tables(spark, tmp_path, capsys):
+    rows, warehouse = awkward_rows(), str(tmp_path / "warehouse")
+    raw_dir = land(tmp_path / "raw", {feed: pages[::2] for feed, pages in rows.items()})
+    build_environment(spark, raw_dir, warehouse, environment=None)
+    land(tmp_path / "raw", {feed: pages[1::2] for feed, pages in rows.items()})
+    SilverAndGoldStream(spark, raw_dir, warehouse, {"maxFilesPerTrigger": "1"}).catch_up()
+
+    stored = Datasets(spark, "/no/raw/feeds", warehouse)
+    for name in SILVER_TABLES + GOLD_TABLES:
+        assert_matches_sql(stored.table(name), name, raw_dir)
+    assert_matches_sql(quality_report(spark, stored.raw_dir, warehouse), "quality_report", raw_dir)
+    assert main(["sql", "SELECT concat('rows=', count(*)) FROM taxi_counts", "--warehouse", warehouse]) == 0
+    assert f"rows={len(rows[feeds.TAXIS])}" in capsys.readouterr().out
+
+
+def test_builds_and_streams_can_take_turns_on_a_table(spark, deliver):
+    job = deliver(TaxiHistoryStream, taxi_page(minute(0), [HERE]))
+    land(Path(job.raw_dir), {feeds.TAXIS: [taxi_page(minute(1), [HERE])]})
+    assert taxi_availability(spark, job.raw_dir, job.warehouse.root).count() == 2
+    deliver(TaxiHistoryStream, taxi_page(minute(2), [HERE]))
+    job = deliver(LiveProximityStream, taxi_page(minute(3), [HERE]))
+    assert_same_rows(job.data.stored("taxi_availability"), [(minute(number), *HERE) for number in range(4)])
+
+
+def test_the_main_report_first_refreshes_what_is_stored(spark, deliver):
+    job = deliver(TaxiHistoryStream, **golden_rows())
+    job.data.build("all_locations")
+    land(Path(job.raw_dir), {feeds.TAXIS: [taxi_page(minute(30), [HERE])]})
+    land(Path(job.raw_dir), {feeds.HAWKER_CENTRES: [place_page(day(1), hawker("B", HERE))]})
+    report = taxi_counts_by_location(spark, job.raw_dir, job.warehouse.root).first()
+    assert (report.timestamp_sgt, report.location_name) == (minute(30), "B")
+
+
+def test_one_gold_table_can_be_suspended_while_another_runs(spark, tmp_path):
+    job = SilverAndGoldStream(spark, land(tmp_path / "raw", golden_rows()), str(tmp_path / "out"))
+    assert [job.interval(name) for name in GOLD_TABLES] == ["1 minute", "1 minute", "24 hours"]
+    for fetches in (2, 3):
+        (query,) = job.start("100 milliseconds", only=["taxi_counts"])
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert job.data.stored("taxi_counts").count() == fetches
+        land(tmp_path / "raw", {feeds.TAXIS: [taxi_page(minute(fetches), [HERE])]})
+    assert job.warehouse.register_views() == ["taxi_availability_metadata", "taxi_counts"]
+
+
+def test_the_heat_map_rewrites_only_changed_hours_and_drops_expired_ones(deliver):
+    job = deliver(TrailingHeatmapStream, *(taxi_page(minute(at), [HERE]) for at in (0, 70, 80, 300)))
+    *_, quiet_hour = job.recent.periods()
+    untouched = job.recent.read([quiet_hour]).inputFiles()
+    job = deliver(TrailingHeatmapStream, taxi_page(minute(24 * 60 + 80), [HERE]))
+    assert job.recent.read([quiet_hour]).inputFiles() == untouched
+    assert job.recent.read().count() == job.result().first().positions == 3
+
+
+def test_compaction_changes_no_row_survives_a_crash_and_lets_loads_go_on(spark, deliver, monkeypatch):
+    job = deliver(TaxiHistoryStream, taxi_page(day(-1), [HERE]))
+    (already_compact,) = job.result().inputFiles()
+    for _ in range(2):
+        undated = taxi_page(day(0), [HERE], properties={"timestamp": None})
+        deliver(TaxiHistoryStream, taxi_page(day(0), [HERE, None]), undated)
+    rows = job.result().collect()
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="simulated crash"):
+        patched.setattr(Folder, "publish_text", Mock(side_effect=OSError("simulated crash")))
+        compact_taxi_history(spark, "/no/raw/feeds", job.warehouse.root)
+    assert_same_rows(job.result(), rows)
+
+    assert_same_rows(
+        compact_taxi_history(spark, "/no/raw/feeds", job.warehouse.root).drop("bytes_after"),
+        [(day(-1).date(), 1, 1, 1, 1, 1), (day(0).date(), 4, 2, 2, 2, 1), (None, 2, 1, 2, 2, 1)],
+    )
+    assert already_compact in job.result().inputFiles()
+    assert_same_rows(deliver(TaxiHistoryStream, taxi_page(day(0), [HERE])).result(), [*rows, (day(0), *HERE)])
