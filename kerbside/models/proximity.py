@@ -19,7 +19,7 @@ from kerbside.models.places import (
     points_of,
 )
 from kerbside.models.taxis import TIME
-from kerbside.operators.balance import repeat_rows
+from kerbside.operators.balance import look_up, repeat_rows
 from kerbside.operators.spatial import counts_and_nearest, nearest_points
 from kerbside.session import concurrently
 
@@ -41,16 +41,16 @@ def taxi_counts_by_location(locations: DataFrame, snapshot: DataFrame) -> DataFr
     Location rows that agree in all of ``PLACE_KEY`` are one place: their counts add up, and so does the fleet
     that the shares refer to. An empty snapshot gives an empty report. Both inputs should be stored or staged.
     """
-    around_points, (moment, fleet) = concurrently(
+    around_points, (moment, fleet), location_count = concurrently(
         locations.sparkSession,
         [
             lambda: counts_and_nearest(points_of(locations), snapshot, TAXI_RADII_M),
             snapshot.agg(F.max(TIME), F.count("lon")).first,
+            locations.count,
         ],
     )
     measured = (
-        locations.where(F.lit(moment is not None))
-        .join(around_points, list(POINT), "left")
+        look_up(locations.where(F.lit(moment is not None)), location_count, around_points, POINT)
         .groupBy(*PLACE_KEY)
         .agg(
             POINT.any_value().alias("point"),
@@ -92,16 +92,18 @@ def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
     def per_kind(value: str) -> list[Column]:
         return [F.expr(f"min(if(location_type = '{kind}', {value}, NULL)) AS {name}") for name, kind in kinds.items()]
 
+    nearest, location_count = concurrently(
+        locations.sparkSession,
+        [lambda: _nearest_neighbours(attractions, neighbours, list(kinds.values())), locations.count],
+    )
     matches = (
-        attractions.select("location_id", *POINT)
-        .distinct()
-        .join(_nearest_neighbours(attractions, neighbours, list(kinds.values())), list(POINT))
+        look_up(attractions.select("location_id", *POINT).distinct(), location_count, nearest, POINT)
         .groupBy("location_id")
         .agg(*per_kind("struct(distance_m, neighbour)"))
     )
     unmeasured = neighbours.agg(F.struct(*per_kind("struct(double(NULL) AS distance_m, neighbour)"))).scalar()
     matched = (
-        attractions.join(matches, "location_id", "left")
+        look_up(attractions, location_count, matches, ["location_id"])
         .withColumn("unmeasured", unmeasured)
         .withColumns({name: F.expr(f"coalesce({name}, unmeasured.{name})") for name in kinds})
     )
@@ -115,11 +117,11 @@ def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
 
 
 def _nearest_neighbours(attractions: DataFrame, neighbours: DataFrame, kinds: list[str]) -> DataFrame:
-    """For each point of an attraction, the nearest ``neighbour`` of each kind. One search serves all kinds."""
+    """For each point of an attraction, every ``neighbour`` that could be the nearest of its kind, in one search."""
     spot = ["location_type", *POINT]
     first_at_spot = neighbours.groupBy(*spot).agg(F.min("neighbour").alias("neighbour"))
     probes = points_of(attractions).withColumn("location_type", F.explode(F.lit(kinds)))
-    found = nearest_points(probes, neighbours.select(*spot).distinct(), on=["location_type"])
+    found = nearest_points(probes, neighbours.select(*spot).distinct(), on=["location_type"], with_ties=True)
     at_target = first_at_spot.withColumnsRenamed({"lon": "target_lon", "lat": "target_lat"})
     return found.join(at_target, ["location_type", "target_lon", "target_lat"])
 

@@ -79,6 +79,10 @@ def positions(taxis: DataFrame) -> DataFrame:
     return taxis.where(f"{TIME} IS NOT NULL").where(POINT.exists())
 
 
+def snapshot_count(positions: DataFrame) -> int:
+    return positions.select(TIME).distinct().count()
+
+
 def snapshot_sizes(positions: DataFrame) -> DataFrame:
     """Each snapshot with its number of ``taxis``."""
     return positions.groupBy(TIME).agg(F.expr("count(*) AS taxis"))

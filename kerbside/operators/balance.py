@@ -67,6 +67,15 @@ def with_group_values(
     return salted.join(copied, [*keys, "salt"]).drop("salt")
 
 
+def look_up(rows: DataFrame, row_count: int, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to a few rows per key. If the rows are too many for one task, each key is spread over 64 salts."""
+    if fits_broadcast(rows.sparkSession, row_count):
+        return rows.join(lookup, list(keys), "left")
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(64)))
+    copied = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return salted.join(copied, [*keys, "salt"], "left").drop("salt")
+
+
 def balanced_join(
     large: DataFrame, narrow: DataFrame, keys: Sequence[str], narrow_rows: int | None = None
 ) -> DataFrame:

@@ -50,10 +50,12 @@ def nearest_distances(probes: np.ndarray, targets: np.ndarray, limit_m: float) -
     return np.where(distances <= limit_m, distances, np.nan)
 
 
-def nearest_pairs(probes: np.ndarray, targets: np.ndarray, k: int, limit_m: float) -> list[np.ndarray]:
+def nearest_pairs(
+    probes: np.ndarray, targets: np.ndarray, k: int, limit_m: float, with_ties: bool = False
+) -> list[np.ndarray]:
     """The probe, target, distance and rank of each probe's ``k`` nearest in the limit.
 
-    Ties go to the earlier target.
+    Ties go to the earlier target, or ``with_ties`` share a rank.
     """
     found = [np.empty((2, 0), dtype=int)]
     eligible = _first_at_each_point(targets, k)
@@ -65,10 +67,51 @@ def nearest_pairs(probes: np.ndarray, targets: np.ndarray, k: int, limit_m: floa
     distance = _haversine(probes[:, probe], targets[:, target])
     order = np.lexsort((target, distance, probe))
     probe, target, distance = probe[order], target[order], distance[order]
-    rank = (np.arange(len(probe)) - np.searchsorted(probe, probe) + 1).astype(np.int32)
+    place = np.arange(len(probe))
+    if with_ties:
+        is_tied = (np.diff(probe, prepend=-1) == 0) & (np.diff(distance, prepend=0) == 0)
+        place = np.maximum.accumulate(np.where(is_tied, 0, place))
+    rank = (place - np.searchsorted(probe, probe) + 1).astype(np.int32)
     return [column[(rank <= k) & (distance <= limit_m)] for column in (probe, target, distance, rank)]
 
 
+def group_reach(
+    probes: np.ndarray, weights: np.ndarray, targets: np.ndarray, groups: np.ndarray, radius_m: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many numbered groups of targets reach each probe, and the total weight of the probes that each reaches."""
+    limit, order = _chord(radius_m), np.argsort(groups)
+    per_probe, per_group = np.zeros(probes.shape[1], np.int64), np.zeros(groups.max() + 1, np.int64)
+    in_reach = _neighbourhoods(probes, targets[:, order], lambda members, among, away, spread: away <= limit + spread)
+    for members, candidates, squared in in_reach:
+        present, starts = np.unique(groups[order[candidates]], return_index=True)
+        reached = np.logical_or.reduceat(squared <= limit**2 + _PRODUCT_ERROR, starts, axis=1)
+        per_probe[members] += reached.sum(axis=1)
+        per_group[present] += weights[members] @ reached
+    return per_probe, per_group
+
+
+def match_nearest(
+    sources: np.ndarray, supply: np.ndarray, sinks: np.ndarray, demand: np.ndarray, limit_m: float
+) -> list[tuple[int, int, float, int]]:
+    """Pair supply with demand, closest first, until none that is left over lies within the limit of the other.
+
+    Returns the source, the sink, the distance and the amount of each match.
+    """
+    supply, demand, matches = supply.tolist(), demand.tolist(), []
+    offering = np.flatnonzero(supply)
+    while len(offering) and len(asking := np.flatnonzero(demand)):
+        choices = max(4, _MATRIX_CELLS // len(offering))
+        source, sink, distance, _ = nearest_pairs(sources[:, offering], sinks[:, asking], choices, limit_m)
+        order = np.argsort(distance, kind="stable")
+        for giver, taker, metres in zip(offering[source[order]], asking[sink[order]], distance[order], strict=True):
+            if amount := min(supply[giver], demand[taker]):
+                supply[giver] -= amount
+                demand[taker] -= amount
+                matches.append((giver, taker, metres, amount))
+        offering = np.intersect1d(offering[source], np.flatnonzero(supply))
+    return matches
+
+
 def _neighbourhoods(probes: np.ndarray, targets: np.ndarray, keep: Callable) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield small groups of neighbouring probes, the targets that matter to them, and the squared chords between.
 

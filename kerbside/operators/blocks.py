@@ -4,13 +4,15 @@ A search has two sides: probes ask, and targets are found. Each side is measured
 into blocks of bounded size; a group that is too large for one block, such as a hot snapshot, is salted into
 several. If both sides have such groups, they are also cut by grid cell. An equi-join then pairs the blocks that
 share their keys and cell, and a task works through one pair at a time. No pair of points is ever a row.
+
+Where many probes all meet the same few targets, the targets are broadcast once and the probes stream past them.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +34,7 @@ _BLOCK_POINTS = 65_536
 # A cell is at least this many reaches wide, so that the average probe is sent to few cells.
 _REACHES_PER_CELL = 4
 _RESULT_BATCH_ROWS = 8192
+_FOLDED_BATCH_ROWS = 1_000_000
 
 # Given a block of probes and one of targets: which probe each result row is about, and the row's other columns.
 BlockSearch = Callable[[pa.StructArray, pa.StructArray], tuple[np.ndarray, list[pa.Array]]]
@@ -48,7 +51,10 @@ def coordinates(block: pa.StructArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Side:
-    """The points of one side, the keys that group them, and upper bounds on how many there are."""
+    """The points of one side, the keys that group them, and upper bounds on how many there are.
+
+    Points that agree in the columns ``together`` are kept in one block.
+    """
 
     points: DataFrame
     keys: tuple[str, ...]
@@ -56,6 +62,7 @@ class Side:
     rows: int
     groups: int
     largest_group: int
+    together: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ()) -> Side:
@@ -100,7 +107,7 @@ class Side:
         points, salts = self.points, F.lit(self.most_salts)
         if self.keys and not self.is_compact:
             points, salts = points.join(self._hot_groups(), list(self.keys), "left"), F.expr("coalesce(salts, 1)")
-        salt = F.pmod(F.xxhash64(*self.points.columns), salts).alias(f"{name}_salt")
+        salt = F.pmod(F.xxhash64(*self.together or self.points.columns), salts).alias(f"{name}_salt")
         packed = F.collect_list(F.struct(*self.points.drop(*self.keys).columns)).alias(name)
         return points.groupBy(*self.keys, salt).agg(packed)
 
@@ -129,11 +136,21 @@ def choose_grid(probes: Side, targets: Side, least_reach_m: float) -> Grid | Non
     return Grid(side_m, side_m / _REACHES_PER_CELL)
 
 
-def search_blocks(probes: Side, targets: Side, cells: Grid | None, search: BlockSearch, found: StructType) -> DataFrame:
+class Fold(NamedTuple):
+    """Merge the rows that differ only in the key ``over``, by ``sum``, ``min`` or ``max`` of each found column."""
+
+    over: str
+    merges: Mapping[str, str]
+
+
+def search_blocks(
+    probes: Side, targets: Side, cells: Grid | None, search: BlockSearch, found: StructType, fold: Fold | None = None
+) -> DataFrame:
     """Search each pair of blocks that agree in the probes' keys and, on a grid, in their cell.
 
     The result has the targets' keys, the probes' other columns, and the columns ``found``. Unless the targets are
-    compact, a probe may meet several blocks and get a partial answer from each, which the caller combines.
+    compact, a probe may meet several blocks and get a partial answer from each, which the caller combines. With
+    ``fold``, each task merges its own answers before they become rows, and the caller merges those of all tasks.
     """
     keys = targets.keys
     if cells:
@@ -142,44 +159,67 @@ def search_blocks(probes: Side, targets: Side, cells: Grid | None, search: Block
     schema = StructType([*targets.points.select(*keys).schema, *probes.points.drop(*probes.keys).schema, *found])
     names = schema.names
 
-    def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *key_columns, probe_blocks, target_blocks = batch.columns
-            for row in range(batch.num_rows):
-                asking = probe_blocks[row].values
-                answered, answers = search(asking, target_blocks[row].values)
-                repeated_keys = [pa.repeat(column[row], len(answered)) for column in key_columns]
-                yield pa.record_batch([*repeated_keys, *asking.take(answered).flatten(), *answers], names)
+    def answer(key_values: Sequence[pa.Scalar], asking: pa.StructArray, among: pa.StructArray) -> pa.RecordBatch:
+        answered, answers = search(asking, among)
+        repeated_keys = [pa.repeat(value, len(answered)) for value in key_values]
+        return pa.record_batch([*repeated_keys, *asking.take(answered).flatten(), *answers], names)
 
-    pairs = _block_pairs(probes, targets).select(*keys, "probes", "targets")
-    return pairs.mapInArrow(lambda batches: _in_full_batches(search_pairs(batches)), schema)
+    spark, block_points = probes.points.sparkSession, probes.block_points
+    if not probes.keys and probes.block_count > targets.block_count and fits_broadcast(spark, targets.rows):
+        rows, shared = probes.points, spark.sparkContext.broadcast(targets.blocks("targets").toArrow())
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for asking in _in_full_batches(batches, block_points):
+                for *key_values, among in zip(*shared.value.select([*keys, "targets"]).columns, strict=True):
+                    yield answer(key_values, asking.to_struct_array(), among.values)
+    else:
+        rows = _block_pairs(probes, targets).select(*keys, "probes", "targets")
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for *key_values, asking, among in zip(*batch.columns, strict=True):
+                    yield answer(key_values, asking.values, among.values)
+
+    if fold is None:
+        return rows.mapInArrow(lambda batches: _in_full_batches(answers(batches), _RESULT_BATCH_ROWS), schema)
+    folded_schema = StructType([field for field in schema if field.name != fold.over])
+    return rows.mapInArrow(lambda batches: _folded(answers(batches), fold), folded_schema)
 
 
 def _block_pairs(probes: Side, targets: Side) -> DataFrame:
     sides = {"probes": probes, "targets": targets}
     keys, blocks = list(probes.keys), {name: side.blocks(name) for name, side in sides.items()}
+    rows = {name: side.rows for name, side in sides.items()}
     if not keys:
         # The probes are a single group, so each block of targets is sent to each of its salts. Usually that is one.
         keys, every_salt = ["probes_salt"], F.expr(f"explode(sequence(0L, {probes.most_salts - 1}L))")
         blocks["targets"] = blocks["targets"].withColumn("probes_salt", every_salt)
+        rows["targets"] *= probes.most_salts
 
     # The side with more blocks has more tasks to offer, so it is the one to leave in place.
     fewer, more = sorted(sides, key=lambda name: sides[name].block_count)
     for shipped, streamed in ((fewer, more), (more, fewer)):
-        if fits_broadcast(probes.points.sparkSession, sides[shipped].rows):
+        if fits_broadcast(probes.points.sparkSession, rows[shipped]):
             return blocks[streamed].join(F.broadcast(blocks[shipped]), keys)
     if probes.keys == targets.keys and probes.is_compact and targets.is_compact:
         return blocks[more].join(blocks[fewer].hint("merge"), keys)
     return salted_join(stage(blocks[more]), stage(blocks[fewer]), keys)
 
 
-def _in_full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up the results of small blocks, as each batch that goes back to Spark has a fixed cost."""
+def _folded(batches: Iterator[pa.RecordBatch], fold: Fold) -> Iterator[pa.RecordBatch]:
+    for batch in _in_full_batches(batches, _FOLDED_BATCH_ROWS):
+        keys = [name for name in batch.schema.names if name != fold.over and name not in fold.merges]
+        merged = pa.table(batch).group_by(keys, use_threads=False).aggregate(list(fold.merges.items()))
+        yield from merged.rename_columns([*keys, *fold.merges]).to_batches()
+
+
+def _in_full_batches(batches: Iterator[pa.RecordBatch], full_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join up small batches, as each one has a fixed cost."""
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows + 1
-        if rows >= _RESULT_BATCH_ROWS:
+        if rows >= full_rows:
             yield pa.concat_batches(held)
             held, rows = [], 0
     if held:

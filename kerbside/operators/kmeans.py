@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -51,3 +52,28 @@ def fit_centres(rows: DataFrame, features: Sequence[str], k: int, weight: Column
         numbers = with_nearest_centre(rows, features, centres, "centre").select("centre").distinct().collect()
         centres = [centres[number - 1] for (number,) in sorted(numbers)]
     return sorted(centres)
+
+
+def settle_centres(
+    rows: DataFrame, features: Sequence[str], centres: Sequence[Centre], k: int, weight: str, least_saving: float
+) -> list[Centre]:
+    """Take Lloyd steps over all the rows until another would save less than a share of the cost.
+
+    The worst-served rows make up for centres that are missing from ``k`` or that lose all their rows. The result is
+    sorted. ``rows`` must be distinct in their features, and is read once for each step.
+    """
+    settled, settled_cost = [], math.inf
+    while centres:
+        measured = rows.withColumn("cost", F.expr(f"{weight} * array_min({_squared_distances(features, centres)})"))
+        means = [F.expr(f"sum({name} * {weight}) / sum({weight})") for name in features]
+        members = with_nearest_centre(measured, features, centres, "centre").groupBy("centre")
+        summaries = sorted(members.agg(F.sum("cost"), *means).collect())
+        used, cost = [centres[row.centre - 1] for row in summaries], sum(row[1] for row in summaries)
+        worst = measured.where("cost > 0").orderBy(F.desc("cost"), *features).select(*features)
+        if len(used) < k and cost > 0:
+            centres = used + [tuple(row) for row in worst.take(k - len(used))]
+        elif cost >= (1 - least_saving) * settled_cost:
+            break
+        else:
+            settled, settled_cost, centres = used, cost, [tuple(row[2:]) for row in summaries]
+    return sorted(settled)

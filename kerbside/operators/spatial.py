@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 from kerbside.functions.geo import POINT, Point, distance_m
 from kerbside.operators import grid
 from kerbside.operators.balance import balanced_join, broadcast_if_small, for_each, spread, task_count, union_all
-from kerbside.operators.block_search import count_within, nearest_distances, nearest_pairs
-from kerbside.operators.blocks import Grid, Side, choose_grid, coordinates, search_blocks
+from kerbside.operators.block_search import count_within, group_reach, nearest_distances, nearest_pairs
+from kerbside.operators.blocks import Fold, Grid, Side, choose_grid, coordinates, search_blocks
 from kerbside.operators.staging import stage
 from kerbside.session import concurrently
 
@@ -77,6 +77,83 @@ def radius_counts(
     return _measure(probes, targets, radii_m, None, on, by, weight)
 
 
+def radius_totals(
+    probes: DataFrame, targets: DataFrame, radii_m: Mapping[str, float], *, over: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Sum up the :func:`radius_counts` of all values of ``over``, such as all snapshots, without listing them.
+
+    For each named radius: the ``<name>_total`` of the counts, the ``<name>_hits`` at which it was not zero, and the
+    ``<name>_least`` and ``<name>_most`` of those. A probe has a row for a ``by`` group only if it had any hit there.
+    """
+    radii, names, keys = list(radii_m.values()), list(radii_m), [over, *by]
+    kinds = {"total": "sum", "hits": "sum", "least": "min", "most": "max"}
+    merges = {f"{name}_{kind}": merge for name in names for kind, merge in kinds.items()}
+    found = StructType.fromDDL(", ".join(f"{column} bigint" for column in merges))
+
+    def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
+        weights = target_block.field("weight").to_numpy()
+        counts = count_within(coordinates(probe_block), coordinates(target_block), weights, radii)
+        answered, columns = np.flatnonzero(counts.any(axis=0)), []
+        for count in counts[:, answered]:
+            columns += [pa.array(count), pa.array(np.sign(count)), *[pa.array(count, mask=count == 0)] * 2]
+        return answered, columns
+
+    asking, weighted = _sides(probes, (), targets.selectExpr(*keys, *POINT, "1L AS weight"), keys)
+
+    def partial_totals(among: Side) -> DataFrame:
+        if among.is_compact:
+            return search_blocks(asking, among, None, search, found, Fold(over, merges))
+        # A group that fills several blocks gets each count in parts, which must be added up before they are compared.
+        among = replace(among, points=among.points.groupBy(*keys, *POINT).agg(F.expr("sum(weight) AS weight")))
+        parts = search_blocks(asking, among, _grid_to(asking, among, max(radii)), search, found)
+        whole = {"total": "{}", "hits": "least({}, 1)", "least": "nullif({}, 0)", "most": "nullif({}, 0)"}
+        columns = [f"{whole[kind].format(f'sum({name}_total)')} AS {name}_{kind}" for name in names for kind in kinds]
+        return parts.groupBy(*keys, *probes.columns).agg(*map(F.expr, columns)).drop(over)
+
+    totals = union_all(map(partial_totals, weighted.split())).groupBy(*by, *probes.columns)
+    return totals.agg(*(F.expr(f"{merge}({column}) AS {column}") for column, merge in merges.items()))
+
+
+def count_groups_within(probes: DataFrame, targets: DataFrame, radius_m: float, group: str) -> DataFrame:
+    """For each probe that has any, the number of different ``groups`` with a target within the radius."""
+    found = _group_reach(probes.withColumn("weight", F.lit(1)), targets, radius_m, group, per_group=False)
+    return found.groupBy(*probes.columns).agg(F.expr("sum(reached) AS groups"))
+
+
+def weight_near_groups(probes: DataFrame, weight: str, targets: DataFrame, radius_m: float, group: str) -> DataFrame:
+    """For each ``group`` that has any, the total ``weight`` of the probes within the radius of any of its targets."""
+    found = _group_reach(probes.withColumnRenamed(weight, "weight"), targets, radius_m, group, per_group=True)
+    return found.groupBy(group).agg(F.sum("reached").alias(weight))
+
+
+def _group_reach(probes: DataFrame, targets: DataFrame, radius_m: float, group: str, per_group: bool) -> DataFrame:
+    """Partial sums, per group or per probe, over the pairs of a probe and a group that reaches it.
+
+    A group's targets stay in one block, so each such pair is met once and can be counted on the spot. Only the few
+    groups that are too large for that have their pairs listed.
+    """
+    members = stage(targets.select(group, *POINT).dropna().distinct())
+    asking, grouped = _sides(probes, (), members, [group])
+    found = StructType([*([members.schema[group]] if per_group else []), *StructType.fromDDL("reached bigint")])
+
+    def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
+        groups, weights = target_block.field(group).dictionary_encode(), probe_block.field("weight").to_numpy()
+        here, there = coordinates(probe_block), coordinates(target_block)
+        of_probes, of_groups = group_reach(here, weights, there, groups.indices.to_numpy(), radius_m)
+        if not per_group:
+            return np.flatnonzero(of_probes), [pa.array(of_probes[of_probes > 0])]
+        reaching = np.flatnonzero(of_groups)
+        return np.zeros_like(reaching), [groups.dictionary.take(reaching), pa.array(of_groups[reaching])]
+
+    def partial_sums(among: Side) -> DataFrame:
+        if among.is_compact:
+            pooled = replace(among, keys=(), groups=1, largest_group=among.rows, together=(group,))
+            return search_blocks(asking, pooled, None, search, found)
+        return groups_within(asking.points, among.points, radius_m, group).withColumn("reached", F.col("weight"))
+
+    return union_all(map(partial_sums, grouped.split()))
+
+
 def nearest_distance(
     probes: DataFrame, targets: DataFrame, *, limit_m: float = math.inf, on: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
@@ -97,39 +174,55 @@ def counts_and_nearest(
 
 
 def nearest_points(
-    probes: DataFrame, targets: DataFrame, *, k: int = 1, limit_m: float = math.inf, on: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    *,
+    k: int = 1,
+    limit_m: float = math.inf,
+    on: Sequence[str] = (),
+    with_ties: bool = False,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Each probe's ``k`` nearest targets within the limit. Targets must be distinct rows too.
 
     The result has the columns of :func:`pairs_within`, and ``closeness_rank`` from 1. Equally near targets are
-    ranked by their columns, in the order that they have in ``targets``.
+    ranked by their columns, in the order that they have in ``targets``. ``with_ties`` they share a rank instead, so
+    that the caller can choose between them; no two targets may then have the same point. With ``keep_unmatched``, a
+    probe whose targets are all beyond the limit gets one row of nulls.
     """
     described = _as_target(targets.drop(*on))
-    found = StructType([*described.schema, *StructType.fromDDL("distance_m double, closeness_rank int")])
-    preference = Window.partitionBy(*probes.columns).orderBy("distance_m", *map(F.asc_nulls_last, described.columns))
+    found = StructType([*described.schema, *StructType.fromDDL("distance_m double, closeness_rank int")]).toNullable()
+    tie_breakers = [] if with_ties else map(F.asc_nulls_last, described.columns)
+    preference = Window.partitionBy(*probes.columns).orderBy(F.asc_nulls_last("distance_m"), *tie_breakers)
 
     def attempt(asking: Side, among: Side, cells: Grid | None) -> DataFrame:
-        reach_m = cells.reach_m if cells else limit_m
+        reach_m, pads_blocks = cells.reach_m if cells else limit_m, keep_unmatched and among.is_compact
 
         def search(probe_block: pa.StructArray, target_block: pa.StructArray) -> tuple[np.ndarray, list[pa.Array]]:
             ordered = target_block.sort()
-            probe, target, *measures = nearest_pairs(coordinates(probe_block), coordinates(ordered), k, reach_m)
-            return probe, [*ordered.take(target).flatten(), *map(pa.array, measures)]
+            here, there = coordinates(probe_block), coordinates(ordered)
+            probe, target, *measures = nearest_pairs(here, there, k, reach_m, with_ties)
+            columns = [*ordered.take(target).flatten(), *map(pa.array, measures)]
+            unmatched = np.setdiff1d(np.arange(len(probe_block)), probe) if pads_blocks else probe[:0]
+            padded = [pa.concat_arrays([column, pa.nulls(len(unmatched), column.type)]) for column in columns]
+            return np.concatenate([probe, unmatched]), padded
 
         answers = search_blocks(asking, among, cells, search, found)
         if among.is_compact:
             return answers
-        return answers.withColumn("closeness_rank", F.row_number().over(preference)).where(f"closeness_rank <= {k}")
+        if keep_unmatched and reach_m == limit_m:
+            answers = union_all([answers, asking.points]).withColumn("closeness_rank", F.rank().over(preference))
+            return answers.where(f"closeness_rank <= nvl2(distance_m, {k}, 1)")
+        return answers.withColumn("closeness_rank", F.rank().over(preference)).where(f"closeness_rank <= {k}")
 
     return _search(*_sides(probes, on, targets, on), attempt, limit_m, answers_wanted=k)
 
 
 def with_nearest(probes: DataFrame, targets: DataFrame, limit_m: float) -> DataFrame:
     """Every probe with its one nearest target, as in :func:`nearest_points`, or with nulls if none is in the limit."""
-    nearest = nearest_points(probes, targets).drop("closeness_rank")
-    found = [f"if(distance_m <= {limit_m}D, {name}, NULL) AS {name}" for name in nearest.drop(*probes.columns).columns]
-    unmatched = probes if targets.where(POINT.exists()).isEmpty() else probes.where(~POINT.exists())
-    return nearest.selectExpr(*probes.columns, *found).unionByName(unmatched, allowMissingColumns=True)
+    nearest = nearest_points(probes, targets, limit_m=limit_m, keep_unmatched=True).drop("closeness_rank")
+    unsearched = probes if targets.where(POINT.exists()).isEmpty() else probes.where(~POINT.exists())
+    return nearest.unionByName(unsearched, allowMissingColumns=True)
 
 
 def _measure(
@@ -204,14 +297,13 @@ def _search(
     that get fewer than ``answers_wanted`` rows try again further out, until so few remain that no grid is needed.
     """
     if math.isfinite(limit_m):
-        cells = choose_grid(probes, targets, limit_m)
-        return attempt(probes, targets, cells and cells._replace(reach_m=limit_m))
+        return attempt(probes, targets, _grid_to(probes, targets, limit_m))
     cells = choose_grid(probes, targets, least_reach_m)
     if cells is None:
         return attempt(probes, targets, None)
 
     answers, identity = stage(attempt(probes, targets, cells)), F.struct(*probes.points.columns).alias("probe")
-    settled = answers.groupBy(identity).count().where(f"count = {answers_wanted}")
+    settled = answers.groupBy(identity).count().where(f"count >= {answers_wanted}")
     unsettled = stage(probes.points.select("*", identity).join(settled, "probe", "left_anti"))
     remaining = Side.of(unsettled.drop("probe"), probes.keys)
     further = _search(remaining, targets, attempt, limit_m, answers_wanted, _WIDENING * cells.reach_m)
@@ -219,6 +311,11 @@ def _search(
     return kept.drop("probe").unionByName(further)
 
 
+def _grid_to(probes: Side, targets: Side, limit_m: float) -> Grid | None:
+    cells = choose_grid(probes, targets, limit_m)
+    return cells and cells._replace(reach_m=limit_m)
+
+
 def _sides(probes: DataFrame, probe_keys: Sequence[str], targets: DataFrame, target_keys: Sequence[str]) -> list[Side]:
     measuring = [partial(Side.of, probes, probe_keys), partial(Side.of, targets, target_keys)]
     return concurrently(probes.sparkSession, measuring)

@@ -11,6 +11,7 @@ from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT, map_cell
 from kerbside.models.places import MRT_STATION_EXIT
 from kerbside.models.taxis import TIME
+from kerbside.operators.balance import union_all, with_group_values
 from kerbside.operators.components import linked_groups
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
 from kerbside.operators.spatial import groups_within, radius_counts
@@ -38,9 +39,9 @@ def taxi_hotspot_clusters(
 
     cores = stage(linked_groups(judged.where("is_core").select(*POINT), reach_m))
     borders = groups_within(judged.where("NOT is_core").select(*POINT), cores, reach_m, "group")
+    members = stage(union_all([cores.withColumn("core", F.struct(*POINT)), borders]))
     labelled = (
-        cores.unionByName(borders)
-        .join(cores.groupBy("group").agg(F.expr("min(struct(lon, lat)) AS label")), "group")
+        with_group_values(members, ["group"], "min(core) AS label", spread_by=POINT)
         .groupBy(*POINT)
         .agg(F.min("label").alias("label"))
     )
@@ -58,13 +59,15 @@ def walkable_location_clusters(
 ) -> DataFrame:
     """Group sites into precincts connected by short walks, each named after its smallest location id."""
     sites = Datasets(spark, raw_dir, warehouse_dir).sites().select("location_id", "location_type", *POINT)
-    grouped = linked_groups(sites, walk_m)
-    precincts = grouped.groupBy("group").agg(
-        F.expr("min(location_id) AS cluster_id"),
-        F.expr("count(*) AS cluster_size"),
-        F.expr(f"bool_or(location_type = '{MRT_STATION_EXIT}') AS has_mrt_exit"),
+    precincts = with_group_values(
+        linked_groups(sites, walk_m),
+        ["group"],
+        "min(location_id) AS cluster_id",
+        "count(*) AS cluster_size",
+        f"bool_or(location_type = '{MRT_STATION_EXIT}') AS has_mrt_exit",
+        spread_by=["location_id"],
     )
-    return grouped.join(precincts, "group").drop("group", *POINT)
+    return precincts.drop("group", *POINT)
 
 
 def area_supply_segments(

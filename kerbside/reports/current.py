@@ -11,7 +11,7 @@ from kerbside.functions.text import fingerprint
 from kerbside.models.places import MRT_STATION_EXIT, points_of
 from kerbside.models.taxis import TIME
 from kerbside.operators.balance import task_count
-from kerbside.operators.spatial import TARGET, nearest_points, pairs_within, radius_counts
+from kerbside.operators.spatial import TARGET, nearest_points, pairs_within, radius_counts, weight_near_groups
 from kerbside.operators.staging import stage
 
 
@@ -47,12 +47,10 @@ def station_taxi_coverage(spark: SparkSession, raw_dir: str, warehouse_dir: str
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, spots = data.together(lambda: data.sites(MRT_STATION_EXIT), data.current_spots)
     exits = sites.withColumn("station", fingerprint("location_name"))
-    pairs, per_point = data.together(
-        lambda: pairs_within(exits.select("station", *POINT).distinct(), spots, 500),
+    covered, per_point = data.together(
+        lambda: weight_near_groups(spots.drop(TIME), "taxis", exits, 500, "station"),
         lambda: radius_counts(points_of(exits), spots, {"exit_taxis": 500}, weight="taxis"),
     )
-    reached = pairs.select("station", *TARGET, "taxis").distinct()
-    covered = reached.groupBy("station").agg(F.expr("sum(taxis) AS taxis"))
     stations = (
         exits.join(per_point, list(POINT), "left")
         .groupBy("station", "location_name")

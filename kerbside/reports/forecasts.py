@@ -2,11 +2,14 @@
 
 Both models are tables of learned rates. Training is a few aggregations, scoring is a join, and the saved
 model is ordinary Parquet under ``learned/``. Sparse hours borrow strength from the hours around them and
-from the average, so a short history gives a cautious forecast instead of a wild one.
+from the average, so a short history gives a cautious forecast instead of a wild one. How much they borrow is
+chosen in training too, by forecasting the last training day from the days before it, and is saved with the model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,45 +18,71 @@ from kerbside.functions.clock import hour_start, on_days
 from kerbside.functions.geo import POINT
 from kerbside.models.places import at_sites, points_of
 from kerbside.models.taxis import TIME
-from kerbside.operators.balance import balanced_join, broadcast_if_small
-from kerbside.operators.spatial import nearest_distance
+from kerbside.operators.balance import balanced_join, broadcast_if_small, for_each
+from kerbside.operators.spatial import nearest_distance, radius_totals
 from kerbside.operators.staging import stage
 from kerbside.reports.districts import district_supply
 from kerbside.sources.warehouse import LEARNED
 
-# An observation counts this much less for each hour between it and the hour being estimated.
-_HOURLY_DECAY = 0.5
-# How much evidence it takes to move an estimate halfway from its default: for the city's rate at an hour, in
-# snapshots, and for a key's level and its own hourly pattern, in taxis seen.
-_CITY_PRIOR = 0.5
-_LEVEL_PRIOR = 1
-_PATTERN_PRIOR = 3
-
-
-def hourly_rates(observed: DataFrame, keys: list[str]) -> DataFrame:
+# The settings to choose from; the middle ones hold where there is no day to validate on. An observation counts
+# `decay` times less for each hour between it and the hour being estimated. A prior is the evidence that it takes to
+# move an estimate halfway from its default: in snapshots for the city's rate at an hour, and in taxis seen for a key's
+# level and for its own hourly pattern.
+_CANDIDATES = {
+    "decay": (0.25, 0.5, 0.75),
+    "city_prior": (0.25, 1.0, 4.0),
+    "level_prior": (1.0, 4.0, 16.0),
+    "pattern_prior": (1.0, 4.0, 16.0),
+}
+
+
+def train_rates(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """The :func:`hourly_rates` of observations by ``day``, under the settings that best forecast the last of them."""
+    daily = stage(daily)
+    on_last_day = F.col("day") == daily.agg(F.max("day")).scalar()
+    tried = hourly_rates(daily.where(~on_last_day), keys, _CANDIDATES)
+    errors = tried.join(daily.where(on_last_day), [*keys, "hour_of_day"]).groupBy(*_CANDIDATES)
+    # Summed as decimals, so that the order of the rows cannot decide between equally good settings.
+    error = F.expr("sum(CAST(snapshots * pow(rate - total / snapshots, 2) AS decimal(28, 6))) AS error")
+    best = errors.agg(error).orderBy("error", *_CANDIDATES).first()
+    return hourly_rates(daily, keys, {name: [best[name] if best else own[1]] for name, own in _CANDIDATES.items()})
+
+
+def hourly_rates(observed: DataFrame, keys: list[str], settings: Mapping[str, Sequence[float]]) -> DataFrame:
     """From each key's ``total`` over some ``snapshots`` per ``hour_of_day``, its expected ``rate`` at all 24 hours.
 
     The rate is the city's at that hour, times the key's level, times the key's own lean towards that hour. Both
     factors are gamma-Poisson estimates, which stay near 1 where evidence is thin. ``mean_rate`` is the plain mean.
+    There is a row for each combination of the settings.
     """
-    observed = stage(observed)
-    average_key = observed.groupBy("hour_of_day").agg(*(F.avg(name).alias(name) for name in ("total", "snapshots")))
-    city_rate = f"(near_total + {_CITY_PRIOR} * all_total / all_snapshots) / (near_snapshots + {_CITY_PRIOR})"
-    city = broadcast_if_small(_around_each_hour(average_key, []).selectExpr("hour_of_day", f"{city_rate} AS city"), 24)
 
-    compared = observed.join(city, "hour_of_day").selectExpr(*observed.columns, "snapshots * city AS expected")
+    def each(setting: str) -> Column:
+        return F.explode(F.lit(list(settings[setting]))).alias(setting)
+
+    amounts, shape = ("total", "snapshots"), ["decay", "city_prior"]
+    observed = stage(observed.groupBy(*keys, "hour_of_day").agg(*(F.sum(name).alias(name) for name in amounts)))
+    average_key = observed.groupBy("hour_of_day").agg(*(F.avg(name).alias(name) for name in amounts))
+    city_rate = "(near_total + city_prior * all_total / all_snapshots) / (near_snapshots + city_prior) AS city"
+    city = _around_each_hour(average_key.select("*", each("decay")), ["decay"]).select("*", each("city_prior"))
+    city_rows = 24 * len(settings["decay"]) * len(settings["city_prior"])
+    city = broadcast_if_small(city.selectExpr(*shape, "hour_of_day", city_rate), city_rows)
+
+    compared = observed.join(city, "hour_of_day").selectExpr(*observed.columns, *shape, "snapshots * city AS expected")
     return (
-        _around_each_hour(compared, keys)
-        .join(city, "hour_of_day")
-        .withColumn("level", F.expr(f"(all_total + {_LEVEL_PRIOR}) / (all_expected + {_LEVEL_PRIOR})"))
-        .withColumn("lean", F.expr(f"(near_total + {_PATTERN_PRIOR}) / (level * near_expected + {_PATTERN_PRIOR})"))
-        .selectExpr(*keys, "hour_of_day", "all_total / all_snapshots AS mean_rate", "city * level * lean AS rate")
+        _around_each_hour(compared, [*keys, *shape])
+        .join(city, [*shape, "hour_of_day"])
+        .select("*", each("level_prior"))
+        .select("*", each("pattern_prior"))
+        .withColumn("level", F.expr("(all_total + level_prior) / (all_expected + level_prior)"))
+        .withColumn("lean", F.expr("(near_total + pattern_prior) / (level * near_expected + pattern_prior)"))
+        .withColumns({"mean_rate": F.expr("all_total / all_snapshots"), "rate": F.expr("city * level * lean")})
+        .select(*keys, "hour_of_day", "mean_rate", "rate", *settings)
     )
 
 
 def _around_each_hour(hourly: DataFrame, keys: list[str]) -> DataFrame:
     """For each key and each of the 24 hours, every other column summed over ``all_`` hours and the ``near_`` ones."""
-    weight = f"pow({_HOURLY_DECAY}, least(abs(hour_of_day - seen_hour), 24 - abs(hour_of_day - seen_hour)))"
+    weight = "pow(decay, least(abs(hour_of_day - seen_hour), 24 - abs(hour_of_day - seen_hour)))"
     amounts = hourly.drop(*keys, "hour_of_day").columns
     return (
         hourly.withColumnRenamed("hour_of_day", "seen_hour")
@@ -66,7 +95,11 @@ def _around_each_hour(hourly: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _on_test_day(snapshots: DataFrame) -> Column:
+def _with_day_and_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"day": F.expr(f"date({TIME})"), "hour_of_day": F.hour(TIME)})
+
+
+def _on_newest_day(snapshots: DataFrame) -> Column:
     """Whether a row's time is on the date of the newest snapshot."""
     newest = snapshots.agg(F.max(TIME)).first()[0]
     return on_days(TIME, [newest.date()] if newest else [])
@@ -74,10 +107,8 @@ def _on_test_day(snapshots: DataFrame) -> Column:
 
 def train_supply_model(supply: DataFrame) -> DataFrame:
     """Learn each district's expected ``taxis`` by hour of day."""
-    observed = supply.groupBy("district_id", F.hour(TIME).alias("hour_of_day")).agg(
-        F.expr("sum(taxis) AS total"), F.expr("count(*) AS snapshots")
-    )
-    return hourly_rates(observed, ["district_id"])
+    daily = _with_day_and_hour(supply).groupBy("district_id", "day", "hour_of_day")
+    return train_rates(daily.agg(F.expr("sum(taxis) AS total"), F.expr("count(*) AS snapshots")), ["district_id"])
 
 
 def forecast_supply(model: DataFrame, hours: DataFrame) -> DataFrame:
@@ -90,7 +121,7 @@ def taxi_supply_forecast(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     """Forecast each district's hourly supply on the newest day from the days before, beside what happened."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     supply = stage(district_supply(data))
-    on_test_day = _on_test_day(supply)
+    on_test_day = _on_newest_day(supply)
     model = data.warehouse.write(LEARNED, "district_supply", train_supply_model(supply.where(~on_test_day)))
     actual = (
         supply.where(on_test_day)
@@ -100,12 +131,15 @@ def taxi_supply_forecast(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     return forecast_supply(model, actual)
 
 
-def train_nearby_model(observations: DataFrame) -> DataFrame:
-    """Learn each point's ``rate`` of ``has_taxi`` by hour of day."""
-    observed = observations.groupBy(*POINT, F.hour(TIME).alias("hour_of_day")).agg(
-        F.expr("count_if(has_taxi) AS total"), F.expr("count(*) AS snapshots")
-    )
-    return hourly_rates(observed, list(POINT))
+def train_nearby_model(points: DataFrame, positions: DataFrame, radius_m: float) -> DataFrame:
+    """Learn, by hour of day, the ``rate`` at which each point has a taxi within the radius."""
+    hour = ["day", "hour_of_day"]
+    # Training tells apart only the last day and the days before it, so the search can add those up.
+    dated = _with_day_and_hour(positions).withColumn("day", _on_newest_day(positions))
+    seen = radius_totals(points, dated, {"taxi": radius_m}, over=TIME, by=hour)
+    hours = dated.groupBy(*hour).agg(F.count_distinct(TIME).alias("snapshots"))
+    daily = for_each(points, hours, 2 * 24).join(seen, [*POINT, *hour], "left")
+    return train_rates(daily.selectExpr(*POINT, *hour, "coalesce(taxi_hits, 0) AS total", "snapshots"), list(POINT))
 
 
 def score_nearby(model: DataFrame, moments: DataFrame) -> DataFrame:
@@ -120,12 +154,9 @@ def taxi_nearby_probability(
     """Predict, for each site and snapshot of the newest day, the chance of a taxi nearby, beside the truth."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
-
-    def observe(days: Column) -> DataFrame:
-        nearest = nearest_distance(points_of(sites), positions.where(days), limit_m=radius_m, by=[TIME])
-        return nearest.selectExpr(*POINT, TIME, "distance_m IS NOT NULL AS has_taxi")
-
-    on_test_day = _on_test_day(positions)
-    model = data.warehouse.write(LEARNED, "taxi_nearby", train_nearby_model(observe(~on_test_day)))
-    scored = score_nearby(model, observe(on_test_day))
+    points, on_test_day = points_of(sites), _on_newest_day(positions)
+    model = train_nearby_model(points, positions.where(~on_test_day), radius_m)
+    model = data.warehouse.write(LEARNED, "taxi_nearby", model)
+    nearest = nearest_distance(points, positions.where(on_test_day), limit_m=radius_m, by=[TIME])
+    scored = score_nearby(model, nearest.selectExpr(*POINT, TIME, "distance_m IS NOT NULL AS has_taxi"))
     return at_sites(scored, sites).select("location_id", TIME, "has_taxi", "probability")

@@ -14,11 +14,10 @@ from kerbside.functions.geo import POINT
 from kerbside.functions.numbers import percentage
 from kerbside.models.places import LOCATION_TYPES, Reloads, at_sites, points_of
 from kerbside.models.proximity import TAXI_RADII_M
-from kerbside.models.taxis import TIME, snapshot_sizes
-from kerbside.operators.balance import balanced_join, union_all
-from kerbside.operators.latest import trailing
+from kerbside.models.taxis import TIME, snapshot_count, snapshot_sizes, snapshots_by_hour_of_day
+from kerbside.operators.balance import balanced_join, for_each, look_up, union_all
 from kerbside.operators.periods import asof_join
-from kerbside.operators.spatial import counts_and_nearest, radius_counts, with_nearest
+from kerbside.operators.spatial import counts_and_nearest, radius_counts, radius_totals, with_nearest
 from kerbside.operators.staging import stage, stage_columnar
 from kerbside.operators.timeline import with_preceding_total
 
@@ -28,7 +27,7 @@ def trailing_window(
 ) -> DataFrame:
     """Count the taxis around every site, and measure the nearest, at each snapshot of the data's last hours."""
     data = Datasets(spark, raw_dir, warehouse_dir)
-    sites, recent = data.together(data.sites, lambda: stage(trailing(data.history(), TIME, timedelta(hours=hours))))
+    sites, recent = data.together(data.sites, lambda: data.recent_positions(timedelta(hours=hours)))
     return (
         at_sites(counts_and_nearest(points_of(sites), recent, TAXI_RADII_M, by=[TIME]), sites)
         .join(snapshot_sizes(recent), TIME)
@@ -74,14 +73,19 @@ def location_hourly_profile(spark: SparkSession, raw_dir: str, warehouse_dir: st
     """Give the mean, least and greatest number of taxis within 500 m of each site, by hour of day."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
+    hourly = positions.withColumn("hour_of_day", F.hour(TIME))
+    seen = radius_totals(points_of(sites), hourly, {"taxis": 500}, over=TIME, by=["hour_of_day"])
     profiles = (
-        radius_counts(points_of(sites), positions, {"taxis": 500}, by=[TIME])
-        .groupBy(*POINT, F.hour(TIME).alias("hour_of_day"))
-        .agg(
-            F.expr("count(*) AS snapshots"),
-            F.expr("avg(taxis) AS avg_taxis"),
-            F.expr("min(taxis) AS min_taxis"),
-            F.expr("max(taxis) AS max_taxis"),
+        for_each(points_of(sites), snapshots_by_hour_of_day(positions), 24)
+        .join(seen, [*POINT, "hour_of_day"], "left")
+        .fillna(0)
+        .selectExpr(
+            *POINT,
+            "hour_of_day",
+            "snapshots",
+            "taxis_total / snapshots AS avg_taxis",
+            "if(taxis_hits = snapshots, taxis_least, 0) AS min_taxis",
+            "taxis_most AS max_taxis",
         )
     )
     return at_sites(profiles, sites).select("location_id", *profiles.drop(*POINT).columns)
@@ -91,19 +95,20 @@ def location_popularity_ranking(spark: SparkSession, raw_dir: str, warehouse_dir
     """Store a ranking of the sites of each type by the taxis ever seen within 100 m. Ties share a rank."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
-    seen = (
-        radius_counts(points_of(sites), positions, {"taxis": 100}, by=[TIME])
-        .groupBy(*POINT)
-        .agg(
-            F.expr("sum(taxis) AS taxi_sightings"),
-            F.expr("count_if(taxis > 0) AS snapshots_with_taxi"),
-            F.expr("avg(taxis) AS avg_taxis"),
-        )
+    seen, snapshots, site_count = data.together(
+        lambda: radius_totals(points_of(sites), positions, {"taxis": 100}, over=TIME),
+        lambda: snapshot_count(positions),
+        sites.count,
     )
     counted = stage(
-        sites.join(seen, list(POINT), "left")
-        .select("location_id", "location_type", "location_name", *seen.drop(*POINT).columns)
-        .fillna(0, ["taxi_sightings", "snapshots_with_taxi"])
+        look_up(sites, site_count, seen, POINT).selectExpr(
+            "location_id",
+            "location_type",
+            "location_name",
+            "coalesce(taxis_total, 0) AS taxi_sightings",
+            "coalesce(taxis_hits, 0) AS snapshots_with_taxi",
+            f"try_divide(coalesce(taxis_total, 0), {snapshots}) AS avg_taxis",
+        )
     )
     # Ranking the distinct scores, a thousand at a time, keeps a whole type from being sorted in one task.
     scores = with_preceding_total(
@@ -114,7 +119,7 @@ def location_popularity_ranking(spark: SparkSession, raw_dir: str, warehouse_dir
         bucket="-taxi_sightings div 1000",
         within=["location_type"],
     )
-    ranked = counted.join(scores, ["location_type", "taxi_sightings"])
+    ranked = look_up(counted, site_count, scores, ["location_type", "taxi_sightings"])
     report = ranked.selectExpr(*counted.columns, "sites_ahead + 1 AS popularity_rank")
     return data.publish("location_popularity_ranking", report)
 

@@ -1,9 +1,9 @@
 """What anonymous taxis did between one poll and the next.
 
 The feeds list only free taxis, and without ids. Two positions of one feed at successive polls are taken for the
-same taxi if they are at the same point. Each other taxi claims the nearest new position within a minute's drive,
-and the closest claim wins. A taxi without a successor was probably hired, and one without a predecessor probably
-just dropped someone off.
+same taxi if they are at the same point. The other taxis are paired with new positions within a minute's drive, the
+closest first, until no such pair is left. A taxi without a successor was probably hired, and one without a
+predecessor probably just dropped someone off.
 
 Polls that a feed missed are never compared, so an outage does not look like a wave of pickups.
 """
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.functions.clock import micros_between
-from kerbside.functions.geo import POINT, SINGAPORE, map_cell
+from kerbside.functions.geo import POINT, map_cell
+from kerbside.functions.text import fingerprint
 from kerbside.models import taxis
 from kerbside.models.taxis import POLL_INTERVAL, TIME
-from kerbside.operators.balance import union_all
-from kerbside.operators.spatial import TARGET, nearest_points
+from kerbside.operators.balance import balanced_join, union_all
+from kerbside.operators.matching import match_surpluses
+from kerbside.operators.spatial import TARGET
 from kerbside.operators.staging import stage, stage_columnar
 from kerbside.sources.feeds import TAXIS
 
@@ -29,12 +31,19 @@ MAX_MOVE_M = 1000
 _STEP = ["feed", "step_start", "step_end"]
 
 
-def spots_per_step(raw: DataFrame) -> DataFrame:
+def feed_positions(raw: DataFrame) -> DataFrame:
+    """Every position with a number for its ``feed``; rows without a feed name count as one more feed. Staged.
+
+    A document that was fetched or delivered again counts once, or it would pass for a second fleet at the same points.
+    """
+    documents = taxis.with_contents(raw).select(
+        fingerprint("dataset_id", "data").alias("document"), F.xxhash64("dataset_id").alias("feed"), TIME, "coordinates"
+    )
+    return stage_columnar(taxis.positions(taxis.taxi_rows(documents.dropDuplicates(["document"]), "feed")))
+
+
+def spots_per_step(positions: DataFrame) -> DataFrame:
     """For each two successive polls of a feed, the taxis at each point ``before`` and ``after``. Staged."""
-    # A document that was fetched or delivered again would pass for a second fleet at the same points.
-    documents = raw.where("dataset_id IS NOT NULL").selectExpr("xxhash64(dataset_id) AS feed", "data").distinct()
-    rows = taxis.positions(taxis.taxi_rows(taxis.with_contents(documents), "feed"))
-    positions = stage_columnar(rows.where(SINGAPORE.contains()))
     steps = (
         positions.selectExpr("feed", f"{TIME} AS step_start")
         .distinct()
@@ -43,37 +52,38 @@ def spots_per_step(raw: DataFrame) -> DataFrame:
         .withColumn(TIME, F.expr("explode(array(step_start, step_end))"))
     )
     return stage_columnar(
-        positions.join(steps, ["feed", TIME])
+        balanced_join(positions, stage(steps), ["feed", TIME])
         .groupBy(*_STEP, *POINT)
         .agg(F.expr(f"count_if({TIME} = step_start) AS before"), F.expr(f"count_if({TIME} = step_end) AS after"))
     )
 
 
-def inferred_moves(spots: DataFrame) -> DataFrame:
-    """The ``taxis`` that went from ``lon``, ``lat`` to ``target_lon``, ``target_lat`` in each step."""
-    left = spots.where("before > after").selectExpr(*POINT, *_STEP, "before - after AS departed")
-    came = spots.where("after > before").selectExpr(*POINT, *_STEP, "after - before AS arrived")
-    onward = nearest_points(left, came, limit_m=MAX_MOVE_M, on=_STEP)
-    best_claim = Window.partitionBy(*TARGET, *_STEP).orderBy("distance_m", *POINT)
-    return (
-        onward.withColumn("claim", F.row_number().over(best_claim))
-        .where("claim = 1")
-        .selectExpr(*_STEP, *POINT, *TARGET, "distance_m", "least(departed, arrived) AS taxis")
-    )
+def inferred_moves(spots: DataFrame, max_move_m: float) -> DataFrame:
+    """The ``taxis`` that went from ``lon``, ``lat`` to ``target_lon``, ``target_lat`` in each step. Staged."""
+    changes = spots.selectExpr(*_STEP, *POINT, "before - after AS surplus")
+    return match_surpluses(changes, _STEP, max_move_m).withColumnRenamed("amount", "taxis")
+
 
+def taxi_movement_inference(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, max_move_m: float = MAX_MOVE_M
+) -> DataFrame:
+    """Estimate, per map cell, how often free taxis waited, cruised, were hired and dropped someone off.
 
-def taxi_movement_inference(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate, per map cell, how often free taxis waited, cruised, were hired and dropped someone off."""
-    spots = spots_per_step(Datasets(spark, raw_dir, warehouse_dir).raw(TAXIS))
-    moves = stage(inferred_moves(spots)).withColumn("seconds", micros_between("step_start", "step_end") / 1e6)
+    Of a cell's ``positions``, ``taxis_before`` had a next poll to be compared with, and ``taxis_after`` a previous.
+    """
+    positions = feed_positions(Datasets(spark, raw_dir, warehouse_dir).whole_feed(TAXIS))
+    spots = spots_per_step(positions)
+    moves = inferred_moves(spots, max_move_m).withColumn("seconds", micros_between("step_start", "step_end") / 1e6)
     events = union_all(
         [
+            positions.select(*map_cell(), F.expr("1L AS positions")),
             spots.select(*map_cell(), "before", "after", F.expr("least(before, after) AS waiting")),
             moves.select(*map_cell(), F.expr("taxis AS moved_from"), F.expr("3.6 * distance_m / seconds AS kmh")),
             moves.select(*map_cell(TARGET), F.expr("taxis AS moved_to")),
         ]
     ).fillna(0)
     return events.groupBy("cell_x", "cell_y").agg(
+        F.expr("sum(positions) AS positions"),
         F.expr("sum(before) AS taxis_before"),
         F.expr("sum(after) AS taxis_after"),
         F.expr("sum(waiting) AS waiting"),
@@ -85,9 +95,12 @@ def taxi_movement_inference(spark: SparkSession, raw_dir: str, warehouse_dir: st
     )
 
 
-def taxi_cruising_routes(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def taxi_cruising_routes(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, max_move_m: float = MAX_MOVE_M
+) -> DataFrame:
     """Estimate the routes that free taxis cruise: how many moved from each map cell into each other one."""
-    moves = inferred_moves(spots_per_step(Datasets(spark, raw_dir, warehouse_dir).raw(TAXIS)))
+    positions = feed_positions(Datasets(spark, raw_dir, warehouse_dir).whole_feed(TAXIS))
+    moves = inferred_moves(spots_per_step(positions), max_move_m)
     return (
         moves.groupBy(*map_cell(name="from"), *map_cell(TARGET, name="to"))
         .agg(F.expr("sum(taxis) AS moves"), F.expr("sum(taxis * distance_m) / sum(taxis) AS avg_distance_m"))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT, SINGAPORE, Point, map_cell, within_distance
-from kerbside.operators.kmeans import fit_centres
+from kerbside.operators.kmeans import fit_centres, settle_centres
 from kerbside.operators.spatial import TARGET, nearest_distance, nearest_points, radius_counts
 from kerbside.operators.staging import small_table, stage, stage_columnar
 from kerbside.reports.service import SERVED_WITHIN_M
 
-# Zones are fitted to positions merged into squares of about 200 m, so the fit costs the same at any volume.
-_FIT_SQUARES_PER_DEGREE = 512
-# With fewer squares than this for each zone, the merging would show, and the points themselves are used.
-_SQUARES_PER_ZONE = 20
+# Zones are seeded from positions merged into squares of about 200 m, which costs the same at any volume.
+_SEED_SQUARES_PER_DEGREE = 512
+# They are then moved to the means of all their positions, until that saves less than this share.
+_LEAST_SAVING = 0.02
 
 
 def taxi_stand_placement(
@@ -47,13 +47,13 @@ def taxi_zone_centres(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
         lambda: stage_columnar(positions.groupBy(*POINT).agg(F.expr("count(*) AS taxis"))), data.districts.count
     )
     squares = stage(
-        spots.groupBy(*map_cell(per_degree=_FIT_SQUARES_PER_DEGREE)).agg(
+        spots.groupBy(*map_cell(per_degree=_SEED_SQUARES_PER_DEGREE)).agg(
             *(F.expr(f"sum({axis} * taxis) / sum(taxis) AS {axis}") for axis in POINT), F.expr("sum(taxis) AS taxis")
         )
     )
-    fitted = squares if squares.count() >= _SQUARES_PER_ZONE * zones else spots
     # So close to the equator, degrees of longitude and latitude are equally long to within 0.04%.
-    centres = fit_centres(fitted, POINT, zones, F.col("taxis"))
+    seeds = fit_centres(squares, POINT, zones, F.col("taxis"))
+    centres = settle_centres(spots, POINT, seeds, zones, "taxis", _LEAST_SAVING)
     numbered = [(number, *centre) for number, centre in enumerate(centres, start=1)]
     return (
         nearest_points(spots, small_table(spark, numbered, "zone_id int, lon double, lat double"))

@@ -9,11 +9,19 @@ from kerbside.datasets import Datasets
 from kerbside.functions.clock import hour_start
 from kerbside.functions.geo import POINT, map_cell, map_cell_centre
 from kerbside.functions.numbers import percentage
-from kerbside.models.places import HAWKER_CENTRE, MRT_STATION_EXIT, TOURIST_ATTRACTION, at_sites, of_type, points_of
+from kerbside.models.places import (
+    HAWKER_CENTRE,
+    LOCATION_TYPES,
+    MRT_STATION_EXIT,
+    TOURIST_ATTRACTION,
+    at_sites,
+    of_type,
+    points_of,
+)
 from kerbside.models.proximity import MRT_BANDS, TAXI_BANDS
-from kerbside.models.taxis import POLL_INTERVAL, TIME
-from kerbside.operators.balance import balanced_join
-from kerbside.operators.spatial import nearest_distance
+from kerbside.models.taxis import POLL_INTERVAL, TIME, snapshot_count
+from kerbside.operators.balance import balanced_join, for_each, look_up
+from kerbside.operators.spatial import nearest_distance, radius_totals
 from kerbside.operators.staging import stage
 from kerbside.operators.timeline import Timeline, with_run_number
 
@@ -31,21 +39,23 @@ def accessibility_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
     scored = of_type(sites, HAWKER_CENTRE, TOURIST_ATTRACTION)
-    to_taxi, to_exit = data.together(
-        lambda: nearest_distance(points_of(scored), positions, limit_m=TAXI_BANDS.reach_m, by=[TIME]),
+    bands = {f"band_{number}": metres for number, metres in enumerate(TAXI_BANDS.thresholds)}
+    to_taxi, to_exit, snapshots, site_count = data.together(
+        lambda: radius_totals(points_of(scored), positions, bands, over=TIME),
         lambda: nearest_distance(
             points_of(scored), points_of(of_type(sites, MRT_STATION_EXIT)), limit_m=MRT_BANDS.reach_m
         ),
+        lambda: snapshot_count(positions),
+        sites.count,
     )
-    earned = to_taxi.groupBy(*POINT).agg(F.avg(TAXI_BANDS.points("distance_m")).alias("earned"))
+    earned = " + ".join(f"{band}_hits" for band in bands)
     score = f"50 * taxi_points / {len(TAXI_BANDS.thresholds)} + 50 * mrt_points / {len(MRT_BANDS.thresholds)}"
     report = (
-        scored.join(earned, list(POINT), "left")
-        .join(to_exit, list(POINT), "left")
+        look_up(scored, site_count, to_taxi.join(to_exit, list(POINT), "full"), POINT)
         .select(
             "location_id",
             "location_type",
-            F.expr("coalesce(earned, 0) AS taxi_points"),
+            F.expr(f"coalesce(try_divide({earned}, {snapshots}), 0) AS taxi_points"),
             MRT_BANDS.points("distance_m").alias("mrt_points"),
         )
         .withColumn("score", F.expr(score))
@@ -57,14 +67,19 @@ def service_level_by_location_type(spark: SparkSession, raw_dir: str, warehouse_
     """Store, per type of place and clock hour, how often a site had a taxi within 100 m, 500 m and 1 km."""
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
-    nearest = nearest_distance(points_of(sites), positions, limit_m=max(_SERVICE_LEVELS_M.values()), by=[TIME])
-    served = [F.expr(f"sum(if(distance_m <= {m}, sites, 0)) AS {name}") for name, m in _SERVICE_LEVELS_M.items()]
+    hourly, group = positions.withColumn("hour_start", hour_start(TIME)), ["location_type", "hour_start"]
+    seen = radius_totals(points_of(sites), hourly, _SERVICE_LEVELS_M, over=TIME, by=["hour_start"])
+    served = (
+        balanced_join(seen, sites.groupBy("location_type", *POINT).agg(F.expr("count(*) AS sites")), POINT)
+        .groupBy(*group)
+        .agg(*(F.expr(f"sum(sites * {name}_hits) AS {name}") for name in _SERVICE_LEVELS_M))
+    )
+    hours = hourly.groupBy("hour_start").agg(F.count_distinct(TIME).alias("snapshots"))
     report = (
-        balanced_join(nearest, sites.groupBy("location_type", *POINT).agg(F.expr("count(*) AS sites")), POINT)
-        .groupBy("location_type", TIME)
-        .agg(F.expr("sum(sites) AS observations"), *served)
-        .groupBy("location_type", hour_start(TIME).alias("hour_start"))
-        .agg(*(F.sum(name).alias(name) for name in ("observations", *_SERVICE_LEVELS_M)))
+        for_each(hours, sites.groupBy("location_type").agg(F.expr("count(*) AS sites")), len(LOCATION_TYPES))
+        .join(served, group, "left")
+        .selectExpr(*group, "sites * snapshots AS observations", *_SERVICE_LEVELS_M)
+        .fillna(0)
         .withColumn("pct_served_500m", percentage("served_500m", "observations"))
     )
     return data.publish("service_level_by_location_type", report)
@@ -75,15 +90,15 @@ def underserved_areas(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
     data = Datasets(spark, raw_dir, warehouse_dir)
     sites, positions = data.together(data.sites, data.history)
     cells = stage(sites.groupBy(*map_cell()).agg(F.expr("count(*) AS sites")).select("*", *map_cell_centre()))
-    to_taxi, to_exit = data.together(
-        lambda: nearest_distance(cells.select(*POINT), positions, limit_m=SERVED_WITHIN_M, by=[TIME]),
+    to_taxi, to_exit, snapshots = data.together(
+        lambda: radius_totals(cells.select(*POINT), positions, {"served": SERVED_WITHIN_M}, over=TIME),
         lambda: nearest_distance(cells.select(*POINT), points_of(of_type(sites, MRT_STATION_EXIT))),
-    )
-    service = to_taxi.groupBy(*POINT).agg(
-        F.expr("count(distance_m) AS served_snapshots"), F.expr("count(*) AS snapshots")
+        lambda: snapshot_count(positions),
     )
     report = (
-        cells.join(service.where("2 * served_snapshots < snapshots"), list(POINT))
+        cells.join(to_taxi, list(POINT), "left")
+        .withColumns({"served_snapshots": F.expr("coalesce(served_hits, 0)"), "snapshots": F.lit(snapshots)})
+        .where("2 * served_snapshots < snapshots")
         .join(to_exit, list(POINT), "left")
         .withColumn("pct_served", percentage("served_snapshots", "snapshots"))
         .selectExpr("cell_x", "cell_y", "sites", "served_snapshots", "pct_served", "distance_m AS nearest_exit_m")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbside.datasets import Datasets
 from kerbside.functions.geo import POINT, Point, distance_m
+from kerbside.functions.text import fingerprint
 from kerbside.models.places import HAWKER_CENTRE, MRT_STATION_EXIT, TOURIST_ATTRACTION, of_type, points_of
-from kerbside.operators.balance import for_each, task_count
-from kerbside.operators.spatial import pairs_within, radius_counts
+from kerbside.operators.balance import for_each, task_count, with_group_values
+from kerbside.operators.spatial import count_groups_within, pairs_within, radius_counts
 from kerbside.operators.staging import stage
 
 _GRAM_LENGTH = 3
@@ -35,20 +36,18 @@ def attraction_amenities(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     sites = data.sites()
     attractions = of_type(sites, TOURIST_ATTRACTION)
     points = points_of(attractions)
-    entrances = of_type(sites, MRT_STATION_EXIT).groupBy("location_name", *POINT).agg(F.expr("count(*) AS exits"))
-    by_type, near_entrances = data.together(
+    exits = of_type(sites, MRT_STATION_EXIT).withColumn("station", fingerprint("location_name"))
+    by_type, stations = data.together(
         lambda: radius_counts(points, sites, {"short_walk": 800, "long_walk": 1000}, by=["location_type"]),
-        lambda: pairs_within(points, stage(entrances), 1000),
+        lambda: count_groups_within(points, exits, 1000, "station").withColumnRenamed("groups", "stations_1km"),
     )
     places = by_type.groupBy(*POINT).agg(
         F.expr(f"sum(short_walk) FILTER (WHERE location_type = '{HAWKER_CENTRE}') AS hawker_centres_800m"),
         F.expr(f"sum(long_walk) FILTER (WHERE location_type = '{TOURIST_ATTRACTION}') - 1 AS attractions_1km"),
-    )
-    metro = near_entrances.groupBy(*POINT).agg(
-        F.expr("sum(exits) AS exits_1km"), F.expr("count(DISTINCT location_name) AS stations_1km")
+        F.expr(f"sum(long_walk) FILTER (WHERE location_type = '{MRT_STATION_EXIT}') AS exits_1km"),
     )
     return (
-        attractions.join(places.join(metro, list(POINT), "left"), list(POINT))
+        attractions.join(places.join(stations, list(POINT), "left"), list(POINT))
         .select("location_id", "location_name", "hawker_centres_800m", "exits_1km", "stations_1km", "attractions_1km")
         .fillna(0)
     )
@@ -98,7 +97,7 @@ def _rarest_grams(named: DataFrame, max_edits: int) -> DataFrame:
     grams = named.selectExpr("location_id", "location_type", *POINT, gram)
     by_rarity = Window.partitionBy("location_id").orderBy(F.expr("gram = ''"), "uses", "gram")
     return (
-        grams.join(grams.groupBy("gram").agg(F.expr("count(*) AS uses")), "gram")
+        with_group_values(grams, ["gram"], "count(*) AS uses", spread_by=["location_id"])
         .withColumn("rarity", F.row_number().over(by_rarity))
         .where(f"rarity <= {_GRAM_LENGTH * max_edits + 1}")
         .select(*grams.columns)

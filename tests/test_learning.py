@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from kerbside.operators.staging import small_table
 from kerbside.reports import clusters, forecasts, movement, planning
 from kerbside.sources import feeds
 from kerbside.sources.warehouse import LEARNED, Warehouse
@@ -36,7 +37,7 @@ def test_stands_follow_the_greedy_rule(request, spark, feeds_dir):
     assert_same_rows(planning.taxi_stand_placement(spark, raw_dir), expected)
 
 
-@pytest.mark.parametrize("feeds_dir", ["awkward_dir", "small_dir"])
+@pytest.mark.parametrize("feeds_dir", ["awkward_dir", "small_dir", "medium_dir"])
 def test_zones_beat_the_districts_and_have_settled(request, spark, feeds_dir):
     raw_dir = request.getfixturevalue(feeds_dir)
     taxis = points(stated("positions_in_singapore", raw_dir))
@@ -120,12 +121,14 @@ def test_nearby_probability_beats_the_overall_share_on_the_held_out_day(request,
 def test_the_held_out_day_never_reaches_the_saved_model(spark, tmp_path, job, model):
     raw_dir, warehouse = land(tmp_path / "raw", golden_rows(districts=CITY)), Warehouse(spark, str(tmp_path / "out"))
     assert job(spark, raw_dir).isEmpty()
+    day_before = [taxi_page(day(-1), [[103.85, 1.31]] * 9), taxi_page(day(-0.9), [[103.85, 1.3]])]
+    land(Path(raw_dir), {feeds.TAXIS: day_before})
     learned = []
     for taxis in ([[103.7, 1.4]], [[103.85, 1.31]] * 40):
         land(Path(raw_dir), {feeds.TAXIS: [taxi_page(day(1), taxis)]})
         job(spark, raw_dir, warehouse.root)
         learned.append(warehouse.read(LEARNED, model).collect())
-    assert learned[0]
+    assert {"decay", "city_prior", "level_prior", "pattern_prior"} <= learned[0][0].asDict().keys()
     assert_same_rows(*learned)
 
 
@@ -140,6 +143,7 @@ def test_movement_recovers_planted_taxis_despite_repeats_and_outages(spark, tmp_
     assert_same_rows(
         movement.taxi_movement_inference(spark, raw_dir).select("cell_x", "cell_y", *events),
         [
+            (0, 0, 0, 0, 0, 1, 0, None),
             (13273, 166, 2, 0, 0, 0, 0, None),
             (13286, 166, 0, 0, 0, 1, 0, None),
             (13299, 166, 0, 0, 0, 0, 1, None),
@@ -154,3 +158,25 @@ def test_movement_accounts_for_every_taxi_once(spark, awkward_dir):
     cells = movement.taxi_movement_inference(spark, awkward_dir).collect()
     assert all(cell.pickups >= 0 and cell.dropoffs >= 0 for cell in cells)
     assert sum(cell.cruising_from for cell in cells) == sum(cell.cruising_to for cell in cells) > 0
+
+
+def test_all_taxis_that_leave_one_stand_are_followed_even_in_a_feed_without_a_name(spark, tmp_path):
+    polls = [[[103.85, 1.3]] * 3, [[103.85, 1.301], [103.85, 1.302], [103.85, 1.303]]]
+    pages = [taxi_page(minute(number), taxis, dataset_id=None) for number, taxis in enumerate(polls)]
+    raw_dir, events = land(tmp_path, {feeds.TAXIS: pages}), ["positions", "cruising_from", "pickups", "dropoffs"]
+    assert_same_rows(movement.taxi_movement_inference(spark, raw_dir).select(events), [(6, 3, 0, 0)])
+    assert_same_rows(movement.taxi_movement_inference(spark, raw_dir, max_move_m=250).select(events), [(6, 2, 1, 1)])
+
+
+def test_settings_are_chosen_by_how_well_they_forecast_the_last_training_day(spark):
+    def pattern_prior(last_day_swaps: bool) -> float:
+        rows = [
+            (key, day_number, hour, 40 if (key + hour // 12 + day_number * last_day_swaps) % 2 else 2, 10)
+            for key in (0, 1)
+            for day_number in (0, 1)
+            for hour in (0, 12)
+        ]
+        daily = small_table(spark, rows, "key int, day int, hour_of_day int, total bigint, snapshots bigint")
+        return forecasts.train_rates(daily, ["key"]).first().pattern_prior
+
+    assert pattern_prior(last_day_swaps=False) < pattern_prior(last_day_swaps=True)

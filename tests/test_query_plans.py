@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -10,6 +11,7 @@ from kerbside.datasets import Datasets
 from kerbside.functions.geo import SINGAPORE
 from kerbside.jobs import JOBS
 from kerbside.reports.maps import look_up_area, store_history_by_area
+from kerbside.streaming.tables import refresh
 from tests.awkward import MIDNIGHT
 
 
@@ -56,3 +58,23 @@ def test_an_area_lookup_prunes_dates_and_pushes_down_its_box(data, plan_of):
     plan = plan_of(look_up_area(data.warehouse, SINGAPORE, MIDNIGHT.date()))
     assert re.search(rf"PartitionFilters: .*= {MIDNIGHT.date()}", plan)
     assert "GreaterThanOrEqual(lon,103.59)" in plan
+
+
+@pytest.mark.parametrize("store", [Datasets.build, refresh])
+def test_a_trailing_window_opens_only_its_dates_of_a_stored_history(data, plan_of, store):
+    from_raw = data.recent_positions(timedelta(hours=24)).collect()
+    store(data, "taxi_availability")
+    recent = data.recent_positions(timedelta(hours=24))
+    assert re.search(rf"PartitionFilters: .*>= {MIDNIGHT.date() - timedelta(days=1)}", plan_of(recent))
+    assert sorted(recent.collect()) == sorted(from_raw)
+
+
+@pytest.mark.parametrize("job", ["taxi_cruising_routes", "stream_fetch_dedup"])
+def test_no_document_text_is_grouped_or_sorted(spark, awkward_dir, plan_of, monkeypatch, job):
+    plans, frame = [], type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: (plans.append(plan_of(rows)), write(rows))[1]))
+    JOBS[job](spark, awkward_dir)
+    keyed_shuffles = re.findall(r"\) Exchange\n(Input .*)\nArguments: hashpartitioning", "".join(plans))
+    assert keyed_shuffles
+    assert not any(re.search(r"\bdata#", columns) for columns in keyed_shuffles)

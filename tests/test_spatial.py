@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,18 +12,26 @@ import pytest
 from kerbside.operators import block_search
 from kerbside.operators.balance import BROADCAST_ROWS_SETTING
 from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Side
+from kerbside.operators.matching import match_surpluses
 from kerbside.operators.spatial import (
+    count_groups_within,
     counts_and_nearest,
     groups_within,
     nearest_distance,
     nearest_points,
     pairs_within,
     radius_counts,
+    radius_totals,
+    weight_near_groups,
     with_nearest,
 )
 from kerbside.operators.staging import small_table
+from kerbside.plans.tables import tourist_attractions_proximity
+from kerbside.streaming.tables import stream_attraction_proximity
 from tests.awkward import FAR_POINTS
-from tests.compare import assert_same_rows, haversine
+from tests.compare import assert_matches_sql, assert_same_rows, haversine
+from tests.feeds import attraction, day, hawker, land, place_page, station_exit
+from tests.golden import golden_rows
 from tests.settings import configured
 
 RADII = {"near": 100, "far": 700}
@@ -145,3 +153,78 @@ def test_block_search_equals_all_pairs_when_it_has_to_prune(seed):
     assert block_search.nearest_distances(here, there, math.inf) == pytest.approx(metres.min(axis=1), abs=1e-6)
     _, target, _, _ = block_search.nearest_pairs(here, there, 4, math.inf)
     assert (target.reshape(-1, 4) == metres.argsort(axis=1, kind="stable")[:, :4]).all()
+
+
+def test_totals_over_time_equal_adding_up_each_count(any_size, probes, targets):
+    expected = []
+    for probe, parity in ((probe, parity) for probe in PROBES for parity in (0, 1)):
+        columns = []
+        for radius in RADII.values():
+            times = [time for time, *point, _ in TARGETS if time % 2 == parity and haversine(probe, point) <= radius]
+            counts = Counter(times).values()
+            columns += [len(times), len(counts), min(counts, default=None), max(counts, default=None)]
+        expected += [(parity, *probe, *columns)] * any(columns)
+    timed = targets.selectExpr("*", "time % 2 AS parity")
+    assert_same_rows(radius_totals(probes, timed, RADII, over="time", by=["parity"]), expected)
+
+
+def test_groups_in_reach_are_counted_once_from_either_side(any_size, spark, probes):
+    members = [(max(index % 90, 30), *point) for index, (_, *point, _) in enumerate(TARGETS)]
+    targets = small_table(spark, members, "station int, lon double, lat double")
+    reached = {(probe, station) for probe in PROBES for station, *point in members if haversine(probe, point) <= 700}
+    per_probe, per_station = Counter(probe for probe, _ in reached), Counter(station for _, station in reached)
+    assert_same_rows(count_groups_within(probes, targets, 700, "station"), [(*at, n) for at, n in per_probe.items()])
+    weighed = weight_near_groups(probes.selectExpr("*", "3L AS taxis"), "taxis", targets, 700, "station")
+    assert_same_rows(weighed, [(station, 3 * count) for station, count in per_station.items()])
+
+
+def test_targets_are_broadcast_once_however_many_probes_there_are(spark, monkeypatch, capsys):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda table: (sent.append(table.nbytes), broadcast(table))[1])
+    depots = scatter(4, 20)
+    for count in (200, 2000):
+        points = scatter(5, count)
+        with configured(spark, {BLOCK_POINTS_SETTING: 40}):
+            found = with_nearest(*(small_table(spark, rows, "lon double, lat double") for rows in (points, depots)), 900)
+        found.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        nearest = [(*point, min(haversine(point, depot) for depot in depots)) for point in points]
+        expected = [(lon, lat, metres if metres <= 900 else None) for lon, lat, metres in nearest]
+        assert_same_rows(found.select("lon", "lat", "distance_m"), expected)
+    assert sent[0] == sent[1]
+
+
+@pytest.mark.parametrize("block_points", [65_536, 120])
+def test_matching_leaves_no_surplus_within_reach_of_a_shortage(spark, block_points):
+    chance = random.Random(6)
+    left = {(step, *point): chance.randint(-3, 3) for step, size in ((1, 300), (2, 9)) for point in scatter(step, size)}
+    left[1, 103.85, 1.3] = 60
+    rows = small_table(spark, [(*at, n) for at, n in left.items()], "step int, lon double, lat double, surplus bigint")
+    with configured(spark, {BLOCK_POINTS_SETTING: block_points}):
+        matches = match_surpluses(rows, ["step"], 800).collect()
+    for step, lon, lat, *target, metres, amount in matches:
+        assert metres == pytest.approx(haversine((lon, lat), target))
+        assert metres <= 800
+        left[step, lon, lat] -= amount
+        left[(step, *target)] += amount
+        assert left[step, lon, lat] >= 0 >= left[(step, *target)]
+    givers, takers = ([at for at, surplus in left.items() if sign * surplus > 0] for sign in (1, -1))
+    assert all(haversine(giver[1:], taker[1:]) > 800 for giver in givers for taker in takers if giver[0] == taker[0])
+
+
+@pytest.mark.parametrize(
+    ("job", "block_points"),
+    [(tourist_attractions_proximity, 65_536), (tourist_attractions_proximity, 2), (stream_attraction_proximity, 65_536)],
+)
+def test_mirrored_neighbours_are_told_apart_by_id_and_not_by_direction(spark, tmp_path, job, block_points):
+    west, east = ([103.75 + side / 1024, 1.25] for side in (-1, 1))
+    sights = [attraction(f"Sight {number}", [103.75, 1.25 + number / 512]) for number in range(3)]
+    rows = golden_rows(
+        raw_tourist_attractions=[place_page(day(0), *sights)],
+        raw_hawker_centres=[place_page(day(0), hawker("B", west), hawker("A", east), hawker("Far", [104, 1.3]))],
+        raw_mrt_station_exits=[place_page(day(0), station_exit("WEST", None, west), station_exit("EAST", "1", east))],
+    )
+    with configured(spark, {BLOCK_POINTS_SETTING: block_points, BROADCAST_ROWS_SETTING: block_points}):
+        report = job(spark, land(tmp_path, rows))
+    assert_same_rows(report.select("nearest_hawker_name", "nearest_mrt_name"), [("A", "EAST")] * 3)
+    assert_matches_sql(report, "tourist_attractions_proximity", str(tmp_path))
