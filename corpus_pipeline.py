@@ -17,9 +17,10 @@ from kerbside.llm.language_id import identify_languages, train_languages
 from kerbside.llm.line_dedup import remove_repeated_lines
 from kerbside.llm.substring_dedup import remove_repeated_passages
 from kerbside.operators.staging import stage_columnar
+from kerbside.sources.documents import with_column_once
 
-# Low enough to keep a document that is evenly split between three languages.
-MIN_LANGUAGE_SHARE = 0.3
+# A document may quote other languages, but one must have this share of its words.
+MIN_LANGUAGE_SHARE = 0.65
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -27,19 +28,19 @@ SEQUENCE_TOKENS = 2048
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or too few words in any language that the corpus has labels for.
+    """Drop the documents that have no letters, or are not mainly in one language that the corpus has labels for.
 
     Without any label there is nothing to judge by, and only documents without letters go.
     """
     model = train_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SHARE).select("row.*")
+    return _unwrapped(identify_languages(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SHARE), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that occurred earlier, and the documents that consisted of them."""
-    return _shortened(docs, remove_repeated_lines)
+    return _shortened(docs, remove_repeated_lines, "removed_lines")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove paragraphs and long passages that occurred earlier, and the documents that consisted of them."""
-    return _shortened(docs, remove_repeated_passages)
+    return _shortened(docs, remove_repeated_passages, "removed_words")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,15 +76,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], amount_removed: str) -> DataFrame:
+    """Apply an operator that removes text. Documents that it leaves blank go, and ``n_chars`` follows the text."""
+    result, untouched = remove(_wrapped(docs)), F.col(amount_removed) == 0
+    result = with_column_once(result, "result", F.struct("text", "others", amount_removed)).select("result.*")
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(untouched, F.col("others.n_chars")).otherwise(length)
+        result = result.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return _unwrapped(result.where(untouched | F.col("text").rlike(r"\S")), docs)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The id and text beside the whole ``row``, whose columns an operator's results then cannot replace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The id and the text, with the ``others`` in a struct, where an operator's results cannot replace them."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
-def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator that removes text. Documents that it leaves blank go, and ``n_chars`` follows the text."""
-    untouched, row = F.expr("text <=> row.text"), F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    kept = remove(_wrapped(docs)).where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(row).alias("row")).select("row.*")
+def _unwrapped(wrapped: DataFrame, like: DataFrame) -> DataFrame:
+    return wrapped.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in like.columns))
