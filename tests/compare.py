@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 
 from kerbside.functions.geo import EARTH_RADIUS_M
 from kerbside.plain_sql import statement
-from tests.feeds import TABLES
 
 
 def run_sql(sql: str, raw_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(raw_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(raw_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -184,8 +184,9 @@ def test_targets_are_broadcast_once_however_many_probes_there_are(spark, monkeyp
     depots = scatter(4, 20)
     for count in (200, 2000):
         points = scatter(5, count)
+        sides = [small_table(spark, rows, "lon double, lat double") for rows in (points, depots)]
         with configured(spark, {BLOCK_POINTS_SETTING: 40}):
-            found = with_nearest(*(small_table(spark, rows, "lon double, lat double") for rows in (points, depots)), 900)
+            found = with_nearest(*sides, 900)
         found.explain()
         assert "Exchange" not in capsys.readouterr().out
         nearest = [(*point, min(haversine(point, depot) for depot in depots)) for point in points]
@@ -214,7 +215,7 @@ def test_matching_leaves_no_surplus_within_reach_of_a_shortage(spark, block_poin
 
 @pytest.mark.parametrize(
     ("job", "block_points"),
-    [(tourist_attractions_proximity, 65_536), (tourist_attractions_proximity, 2), (stream_attraction_proximity, 65_536)],
+    [(tourist_attractions_proximity, 1000), (tourist_attractions_proximity, 2), (stream_attraction_proximity, 1000)],
 )
 def test_mirrored_neighbours_are_told_apart_by_id_and_not_by_direction(spark, tmp_path, job, block_points):
     west, east = ([103.75 + side / 1024, 1.25] for side in (-1, 1))

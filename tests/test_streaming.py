@@ -168,7 +168,8 @@ def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         for query in queries:
             query.stop()
-    assert_same_rows(job.data.stored("taxi_availability_metadata"), [(minute(1), 1, "healthy"), (minute(2), 2, "healthy")])
+    metadata = job.data.stored("taxi_availability_metadata")
+    assert_same_rows(metadata, [(minute(1), 1, "healthy"), (minute(2), 2, "healthy")])
     assert job.result().count() == 2
 
 
