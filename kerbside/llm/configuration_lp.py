@@ -5,9 +5,9 @@ with the fewest bins; its dual gives each length a weight such that no configura
 
 It is solved by multiplicative weights. A pass covers the demand with the configurations that a knapsack programme
 prices highest. Each length's weight is then multiplied up if the length ended in bins that weigh less than one, and
-down if in heavier ones, so that what was hard to place is placed earlier next time. Weights that no longer change are
-optimal, and any weights give a lower bound (Farley, 1990), which tells when to stop. The fractional answer is rounded
-down, and the few items that this leaves are solved again.
+down if in heavier ones, so that what was hard to place is placed earlier next time. A cover whose bins all weigh the
+same is optimal, and any weights give a lower bound (Farley, 1990), which tells when to stop early. The fractional
+answer is rounded, and the few items that this leaves are solved again.
 
 The work depends on the capacity, and hardly on the number of items.
 """

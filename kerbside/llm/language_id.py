@@ -49,7 +49,10 @@ class LanguageModel:
 
 
 def train_languages(docs: DataFrame, *, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Count the n-grams of every labelled text. Rows without a label or without a letter teach nothing."""
+    """Count the n-grams of every labelled text, for up to 256 labels.
+
+    Rows without a label or without a letter teach nothing, and a repeated row counts each time.
+    """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
     labels = sorted(lang for (lang,) in labelled.select("lang").distinct().take(_MOST_LANGUAGES + 1))
     if len(labels) > _MOST_LANGUAGES:

@@ -2,7 +2,7 @@
 
 Cutting a text changes how its end is merged, so a prefix's count cannot be read off the whole text's tokens, and it
 may even fall as the prefix grows. A dynamic programme finds them all in one pass. It rests on a property of
-byte-pair encoding (Berglund and van der Merwe, 2023): a sequence of tokens is the encoding of its text exactly if
+byte-pair encoding (van Antwerpen and Neubeck, 2024): a sequence of tokens is the encoding of its text exactly if
 each two neighbours are the encoding of theirs. So just one of the tokens that end at a position can follow the last
 token of the prefix before it, and the count there is one more than that prefix's.
 """
