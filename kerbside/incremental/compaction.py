@@ -8,11 +8,10 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.datasets import Datasets
 from kerbside.operators.balance import union_all
 from kerbside.operators.staging import small_table
 from kerbside.sources.live_tables import PERIOD, VersionedTable
-from kerbside.sources.warehouse import DATE, SILVER
+from kerbside.sources.warehouse import DATE, GOLD, SILVER, Warehouse
 from kerbside.streaming.job import summed_by
 from kerbside.streaming.tables import WRITER_LOCKS
 
@@ -41,15 +40,18 @@ def compact_taxi_history(
 ) -> DataFrame:
     """Merge the small files of the streamed taxi history, and return each date's rows and files.
 
-    No raw file is read. A stream in this application waits for the merge; one in another must be suspended for it.
+    The two count tables that grow along with it are merged too. No raw file is read. A stream in this application
+    waits for the merge; one in another must be suspended for it.
     """
-    warehouse = Datasets(spark, raw_dir, warehouse_dir).warehouse
+    warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.is_streamed(SILVER, _HISTORY):
         raise ValueError(f"no loads have been appended to {_HISTORY}, so there is nothing to merge")
     history = warehouse.streamed(SILVER, _HISTORY)
-    with WRITER_LOCKS[warehouse.stream_folder(SILVER, _HISTORY)]:
-        before = _files_per_day(history).drop("bytes").collect()
-        compact(history, file_bytes)
+    before = _files_per_day(history).drop("bytes").collect()
+    for table in ((SILVER, _HISTORY), (SILVER, "taxi_availability_metadata"), (GOLD, "taxi_counts")):
+        if warehouse.is_streamed(*table):
+            with WRITER_LOCKS[warehouse.stream_folder(*table)]:
+                compact(warehouse.streamed(*table), file_bytes)
 
     rows = history.read_with_period()
     contents = (

@@ -61,8 +61,8 @@ class Warehouse:
 
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         if self.is_streamed(layer, name):
-            table = self.streamed(layer, name)
-            return table.read_with_period().withColumnRenamed(PERIOD, DATE) if table.time else table.read()
+            rows = self.streamed(layer, name).read_with_period()
+            return rows.withColumnRenamed(PERIOD, DATE) if self._takeover(layer, name)["by_date"] else rows.drop(PERIOD)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(layer, name))
 
@@ -76,16 +76,16 @@ class Warehouse:
         """Where a stream keeps its versions of a table, and its progress."""
         return f"{self.path(layer, name)}/{_STREAMED}"
 
-    def take_over(self, layer: str, name: str, table: VersionedTable) -> None:
-        """From now on, the name means the table in its :meth:`stream_folder`."""
+    def take_over(self, layer: str, name: str, table: VersionedTable, by_date: bool) -> None:
+        """From now on, the name means the table in its :meth:`stream_folder`. ``by_date``, it shows its dates."""
         if not self.is_streamed(layer, name):
-            definition = json.dumps({"schema": table.schema, "time": table.time})
-            Folder(self.spark, self.path(layer, name)).publish_text(_TAKEN_OVER, definition)
+            takeover = json.dumps({"schema": table.schema, "time": table.time, "by_date": by_date})
+            Folder(self.spark, self.path(layer, name)).publish_text(_TAKEN_OVER, takeover)
 
     def streamed(self, layer: str, name: str) -> VersionedTable:
         """A table that a stream has taken over."""
-        definition = json.loads(Folder(self.spark, self.path(layer, name)).read_text(_TAKEN_OVER))
-        return VersionedTable(self.spark, self.stream_folder(layer, name), **definition)
+        takeover = self._takeover(layer, name)
+        return VersionedTable(self.spark, self.stream_folder(layer, name), takeover["schema"], takeover["time"])
 
     def dates(self, layer: str, name: str) -> list[str]:
         """The sorted dates that a history has a folder for, without opening a data file."""
@@ -103,5 +103,8 @@ class Warehouse:
             self.read(layer, name).createOrReplaceTempView(name)
         return [name for _, name in complete]
 
+    def _takeover(self, layer: str, name: str) -> dict:
+        return json.loads(Folder(self.spark, self.path(layer, name)).read_text(_TAKEN_OVER))
+
     def _has_file(self, layer: str, name: str, file: str) -> bool:
         return bool(self._root) and Folder(self.spark, self.path(layer, name)).has(file)

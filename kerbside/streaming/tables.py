@@ -66,7 +66,7 @@ def refresh(data: Datasets, name: str, source_options: feeds.SourceOptions = Non
                 drain([writer.option("checkpointLocation", f"{folder}/progress").start()])
             else:
                 _recompute(data, name, table)
-            data.warehouse.take_over(model.layer, name, table)
+            data.warehouse.take_over(model.layer, name, table, model.by_date)
 
     upstream = [partial(refresh, data, source, source_options) for source in inputs]
     if name in _APPENDED:

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.errors import PySparkException
 
+from kerbside.incremental.compaction import compact
 from kerbside.operators.staging import small_table
 from kerbside.sources import live_tables
 from kerbside.sources.live_tables import BatchLog, VersionedTable
@@ -57,6 +60,17 @@ def test_space_stays_bounded_across_restarts_and_nothing_in_use_is_overwritten(s
     assert_same_rows(table.read(), [(day(0), 14), (day(1), 0)])
 
 
+def test_compaction_reaches_the_wanted_mean_size_and_keeps_the_load_position(spark, tmp_path, rows):
+    table, amounts = VersionedTable(spark, str(tmp_path), SCHEMA, "at"), [(day(0), n**3) for n in range(4000)]
+    for batch in (0, 1, 2):
+        table.append(rows(*amounts).repartition(10), batch)
+    compact(table, file_bytes=12_000)
+    table.append(rows(*amounts), batch=2)
+    sizes = [file.bytes for file in table.files().collect()]
+    assert 1 < len(sizes) <= math.ceil(sum(sizes) / 12_000)
+    assert_same_rows(table.read(), amounts * 3)
+
+
 def test_a_batch_written_again_replaces_itself(spark, tmp_path, rows):
     log = BatchLog(spark, str(tmp_path / "log"), SCHEMA, "at")
     assert log.read().isEmpty()

@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.balance import balanced_join, for_each, repeat_rows, salted_join, spread
+from kerbside.operators.balance import (
+    balanced_join,
+    for_each,
+    look_up,
+    repeat_rows,
+    salted_join,
+    spread,
+    with_group_values,
+)
 from kerbside.operators.components import connected_components, linked_groups
 from kerbside.operators.kmeans import fit_centres, with_nearest_centre
 from kerbside.operators.latest import trailing
@@ -136,3 +144,16 @@ def test_every_centre_is_used_even_when_one_row_dominates(spark, different, k):
     centres = fit_centres(rows, ["x"], k)
     assert len(centres) == min(different, k)
     assert with_nearest_centre(rows, ["x"], centres, "centre").select("centre").distinct().count() == len(centres)
+
+
+def test_lookups_and_group_values_spread_a_key_that_has_a_third_of_the_rows(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id, 1)) AS key")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    expected = [(number, *((number, 1) if number % 3 else (-1, 1000))) for number in range(3000) if number != 1]
+    with configured(spark, shuffled):
+        looked_up = look_up(rows, 10**9, rows.groupBy("key").count(), ["key"])
+        grouped = with_group_values(rows, ["key"], "count(*) AS count", spread_by=["id"])
+        for result, keyless in ((looked_up, [(1, None, None)]), (grouped, [])):
+            placed = result.select("id", "key", "count", F.spark_partition_id()).collect()
+            assert_same_rows([row[:3] for row in placed], expected + keyless)
+            assert max(Counter(row[3] for row in placed).values()) < 600

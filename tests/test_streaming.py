@@ -89,8 +89,9 @@ def test_shuffled_halves_with_a_crash_between(spark, tmp_path, crash_after_next_
 def deliver(spark, tmp_path):
     """Land some rows, run a job over what has landed, and return the job."""
 
-    def run(job, *taxis, **other_feeds):
-        started = job(spark, land(tmp_path / "raw", {feeds.TAXIS: taxis, **other_feeds}), str(tmp_path / "warehouse"))
+    def run(job, *taxis, days_old=0, **other_feeds):
+        raw_dir = land(tmp_path / "raw", {feeds.TAXIS: taxis, **other_feeds}, days_old)
+        started = job(spark, raw_dir, str(tmp_path / "warehouse"))
         started.catch_up()
         return started
 
@@ -139,7 +140,7 @@ def test_incremental_load_repairs_only_the_hours_that_late_rows_touch(deliver, c
         taxi_page(minute(61), [None]),
     ]
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        deliver(IncrementalTaxiLoad, *late)
+        deliver(IncrementalTaxiLoad, *late, days_old=30)
     job = deliver(IncrementalTaxiLoad)
     assert_same_rows(job.result(), [(minute(0), 6, 2, 5, 2), (minute(60), 1, 1, 1, 1), (day(1), 1, 1, 1, 1)])
     assert job.history.read().count() == 9
