@@ -68,12 +68,17 @@ def with_group_values(
 
 
 def look_up(rows: DataFrame, row_count: int, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join to a few rows per key. If the rows are too many for one task, each key is spread over 64 salts."""
+    """A left join to a few rows per key: a plain one, unless the rows are too many for one task."""
     if fits_broadcast(rows.sparkSession, row_count):
         return rows.join(lookup, list(keys), "left")
+    return salted_look_up(rows, lookup, keys, "left")
+
+
+def salted_look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join to a few rows per key that spreads each key's ``rows`` over up to 64 salts. They are read twice."""
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(64)))
     copied = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copied, [*keys, "salt"], "left").drop("salt")
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def balanced_join(
