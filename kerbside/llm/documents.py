@@ -37,7 +37,8 @@ def with_findings(
     own, found = unused_name(), unused_name()
     keyed = docs.withColumn(own, F.struct(*identity(id_col, text_col)))
     matches = [F.col(own)[key] == F.col(found)[key] for key in IDENTITY]
-    joined = keyed.join(findings.select(F.struct("*").alias(found)), matches, "left")
+    # Findings grow with the corpus, and their compressed size says little about their size in memory: never broadcast.
+    joined = keyed.join(findings.select(F.struct("*").alias(found)).hint("merge"), matches, "left")
     return joined.withColumns(columns(F.col(found))).drop(own, found)
 
 
