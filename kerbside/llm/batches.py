@@ -79,10 +79,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], slice_size: int = SLICE_SIZE)
         yield from (batch[part] for part in _slices(batch["text"], slice_size))
 
 
-def _slices(values: pa.Array, slice_size: int) -> list[slice]:
+def _slices(values: pa.Array, slice_size: int) -> Iterator[slice]:
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     cuts = np.flatnonzero(np.diff(offsets_of(sizes.fill_null(0).to_numpy())[1:] // slice_size)) + 1
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]) if start < stop]
+    for start, stop in pairwise([0, *cuts.tolist(), len(values)] if len(values) else []):
+        yield slice(start, stop)
+        # Arrow would keep what the slice has freed, even while the worker waits for its next task.
+        pa.default_memory_pool().release_unused()
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:

@@ -31,12 +31,16 @@ from kerbside.llm.batches import (
     starts_character,
 )
 from kerbside.llm.documents import IDENTITY, identified_texts, text_of, with_findings
-from kerbside.llm.tokenizing import BYTE_LEVEL_PATTERN, ENCODING_SLICE_BYTES, PieceCache, read_vocabulary
+from kerbside.llm.tokenizing import BYTE_LEVEL_PATTERN, PieceCache, read_vocabulary
 from kerbside.operators.balance import task_count
 
 # A boundary this close to the end of a chunk may depend on the characters that were cut off, as in 're.
 _LOOKAHEAD_CHARS = 3
 
+# Merging a piece again is cheap, so a small cache will do.
+_CACHE_BYTES = 16 << 20
+_SLICE_BYTES = 2 << 20
+
 
 def encode(
     docs: DataFrame,
@@ -59,7 +63,7 @@ def encode(
 
     def ids(text: Column, boundaries: Column) -> Column:
         encoded = computed_columns(
-            lambda *inputs: [coder.get().encode(*inputs)], [text, boundaries], "ids array<int>", ENCODING_SLICE_BYTES
+            lambda *inputs: [coder.get().encode(*inputs)], [text, boundaries], "ids array<int>", _SLICE_BYTES
         )
         return encoded["ids"]
 
@@ -143,7 +147,7 @@ class _PieceCoder:
     """Splits texts into pieces, and has ``tiktoken`` merge the bytes of each distinct piece."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._find_pieces, self._cache = regex.compile(BYTE_LEVEL_PATTERN).findall, PieceCache()
+        self._find_pieces, self._cache = regex.compile(BYTE_LEVEL_PATTERN).findall, PieceCache(_CACHE_BYTES)
         self._merge = _encoding("(?s).+", ranks).encode_ordinary
         self._newer = dict.fromkeys(map(ord, _letters_newer_than_tiktoken()), "�")
         self._maybe_newer = re.compile(f"[{chr(min(self._newer, default=sys.maxunicode))}-{chr(sys.maxunicode)}]+")
