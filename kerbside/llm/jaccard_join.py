@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from kerbside.llm.batches import computed_columns, expand_texts, text_slices
 from kerbside.llm.documents import FIRST_STAND_IN_ID, IDENTITY, identified_texts, identity, unused_name, with_findings
 from kerbside.llm.parity_sketch import COUNTERS, SKETCH, Similarity, counter_of, rarity_of
-from kerbside.operators.balance import with_group_values
+from kerbside.operators.balance import task_count, with_group_values
 from kerbside.operators.components import connected_components
 from kerbside.operators.staging import Stage, scratch_tables, stage_columnar
 
 # A side of a tile has about this many members; fewer where their sketches together would exceed some megabytes.
-_TILE_ROWS = 4096
+_TILE_ROWS = 1024
 _TILE_SHINGLES = 1 << 24
 # The tasks' shingle counters are added up in this many parts.
 _STRIPES = 256
@@ -112,13 +112,13 @@ def _classes(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
 
         roots = merged(buckets.copies, buckets.star_pairs())
         # Each member proposes only its closest few partners, as these usually merge the classes that all others are
-        # in. While any member has more to propose, the search is repeated on what is still apart.
-        larger, partners, unfinished = buckets.members.where("members > 2"), 4, True
-        while unfinished:
-            candidates = buckets.close_pairs(stage(_rooted(larger, roots)), partners)
-            proposed, unfinished = candidates.selectExpr("count(*)", "bool_or(has_more)").first()
-            if proposed:
-                roots, partners = merged(roots, candidates), 8 * partners
+        # in. The buckets in which a member had more to propose are searched again, for what is still apart.
+        members, partners = buckets.members.where("members > 2"), 4
+        while not (candidates := buckets.close_pairs(stage(_rooted(members, roots)), partners)).isEmpty():
+            roots, unfinished = merged(roots, candidates), candidates.where("has_more").select("key").distinct()
+            if unfinished.isEmpty():
+                break
+            members, partners = buckets.members.join(stage(unfinished), "key"), 8 * partners
         return stage_columnar(_rooted(buckets.sets.select(*IDENTITY, "size").distinct(), roots))
 
 
@@ -162,10 +162,10 @@ class _Buckets:
             own = self._sketches.selectExpr(f"doc AS {end}", "band", f"size AS size_{end}", f"sketch AS sketch_{end}")
             pairs = pairs.join(own, [end, "band"])
         distance = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0L, (x, y) -> x + y)")
-        return pairs.where(self._similarity.allows(distance, F.expr("size_a + size_b"))).select("a", "b").distinct()
+        return pairs.where(self._similarity.allows(distance, F.expr("size_a + size_b")))
 
     def close_pairs(self, members: DataFrame, partners: int = sys.maxsize) -> DataFrame:
-        """Pairs ``a``, ``b`` with close sketches that share a bucket but not their ``root``.
+        """Pairs ``a``, ``b`` with close sketches that share the bucket ``key`` but not their ``root``. Staged.
 
         A member gets up to ``partners`` in each tile; ``has_more`` says that this held some back.
         """
@@ -174,11 +174,11 @@ class _Buckets:
             "band", "key", "doc", "root", "size", "sketch", "slice", "explode(sequence(0, meets - 1)) AS other"
         )
         tiles = tiles.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        similarity = self._similarity
-        found = tiles.groupBy("band", "key", "low", "high").applyInArrow(
-            lambda tile: _compare_tile(similarity, partners, tile), "a bigint, b bigint, has_more boolean"
-        )
-        return self._stage(found.groupBy("a", "b").agg(F.bool_or("has_more").alias("has_more")))
+        tile_keys, similarity = ["band", "key", "low", "high"], self._similarity
+        # A tile is much more work than its bytes suggest, so Spark must not merge the tasks.
+        tiles = tiles.repartition(task_count(members.sparkSession), *tile_keys).groupBy(*tile_keys)
+        schema = "key bigint, a bigint, b bigint, has_more boolean"
+        return self._stage(tiles.applyInArrow(lambda tile: _compare_tile(similarity, partners, tile), schema))
 
     def _sliced(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several classes, each with its ``slice`` and the number of slices it ``meets``.
@@ -214,6 +214,7 @@ class _Buckets:
         def overlaps(firsts: pa.Array, seconds: pa.Array) -> list:
             return list(zip(*map(similarity.overlap, firsts.to_pylist(), seconds.to_pylist()), strict=True))
 
+        pairs = pairs.select("a", "b").distinct()
         for end in "ab":
             pairs = pairs.join(self._texts.toDF(end, f"text_{end}"), end)
         sizes = computed_columns(overlaps, [F.col("text_a"), F.col("text_b")], "shared bigint, either bigint")
@@ -247,13 +248,13 @@ def _compare_tile(similarity: Similarity, partners: int, tile: pa.Table) -> pa.T
     """Compare the sketches of a tile's two slices, or of its one slice with each other."""
     doc, root, size, slices = (tile[name].to_numpy() for name in ("doc", "root", "size", "slice"))
     sketches = tile["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(doc), -1)
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    key, low, high = (tile[name][0].as_py() for name in ("key", "low", "high"))
     found = []
     for probe in np.flatnonzero(slices == low):
         others = np.flatnonzero((slices == high) & (root < root[probe] if low == high else root != root[probe]))
         distance = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
-        close = np.flatnonzero(similarity.allows(distance, size[others] + size[probe]))
-        closest = doc[others[close[np.lexsort((doc[others[close]], distance[close]))[:partners]]]]
-        found += [(*sorted((int(doc[probe]), other)), len(close) > partners) for other in closest.tolist()]
-    columns = pa.struct([("a", pa.int64()), ("b", pa.int64()), ("has_more", pa.bool_())])
+        if len(close := np.flatnonzero(similarity.allows(distance, size[others] + size[probe]))):
+            closest = doc[others[close[np.lexsort((doc[others[close]], distance[close]))[:partners]]]]
+            found += [(key, *sorted((int(doc[probe]), other)), len(close) > partners) for other in closest.tolist()]
+    columns = pa.struct({"key": pa.int64(), "a": pa.int64(), "b": pa.int64(), "has_more": pa.bool_()})
     return pa.Table.from_struct_array(pa.array(found, columns))
