@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from kerbside.llm.batches import computed_columns, expand_texts, text_slices
 from kerbside.llm.documents import FIRST_STAND_IN_ID, IDENTITY, identified_texts, identity, unused_name, with_findings
 from kerbside.llm.parity_sketch import COUNTERS, SKETCH, Similarity, counter_of, rarity_of
-from kerbside.operators.balance import task_count, with_group_values
+from kerbside.operators.balance import salted_look_up, task_count, with_group_values
 from kerbside.operators.components import connected_components
 from kerbside.operators.staging import Stage, scratch_tables, stage_columnar
 
 # A side of a tile has about this many members; fewer where their sketches together would exceed some megabytes.
 _TILE_ROWS = 1024
 _TILE_SHINGLES = 1 << 24
-# The tasks' shingle counters are added up in this many parts.
-_STRIPES = 256
+# The tasks' shingle counters are added up in this many parts, about a thousand tasks at a time.
+_STRIPES = 512
 
 
 def similarity_classes(
@@ -88,7 +88,8 @@ def similar_pairs(
     with scratch_tables(docs.sparkSession) as stage:
         buckets = _Buckets(texts, _similarity(shingle_words, threshold), stage, tile_rows)
         links = buckets.verified(buckets.close_pairs(buckets.members.withColumn("root", F.col("doc"))))
-        links = links.groupBy("a", "b").agg(F.max("jaccard")).toDF("left_id", "right_id", "jaccard")
+        ends = F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id")
+        links = links.groupBy(*ends).agg(F.max("jaccard").alias("jaccard"))
         return stage_columnar(links), stage_columnar(buckets.copies.distinct().toDF("doc_id", "original_id"))
 
 
@@ -154,20 +155,18 @@ class _Buckets:
         self._texts = stage(wanted.select("doc", "text"))
 
     def star_pairs(self) -> DataFrame:
-        """Pairs ``a``, ``b`` with close sketches, of which one is a bucket's centre: the member least rare itself."""
+        """Each member ``a`` whose sketch is close to its bucket's centre ``b``, the least unusual member. Staged."""
         centred = with_group_values(self.members, ["key"], "min(struct(rank, doc)).doc AS centre", spread_by=["doc"])
-        pairs = centred.selectExpr("band", "least(doc, centre) AS a", "greatest(doc, centre) AS b")
-        pairs = pairs.where("a < b").distinct()
-        for end in "ab":
-            own = self._sketches.selectExpr(f"doc AS {end}", "band", f"size AS size_{end}", f"sketch AS sketch_{end}")
-            pairs = pairs.join(own, [end, "band"])
+        pairs = centred.where("doc != centre").groupBy(F.least("doc", "centre"), F.greatest("doc", "centre"))
+        pairs = pairs.agg(F.expr("max(struct(members, band, doc AS a, centre AS b)) AS pair")).select("pair.*")
+        pairs = _with_both_ends(self._stage(pairs), self._sketches.drop("version"), "band")
         distance = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0L, (x, y) -> x + y)")
-        return pairs.where(self._similarity.allows(distance, F.expr("size_a + size_b")))
+        return self._stage(pairs.where(self._similarity.allows(distance, F.expr("size_a + size_b"))).select("a", "b"))
 
     def close_pairs(self, members: DataFrame, partners: int = sys.maxsize) -> DataFrame:
         """Pairs ``a``, ``b`` with close sketches that share the bucket ``key`` but not their ``root``. Staged.
 
-        A member gets up to ``partners`` in each tile; ``has_more`` says that this held some back.
+        A member ``a`` gets up to ``partners`` in each tile; ``has_more`` says that this held some back.
         """
         sliced = self._sliced(members).join(self._sketches, ["doc", "band"])
         tiles = sliced.selectExpr(
@@ -214,15 +213,23 @@ class _Buckets:
         def overlaps(firsts: pa.Array, seconds: pa.Array) -> list:
             return list(zip(*map(similarity.overlap, firsts.to_pylist(), seconds.to_pylist()), strict=True))
 
-        pairs = pairs.select("a", "b").distinct()
-        for end in "ab":
-            pairs = pairs.join(self._texts.toDF(end, f"text_{end}"), end)
+        pairs = _with_both_ends(pairs.select("a", "b").distinct(), self._texts)
         sizes = computed_columns(overlaps, [F.col("text_a"), F.col("text_b")], "shared bigint, either bigint")
         measured = self._stage(pairs.withColumns(sizes).select("a", "b", *sizes))
         similar = similarity.allows(F.expr("either - shared"), F.expr("either + shared"))
         return measured.where(similar).selectExpr("a", "b", "shared / either AS jaccard")
 
 
+def _with_both_ends(pairs: DataFrame, per_doc: DataFrame, *keys: str) -> DataFrame:
+    """Add each column of a table once for ``a`` and once for ``b``. Any number of pairs may share one ``b``."""
+
+    def end(name: str) -> DataFrame:
+        renamed = {column: f"{column}_{name}" for column in per_doc.columns if column not in keys}
+        return per_doc.withColumnsRenamed(renamed | {"doc": name})
+
+    return salted_look_up(pairs, end("b"), ["b", *keys]).join(end("a"), ["a", *keys])
+
+
 def _shingle_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """How many shingles of all the texts fall on each counter."""
 
@@ -238,8 +245,9 @@ def _shingle_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
         yield pa.record_batch([[key[0].as_py()], [total]], ["stripe", "counts"])
 
     schema, counts = "stripe bigint, counts array<bigint>", np.zeros((_STRIPES, COUNTERS // _STRIPES), np.int64)
-    stripes = texts.select("text").mapInArrow(count, schema).groupBy("stripe").applyInArrow(add_up, schema).toArrow()
-    for stripe, total in zip(*stripes.columns, strict=True):
+    of_tasks = texts.select("text").mapInArrow(count, schema).withColumn("lot", F.expr("spark_partition_id() DIV 1024"))
+    of_lots = of_tasks.groupBy("stripe", "lot").applyInArrow(add_up, schema)
+    for stripe, total in zip(*of_lots.groupBy("stripe").applyInArrow(add_up, schema).toArrow().columns, strict=True):
         counts[stripe.as_py()] = total.values.to_numpy()
     return counts.ravel()
 
@@ -255,6 +263,6 @@ def _compare_tile(similarity: Similarity, partners: int, tile: pa.Table) -> pa.T
         distance = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
         if len(close := np.flatnonzero(similarity.allows(distance, size[others] + size[probe]))):
             closest = doc[others[close[np.lexsort((doc[others[close]], distance[close]))[:partners]]]]
-            found += [(key, *sorted((int(doc[probe]), other)), len(close) > partners) for other in closest.tolist()]
+            found += [(key, doc[probe], other, len(close) > partners) for other in closest.tolist()]
     columns = pa.struct({"key": pa.int64(), "a": pa.int64(), "b": pa.int64(), "has_more": pa.bool_()})
     return pa.Table.from_struct_array(pa.array(found, columns))
