@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 2048
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or are not mainly in one language that the corpus has labels for.
 
-    Without any label there is nothing to judge by, and only documents without letters go.
+    Without any label no language can be learned, and only documents without letters go.
     """
     model = train_languages(docs)
     if not model.languages:
