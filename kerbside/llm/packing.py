@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import as_binary, expand_texts, offsets_of, ranges
@@ -26,6 +26,7 @@ from kerbside.operators.staging import small_table, stage_columnar
 
 # The plan tells apart at most this many lengths. For a larger capacity, lengths are rounded up to a common grain.
 _MOST_SIZES = 4096
+_LOTS_PER_TASK = 64
 
 
 def cut_into_pieces(
@@ -109,13 +110,17 @@ def _slots(plan: dict[Configuration, int]) -> Iterator[tuple[int, ...]]:
         first_sequence += sequences
 
 
-def _numbered(sized: DataFrame, histogram: dict[int, int], order: list) -> DataFrame:
-    """Add ``number``, which counts the rows of each size from 0. A common size is dealt into several lots first."""
-    lot_rows = sum(histogram.values()) // (4 * task_count(sized.sparkSession)) + 1
-    lots = [histogram.get(size, 0) // lot_rows + 1 for size in range(max(histogram, default=0) + 1)]
-    dealt = sized.withColumn("lot", F.pmod(F.xxhash64(*order), F.lit(np.array(lots))[F.col("size").cast("int")]))
+def _numbered(sized: DataFrame, histogram: dict[int, int], order: list[Column]) -> DataFrame:
+    """Add ``number``, which counts the rows of each size from 0.
+
+    A size is first dealt into lots, so that none has more than a small share of all rows or of all tokens.
+    """
+    rows = np.bincount([0, *histogram], [0, *histogram.values()])
+    shares = [amount / max(amount.sum(), 1) for amount in (rows, rows * np.arange(len(rows)))]
+    lots = (np.maximum(*shares) * _LOTS_PER_TASK * task_count(sized.sparkSession)).astype(np.int64) + 1
+    dealt = sized.withColumn("lot", F.pmod(F.xxhash64(*order), F.lit(lots)[F.col("size").cast("int")]))
     up_to_lot = F.sum("count").over(Window.partitionBy("size").orderBy("lot"))
     starts = dealt.groupBy("size", "lot").count().select("size", "lot", (up_to_lot - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("size", "lot").orderBy(*order))
-    placed = dealt.withColumn("within", within).join(broadcast_if_small(starts, sum(lots)), ["size", "lot"])
+    placed = dealt.withColumn("within", within).join(broadcast_if_small(starts, lots.sum()), ["size", "lot"])
     return placed.selectExpr("row", "size", "before + within - 1 AS number")
