@@ -45,6 +45,8 @@ from kerbside.operators.staging import stage_columnar
 _SAMPLE_PER_PIVOT = 32
 # More than rounding can change a distance on the unit sphere.
 _ROUNDING = 1e-5
+# Stands for any score that 64 bits cannot hold.
+_SCORE_LIMIT = 2**63 - 1
 
 
 def quantised(vector: Column, scale: float) -> Column:
@@ -69,8 +71,9 @@ def top_k_by_inner_product(
     """Each query's ``k`` highest-scoring rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Vectors are arrays of integers; see :func:`quantised`. Ties go to the smaller id, so a zero query finds the
-    smallest ids. Vectors whose scores might not fit 64 bits are refused. The pivots are fitted on a sample of 32
-    queries for each, which affects only the speed. See :mod:`~kerbside.llm.vectors` for odd rows.
+    smallest ids. Components may be of any size: the search fails only if a score that it would have to return does
+    not fit 64 bits. The pivots are fitted on a sample of 32 queries for each, which affects only the speed. See
+    :mod:`~kerbside.llm.vectors` for odd rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -81,15 +84,15 @@ def top_k_by_inner_product(
     asked, stored = _measure(asking), _measure(entries)
     if not asked.rows or not stored.rows:
         return no_neighbours(entries)
-    width, highest_score = max(asked.width, stored.width, 1), asked.longest * stored.longest
-    if highest_score >= 0.999 * 2**63:
-        raise OverflowError("the inner products of these vectors might not fit 64 bits")
 
+    width = max(asked.width, stored.width, 1)
     sphere, pivot_count = _Sphere(width, stored.longest or 1.0), min(math.isqrt(asked.rows), most_pivots)
     sample = sample_of(asking, asked.rows, _SAMPLE_PER_PIVOT * pivot_count)
     pivots = fit_centres(sphere.queries(sample["vector"]), pivot_count)
     grouped, copied = _routed(asking, entries, k, sphere, pivots, group_queries)
-    return search_groups(grouped, copied, partial(_best, k, width, highest_score < 2**52), k, width)
+    found = search_groups(grouped, copied, partial(_best, k, width), k, width)
+    overflow = F.raise_error(F.format_string("the score of %d for query %d does not fit 64 bits", "vec_id", "query_id"))
+    return found.withColumn("score", F.when(F.abs("score") < _SCORE_LIMIT, F.col("score")).otherwise(overflow))
 
 
 @dataclass(frozen=True)
@@ -172,12 +175,27 @@ def _measure(side: DataFrame) -> Row:
     return side.selectExpr("count(*) AS rows", "max(size(vector)) AS width", f"max({length}) AS longest").first()
 
 
-def _best(k: int, width: int, fits_double: bool, queries: pa.Table, entries: pa.Table) -> Iterator[tuple]:
+def _best(k: int, width: int, queries: pa.Table, entries: pa.Table) -> Iterator[tuple]:
     """Doubles multiply much faster than integers, and are just as exact while every sum fits their 53 bits."""
-    kind, excluded = float if fits_double else np.int64, -(2**63)
-    asking, among = (matrix_of(side["vector"], width).astype(kind) for side in (queries, entries))
+    asking, among = (matrix_of(side["vector"], width) for side in (queries, entries))
+    fits_double, excluded = _lengths(asking).max() * _lengths(among).max() < 2**52, -(2**63)
+    if fits_double:
+        asking, among = asking.astype(float), among.astype(float)
     for strip in strips(len(asking), len(among)):
-        scores = asking[strip] @ among.T
+        scores = asking[strip] @ among.T if fits_double else _wide_products(asking[strip], among)
         scores[queries["id"].to_numpy()[strip, None] == entries["id"].to_numpy()] = excluded
         row, column = highest(scores, k, excluded)
         yield strip.start + row, column, scores[row, column].astype(np.int64)
+
+
+def _wide_products(asking: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Integer products. Those that may have wrapped round are redone in unbounded integers, and stop at the limit."""
+    scores = asking @ among.T
+    row, column = np.nonzero(np.outer(_lengths(asking), _lengths(among)) >= 2.0**62)
+    exact = sum(left[row].astype(object) * right[column] for left, right in zip(asking.T, among.T, strict=True))
+    scores[row, column] = exact.clip(-_SCORE_LIMIT, _SCORE_LIMIT)
+    return scores
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(matrix, axis=1)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kerbside.llm import vectors, voronoi_join
@@ -115,5 +116,15 @@ def test_odd_rows_by_inner_product(spark):
     assert top_k_by_inner_product(*[rows.where("vec_id = 1")] * 2, 5).collect() == []
     with pytest.raises(TypeError):
         top_k_by_inner_product(floats, floats, 5)
-    with pytest.raises(OverflowError):
-        top_k_by_inner_product(*[embeddings(spark, [(1, [2**40])], "bigint")] * 2, 5)
+
+
+def test_huge_vectors_are_refused_only_if_a_returned_score_overflows(spark):
+    huge = [(1, [2**40 + 1, 2**40]), (2, [2**40, -(2**40)]), (3, [-(2**40), -1])]
+    rows = embeddings(spark, [*huge, (4, [2**20 + 1, 0]), (5, [3, 1])], "bigint")
+    first = rows.where("vec_id = 1")
+    assert_same_rows(
+        top_k_by_inner_product(first, rows, 3),
+        [(1, 1, 4, (2**40 + 1) * (2**20 + 1)), (1, 2, 5, 2**42 + 3), (1, 3, 2, 2**40)],
+    )
+    with pytest.raises(SparkRuntimeException, match="the score of 3 for query 1 does not fit 64 bits"):
+        top_k_by_inner_product(first, rows, 4).collect()
