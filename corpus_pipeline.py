@@ -19,8 +19,8 @@ from kerbside.llm.substring_dedup import remove_repeated_passages
 from kerbside.operators.staging import stage_columnar
 from kerbside.sources.documents import with_column_once
 
-# A document may quote other languages, but one must have this share of its words.
-MIN_LANGUAGE_SHARE = 0.65
+# One language must have this share of a document's words. A text in just two known languages always passes.
+MIN_LANGUAGE_SHARE = 0.5
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0

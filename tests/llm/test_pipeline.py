@@ -8,6 +8,7 @@ import corpus_pipeline
 from kerbside.operators.staging import small_table, stage_columnar
 from tests.compare import assert_same_rows
 from tests.llm.corpus import BYTE_BPE, library_ids, prose
+from tests.llm.test_language_id import SYLLABLES, speak
 from tests.llm.test_packing import sequences_without_gaps
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, row string"
@@ -55,6 +56,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sequences_without_gaps(pieces, 2048) == 2
 
 
+def test_bilingual_documents_stay_and_those_without_a_main_language_go(spark):
+    labelled = [(speak(language, 500), language) for language in SYLLABLES]
+    bilingual = speak("aa", 45) + speak("bb", 55)
+    jumble, mostly_unknown = "".join(speak(language, 30) for language in SYLLABLES), speak("aa", 20) + "λόγος " * 40
+    rows = [*labelled, *((text, None) for text in (bilingual, jumble, mostly_unknown))]
+    docs = small_table(spark, [(at, *row) for at, row in enumerate(rows)], "doc_id bigint, text string, lang string")
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [0, 1, 2, 3]
+
+
 def test_a_corpus_without_labels_keeps_all_that_has_letters(spark):
     docs = table(spark, {1: "Words", 2: "123", 3: None}, unlabelled=[1, 2, 3])
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [1]
