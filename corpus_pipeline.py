@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given. Each result is written as Parquet and read again, so a failure costs one stage.
+columns that they were given. Each result is written as Parquet and read again. Run as a script, the pipeline keeps
+those results, and a second start goes on after the last stage that finished.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ from kerbside.llm import packing
 from kerbside.llm.jaccard_join import drop_near_duplicates
 from kerbside.llm.language_id import identify_languages, train_languages
 from kerbside.llm.line_dedup import remove_repeated_lines
+from kerbside.llm.resuming import run_resumably
 from kerbside.llm.substring_dedup import remove_repeated_passages
-from kerbside.operators.staging import stage_columnar
+from kerbside.operators.staging import scratch_tables, stage_columnar
+from kerbside.session import build_session
 from kerbside.sources.documents import with_column_once
 
 # One language must have this share of a document's words. A text in just two known languages always passes.
@@ -69,11 +73,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet`` in that folder."""
+    """Apply the stages to ``documents.parquet`` in that folder. Only the last result outlasts the call."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage_columnar(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with scratch_tables(spark) as written:
+        for _, stage in cleaning:
+            docs = written(stage(spark, docs, sf_dir))
+        return stage_columnar(last_stage(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, number of rows and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--work", required=True, help="a shared folder that keeps the result of every stage")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    for name, folder in run_resumably(spark, STAGES, arguments.data, arguments.work).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
 
 
 def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], amount_removed: str) -> DataFrame:
@@ -94,3 +111,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(wrapped: DataFrame, like: DataFrame) -> DataFrame:
     return wrapped.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in like.columns))
+
+
+if __name__ == "__main__":
+    main()
