@@ -4,27 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from kerbside.llm.batches import offsets_of
+from kerbside.llm.batches import flat_bytes, offsets_of
 
 # Odd, so that its powers can be divided out again modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+# For n from 0 to 8, the bits of the first n bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class HashedWords:
     """The words of some strings, numbered end to end. ``offsets`` tells where each string's words begin."""
 
     def __init__(self, strings: pa.Array) -> None:
-        split = pc.ascii_split_whitespace(strings)
-        fields = split.flatten()
-        is_word = pc.binary_length(fields).to_numpy() > 0
-        self.offsets = offsets_of(is_word)[split.offsets.to_numpy()]
-
-        coded = fields.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()[is_word]]
+        utf8, offsets = flat_bytes(strings)
+        starts, stops = word_bounds(utf8, offsets)
+        self.offsets, hashes = np.searchsorted(starts, offsets), _hashes(utf8, starts, stops)
         self._sums = np.zeros(len(hashes) + 1, np.uint64)
         np.cumsum(hashes * np.full(len(hashes), _BASE, np.uint64).cumprod(), out=self._sums[1:])
         self._inverse_powers = np.full(len(hashes) + 1, pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
@@ -32,3 +27,38 @@ class HashedWords:
     def digests(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit polynomial hash of the words from each start up to its stop, wherever they stand."""
         return (self._sums[stops] - self._sums[starts]) * self._inverse_powers[starts]
+
+
+def word_bounds(utf8: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte at which each word starts and the one after its end, for strings that begin at ``offsets``."""
+    in_word = (utf8 != ord(" ")) & ((utf8 < ord("\t")) | (utf8 > ord("\r")))
+    continues = np.zeros(len(utf8) + 1, bool)
+    continues[1:-1] = in_word[:-1] & in_word[1:]
+    continues[offsets] = False
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
+def _hashes(utf8: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each word, the sum of its parts of eight bytes, each scrambled with its distance from the word's end."""
+    eight_from = np.ndarray(len(utf8) + 1, "<u8", np.pad(utf8, (0, 8)), strides=1)
+
+    def parts(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _scrambled((eight_from[at] & _FIRST_BYTES.take(left, mode="clip")) + left.view(np.uint64) * _BASE)
+
+    lengths = stops - starts
+    hashes, long = parts(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    firsts = offsets_of(further)
+    at = np.repeat(starts[long] - 8 * firsts[:-1], further) + 8 * np.arange(1, firsts[-1] + 1)
+    hashes[long] += np.add.reduceat(parts(at, np.repeat(stops[long], further) - at), firsts[:-1])
+    return hashes
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64 (Steele, Lea and Flood, 2014), in place."""
+    values ^= values >> 30
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
