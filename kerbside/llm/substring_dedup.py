@@ -14,9 +14,7 @@ in the same way. That makes the result exact to the word.
 
 from __future__ import annotations
 
-import re
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import computed_columns, expand_texts, owners, ranges
+from kerbside.llm.cutting import CUT, cut_words
 from kerbside.llm.documents import IDENTITY, identified_texts, with_findings
 from kerbside.llm.words import HashedWords
 from kerbside.operators.balance import with_group_values
@@ -32,8 +31,6 @@ from kerbside.operators.staging import scratch_tables, stage_columnar
 
 # A unit runs from the word `start` up to the word `stop`. Its two hashes together make a key of 128 bits.
 _UNIT = "anchor bigint, digest bigint, start int, stop int"
-_CUT = "text string, removed_spans array<struct<start: int, stop: int>>, removed_words int"
-_WORD = re.compile(r"\S+", re.ASCII)
 
 
 def remove_repeated_passages(
@@ -129,31 +126,6 @@ def _windows(window_words: int, batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _without_repeats(text_col: str, found: Column) -> dict[str, Column]:
-    def cut_all(texts: pa.Array, repeats: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), repeats, strict=True)
-        return list(zip(*(_cut(text, own.values) if own.is_valid else (None, [], 0) for text, own in rows)))
-
     text = F.col(text_col).cast("string")
-    cut = computed_columns(cut_all, [F.when(found.isNotNull(), text), found["repeats"]], _CUT)
+    cut = computed_columns(cut_words, [F.when(found.isNotNull(), text), found["repeats"]], CUT)
     return {text_col: F.coalesce(cut.pop("text"), text), **cut}
-
-
-def _cut(text: str, repeats: pa.StructArray) -> tuple[str, list[tuple[int, int]], int]:
-    """A text without some ranges of its words, the character spans that were removed, and their number of words."""
-    # Gap n is the white space before word n; the last gap ends the text.
-    edges = chain([0], chain.from_iterable(map(re.Match.span, _WORD.finditer(text))), [len(text)])
-    gaps = np.fromiter(edges, np.int64).reshape(-1, 2)
-    opened, closed = (np.bincount(field.to_numpy(), minlength=len(gaps)) for field in repeats.flatten())
-    removed = (opened - closed).cumsum() > 0
-
-    spans = []
-    for first, last in np.flatnonzero(np.diff(removed, prepend=False)).reshape(-1, 2):
-        before, after = gaps[first].tolist(), gaps[last].tolist()
-        if first == 0 or last == len(gaps) - 1:
-            spans.append((before[0], after[1]))
-        elif text.count("\n", *after) > text.count("\n", *before):
-            spans.append((before[0], after[0]))
-        else:
-            spans.append((before[1], after[1]))
-    kept = [0, *chain.from_iterable(spans), len(text)]
-    return "".join(text[start:stop] for start, stop in zip(kept[::2], kept[1::2])), spans, int(removed.sum())
