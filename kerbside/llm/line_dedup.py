@@ -4,7 +4,10 @@ Every window of ``min_lines`` line hashes selects its minimum as a fingerprint.
 every repeated run shares a fingerprint with its earlier occurrence. Positions are joined on their fingerprints, the
 shared ones are extended both ways to the windows that selected them, and overlapping repeated windows merge into
 runs. Each position is compared with the earliest of its kind only, so a line that millions of documents share makes
-no pairs. All of it runs in Spark's own functions.
+no pairs.
+
+Winnowing cannot see a repeat that is shorter than its window. Single lines, shorter runs and texts that fill no window
+are therefore grouped by their own digests. All of it runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -21,12 +24,23 @@ from kerbside.operators.staging import scratch_tables, stage_columnar
 
 _PADDING = " \t\r\x0b\x0c"
 _RUNS = "array<struct<first_line: int, last_line: int>>"
+_UNIT_KEY = ("digest", "chars", "needed")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    min_lines: int = 3,
+    min_chars: int = 50,
+    min_copies: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier, in this text or one of smaller id.
+    """Delete the lines and runs of lines that also start earlier, in this text or one of smaller id.
+
+    A repeat goes if it has ``min_lines`` lines, or ``min_chars`` characters, or stands in ``min_copies`` places of the
+    corpus, or is a whole text that equals an earlier one. Only repeats that are both short and rare stay, as
+    unrelated texts share those by chance.
 
     Lines are compared exactly, apart from white space at their ends. Blank lines are skipped in comparing, and go
     only if they lie inside a run. Every row is returned, with its remaining text, ``removed_runs`` (the first and
@@ -35,12 +49,17 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
+    if min_copies < 2:
+        raise ValueError("a repeated line has at least two copies")
+    texts = identified_texts(docs, id_col, text_col)
     with scratch_tables(docs.sparkSession) as stage:
-        positions = stage(_fingerprints(identified_texts(docs, id_col, text_col), min_lines))
+        positions = stage(_fingerprints(texts, min_lines))
         shared = with_group_values(
             positions, ["fingerprint"], "count(*) AS uses", spread_by=["doc", "context"], having="uses > 1"
         )
-        runs = stage_columnar(_merged(_later_windows(stage(_extended(shared, min_lines)))))
+        windows = stage(_extended(shared, min_lines))
+        units = stage(_shared_units(stage(_short_units(texts, min_lines, min_chars, min_copies))))
+        runs = stage_columnar(_merged(_later_windows(windows).unionByName(_later_units(units))))
     return with_findings(docs, runs, id_col, text_col, partial(_without_runs, text_col))
 
 
@@ -61,11 +80,18 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
         minima = F.filter(F.transform(lines, reach), lambda line: line["last"] - line["first"] + 1 >= width)
         return F.transform(minima, with_context)
 
+    return texts.select(*IDENTITY, F.inline(_let(_filled_lines(), selected)))
+
+
+def _filled_lines(**measures: Callable[[Column], Column]) -> Column:
+    """The ``hash``, the ``number`` and any further measures of each line of the text that is not blank."""
+
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("hash"), number.alias("number"))
+        further = [measure(line).alias(name) for name, measure in measures.items()]
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), *further)
 
-    filled = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
-    return texts.select(*IDENTITY, F.inline(_let(filled, selected)))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    return F.filter(F.transform(trimmed, hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
 
 
 def _extended(positions: DataFrame, width: int) -> DataFrame:
@@ -91,13 +117,57 @@ def _later_windows(windows: DataFrame) -> DataFrame:
     return matched.where("position > earliest").select("position.*", "last_line")
 
 
-def _merged(windows: DataFrame) -> DataFrame:
-    """Each document's ``runs``: its windows, joined up where they overlap or touch."""
-    ends = [F.expr(f"sort_array(collect_set({end}_line)) AS {end}s") for end in ("first", "last")]
+def _short_units(texts: DataFrame, width: int, min_chars: int, min_copies: int) -> DataFrame:
+    """Each line, and each long run or whole text of under ``width`` lines, with the copies ``needed`` to delete it."""
+
+    def unit(run: Column, is_whole: bool) -> Column:
+        return F.struct(
+            F.xxhash64(F.lit(is_whole), run["hash"]).alias("digest"),
+            F.aggregate(run["chars"], F.lit(0), lambda sum_, chars: sum_ + chars).alias("chars"),
+            F.array_min(run["number"]).alias("first_line"),
+            F.array_max(run["number"]).alias("last_line"),
+            F.lit(is_whole).alias("is_whole"),
+        )
+
+    def units(lines: Column) -> Column:
+        def runs(length: int) -> Column:
+            starts = F.filter(lines, lambda _, at: at + length <= F.size(lines))
+            return F.transform(starts, lambda _, at: unit(F.slice(lines, at + 1, length), False))
+
+        whole = F.filter(F.array(lines), lambda run: F.size(run).between(1, width - 1))
+        return F.concat(F.transform(whole, lambda run: unit(run, True)), *map(runs, range(1, width)))
+
+    is_distinctive = f"is_whole OR chars >= {min_chars}"
+    return (
+        texts.select(*IDENTITY, F.inline(_let(_filled_lines(chars=F.length), units)))
+        .where(f"{is_distinctive} OR first_line = last_line")
+        .withColumn("needed", F.expr(f"if({is_distinctive}, 2, {min_copies})"))
+        .drop("is_whole")
+    )
+
+
+def _shared_units(units: DataFrame) -> DataFrame:
+    """The units that have enough rows. This cheap count still includes the rows of a document that is given twice."""
+    shared = with_group_values(
+        units, _UNIT_KEY, "count(*) AS uses", spread_by=["doc", "first_line"], having="uses >= needed"
+    )
+    return shared.selectExpr(*_UNIT_KEY, "struct(doc, version, first_line) AS position", "last_line")
+
+
+def _later_units(units: DataFrame) -> DataFrame:
+    totals = ("min(position) AS earliest", "count(DISTINCT position) AS copies")
+    matched = with_group_values(units, _UNIT_KEY, *totals, spread_by=["position"], having="copies >= needed")
+    return matched.where("position > earliest").select("position.*", "last_line")
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """Each document's ``runs``: its repeats, joined up where they overlap or touch."""
+    spans = "collect_set(struct(first_line, last_line))"
+    ends = [F.expr(f"sort_array({spans}.{end}_line) AS {end}s") for end in ("first", "last")]
     opening = "filter(firsts, (line, at) -> at = 0 OR line > lasts[at - 1] + 1)"
     closing = "filter(lasts, (line, at) -> at = size(lasts) - 1 OR firsts[at + 1] > line + 1)"
     runs = f"CAST(arrays_zip({opening}, {closing}) AS {_RUNS}) AS runs"
-    return windows.groupBy(*IDENTITY).agg(*ends).selectExpr(*IDENTITY, runs)
+    return repeats.groupBy(*IDENTITY).agg(*ends).selectExpr(*IDENTITY, runs)
 
 
 def _without_runs(text_col: str, found: Column) -> dict[str, Column]:

@@ -52,7 +52,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 1024)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier, and where those were."""
+    """Each document without later copies of runs, long or frequent lines and whole texts, and where those were."""
     return remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 

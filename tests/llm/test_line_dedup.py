@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -11,16 +12,23 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import WORKING_NAMES, documents
 
 
-def by_brute_force(texts: list[str], min_lines: int) -> list[tuple]:
-    seen, results = set(), []
+def by_brute_force(texts: list[str], min_lines: int, min_chars: int = 50, min_copies: int = 5) -> list[tuple]:
+    seen, seen_texts, results = set(), set(), []
+    copies = Counter(line.strip() for text in texts for line in text.split("\n"))
     for doc_id, text in enumerate(texts):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for numbers in zip(*(filled[skip:] for skip in range(min_lines))):
-            window = tuple(lines[number].strip() for number in numbers)
-            if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        for length in range(1, min_lines + 1):
+            for numbers in zip(*(filled[skip:] for skip in range(length))):
+                window = tuple(lines[number].strip() for number in numbers)
+                is_frequent = length == 1 and copies[window[0]] >= min_copies
+                if window in seen and (length == min_lines or len("".join(window)) >= min_chars or is_frequent):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(window)
+        whole = tuple(lines[number].strip() for number in filled)
+        if filled and whole in seen_texts:
+            removed.update(range(filled[0], filled[-1] + 1))
+        seen_texts.add(whole)
         runs = [list(run) for gone, run in groupby(range(len(lines)), removed.__contains__) if gone]
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results.append((doc_id, remaining, [(run[0], run[-1]) for run in runs], len(removed)))
@@ -40,6 +48,35 @@ def test_equals_comparing_every_window(spark, min_lines, alphabet):
     assert_same_rows(cleaned(spark, enumerate(texts), min_lines=min_lines), by_brute_force(texts, min_lines))
 
 
+@pytest.mark.parametrize(
+    ("min_lines", "alphabet", "min_chars", "min_copies"),
+    [(2, 40, 999, 999), (3, 12, 999, 999), (6, 3, 999, 999), (4, 14, 13, 95)],
+)
+def test_windows_are_found_where_the_single_lines_stay(spark, min_lines, alphabet, min_chars, min_copies):
+    chance, lines = random.Random(min_lines), ["", " \r", " line 0\t", *(f"line {n}" for n in range(alphabet))]
+    texts = ["\n".join(chance.choices(lines, k=chance.randint(0, 25))) for _ in range(120)]
+    options = {"min_lines": min_lines, "min_chars": min_chars, "min_copies": min_copies}
+    assert_same_rows(cleaned(spark, enumerate(texts), **options), by_brute_force(texts, **options))
+
+
+def test_repeats_shorter_than_a_window_go_unless_short_and_rare(spark):
+    long, nearly_long, pair = "é" * 50, "é" * 49, f"{'a' * 25}\n\n{'b' * 25}"
+    first = f"{long}\n1\n{nearly_long}\n2\n{pair}"
+    texts_and_rests = [
+        (first, first),
+        (f"3\n{long}\n4\n{nearly_long}\n5\n{pair}", f"3\n4\n{nearly_long}\n5"),
+        (long, ""),
+        ("Hi\nthere", "Hi\nthere"),
+        ("Hi\n\nthere ", ""),
+        ("Hi", "Hi"),
+        ("Hi", ""),
+        ("own\nShare", "own\nShare"),
+        *((f"own {number}\nShare", f"own {number}") for number in range(4)),
+    ]
+    texts, rests = zip(*texts_and_rests, strict=True)
+    assert_same_rows([row[:2] for row in cleaned(spark, enumerate(texts))], list(enumerate(rests)))
+
+
 def test_hand_worked_and_odd_rows(spark, either_join):
     first = "a\nb\nc\nd"
     rows = [(5, "x\nb\n\nc \nd\ny\n"), (1, first), (1, first), (None, first), (6, "a\nb\nZ"), (7, None), (8, "")]
