@@ -43,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and the documents that consisted of them."""
+    """Delete later copies of runs, of long or frequent lines and of whole texts, and the documents left blank."""
     return _shortened(docs, remove_repeated_lines, "removed_lines")
 
 

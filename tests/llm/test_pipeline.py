@@ -56,6 +56,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sequences_without_gaps(pieces, 2048) == 2
 
 
+def test_a_one_line_footer_reaches_packing_once(spark):
+    chance = random.Random(2)
+    footer, rare, paragraph = prose(chance, 3), prose(chance, 2), prose(chance, 12)
+    own = [prose(chance, 80) for _ in range(8)]
+    endings = [footer] * 6 + [rare] * 2
+    texts = {doc_id: f"{own[doc_id]}\n{ending}" for doc_id, ending in enumerate(endings)}
+    docs = table(spark, texts | {0: f"{paragraph}\n{texts[0]}", 7: f"{paragraph}\n{texts[7]}", 8: footer})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage_columnar(stage(spark, docs, "unused"))
+    expected = texts | {0: f"{paragraph}\n{texts[0]}"} | {doc_id: own[doc_id] for doc_id in range(1, 6)}
+    assert_same_rows(docs, table(spark, expected).collect())
+
+
 def test_bilingual_documents_stay_and_those_without_a_main_language_go(spark):
     labelled = [(speak(language, 500), language) for language in SYLLABLES]
     bilingual = speak("aa", 45) + speak("bb", 55)
