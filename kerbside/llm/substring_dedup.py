@@ -1,9 +1,10 @@
 """Removing lines and passages that occurred earlier in the corpus, by grouping the digests of normalised units.
 
 Texts are cut into units, the units' digests are grouped over the whole corpus, the earliest of each group stays,
-and the others are removed. There are two kinds of unit:
+and the others are removed. There are three kinds of unit:
 
 - Lines, which in most corpora are paragraphs.
+- Whole texts that are too short to hold a passage. The stretches of a longer one cover all of it.
 - Stretches. A passage quoted in the middle of a paragraph shares no line with its source, so paragraphs are also
   cut where their own words say: each window of ``min_passage_words`` picks its least word n-gram as its anchor, and
   a stretch is the consecutive windows with one anchor. Only about one word in sixteen starts a stretch.
@@ -44,7 +45,8 @@ def remove_repeated_passages(
     """Remove each line and each passage that also starts earlier, in this text or in one of smaller id.
 
     A line must have ``min_line_words``, as shorter ones repeat by nature. A passage is any ``min_passage_words`` or
-    more in a row, wherever the lines break. Case and the white space between words are ignored.
+    more in a row, wherever the lines break. A whole text that equals an earlier one goes, however short it is. Case
+    and the white space between words are ignored.
 
     Every row is returned, with its remaining text, the number of ``removed_words``, and ``removed_spans``: the
     characters from ``start`` up to ``stop``, counted from 0 in the original text. A span takes the white space on
@@ -83,16 +85,23 @@ def _units(min_line_words: int, min_passage_words: int, batch: pa.RecordBatch) -
     offsets = words.offsets[lines.offsets.to_numpy()]
 
     long = np.flatnonzero(np.diff(words.offsets) >= min_line_words)
-    starts, stops = words.offsets[long], words.offsets[long + 1]
-    # A line has no anchor. In its place stands a second hash, of its two halves.
-    middles = (starts + stops) // 2
-    line_units = (words.digests(starts, middles) ^ 3 * words.digests(middles, stops), starts, stops)
-
-    anchors, starts, stops = map(np.concatenate, zip(line_units, _stretches(words, offsets, min_passage_words)))
+    short = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < min_passage_words))
+    kinds = (
+        _unanchored(words, words.offsets[long], words.offsets[long + 1], kind=0),
+        _unanchored(words, offsets[short], offsets[short + 1], kind=1),
+        _stretches(words, offsets, min_passage_words),
+    )
+    anchors, starts, stops = map(np.concatenate, zip(*kinds))
     rows, digests = owners(offsets, starts), words.digests(starts, stops)
     return [rows, anchors.view(np.int64), digests.view(np.int64), starts - offsets[rows], stops - offsets[rows]]
 
 
+def _unanchored(words: HashedWords, starts: np.ndarray, stops: np.ndarray, kind: int) -> tuple[np.ndarray, ...]:
+    """A line or a text has no anchor. In its place stands a second hash, of its two halves and its kind."""
+    middles = (starts + stops) // 2
+    return words.digests(starts, middles) ^ 3 * words.digests(middles, stops) ^ kind, starts, stops
+
+
 def _stretches(words: HashedWords, offsets: np.ndarray, window_words: int) -> tuple[np.ndarray, ...]:
     """The anchor's hash, the start and the stop of each stretch of the texts that begin at ``offsets``."""
     anchor_words = max(1, 2 * window_words // 5)

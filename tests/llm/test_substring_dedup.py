@@ -18,6 +18,7 @@ def words_left_by_brute_force(texts: list[str], min_line_words: int, min_passage
                 units.append(("line", line_start, line_start + len(line.split())))
             line_start += len(line.split())
         units += [("window", start, start + min_passage_words) for start in range(len(words) - min_passage_words + 1)]
+        units.append(("text", 0, len(words)))
         removed = set()
         for kind, start, stop in units:
             if (unit := (kind, " ".join(words[start:stop]).lower())) in seen:
@@ -80,5 +81,15 @@ def test_hand_worked_and_odd_rows(spark, either_join):
     )
 
 
+def test_a_whole_copy_becomes_empty_however_short(spark):
+    chance = random.Random(3)
+    sizes = [[1], [19], [25, 4], [19, 19, 11], [19, 19, 12]]
+    originals = ["\n".join(prose(chance, count) for count in counts) for counts in sizes]
+    copies = [*originals, *(" ".join(text.upper().split()) + "\n" for text in originals)]
+    others = [f"{originals[1]}\nmore", " \n", " \n"]
+    rows = remove_repeated_passages(documents(spark, enumerate([*originals, *copies, *others]))).collect()
+    assert [row.text for row in sorted(rows)] == [*originals, *[""] * len(copies), *others]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
