@@ -91,27 +91,63 @@ def group_reach(
 
 
 def match_nearest(
-    sources: np.ndarray, supply: np.ndarray, sinks: np.ndarray, demand: np.ndarray, limit_m: float
+    sources: np.ndarray,
+    supply: np.ndarray,
+    sinks: np.ndarray,
+    demand: np.ndarray,
+    limit_m: float,
+    open_sources: Sequence[int] = (),
+    open_sinks: Sequence[int] = (),
 ) -> list[tuple[int, int, float, int]]:
     """Pair supply with demand, closest first, until none that is left over lies within the limit of the other.
 
-    Returns the source, the sink, the distance and the amount of each match.
+    Returns the source, the sink, the distance and the amount of each match. Ties go to the earlier source, then the
+    earlier sink. A pair is made only once its ends are each other's nearest among what is left, so the number of
+    candidates listed in a round affects speed alone.
+
+    Open sources and sinks may have partners that are not given. They stay unmatched, as does all that depends on them.
     """
     supply, demand, matches = supply.tolist(), demand.tolist(), []
-    offering = np.flatnonzero(supply)
-    while len(offering) and len(asking := np.flatnonzero(demand)):
-        choices = max(4, _MATRIX_CELLS // len(offering))
-        source, sink, distance, _ = nearest_pairs(sources[:, offering], sinks[:, asking], choices, limit_m)
-        order = np.argsort(distance, kind="stable")
-        for giver, taker, metres in zip(offering[source[order]], asking[sink[order]], distance[order], strict=True):
-            if amount := min(supply[giver], demand[taker]):
+    offering, asking = np.flatnonzero(supply), np.flatnonzero(demand)
+    while len(offering) and len(asking):
+        source, sink, distance, is_mutual = _candidate_pairs(sources[:, offering], sinks[:, asking], limit_m)
+        pairs = (offering[source], asking[sink], distance, is_mutual)
+        waiting_givers, waiting_takers, matched = set(open_sources), set(open_sinks), len(matches)
+        for giver, taker, metres, mutual in zip(*(column.tolist() for column in pairs), strict=True):
+            if not (supply[giver] and demand[taker]):
+                continue
+            if mutual and giver not in waiting_givers and taker not in waiting_takers:
+                amount = min(supply[giver], demand[taker])
                 supply[giver] -= amount
                 demand[taker] -= amount
                 matches.append((giver, taker, metres, amount))
+            else:
+                # While this pair is undecided, neither end may take a longer one.
+                waiting_givers.add(giver)
+                waiting_takers.add(taker)
+        if len(matches) == matched:
+            break
         offering = np.intersect1d(offering[source], np.flatnonzero(supply))
+        asking = np.intersect1d(asking[sink], np.flatnonzero(demand))
     return matches
 
 
+def _candidate_pairs(sources: np.ndarray, sinks: np.ndarray, limit_m: float) -> list[np.ndarray]:
+    """The pairs that either end lists among its nearest, closest first: source, sink, distance, and whether both do."""
+    source_choices, sink_choices = (max(4, _MATRIX_CELLS // side.shape[1]) for side in (sources, sinks))
+    source, sink, distance, rank = nearest_pairs(sources, sinks, source_choices, limit_m)
+    is_mutual = np.ones(len(source), bool)
+    # Unless some list is full, these are all the pairs within the limit.
+    if (rank == source_choices).any():
+        asker, asked, _, _ = nearest_pairs(sinks, sources, sink_choices, limit_m)
+        listed = np.concatenate([source, asked]) * sinks.shape[1] + np.concatenate([sink, asker])
+        listed, lists = np.unique(listed, return_counts=True)
+        source, sink = np.divmod(listed, sinks.shape[1])
+        distance, is_mutual = _haversine(sources[:, source], sinks[:, sink]), lists == 2
+    order = np.argsort(distance, kind="stable")
+    return [column[order] for column in (source, sink, distance, is_mutual)]
+
+
 def _neighbourhoods(probes: np.ndarray, targets: np.ndarray, keep: Callable) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield small groups of neighbouring probes, the targets that matter to them, and the squared chords between.
 

@@ -195,6 +195,36 @@ def test_targets_are_broadcast_once_however_many_probes_there_are(spark, monkeyp
     assert sent[0] == sent[1]
 
 
+def closest_first(where: np.ndarray, surplus: np.ndarray, limit_m: float) -> list[tuple[int, int, int]]:
+    """The source, sink and amount of each match, from one pass over all pairs."""
+    givers, takers = np.nonzero((surplus > 0)[:, None] & (surplus < 0))
+    metres, left, matches = block_search._haversine(where[:, givers], where[:, takers]), np.abs(surplus), []
+    for distance, giver, taker in sorted(zip(metres.tolist(), givers.tolist(), takers.tolist(), strict=True)):
+        if distance <= limit_m and (amount := int(min(left[giver], left[taker]))):
+            left[[giver, taker]] -= amount
+            matches.append((giver, taker, amount))
+    return sorted(matches)
+
+
+def changed_points(seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ordered points of a district, a dense queue, a lattice full of ties and the date line, and their surpluses."""
+    chance = np.random.default_rng(seed)
+    district, queue = ([103.85, 1.3] + chance.uniform(-width, width, (300, 2)) for width in (0.03, 0.001))
+    lattice = [(103.75 + east / 4096, 1.25 + north / 4096) for east in range(10) for north in range(10)]
+    date_line = [((-1) ** number * 179.999, number / 1000) for number in range(20)]
+    where = np.unique(np.concatenate([district, queue, lattice, date_line]), axis=0).T
+    return where, chance.choice([-9, -2, -1, -1, -1, 1, 1, 1, 2, 9], where.shape[1])
+
+
+@pytest.mark.parametrize("matrix_cells", [500, 64_000, 1_000_000])
+@pytest.mark.parametrize("seed", range(3))
+def test_matching_is_closest_first_however_few_candidates_are_listed(monkeypatch, seed, matrix_cells):
+    monkeypatch.setattr(block_search, "_MATRIX_CELLS", matrix_cells)
+    where, surplus = changed_points(seed)
+    matches = block_search.match_nearest(where, surplus.clip(0), where, (-surplus).clip(0), 800)
+    assert sorted((giver, taker, amount) for giver, taker, _, amount in matches) == closest_first(where, surplus, 800)
+
+
 @pytest.mark.parametrize("block_points", [65_536, 120])
 def test_matching_leaves_no_surplus_within_reach_of_a_shortage(spark, block_points):
     chance = random.Random(6)
