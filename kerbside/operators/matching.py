@@ -10,46 +10,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.functions.geo import POINT
+from kerbside.functions.geo import EARTH_RADIUS_M, POINT
 from kerbside.operators.balance import union_all
 from kerbside.operators.block_search import match_nearest
 from kerbside.operators.blocks import Side
 from kerbside.operators.spatial import TARGET
 from kerbside.operators.staging import stage_columnar
 
-# A group that is too large for one task is cut between meridians this many to the degree, about a metre apart.
-_CUTS_PER_DEGREE = 100_000
+# A group that is too large for one task is cut along parallels, at whole metres from the plane of the equator. Two
+# points differ in that by no more than their distance, anywhere on the globe.
+_PARALLEL = f"floor({EARTH_RADIUS_M}D * sin(radians(lat)))"
 
 
 def match_surpluses(points: DataFrame, keys: Sequence[str], limit_m: float) -> DataFrame:
     """Within each group, pair points of positive ``surplus`` with those of negative, the closest first.
 
     Returns the keys, both points, ``distance_m`` and the ``amount`` paired, staged. Afterwards no surplus is left
-    within the limit of a shortage. A group that does not fit one task is cut into strips from west to east. Each is
-    matched on its own, and what it has left then meets the other strips, the nearest first.
+    within the limit of a shortage. Equally long pairs are made in the order of their coordinates.
+
+    A group that does not fit one task is cut into overlapping strips. Each makes the pairs that nothing beyond its
+    overlap can change, and what is left is cut anew. The pairs are the same however a group is cut.
     """
-    matches = []
-    for side in Side.of(points.where("surplus != 0"), keys).split():
+    matches, pending = [], Side.of(points.where("surplus != 0"), keys).split()
+    while pending:
+        side = pending.pop()
         if side.is_compact:
-            matches.append(_match_within(side.points.withColumn("strip", F.lit(0)), keys, limit_m))
+            whole = side.points.withColumns({"strip": F.lit(0), "outside_m": F.lit(0)})
+            matches.append(_match_within(whole, keys, limit_m))
             continue
-        left = stage_columnar(_in_strips(side))
-        for shift in sorted(range(1 - side.most_salts, side.most_salts), key=abs):
-            shifted = left.withColumn("strip", F.expr(f"strip + if(surplus > 0, {shift}, 0)"))
-            matches.append(found := _match_within(shifted, keys, limit_m))
+        matches.append(found := _match_within(_in_strips(side, limit_m), keys, limit_m))
+        # A group's closest pair is always made, so a group that made none is finished.
+        if not found.isEmpty():
             ends = f"stack(2, lon, lat, -amount, {TARGET.lon}, {TARGET.lat}, amount) AS (lon, lat, surplus)"
-            balance = union_all([left, found.selectExpr(*keys, ends)]).groupBy(*keys, *POINT)
-            balance = balance.agg(F.expr("sum(surplus) AS surplus"), F.expr("max(strip) AS strip"))
-            left = stage_columnar(balance.where("surplus != 0"))
+            balance = union_all([side.points, found.selectExpr(*keys, ends)]).groupBy(*keys, *POINT)
+            left = balance.agg(F.expr("sum(surplus) AS surplus")).where("surplus != 0")
+            pending += Side.of(stage_columnar(left), keys).split()
     return union_all(matches)
 
 
-def _in_strips(side: Side) -> DataFrame:
-    cut = [*side.keys, "meridian"]
-    points = side.points.withColumn("meridian", F.floor(F.col("lon") * _CUTS_PER_DEGREE))
-    to_the_west = F.sum("count").over(Window.partitionBy(*side.keys).orderBy("meridian")) - F.col("count")
-    strips = points.groupBy(*cut).count().select(*cut, F.floor(to_the_west / side.block_points).alias("strip"))
-    return points.join(strips, cut).drop("meridian")
+def _in_strips(side: Side, limit_m: float) -> DataFrame:
+    """Each point in its own ``strip`` and in all within twice the limit, with how far ``outside_m`` of it it lies.
+
+    So a strip holds all partners of its own points, and all of theirs. Each reach has a metre added for rounding.
+    """
+    keys, cut = list(side.keys), [*side.keys, "parallel"]
+    points = side.points.withColumn("parallel", F.expr(_PARALLEL))
+    to_the_south = F.sum("count").over(Window.partitionBy(*keys).orderBy("parallel")) - F.col("count")
+    cuts = points.groupBy(*cut).count().select(*cut, F.floor(to_the_south / side.block_points).alias("strip"))
+    cuts = stage_columnar(cuts)
+    strips = cuts.groupBy(*keys, "strip").agg(F.expr("min(parallel) AS south"), F.expr("max(parallel) AS north"))
+    reached = (
+        cuts.drop("strip")
+        .join(strips, keys or None)
+        .select(*cut, "strip", F.expr("greatest(south - parallel, parallel - north, 0) AS outside_m"))
+        .where(F.col("outside_m") <= 2 * (limit_m + 1))
+    )
+    return points.join(reached, cut).drop("parallel")
 
 
 def _match_within(points: DataFrame, keys: Sequence[str], limit_m: float) -> DataFrame:
@@ -59,7 +75,12 @@ def _match_within(points: DataFrame, keys: Sequence[str], limit_m: float) -> Dat
     def match(group: pa.Table) -> pa.Table:
         group = group.sort_by([("lon", "ascending"), ("lat", "ascending")])
         where, surplus = np.stack([group["lon"].to_numpy(), group["lat"].to_numpy()]), group["surplus"].to_numpy()
-        pairs = np.array(match_nearest(where, surplus.clip(0), where, (-surplus).clip(0), limit_m), "i8, i8, f8, i8")
+        outside_m = group["outside_m"].to_numpy()
+        fringe = np.flatnonzero(outside_m > limit_m + 1).tolist()
+        pairs = match_nearest(where, surplus.clip(0), where, (-surplus).clip(0), limit_m, fringe, fringe)
+        pairs = np.array(pairs, "i8, i8, f8, i8")
+        # Several strips may find the same pair. The one that owns its source reports it.
+        pairs = pairs[outside_m[pairs["f0"]] == 0]
         source, sink, distance, amount = (pairs[field].copy() for field in pairs.dtype.names)
         columns = [*group.select(own.names).take(source).columns, *where[:, sink], distance, amount]
         return pa.table(columns, names=own.names + found.names)

@@ -225,6 +225,20 @@ def test_matching_is_closest_first_however_few_candidates_are_listed(monkeypatch
     assert sorted((giver, taker, amount) for giver, taker, _, amount in matches) == closest_first(where, surplus, 800)
 
 
+@pytest.mark.parametrize("block_points", [65_536, 60])
+def test_matching_gives_the_same_pairs_at_any_block_size(spark, block_points):
+    rows, expected = [], []
+    for step in (1, 2):
+        where, surplus = changed_points(step)
+        points = where.T.tolist()
+        rows += [(step, *point, change) for point, change in zip(points, surplus.tolist(), strict=True)]
+        expected += [(step, *points[start], *points[end], n) for start, end, n in closest_first(where, surplus, 800)]
+    changes = small_table(spark, rows, "step int, lon double, lat double, surplus bigint")
+    with configured(spark, {BLOCK_POINTS_SETTING: block_points}):
+        matches = match_surpluses(changes, ["step"], 800).drop("distance_m").collect()
+    assert sorted(map(tuple, matches)) == sorted(expected)
+
+
 @pytest.mark.parametrize("block_points", [65_536, 120])
 def test_matching_leaves_no_surplus_within_reach_of_a_shortage(spark, block_points):
     chance = random.Random(6)
