@@ -17,6 +17,9 @@ _BROADCAST_ROWS = 1_500_000
 
 _BLOCK_ROWS = 1024
 
+# Sorting or aggregating this many narrow rows takes a few hundred megabytes.
+_TASK_ROWS = 2_000_000
+
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
@@ -27,9 +30,10 @@ def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(narrow) if fits_broadcast(narrow.sparkSession, rows) else narrow
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a step should have whose work far exceeds the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """How many tasks a step should have whose work far exceeds the size of its input, or that holds ``rows``."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured, math.ceil(rows / _TASK_ROWS))
 
 
 def spread(stored: DataFrame) -> DataFrame:

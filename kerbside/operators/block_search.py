@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 
 from kerbside.functions.geo import EARTH_RADIUS_M
-from kerbside.operators.grid import SLACK_M
+from kerbside.operators.grid import GLOBE_SIDE_M, SLACK_M
 
 # Probes are halved until their distances to the remaining candidates fit the processor's cache.
 _MATRIX_CELLS = 64_000
@@ -20,6 +20,13 @@ _MATRIX_CELLS = 64_000
 _PRODUCT_SPREAD_M = 10_000
 _PRODUCT_ERROR = 1e-7
 
+# With more candidates per point, a group's short pairs are made first. More than the second figure are never listed.
+_USUAL_CANDIDATES = 3
+_MOST_CANDIDATES = 12
+# Rows of this height, whole metres along them and this many groups just fit one 64-bit key.
+_LEAST_ROW_M = 4
+_MOST_GROUPS = 1 << 17
+
 
 def count_within(probes: np.ndarray, targets: np.ndarray, weights: np.ndarray, radii_m: Sequence[float]) -> np.ndarray:
     """For each radius and probe, the total weight of the targets within it."""
@@ -90,6 +97,116 @@ def group_reach(
     return per_probe, per_group
 
 
+def match_groups(
+    points: np.ndarray, surplus: np.ndarray, groups: np.ndarray, limit_m: float, is_open: np.ndarray
+) -> list[np.ndarray]:
+    """The source, sink, distance and amount of the pairs of :func:`match_nearest`, in many numbered groups at once.
+
+    Pairs up to some length do not depend on longer ones. So a crowd is first matched within a few metres, where each
+    point has few candidates, and the reach is widened as the crowd thins out. The work follows the number of points.
+    """
+    left, waiting, is_source = np.abs(surplus), is_open.copy(), surplus > 0
+    flat, sizes = _flattened(points, groups), np.bincount(groups)
+    found = [np.empty((3, 0), np.int64)]
+
+    def match_sparse(members: np.ndarray, reach_m: float, most_pairs: np.ndarray) -> np.ndarray:
+        """Make all pairs in reach, except in groups with too many candidates, whose members are returned."""
+        sources, sinks = members[is_source[members]], members[~is_source[members]]
+        # Two ends that both wait cannot change anything.
+        sides = [(sources[~waiting[sources]], sinks), (sources[waiting[sources]], sinks[~waiting[sinks]])]
+        runs = [_runs_in_reach(flat, groups, givers, takers, reach_m) for givers, takers in sides]
+        crowded = sum(np.bincount(groups[giver], length, len(sizes)) for giver, _, length, _ in runs) > most_pairs
+        listed = [_unrolled(giver, at, length * ~crowded[groups[giver]], takers) for giver, at, length, takers in runs]
+        source, sink = np.concatenate(listed, axis=1)
+        found.append(_paired_in_turn(*_closest_first(points, source, sink, reach_m), left, waiting))
+        return members[crowded[groups[members]]]
+
+    def match(members: np.ndarray, reach_m: float) -> None:
+        present = np.bincount(groups[members], minlength=len(sizes))
+        crowd = match_sparse(members, reach_m, _USUAL_CANDIDATES * present)
+        if not len(crowd):
+            return
+        if reach_m > _LEAST_ROW_M:
+            match(crowd, min(reach_m, GLOBE_SIDE_M) / 3)
+        # What is still crowded, such as a throng of sources facing one of sinks, is matched without listing it all.
+        crowd = match_sparse(crowd[left[crowd] > 0], reach_m, _MOST_CANDIDATES * sizes)
+        for own in (crowd[groups[crowd] == group] for group in np.unique(groups[crowd])):
+            here, held = points[:, own], np.flatnonzero(waiting[own]).tolist()
+            supply, demand = left[own] * is_source[own], left[own] * ~is_source[own]
+            pairs = np.array(match_nearest(here, supply, here, demand, limit_m, held, held), "i8, i8, f8, i8")
+            found.append(np.stack([own[pairs["f0"]], own[pairs["f1"]], pairs["f3"]]))
+            left[own] = 0
+
+    for lot in range(math.ceil(len(sizes) / _MOST_GROUPS)):
+        match(np.flatnonzero((left > 0) & (groups // _MOST_GROUPS == lot)), limit_m)
+    source, sink, amount = np.concatenate(found, axis=1)
+    return [source, sink, _haversine(points.take(source, axis=1), points.take(sink, axis=1)), amount]
+
+
+def _flattened(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Positive whole metres on the coordinate plane that best faces each group. A shadow never lengthens a line."""
+    space = _in_space(points)
+    upward = np.argmax([np.bincount(groups, np.abs(axis)) for axis in space], axis=0)[groups]
+    kept = np.stack([np.where(upward == 0, space[1], space[0]), np.where(upward == 2, space[1], space[2])])
+    return (kept + GLOBE_SIDE_M // 2).astype(np.int64)
+
+
+def _runs_in_reach(
+    flat: np.ndarray, groups: np.ndarray, sources: np.ndarray, sinks: np.ndarray, reach_m: float
+) -> tuple[np.ndarray, ...]:
+    """Line the sinks up in rows, so that three runs hold all that a source can reach in its group.
+
+    Returns the source, start and length of each run, and the sinks in that order.
+    """
+    reach = max(math.ceil(min(reach_m + SLACK_M, GLOBE_SIDE_M)), _LEAST_ROW_M)
+
+    def lined_up(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row = groups[members] % _MOST_GROUPS * (GLOBE_SIDE_M // _LEAST_ROW_M) + flat[1][members] // reach
+        places = row * GLOBE_SIDE_M + flat[0][members]
+        order = places.argsort()
+        return members[order], places[order]
+
+    (sources, here), (sinks, there) = lined_up(sources), lined_up(sinks if len(sources) else sources)
+    beside, along = here + GLOBE_SIDE_M * np.arange(-1, 2)[:, None], flat[0][sources]
+    starts = there.searchsorted((beside - np.minimum(along, reach)).ravel())
+    stops = there.searchsorted((beside + np.minimum(GLOBE_SIDE_M - 1 - along, reach)).ravel(), "right")
+    return np.tile(sources, 3), starts, stops - starts, sinks
+
+
+def _unrolled(sources: np.ndarray, starts: np.ndarray, lengths: np.ndarray, sinks: np.ndarray) -> np.ndarray:
+    places = np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+    return np.stack([np.repeat(sources, lengths), sinks[places]])
+
+
+def _closest_first(points: np.ndarray, source: np.ndarray, sink: np.ndarray, reach_m: float) -> list[np.ndarray]:
+    """The pairs in reach, ordered by distance, source and sink."""
+    distance = _haversine(points.take(source, axis=1), points.take(sink, axis=1))
+    order = np.flatnonzero(distance <= reach_m)
+    order = order[distance[order].argsort()]
+    # Sorting by three keys is slow, and only the few ties need it.
+    equal = np.flatnonzero(np.diff(distance[order]) == 0)
+    places = np.union1d(equal, equal + 1)
+    tied = order[places]
+    order[places] = tied[np.lexsort((sink[tied], source[tied], distance[tied]))]
+    return [source[order], sink[order]]
+
+
+def _paired_in_turn(source: np.ndarray, sink: np.ndarray, left: np.ndarray, waiting: np.ndarray) -> np.ndarray:
+    """The source, sink and amount of each pair that is made, in the given order. Updates ``left`` and ``waiting``."""
+    # Single items are quicker to reach through a view than through NumPy.
+    left, waiting, made = memoryview(left), memoryview(waiting), []
+    for giver, taker in zip(memoryview(source), memoryview(sink), strict=True):
+        if not ((supply := left[giver]) and (demand := left[taker])):
+            continue
+        if waiting[giver] or waiting[taker]:
+            waiting[giver] = waiting[taker] = True
+        else:
+            amount = min(supply, demand)
+            left[giver], left[taker] = supply - amount, demand - amount
+            made += giver, taker, amount
+    return np.array(made, np.int64).reshape(-1, 3).T
+
+
 def match_nearest(
     sources: np.ndarray,
     supply: np.ndarray,

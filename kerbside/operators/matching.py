@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.geo import EARTH_RADIUS_M, POINT
-from kerbside.operators.balance import union_all
-from kerbside.operators.block_search import match_nearest
+from kerbside.operators.balance import task_count, union_all
+from kerbside.operators.block_search import match_groups
 from kerbside.operators.blocks import Side
 from kerbside.operators.spatial import TARGET
 from kerbside.operators.staging import stage_columnar
@@ -21,6 +21,9 @@ from kerbside.operators.staging import stage_columnar
 # points differ in that by no more than their distance, anywhere on the globe.
 _PARALLEL = f"floor({EARTH_RADIUS_M}D * sin(radians(lat)))"
 
+# Most groups are tiny, so they are matched in bundles of about this many points.
+_BUNDLE_POINTS = 32_768
+
 
 def match_surpluses(points: DataFrame, keys: Sequence[str], limit_m: float) -> DataFrame:
     """Within each group, pair points of positive ``surplus`` with those of negative, the closest first.
@@ -36,9 +39,9 @@ def match_surpluses(points: DataFrame, keys: Sequence[str], limit_m: float) -> D
         side = pending.pop()
         if side.is_compact:
             whole = side.points.withColumns({"strip": F.lit(0), "outside_m": F.lit(0)})
-            matches.append(_match_within(whole, keys, limit_m))
+            matches.append(_match_within(whole, side.rows, keys, limit_m))
             continue
-        matches.append(found := _match_within(_in_strips(side, limit_m), keys, limit_m))
+        matches.append(found := _match_within(_in_strips(side, limit_m), side.rows, keys, limit_m))
         # A group's closest pair is always made, so a group that made none is finished.
         if not found.isEmpty():
             ends = f"stack(2, lon, lat, -amount, {TARGET.lon}, {TARGET.lat}, amount) AS (lon, lat, surplus)"
@@ -68,21 +71,26 @@ def _in_strips(side: Side, limit_m: float) -> DataFrame:
     return points.join(reached, cut).drop("parallel")
 
 
-def _match_within(points: DataFrame, keys: Sequence[str], limit_m: float) -> DataFrame:
+def _match_within(points: DataFrame, rows: int, keys: Sequence[str], limit_m: float) -> DataFrame:
     own = points.select(*keys, *POINT).schema
     found = StructType.fromDDL(f"{TARGET.lon} double, {TARGET.lat} double, distance_m double, amount bigint")
 
-    def match(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("lon", "ascending"), ("lat", "ascending")])
-        where, surplus = np.stack([group["lon"].to_numpy(), group["lat"].to_numpy()]), group["surplus"].to_numpy()
-        outside_m = group["outside_m"].to_numpy()
-        fringe = np.flatnonzero(outside_m > limit_m + 1).tolist()
-        pairs = match_nearest(where, surplus.clip(0), where, (-surplus).clip(0), limit_m, fringe, fringe)
-        pairs = np.array(pairs, "i8, i8, f8, i8")
+    def match(bundle: pa.Table) -> pa.Table:
+        groups = np.zeros(len(bundle), np.int64)
+        for key in (*keys, "strip"):
+            codes = bundle[key].combine_chunks().dictionary_encode().indices.to_numpy()
+            groups = pa.array(groups * len(bundle) + codes).dictionary_encode().indices.to_numpy().astype(np.int64)
+        lon, lat, surplus, outside_m = (bundle[name].to_numpy() for name in ("lon", "lat", "surplus", "outside_m"))
+        order = (lon + 1j * lat).argsort()
+        where, outside_m = np.stack([lon[order], lat[order]]), outside_m[order]
+        pairs = match_groups(where, surplus[order], groups[order], limit_m, outside_m > limit_m + 1)
         # Several strips may find the same pair. The one that owns its source reports it.
-        pairs = pairs[outside_m[pairs["f0"]] == 0]
-        source, sink, distance, amount = (pairs[field].copy() for field in pairs.dtype.names)
-        columns = [*group.select(own.names).take(source).columns, *where[:, sink], distance, amount]
+        is_own = outside_m[pairs[0]] == 0
+        source, sink, distance, amount = (column[is_own] for column in pairs)
+        columns = [*bundle.select(own.names).take(order[source]).columns, *where.take(sink, axis=1), distance, amount]
         return pa.table(columns, names=own.names + found.names)
 
-    return stage_columnar(points.groupBy(*keys, "strip").applyInArrow(match, StructType([*own, *found]).toNullable()))
+    tasks = task_count(points.sparkSession, rows)
+    bundle = F.pmod(F.xxhash64(*keys, "strip"), F.lit(max(tasks, rows // _BUNDLE_POINTS)))
+    bundles = points.withColumn("bundle", bundle).repartition(tasks, "bundle").groupBy("bundle")
+    return stage_columnar(bundles.applyInArrow(match, StructType([*own, *found]).toNullable()))

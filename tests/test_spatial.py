@@ -225,6 +225,38 @@ def test_matching_is_closest_first_however_few_candidates_are_listed(monkeypatch
     assert sorted((giver, taker, amount) for giver, taker, _, amount in matches) == closest_first(where, surplus, 800)
 
 
+def matched_together(where: np.ndarray, surplus: np.ndarray, groups: np.ndarray, limit_m: float) -> list[tuple]:
+    source, sink, _, amount = block_search.match_groups(where, surplus, groups, limit_m, np.zeros(len(groups), bool))
+    return sorted(zip(source.tolist(), sink.tolist(), amount.tolist(), strict=True))
+
+
+@pytest.mark.parametrize("limit_m", [0, 3, 800, math.inf])
+def test_groups_matched_together_get_the_pairs_that_each_gets_alone(limit_m):
+    chance = np.random.default_rng(7)
+    sides = np.repeat([1, -1], 150)
+    facing_throngs = np.array([103.85 + sides / 1000, np.full(300, 1.3)]) + chance.uniform(0, 1e-4, (2, 300))
+    within_a_metre = np.array([[45.0], [35.3]]) + chance.uniform(0, 1e-5, (2, 300))
+    whole_globe = chance.uniform(-200, 200, (2, 300))
+    parts = [*map(changed_points, (1, 2)), *((at, sides) for at in (facing_throngs, within_a_metre, whole_globe))]
+    expected, groups = [], []
+    for number, part in enumerate(parts):
+        expected += [(len(groups) + start, len(groups) + end, n) for start, end, n in closest_first(*part, limit_m)]
+        groups += [number] * len(part[1])
+    where, surplus = map(np.hstack, zip(*parts, strict=True))
+    assert matched_together(where, surplus, np.array(groups), limit_m) == expected
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_a_denser_crowd_takes_no_more_distances_per_point(monkeypatch, count):
+    measured, measure = [], block_search._haversine
+    monkeypatch.setattr(block_search, "_haversine", lambda a, b: (measured.append(a.shape[1]), measure(a, b))[1])
+    chance = np.random.default_rng(count)
+    widths = np.where(np.arange(count) % 10, 0.1, 0.0015)
+    where = np.array([[103.85], [1.3]]) + widths * chance.uniform(-1, 1, (2, count))
+    assert len(matched_together(where, chance.choice([-1, 1], count), np.zeros(count, int), 1000)) > count / 4
+    assert sum(measured) < 6 * count
+
+
 @pytest.mark.parametrize("block_points", [65_536, 60])
 def test_matching_gives_the_same_pairs_at_any_block_size(spark, block_points):
     rows, expected = [], []
