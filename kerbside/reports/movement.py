@@ -19,7 +19,8 @@ from kerbside.functions.geo import POINT, map_cell
 from kerbside.functions.text import fingerprint
 from kerbside.models import taxis
 from kerbside.models.taxis import POLL_INTERVAL, TIME
-from kerbside.operators.balance import balanced_join, union_all
+from kerbside.operators.balance import balanced_join, task_count, union_all
+from kerbside.operators.blocks import Side
 from kerbside.operators.matching import match_surpluses
 from kerbside.operators.spatial import TARGET
 from kerbside.operators.staging import stage, stage_columnar
@@ -43,7 +44,14 @@ def feed_positions(raw: DataFrame) -> DataFrame:
 
 
 def spots_per_step(positions: DataFrame) -> DataFrame:
-    """For each two successive polls of a feed, the taxis at each point ``before`` and ``after``. Staged."""
+    """For each two successive polls of a feed, the taxis at each point ``before`` and ``after``. Staged.
+
+    A poll's points are joined and shuffled as one row, or as several parts if a poll is too large for that. A step's
+    points come out side by side, which keeps the table and later shuffles of it small.
+    """
+    polls = Side.of(positions, ["feed", TIME])
+    part = F.pmod(F.xxhash64(*POINT), F.lit(polls.most_salts)).alias("part")
+    packed = positions.groupBy("feed", TIME, part).agg(F.collect_list(F.struct(*POINT)).alias("points"))
     steps = (
         positions.selectExpr("feed", f"{TIME} AS step_start")
         .distinct()
@@ -52,9 +60,12 @@ def spots_per_step(positions: DataFrame) -> DataFrame:
         .withColumn(TIME, F.expr("explode(array(step_start, step_end))"))
     )
     return stage_columnar(
-        balanced_join(positions, stage(steps), ["feed", TIME])
-        .groupBy(*_STEP, *POINT)
+        balanced_join(packed, stage(steps), ["feed", TIME])
+        .repartition(task_count(positions.sparkSession, 2 * polls.rows), *_STEP, "part")
+        .select(*_STEP, "part", TIME, F.inline("points"))
+        .groupBy(*_STEP, "part", *POINT)
         .agg(F.expr(f"count_if({TIME} = step_start) AS before"), F.expr(f"count_if({TIME} = step_end) AS after"))
+        .drop("part")
     )
 
 
