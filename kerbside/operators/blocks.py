@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,10 +34,14 @@ _BLOCK_POINTS = 65_536
 # A cell is at least this many reaches wide, so that the average probe is sent to few cells.
 _REACHES_PER_CELL = 4
 _RESULT_BATCH_ROWS = 8192
-_FOLDED_BATCH_ROWS = 1_000_000
+# A task keeps running totals for this many probes at most.
+_FOLDED_PROBES = 8 * _BLOCK_POINTS
+_MERGES = {"sum": (np.add, 0), "min": (np.minimum, 2**63 - 1), "max": (np.maximum, -(2**63))}
 
 # Given a block of probes and one of targets: which probe each result row is about, and the row's other columns.
 BlockSearch = Callable[[pa.StructArray, pa.StructArray], tuple[np.ndarray, list[pa.Array]]]
+# The targets' keys, what tells the block of probes from others, the probes and the targets.
+_Pair = tuple[dict[str, pa.Scalar], tuple, pa.StructArray, pa.StructArray]
 
 # The code that runs in tasks travels with them, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(block_search)
@@ -137,7 +141,10 @@ def choose_grid(probes: Side, targets: Side, least_reach_m: float) -> Grid | Non
 
 
 class Fold(NamedTuple):
-    """Merge the rows that differ only in the key ``over``, by ``sum``, ``min`` or ``max`` of each found column."""
+    """Merge the rows that differ only in the key ``over``, by ``sum``, ``min`` or ``max`` of each found column.
+
+    Those must be whole numbers, and a search must answer each probe of a block at most once.
+    """
 
     over: str
     merges: Mapping[str, str]
@@ -159,31 +166,37 @@ def search_blocks(
     schema = StructType([*targets.points.select(*keys).schema, *probes.points.drop(*probes.keys).schema, *found])
     names = schema.names
 
-    def answer(key_values: Sequence[pa.Scalar], asking: pa.StructArray, among: pa.StructArray) -> pa.RecordBatch:
-        answered, answers = search(asking, among)
-        repeated_keys = [pa.repeat(value, len(answered)) for value in key_values]
-        return pa.record_batch([*repeated_keys, *asking.take(answered).flatten(), *answers], names)
-
     spark, block_points = probes.points.sparkSession, probes.block_points
     if not probes.keys and probes.block_count > targets.block_count and fits_broadcast(spark, targets.rows):
         rows, shared = probes.points, spark.sparkContext.broadcast(targets.blocks("targets").toArrow())
 
-        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for asking in _in_full_batches(batches, block_points):
+        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Pair]:
+            for salt, asking in enumerate(_in_full_batches(batches, block_points)):
                 for *key_values, among in zip(*shared.value.select([*keys, "targets"]).columns, strict=True):
-                    yield answer(key_values, asking.to_struct_array(), among.values)
+                    yield dict(zip(keys, key_values, strict=True)), (salt,), asking.to_struct_array(), among.values
     else:
-        rows = _block_pairs(probes, targets).select(*keys, "probes", "targets")
+        block = F.struct(*probes.keys, "probes_salt").alias("block")
+        rows = _block_pairs(probes, targets).select(*keys, block, "probes", "targets")
 
-        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Pair]:
             for batch in batches:
-                for *key_values, asking, among in zip(*batch.columns, strict=True):
-                    yield answer(key_values, asking.values, among.values)
+                for *key_values, label, asking, among in zip(*batch.columns, strict=True):
+                    yield dict(zip(keys, key_values, strict=True)), tuple(label.values()), asking.values, among.values
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key_values, _, asking, among in pairs(batches):
+            yield pa.record_batch(_answer_columns(key_values.values(), asking, *search(asking, among)), names)
 
     if fold is None:
         return rows.mapInArrow(lambda batches: _in_full_batches(answers(batches), _RESULT_BATCH_ROWS), schema)
-    folded_schema = StructType([field for field in schema if field.name != fold.over])
-    return rows.mapInArrow(lambda batches: _folded(answers(batches), fold), folded_schema)
+    folded = StructType([field for field in schema if field.name != fold.over])
+    return rows.mapInArrow(lambda batches: _folded(pairs(batches), search, fold, folded.names), folded)
+
+
+def _answer_columns(
+    key_values: Iterable[pa.Scalar], asking: pa.StructArray, answered: np.ndarray, answers: list[pa.Array]
+) -> list[pa.Array]:
+    return [*(pa.repeat(value, len(answered)) for value in key_values), *asking.take(answered).flatten(), *answers]
 
 
 def _block_pairs(probes: Side, targets: Side) -> DataFrame:
@@ -206,11 +219,43 @@ def _block_pairs(probes: Side, targets: Side) -> DataFrame:
     return salted_join(stage(blocks[more]), stage(blocks[fewer]), keys)
 
 
-def _folded(batches: Iterator[pa.RecordBatch], fold: Fold) -> Iterator[pa.RecordBatch]:
-    for batch in _in_full_batches(batches, _FOLDED_BATCH_ROWS):
-        keys = [name for name in batch.schema.names if name != fold.over and name not in fold.merges]
-        merged = pa.table(batch).group_by(keys, use_threads=False).aggregate(list(fold.merges.items()))
-        yield from merged.rename_columns([*keys, *fold.merges]).to_batches()
+class _Totals:
+    """The merged answers of one block of probes. Their size does not depend on how many have been added."""
+
+    def __init__(self, key_values: Sequence[pa.Scalar], asking: pa.StructArray, fold: Fold) -> None:
+        # A copy, as a slice would keep the whole batch that it came in alive.
+        self.probes, self._key_values = asking.take(np.arange(len(asking))), key_values
+        self._merges = [_MERGES[merge] for merge in fold.merges.values()]
+        self._values = [np.full(len(asking), neutral, np.int64) for _, neutral in self._merges]
+        self._known = np.zeros((len(self._merges), len(asking)), bool)
+
+    def add(self, answered: np.ndarray, answers: list[pa.Array]) -> None:
+        for (merge, neutral), values, known, new in zip(self._merges, self._values, self._known, answers, strict=True):
+            values[answered] = merge(values[answered], new.fill_null(neutral).to_numpy())
+            known[answered] |= new.is_valid().to_numpy(zero_copy_only=False)
+
+    def columns(self) -> list[pa.Array]:
+        answered = np.flatnonzero(self._known.any(axis=0))
+        merged = zip(self._values, self._known, strict=True)
+        answers = [pa.array(values[answered], mask=~known[answered]) for values, known in merged]
+        return _answer_columns(self._key_values, self.probes, answered, answers)
+
+
+def _folded(pairs: Iterator[_Pair], search: BlockSearch, fold: Fold, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add each answer to running totals at once. When too many probes are held, the oldest totals are handed on."""
+    held, probes = {}, 0
+    for key_values, block, asking, among in pairs:
+        kept = tuple(value for key, value in key_values.items() if key != fold.over)
+        if (kept, block) not in held:
+            probes += len(asking)
+            while held and probes > _FOLDED_PROBES:
+                oldest = held.pop(next(iter(held)))
+                probes -= len(oldest.probes)
+                yield pa.record_batch(oldest.columns(), names)
+            held[kept, block] = _Totals(kept, asking, fold)
+        held[kept, block].add(*search(asking, among))
+    for totals in held.values():
+        yield pa.record_batch(totals.columns(), names)
 
 
 def _in_full_batches(batches: Iterator[pa.RecordBatch], full_rows: int) -> Iterator[pa.RecordBatch]:

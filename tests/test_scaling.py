@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kerbside.operators.blocks import BLOCK_POINTS_SETTING
+from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Fold, _folded
 from kerbside.reports.movement import spots_per_step
 from tests.compare import assert_same_rows
 from tests.settings import configured
@@ -30,3 +34,22 @@ def test_a_step_is_compared_in_one_task_unless_its_polls_are_too_large(either_jo
             spots = spots_per_step(positions)
         assert_same_rows(spots.selectExpr("feed", "minute(step_start)", "lon", "before", "after"), expected)
         assert (spots.select("feed", "step_start", F.input_file_name()).distinct().count() > 4) == is_shared_out
+
+
+def test_running_totals_take_no_more_memory_for_more_snapshots():
+    everyone = np.arange(100_000)
+    probes = pa.StructArray.from_arrays([everyone], ["site"])
+
+    def peak_bytes(hours: int, snapshots: int) -> int:
+        keys = ({"time": pa.scalar(n), "hour": pa.scalar(n // snapshots)} for n in range(hours * snapshots))
+        pairs = ((key_values, (0,), probes, probes) for key_values in keys)
+        fold, names = Fold("time", {"total": "sum"}), ["hour", "site", "total"]
+        tracemalloc.start()
+        try:
+            totals = _folded(pairs, lambda *blocks: (everyone, [pa.array(everyone)]), fold, names)
+            assert [np.array_equal(batch["total"], snapshots * everyone) for batch in totals] == [True] * hours
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.1 * peak_bytes(hours=8, snapshots=2) > peak_bytes(hours=24, snapshots=30)
