@@ -25,12 +25,14 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.geo import POINT
 from kerbside.operators import block_search, grid
-from kerbside.operators.balance import broadcast_if_small, fits_broadcast, salted_join
+from kerbside.operators.balance import broadcast_if_small, fits_broadcast, salted_join, task_count
 from kerbside.operators.staging import stage
 
 # The points per block: a few megabytes, and well under a second of work for a pair of blocks.
 BLOCK_POINTS_SETTING = "spark.kerbside.blockPoints"
 _BLOCK_POINTS = 65_536
+# Up to this many full blocks may all be packed by one task.
+_DEALT_BLOCKS = 16
 # A cell is at least this many reaches wide, so that the average probe is sent to few cells.
 _REACHES_PER_CELL = 4
 _RESULT_BATCH_ROWS = 8192
@@ -107,13 +109,20 @@ class Side:
         """One row per block: the keys, ``<name>_salt``, and the other columns of its points in the array ``name``.
 
         Unless the side is compact its rows must be distinct, as equal rows would get the same salt.
+
+        Many points are dealt out before they are packed: a task then holds a bounded number, however well they
+        compress, and gets neighbouring groups in order, so that their answers can be merged.
         """
         points, salts = self.points, F.lit(self.most_salts)
         if self.keys and not self.is_compact:
             points, salts = points.join(self._hot_groups(), list(self.keys), "left"), F.expr("coalesce(salts, 1)")
         salt = F.pmod(F.xxhash64(*self.together or self.points.columns), salts).alias(f"{name}_salt")
         packed = F.collect_list(F.struct(*self.points.drop(*self.keys).columns)).alias(name)
-        return points.groupBy(*self.keys, salt).agg(packed)
+        if not self.keys or self.rows <= _DEALT_BLOCKS * self.block_points:
+            return points.groupBy(*self.keys, salt).agg(packed)
+        block = [*self.keys, f"{name}_salt"]
+        dealt = points.select("*", salt).repartitionByRange(task_count(points.sparkSession, self.rows), *block)
+        return dealt.groupBy(*block).agg(packed).sortWithinPartitions(*block)
 
     def _hot_groups(self) -> DataFrame:
         salted = self.group_sizes.selectExpr(*self.keys, f"ceil(size / {self.block_points}) AS salts")

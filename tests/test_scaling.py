@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Fold, _folded
+from kerbside.operators import balance
+from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Fold, Side, _folded
 from kerbside.reports.movement import spots_per_step
 from tests.compare import assert_same_rows
 from tests.settings import configured
@@ -53,3 +54,13 @@ def test_running_totals_take_no_more_memory_for_more_snapshots():
             tracemalloc.stop()
 
     assert 1.1 * peak_bytes(hours=8, snapshots=2) > peak_bytes(hours=24, snapshots=30)
+
+
+def test_a_task_packs_a_bounded_run_of_neighbouring_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(balance, "_TASK_ROWS", 1000)
+    points = spark.range(30_000).selectExpr("id % 600 AS time", "id / 1e4 AS lon", "0D AS lat")
+    with configured(spark, {BLOCK_POINTS_SETTING: 100}):
+        blocks = Side.of(points, ["time"]).blocks("block").select("time", F.size("block"))
+    tasks = [task for task in blocks.rdd.glom().collect() if task]
+    assert [tuple(block) for task in tasks for block in task] == [(time, 50) for time in range(600)]
+    assert 50 * max(map(len, tasks)) <= 2000
