@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,9 @@ from kerbside.operators.staging import stage
 # The points per block: a few megabytes, and well under a second of work for a pair of blocks.
 BLOCK_POINTS_SETTING = "spark.kerbside.blockPoints"
 _BLOCK_POINTS = 65_536
+# Unless that is set, blocks may be up to eight times as large, as long as each core still gets four.
+_MOST_STRETCH = 8
+_BLOCKS_PER_CORE = 4
 # Up to this many full blocks may all be packed by one task.
 _DEALT_BLOCKS = 16
 # A cell is at least this many reaches wide, so that the average probe is sent to few cells.
@@ -60,6 +63,9 @@ class Side:
     """The points of one side, the keys that group them, and upper bounds on how many there are.
 
     Points that agree in the columns ``together`` are kept in one block.
+
+    Cutting a group up makes every answer a partial one, to be shuffled and merged. That pays for a group that would
+    hold up the job, but not where all are large. So the blocks of a long history ``stretch``, within a fixed bound.
     """
 
     points: DataFrame
@@ -69,6 +75,7 @@ class Side:
     groups: int
     largest_group: int
     together: tuple[str, ...] = ()
+    stretch: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ()) -> Side:
@@ -76,11 +83,14 @@ class Side:
         points = rows.dropna(subset=[*keys, *POINT])
         sizes = points.groupBy(*keys).agg(F.expr("count(*) AS size"))
         measured = sizes.where("size > 0").selectExpr("coalesce(sum(size), 0)", "count(*)", "coalesce(max(size), 0)")
-        return cls(points, tuple(keys), sizes, *measured.first())
+        side = cls(points, tuple(keys), sizes, *measured.first())
+        fair_share = side.rows // (_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+        needed = math.ceil(side.largest_group / _BLOCK_POINTS) if keys else 1
+        return replace(side, stretch=max(1, min(needed, fair_share // _BLOCK_POINTS, _MOST_STRETCH)))
 
     @property
     def block_points(self) -> int:
-        return int(self.points.sparkSession.conf.get(BLOCK_POINTS_SETTING, str(_BLOCK_POINTS)))
+        return int(self.points.sparkSession.conf.get(BLOCK_POINTS_SETTING, str(self.stretch * _BLOCK_POINTS)))
 
     @property
     def most_salts(self) -> int:
@@ -103,7 +113,7 @@ class Side:
             return [self]
         hot = self._hot_groups()
         parts = [Side.of(self.points.join(hot, list(self.keys), how), self.keys) for how in ("anti", "semi")]
-        return [part for part in parts if part.rows]
+        return [replace(part, stretch=self.stretch) for part in parts if part.rows]
 
     def blocks(self, name: str) -> DataFrame:
         """One row per block: the keys, ``<name>_salt``, and the other columns of its points in the array ``name``.

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kerbside.operators import balance
+from kerbside.operators import balance, blocks
 from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Fold, Side, _folded
 from kerbside.reports.movement import spots_per_step
 from tests.compare import assert_same_rows
@@ -60,7 +60,18 @@ def test_a_task_packs_a_bounded_run_of_neighbouring_snapshots(spark, monkeypatch
     monkeypatch.setattr(balance, "_TASK_ROWS", 1000)
     points = spark.range(30_000).selectExpr("id % 600 AS time", "id / 1e4 AS lon", "0D AS lat")
     with configured(spark, {BLOCK_POINTS_SETTING: 100}):
-        blocks = Side.of(points, ["time"]).blocks("block").select("time", F.size("block"))
-    tasks = [task for task in blocks.rdd.glom().collect() if task]
+        packed = Side.of(points, ["time"]).blocks("block").select("time", F.size("block"))
+    tasks = [task for task in packed.rdd.glom().collect() if task]
     assert [tuple(block) for task in tasks for block in task] == [(time, 50) for time in range(600)]
     assert 50 * max(map(len, tasks)) <= 2000
+
+
+def test_many_large_snapshots_stay_whole_and_only_a_huge_one_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_POINTS", 100)
+    snapshots = 20 * spark.sparkContext.defaultParallelism
+    points = spark.range(-5000, 300 * snapshots).selectExpr(
+        "if(id < 0, -1, id div 300) AS time", "id / 1e4 AS lon", "0D AS lat"
+    )
+    usual, huge = Side.of(points, ["time"]).split()
+    assert (usual.groups, usual.is_compact) == (snapshots, True)
+    assert (huge.groups, huge.is_compact, huge.block_points) == (1, False, 800)
