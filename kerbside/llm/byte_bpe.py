@@ -4,6 +4,9 @@ A text is first split into pieces by a pattern, and each piece is then merged on
 on where the one before it ended, so a chunk from the middle of a text may start on the wrong foot. But as soon as it
 has one boundary in common with its predecessor, the two agree from there on. Chunks therefore overlap, are split in
 parallel, and are stitched at the first common boundary in each overlap.
+
+Matching the pattern costs more than all the rest, so a text that needs no stitching is only cut into words, at places
+where the pattern always cuts. Each distinct word is then split and merged once.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import base64
 import re
 import sys
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,7 @@ from kerbside.llm.batches import (
     starts_character,
 )
 from kerbside.llm.documents import IDENTITY, identified_texts, text_of, with_findings
-from kerbside.llm.tokenizing import BYTE_LEVEL_PATTERN, PieceCache, read_vocabulary
+from kerbside.llm.tokenizing import BYTE_LEVEL_PATTERN, PieceCache, read_vocabulary, split_words
 from kerbside.operators.balance import task_count
 
 # A boundary this close to the end of a chunk may depend on the characters that were cut off, as in 're.
@@ -41,6 +45,9 @@ _LOOKAHEAD_CHARS = 3
 _CACHE_BYTES = 16 << 20
 _SLICE_BYTES = 2 << 20
 
+# The pattern matcher of tiktoken runs out of stack on very long runs of white space.
+_LONG_WORD_CHARS = 4096
+
 
 def encode(
     docs: DataFrame,
@@ -61,14 +68,16 @@ def encode(
         raise ValueError(f"the overlap must be over {_LOOKAHEAD_CHARS} characters and at most a chunk")
     coder = PerWorker(docs.sparkSession, _PieceCoder, _read_ranks(ranks_file))
 
-    def ids(text: Column, boundaries: Column) -> Column:
+    def ids(text: Column, *boundaries: Column) -> Column:
         encoded = computed_columns(
-            lambda *inputs: [coder.get().encode(*inputs)], [text, boundaries], "ids array<int>", _SLICE_BYTES
+            lambda *inputs: [coder.get().encode(*inputs)], [text, *boundaries], "ids array<int>", _SLICE_BYTES
         )
         return encoded["ids"]
 
-    is_long = F.length(text_of(text_col)) > chunk_chars + overlap_chars
-    short = docs.where(~is_long).withColumn("token_ids", ids(text_of(text_col), F.lit(None).cast("array<int>")))
+    # The number of bytes is known without a pass over the text, and rules out nearly all.
+    text, most_chars = text_of(text_col), chunk_chars + overlap_chars
+    is_long = (F.octet_length(text) > most_chars) & (F.length(text) > most_chars)
+    short = docs.where(~is_long).withColumn("token_ids", ids(text))
 
     chunks = _chunks(identified_texts(docs.where(is_long), id_col, text_col), chunk_chars, overlap_chars)
     split = computed_columns(
@@ -143,32 +152,54 @@ def _stitched(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFr
     )
 
 
-class _PieceCoder:
-    """Splits texts into pieces, and has ``tiktoken`` merge the bytes of each distinct piece."""
+class _Splitter:
+    """Finds the pieces that ``tiktoken`` would split a text into."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._find_pieces, self._cache = regex.compile(BYTE_LEVEL_PATTERN).findall, PieceCache(_CACHE_BYTES)
-        self._merge = _encoding("(?s).+", ranks).encode_ordinary
+    def __init__(self) -> None:
+        self._find_pieces = regex.compile(BYTE_LEVEL_PATTERN).findall
         self._newer = dict.fromkeys(map(ord, _letters_newer_than_tiktoken()), "�")
         self._maybe_newer = re.compile(f"[{chr(min(self._newer, default=sys.maxunicode))}-{chr(sys.maxunicode)}]+")
 
     def boundaries(self, text: str) -> np.ndarray:
-        """The character at which each piece starts, and the end of the text."""
         masked = self._maybe_newer.sub(lambda run: run[0].translate(self._newer), text)
         return offsets_of(np.fromiter(map(len, self._find_pieces(masked)), np.int64))
 
-    def encode(self, texts: pa.Array, boundaries: pa.Array) -> pa.Array:
-        """The ids of texts with known boundaries, or with null ones if they are still to be split."""
+
+class _PieceCoder:
+    """Cuts texts into words or pieces, and has ``tiktoken`` encode each distinct one."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks, self._cache = ranks, PieceCache(_CACHE_BYTES)
+        self._split_and_merge = _encoding(BYTE_LEVEL_PATTERN, ranks).encode_ordinary
+        # Slow to build, and needed only for long texts and long words.
+        self._splitter = self._merge = None
+
+    def boundaries(self, text: str) -> np.ndarray:
+        """The character at which each piece starts, and the end of the text."""
+        self._splitter = self._splitter or _Splitter()
+        return self._splitter.boundaries(text)
+
+    def encode(self, texts: pa.Array, boundaries: pa.Array | None = None) -> pa.Array:
+        """The ids of whole texts, or of spans with their boundaries, which are null if still to be found."""
+        units, first_units = split_words(texts) if boundaries is None else self._pieces(texts, boundaries)
+        ids, offsets = self._cache.lookup(units, self._encoded)
+        return as_lists(ids, offsets[first_units])
+
+    def _pieces(self, texts: pa.Array, boundaries: pa.Array) -> tuple[pa.Array, np.ndarray]:
         given = zip(texts.to_pylist(), boundaries.to_numpy(zero_copy_only=False), strict=True)
         lengths = [np.diff(self.boundaries(text) if known is None else known) for text, known in given]
         utf8, _ = flat_bytes(texts)
         byte_of_character = np.append(np.flatnonzero(starts_character(utf8)), len(utf8))
         pieces = as_binary(utf8, byte_of_character[offsets_of(np.concatenate(lengths))])
-        ids, offsets = self._cache.lookup(pieces, self._merged)
-        return as_lists(ids, offsets[offsets_of(list(map(len, lengths)))])
+        return pieces, offsets_of(list(map(len, lengths)))
+
+    def _encoded(self, words: Sequence[str]) -> pa.Array:
+        ids = [self._split_and_merge(word) if len(word) < _LONG_WORD_CHARS else self._long_word(word) for word in words]
+        return pa.array(ids, pa.list_(pa.int32()))
 
-    def _merged(self, pieces: Sequence[str]) -> pa.Array:
-        return pa.array(map(self._merge, pieces), pa.list_(pa.int32()))
+    def _long_word(self, word: str) -> list[int]:
+        self._merge = self._merge or _encoding("(?s).+", self._ranks).encode_ordinary
+        return [token for start, stop in pairwise(self.boundaries(word)) for token in self._merge(word[start:stop])]
 
 
 def _letters_newer_than_tiktoken() -> set[str]:

@@ -3,12 +3,13 @@ from __future__ import annotations
 import base64
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from kerbside.llm.byte_bpe import decode, encode
+from kerbside.llm.byte_bpe import _PieceCoder, decode, encode
 from kerbside.llm.tokenizing import BYTE_LEVEL_PATTERN, read_vocabulary
 from kerbside.operators.staging import small_table
 from tests.compare import assert_same_rows
@@ -51,3 +52,15 @@ def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark):
     assert decoded([library_encoding().encode_single_token(b"\xf0")], [], None) == [b"\xf0", b"", None]
     with pytest.raises(PythonException):
         decoded([60_000])
+
+
+def test_ordinary_texts_are_encoded_without_matching_the_pattern_over_them(monkeypatch):
+    library = library_encoding()
+    coder = _PieceCoder(library._mergeable_ranks)
+    monkeypatch.setattr(coder, "boundaries", lambda text: pytest.fail("a whole text was split by the pattern"))
+    texts = [text or "" for text in awkward_texts(2000, 80)] + [prose(random.Random(3), 2000)] * 3
+    assert coder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_very_long_words_in_short_texts(spark):
+    assert_round_trip(spark, list(enumerate(["a" + " " * 9000 + "b", "x1'll-" * 2000, "é" * 40_000 + " end"])))
