@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.balance import union_all
+from kerbside.operators.balance import task_count, union_all
 from kerbside.operators.staging import small_table
 from kerbside.sources.live_tables import PERIOD, VersionedTable
 from kerbside.sources.warehouse import DATE, GOLD, SILVER, Warehouse
@@ -29,10 +28,7 @@ def compact(table: VersionedTable, file_bytes: int) -> None:
         for day, files, size in _files_per_day(table).collect()
         if files > math.ceil(size / file_bytes)
     }:
-        rows = table.read(crowded)
-        wanted = F.create_map(*map(F.lit, chain.from_iterable((str(day), files) for day, files in crowded.items())))
-        file = F.pmod(F.xxhash64(*rows.columns), wanted[F.coalesce(table.period.cast("string"), F.lit(str(None)))])
-        table.replace(rows.repartition(4 * sum(crowded.values()), table.period, file), crowded)
+        table.rewrite(crowded)
 
 
 def compact_taxi_history(
@@ -54,8 +50,10 @@ def compact_taxi_history(
                 compact(warehouse.streamed(*table), file_bytes)
 
     rows = history.read_with_period()
+    # A merged file holds too many rows to tell apart in one task's memory, so they are dealt out first.
     contents = (
-        rows.groupBy(*rows.columns)
+        rows.repartition(task_count(spark, rows.count()), *rows.columns)
+        .groupBy(*rows.columns)
         .agg(F.expr("count(*) AS row_count"))
         .selectExpr(PERIOD, "row_count", "1L AS distinct_rows", "nvl2(lon, row_count, 0) AS rows_with_point")
     )

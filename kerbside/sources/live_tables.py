@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import epoch_hours
+from kerbside.session import concurrently
 from kerbside.sources.files import Folder
 
 # The column by whose value a table's rows are kept in folders: a date, or the number of an hour.
@@ -110,14 +112,36 @@ class VersionedTable:
         self, rows: DataFrame, periods: Periods | None = None, batch: int | None = None, source: str = ""
     ) -> None:
         """Let the rows take the place of some periods, or of all. A batch that is already in is ignored."""
+        self._commit(partial(self._fill_slot, rows), periods, batch, source)
+
+    def rewrite(self, files: Mapping[date | int | None, int]) -> None:
+        """Store the same rows of some periods in at most so many files each, as one change.
+
+        Each period is written straight to its folder, so rows stream through a task and are never sorted.
+        """
+
+        def write_period(slot: str, period: date | int | None) -> None:
+            rows = self.read([period])
+            rows.repartition(files[period], *rows.columns).write.parquet(f"{slot}/{_partition(period)}")
+
+        def write(slot: str) -> None:
+            self._fill_slot(self.read([]).limit(0), slot)
+            concurrently(self._spark, [partial(write_period, slot, period) for period in files])
+
+        self._commit(write, files, None, "")
+
+    def _fill_slot(self, rows: DataFrame, slot: str) -> None:
+        writer = rows.select("*", self.period).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PERIOD).parquet(slot)
+
+    def _commit(self, write: Callable[[str], None], periods: Periods | None, batch: int | None, source: str) -> None:
         recent = self._recent(_VERSIONS_KEPT)
         current = next(iter(recent.values()), Version())
         if batch is not None and batch <= current.batch:
             return
         in_use = {slot for version in recent.values() for slots in version.slots.values() for slot in slots}
         slot = next(slot for slot in count() if slot not in in_use and slot not in recent)
-        writer = rows.select("*", self.period).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(PERIOD).parquet(f"{self._folder.path}/slot={slot}")
+        write(f"{self._folder.path}/slot={slot}")
 
         untouched = set() if periods is None else current.slots.keys() - map(_partition, periods)
         slots = {partition: current.slots[partition] for partition in untouched}

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tracemalloc
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from kerbside.incremental.compaction import compact
 from kerbside.operators import balance, blocks
 from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Fold, Side, _folded
 from kerbside.reports.movement import spots_per_step
+from kerbside.sources.live_tables import VersionedTable
 from tests.compare import assert_same_rows
 from tests.settings import configured
 
@@ -75,3 +78,27 @@ def test_many_large_snapshots_stay_whole_and_only_a_huge_one_is_cut(spark, monke
     usual, huge = Side.of(points, ["time"]).split()
     assert (usual.groups, usual.is_compact) == (snapshots, True)
     assert (huge.groups, huge.is_compact, huge.block_points) == (1, False, 800)
+
+
+def plans_run_by(spark, action) -> str:
+    """The physical plans of all the queries that an action runs."""
+
+    def finished():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [executions.apply(index) for index in range(executions.size())]
+
+    last = max((query.executionId() for query in finished()), default=-1)
+    action()
+    return "\n".join(query.physicalPlanDescription() for query in finished() if query.executionId() > last)
+
+
+def test_compaction_streams_a_day_without_sorting_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, time timestamp_ntz", "time")
+    rows = spark.range(0, 300, 1, 4).selectExpr("id", "make_timestamp_ntz(2024, 3, nullif(id % 3, 0), 8, 0, 0) AS time")
+    table.append(rows, batch=0)
+    plans = plans_run_by(spark, lambda: compact(table, file_bytes=1 << 20))
+    assert "WriteFiles" in plans
+    assert "Sort" not in plans
+    assert_same_rows(table.files().select("period"), [(None,), (date(2024, 3, 1),), (date(2024, 3, 2),)])
+    assert_same_rows(table.read(), rows.collect())
