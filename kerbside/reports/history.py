@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.datasets import DATE, Datasets, with_date
@@ -63,9 +63,20 @@ def taxi_counts_by_location_asof(spark: SparkSession, raw_dir: str, warehouse_di
     in_use = sites.join(in_force.select(*reload_key, month).distinct(), reload_key)
     points = stage(in_use.select("month", "location_type", *POINT).distinct())
     counts = radius_counts(points, positions.select("*", month), TAXI_RADII_M, on=["month"], by=[TIME])
-    dated = balanced_join(counts, in_force, [TIME, "location_type"])
-    placed = balanced_join(dated, sites, [*reload_key, *POINT])
-    report = placed.select(TIME, "location_id", "reload_time", *TAXI_RADII_M)
+
+    # For the same reason a site is listed once per point, with a bit for each reload that has it there. That list is
+    # about as long as one reload, so it can go to the counts, which are as many as the report's rows.
+    number = F.row_number().over(Window.partitionBy("location_type").orderBy("reload_time"))
+    used = in_force.select(*reload_key).dropna().distinct().withColumn("number", number)
+    bits = stage(used.selectExpr(*reload_key, "number div 64 AS word", "number % 64 AS bit"))
+    stay = ["location_type", "word", *POINT]
+    stays = balanced_join(sites, bits, reload_key).groupBy(*stay, "location_id")
+    stays = stage(stays.agg(F.expr("bit_or(shiftleft(1L, bit)) AS reloads")))
+    dated = balanced_join(counts, balanced_join(in_force, bits, reload_key), [TIME, "location_type"])
+    placed = balanced_join(dated, stays, stay).where("bit_get(reloads, bit) = 1")
+
+    # An id takes more room than the rest of its row, unless its repeats are stored side by side.
+    report = placed.select(TIME, "location_id", "reload_time", *TAXI_RADII_M).sortWithinPartitions("location_id")
     return data.publish("taxi_counts_by_location_asof", report)
 
 

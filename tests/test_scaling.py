@@ -7,14 +7,17 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.incremental.compaction import compact
 from kerbside.operators import balance, blocks
 from kerbside.operators.blocks import BLOCK_POINTS_SETTING, Fold, Side, _folded
+from kerbside.reports.history import taxi_counts_by_location_asof
 from kerbside.reports.movement import spots_per_step
 from kerbside.sources.live_tables import VersionedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.feeds import day, hawker, land, place_page, taxi_page
 from tests.settings import configured
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -102,3 +105,20 @@ def test_compaction_streams_a_day_without_sorting_it(spark, tmp_path):
     assert "Sort" not in plans
     assert_same_rows(table.files().select("period"), [(None,), (date(2024, 3, 1),), (date(2024, 3, 2),)])
     assert_same_rows(table.read(), rows.collect())
+
+
+def test_counts_are_not_shuffled_to_meet_the_sites_of_many_reloads(spark, tmp_path, monkeypatch):
+    def places(number: int) -> list[dict]:
+        moving = hawker("Moves and returns", [103.85 + number % 3 / 200, 1.3])
+        return [hawker("Stays", [103.85, 1.3]), moving, *[hawker("Closes at times", [103.85, 1.3])] * (number % 5 > 0)]
+
+    rows = {
+        "raw_hawker_centres": [place_page(day(number), *places(number)) for number in range(70)],
+        "raw_taxi_availability": [taxi_page(day(number + 0.1), [[103.85, 1.3]]) for number in range(-1, 70)],
+    }
+    raw_dir = land(tmp_path, rows)
+    monkeypatch.setattr(balance, "salted_join", lambda *sides: pytest.fail("the counts were shuffled"))
+    with configured(spark, {balance.BROADCAST_ROWS_SETTING: 100}):
+        report = taxi_counts_by_location_asof(spark, raw_dir)
+    assert report.count() == 70 + 70 + 56
+    assert_matches_sql(report, "taxi_counts_by_location_asof", raw_dir)
